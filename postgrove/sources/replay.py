@@ -1,0 +1,69 @@
+"""Stored tables laid out as the files that jobs receive, for backfills and rehearsals.
+
+Only the layout changes: every row is passed on once, as it is.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postgrove.runtime import new_folder, spread
+from postgrove.sources.csv_posts import write_posts
+from postgrove.sources.tables import stream_parquet
+
+
+def partition_by_hash(rows: DataFrame, key: str, n_parts: int) -> list[DataFrame]:
+    """Deal all rows into ``n_parts`` disjoint parts, the same way every time."""
+    part = F.pmod(F.xxhash64(key), F.lit(n_parts))
+    return [rows.where(part == number) for number in range(n_parts)]
+
+
+def as_csv_corpus(posts: DataFrame, header: bool = False) -> str:
+    """Export posts as a folder of several CSV files, and return its location."""
+    path = new_folder(posts.sparkSession, "corpus")
+    write_posts(spread(posts), path, header)
+    return path
+
+
+def as_capture_files(messages: DataFrame) -> str:
+    """Export payloads as JSON-lines files, some plain and some gzip, and return their location."""
+    path = new_folder(messages.sparkSession, "capture-files")
+    codecs = ("none", "gzip")
+    parts = partition_by_hash(messages.dropna(subset="payload"), "message_id", len(codecs))
+    for codec, part in zip(codecs, parts):
+        spread(part.select("payload")).write.mode("append").text(path, compression=codec)
+    return path
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """A folder into which rows are delivered, and from which a stream picks them up."""
+
+    template: DataFrame
+    path: str
+
+    @classmethod
+    def for_rows_like(cls, template: DataFrame) -> Inbox:
+        """A new, empty inbox for rows with the columns of ``template``."""
+        return cls(template, new_folder(template.sparkSession, "inbox"))
+
+    def deliver(self, rows: DataFrame) -> None:
+        """Let ``rows`` arrive."""
+        rows.write.mode("append").parquet(self.path)
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The stream of everything that has been or will be delivered."""
+        spark, schema = self.template.sparkSession, self.template.schema.toDDL()
+        return stream_parquet(spark, self.path, schema, files_per_batch)
+
+
+def as_stream(rows: DataFrame, key: str, n_batches: int) -> DataFrame:
+    """Replay a table as a stream of about ``n_batches`` batches."""
+    inbox = Inbox.for_rows_like(rows)
+    for part in partition_by_hash(rows, key, n_batches):
+        inbox.deliver(part)
+    n_files = len(rows.sparkSession.read.schema(rows.schema).parquet(inbox.path).inputFiles())
+    return inbox.stream(files_per_batch=-(-n_files // n_batches))
