@@ -8,7 +8,13 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postgrove.clustering.centres import TIE, Centres, with_assignment, zero_below
+from postgrove.clustering.centres import (
+    TIE,
+    Centres,
+    require_model_fits,
+    with_assignment,
+    zero_below,
+)
 from postgrove.functions import vectors
 from postgrove.functions.sparse import SparseRows, batch_udf
 from postgrove.runtime import broadcast_limit, materialize
@@ -88,6 +94,13 @@ class CentreTable:
         affordable = broadcast_limit(clustered.sparkSession) // (8 * self._dim)
         self._group_size = min(max(affordable, 1), MAX_CENTRES_PER_PASS)
 
+    def load(self) -> Centres:
+        """All centres in memory at once, as the start of a further fit."""
+        if not self._ids:
+            raise ValueError("the clustering has no rows to take centres from")
+        require_model_fits(self._dim, len(self._ids))
+        return Centres.from_arrow(self.table.toArrow(), self._dim)
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add every row's nearest centre as ``prediction``, and its ``sq_distance``."""
         found = self._measure(
@@ -154,7 +167,8 @@ class CentreTable:
         rows = rows.withColumn("_found", measure(next(groups)))
         for centres in groups:
             # Writing in between keeps one group at a time in the executors' memory.
-            rows = materialize(rows).withColumn("_found", combine(F.col("_found"), measure(centres)))
+            found = combine(F.col("_found"), measure(centres))
+            rows = materialize(rows).withColumn("_found", found)
         return rows
 
     def _groups(self) -> Iterator[Centres]:

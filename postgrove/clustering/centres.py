@@ -127,7 +127,7 @@ class Centres:
 
     @classmethod
     def from_frame(cls, table: DataFrame) -> Centres:
-        """Load a table in ``CENTRE_SCHEMA``, after checking its size."""
+        """Load a stored table in ``CENTRE_SCHEMA``, after checking its size."""
         n_centres, dim = table.agg(F.count("*"), F.max("features.dim")).first()
         require_model_fits(dim or 0, n_centres)
         return cls.from_arrow(table.toArrow(), dim or 0)
@@ -142,12 +142,13 @@ class Centres:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per centre, in ``CENTRE_SCHEMA``."""
-        rows = []
-        for cluster, size, wss, centre in zip(self.ids, self.sizes, self.wss, self.matrix.T):
-            buckets = np.flatnonzero(centre)
-            features = (self.dim, buckets.tolist(), centre[buckets].tolist())
-            rows.append((int(cluster), int(size), float(wss), features))
-        return spark.createDataFrame(rows, CENTRE_SCHEMA)
+        columns = {
+            "prediction": self.ids,
+            "n_posts": self.sizes,
+            "wss": self.wss,
+            "features": SparseRows.from_columns(self.matrix).to_arrow(self.dim),
+        }
+        return spark.createDataFrame(pa.table(columns), CENTRE_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the centres as a Parquet table."""
@@ -193,7 +194,7 @@ class Centres:
 
     @cached_property
     def own_centre(self) -> Callable[..., Column]:
-        """``own_centre(features, prediction)``: the ``sq_distance`` to that centre, if it's here."""
+        """``own_centre(features, prediction)``: the ``sq_distance`` to that centre, if present."""
         return batch_udf(_own_centre, self.arrays(), self.dim, "sq_distance:double")
 
     @cached_property

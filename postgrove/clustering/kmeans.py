@@ -22,9 +22,12 @@ from postgrove.clustering.centres import (
     column_sq_norms,
     nearest_column,
     require_model_fits,
+    with_assignment,
 )
-from postgrove.clustering.passes import VectorCache
+from postgrove.clustering.passes import MIN_ROWS_PER_TASK, VectorCache
 from postgrove.functions import vectors
+from postgrove.functions.arrays import evaluated_once
+from postgrove.runtime import spread
 
 # A centre whose squared shift is below this has moved by floating-point noise alone.
 AT_REST = 1e-24
@@ -44,13 +47,45 @@ def fit_kmeans(
     if first is None:
         return Centres.at(np.zeros((1, 1)))
     require_model_fits(first.dim, k)
+    partitioned = spread(rows.select("features"), MIN_ROWS_PER_TASK)
     # The start is drawn by position within partitions, which a shuffle would leave to chance.
-    ordered = rows.select("features").sortWithinPartitions(F.xxhash64("features"))
+    ordered = partitioned.sortWithinPartitions(F.xxhash64("features"))
     training = ordered.select(vectors.to_ml(F.col("features")).alias("features"))
     model = KMeans(k=k, maxIter=max_iter, seed=seed).fit(training)
     return Centres.at(np.column_stack(model.clusterCenters()))
 
 
+def _unit_features() -> Column:
+    return evaluated_once(vectors.unit_length(F.col("features")))
+
+
+@dataclass(frozen=True, eq=False)
+class UnitCentres:
+    """Centres among vectors that have been scaled to length 1."""
+
+    centres: Centres
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the ``prediction`` and ``sq_distance`` of every row's scaled vector."""
+        scaled = rows.withColumn("_unit", _unit_features())
+        return with_assignment(scaled, self.centres.predict("_unit")).drop("_unit")
+
+
+def fit_unit_kmeans(
+    rows: DataFrame,
+    k: int = defaults.K,
+    max_iter: int = defaults.MAX_ITER,
+    seed: int = defaults.SEED,
+) -> UnitCentres:
+    """K-means by the direction of the vectors alone.
+
+    On raw TF-IDF vectors a few long posts take most of the centres and leave the short ones in a
+    single cluster. At length 1, posts are grouped by what they are about.
+    """
+    scaled = rows.select(_unit_features().alias("features"))
+    return UnitCentres(fit_kmeans(scaled, k, max_iter, seed))
+
+
 @dataclass(frozen=True, eq=False)
 class KMeansState:
     """``centres`` together with ``members``, which describes the rows nearest to each."""
@@ -84,11 +119,23 @@ class KMeansState:
         return replace(self.members, matrix=matrix)
 
 
+def _sharing_a_pass(models: Sequence[Centres], byte_limit: int) -> list[list[Centres]]:
+    """Consecutive models in groups that stay within ``byte_limit``, or else hold just one."""
+    groups: list[list[Centres]] = []
+    for model in models:
+        if not groups or sum(m.matrix.nbytes for m in [*groups[-1], model]) > byte_limit:
+            groups.append([])
+        groups[-1].append(model)
+    return groups
+
+
 def assign_pass(cache: VectorCache, models: Sequence[Centres]) -> list[KMeansState]:
-    """Assign all rows under each set of centres, in a single pass."""
-    arrays, widths = [m.arrays() for m in models], [len(m) for m in models]
-    groups = cache.group_means(nearest_column, arrays, widths)
-    return [KMeansState(m, replace(members, ids=m.ids)) for m, members in zip(models, groups)]
+    """Assign all rows under each set of centres, in one pass if they can be broadcast together."""
+    members: list[Centres] = []
+    for group in _sharing_a_pass(models, cache.byte_limit):
+        arrays, widths = [m.arrays() for m in group], [len(m) for m in group]
+        members += cache.group_means(nearest_column, arrays, widths)
+    return [KMeansState(m, replace(found, ids=m.ids)) for m, found in zip(models, members)]
 
 
 def lloyd_iterations(

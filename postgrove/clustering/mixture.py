@@ -19,6 +19,7 @@ from postgrove import defaults
 from postgrove.clustering.centres import require_model_fits
 from postgrove.clustering.passes import VectorCache
 from postgrove.functions.sparse import SparseRows, batch_udf
+from postgrove.runtime import spread
 
 DIRECTIONS = 16
 POWER_ITERATIONS = 6
@@ -45,11 +46,13 @@ def leading_directions(
 ) -> np.ndarray:
     """An orthonormal bucket-by-direction basis, found by randomized subspace iteration."""
     with VectorCache(rows) as cache:
+        if cache.is_empty:
+            raise ValueError("a mixture needs at least one row")
         n = min(n, cache.dim)
         require_model_fits(cache.dim, n)
         basis = np.random.default_rng(seed).standard_normal((cache.dim, n))
         for _ in range(POWER_ITERATIONS):
-            image = cache.total(_add_projections, basis, basis.size).reshape(n, -1).T
+            image = cache.total(_add_projections, basis, basis.size, n).reshape(n, -1).T
             basis = np.ascontiguousarray(np.linalg.qr(image)[0])
     return basis
 
@@ -87,11 +90,10 @@ def fit_mixture(
     seed: int = defaults.SEED,
 ) -> Mixture:
     """Fit ``k`` components to the ``features`` of all rows."""
-    if rows.isEmpty():
-        raise ValueError("a mixture needs at least one row")
     basis = leading_directions(rows, seed=seed)
     jittered = F.transform(_points(basis), lambda value: value + JITTER * F.randn(seed))
     estimator = GaussianMixture(
         featuresCol="_point", probabilityCol="memberships", k=k, maxIter=max_iter, seed=seed
     )
-    return Mixture(basis, estimator.fit(rows.select(array_to_vector(jittered).alias("_point"))))
+    points = spread(rows.select("features")).select(array_to_vector(jittered).alias("_point"))
+    return Mixture(basis, estimator.fit(points))

@@ -1,7 +1,12 @@
-"""Repeated passes over a table's vectors, for the iterative fits that MLlib doesn't offer."""
+"""Repeated passes over a table's vectors, for the iterative fits that MLlib doesn't offer.
+
+A pass broadcasts the current model, lets every task add its rows into sums of the model's size,
+and adds up the tasks' sums. The rows themselves are never shuffled or collected.
+"""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -11,103 +16,89 @@ from pyspark.sql import functions as F
 
 from postgrove.clustering.centres import Centres, column_sq_norms, require_model_fits
 from postgrove.functions.sparse import SparseRows
-from postgrove.runtime import broadcast_limit
-
-# Every task returns sums as large as the model, so a pass runs as few, long tasks.
-TASKS_PER_CORE = 4
+from postgrove.runtime import broadcast_limit, spread
 
-# Sums are shuffled in ranges of this many cells, so that many tasks share in adding them up.
-CELLS_PER_RANGE = 2**16
+# Every task loads the model and returns sums as large, so a pass runs as few, long tasks.
+MIN_ROWS_PER_TASK = 20_000
+MAX_TASKS_PER_CORE = 4
 
-_PACKED = {"lengths": np.int32, "buckets": np.int32, "weights": np.float64}
-_SUMS_SCHEMA = "start bigint, cells binary, values binary"
+SUMS_SCHEMA = "cell bigint, value double"
+BYTES_PER_SUM = 16
 
 
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = batch["features"]
-        rows = SparseRows.from_arrow(vectors)
-        parts = {name: [getattr(rows, name).astype(t).tobytes()] for name, t in _PACKED.items()}
-        yield pa.record_batch({"dim": [int(vectors.field("dim").to_numpy().max())], **parts})
-
-
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[SparseRows]:
-    for batch in batches:
-        for packed in batch.to_pylist():
-            yield SparseRows(*(np.frombuffer(packed[name], t) for name, t in _PACKED.items()))
-
-
-def _encode(ranges: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """The cells that aren't 0, as one row per range."""
-    rows = []
-    for start, values in ranges:
-        cells = np.flatnonzero(values != 0).astype(np.uint16)
-        rows.append({"start": start, "cells": cells.tobytes(), "values": values[cells].tobytes()})
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            yield row["start"], np.frombuffer(row["cells"], np.uint16), np.frombuffer(row["values"])
-
-
-def _add_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for start, cells, values in _decode(batches):
-        if start not in totals:
-            totals[start] = np.zeros(CELLS_PER_RANGE)
-        totals[start][cells] += values
-    yield from _encode(totals.items())
+        block = {
+            "dim": int(vectors.field("dim").to_numpy().max()),
+            "n_values": len(vectors.field("indices").flatten()) + 2 * len(vectors),
+            "vectors": pickle.dumps(vectors),
+        }
+        yield pa.RecordBatch.from_pylist([block])
 
 
 class VectorCache:
     """The ``features`` of a table, cached on the executors for the length of a ``with`` block.
 
-    Each Arrow batch is cached as one row of flat buffers, which spares every later pass the
-    conversion of single rows. Lost partitions are recomputed from the table.
+    Each Arrow batch is cached as a single row, which spares every later pass the conversion of
+    single vectors. Lost partitions are recomputed from the table.
     """
 
     def __init__(self, rows: DataFrame) -> None:
-        self._spark = rows.sparkSession
-        schema = "dim bigint, lengths binary, buckets binary, weights binary"
-        self._packed = rows.select("features").mapInArrow(_pack, schema)
+        self._context = rows.sparkSession.sparkContext
+        self.byte_limit = broadcast_limit(rows.sparkSession)
+        self._blocks = spread(rows.select("features"), MIN_ROWS_PER_TASK).mapInArrow(
+            _as_blocks, "dim bigint, n_values bigint, vectors binary"
+        )
 
     def __enter__(self) -> VectorCache:
-        self._packed.persist()
-        self.dim = self._packed.agg(F.max("dim")).first()[0] or 1
-        most_tasks = TASKS_PER_CORE * self._spark.sparkContext.defaultParallelism
-        self._batches = self._packed.coalesce(most_tasks)
-        self._tasks = self._batches.rdd.getNumPartitions()
+        dim, n_values = self._blocks.persist().agg(F.max("dim"), F.sum("n_values")).first()
+        self.dim, self._n_values = dim or 1, n_values or 0
+        most_tasks = MAX_TASKS_PER_CORE * self._context.defaultParallelism
+        self._vectors = self._blocks.select("vectors").coalesce(most_tasks)
+        self._n_tasks = self._vectors.rdd.getNumPartitions()
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._packed.unpersist()
+        self._blocks.unpersist()
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self._n_values == 0
 
     def total(
-        self, add: Callable[[SparseRows, object, np.ndarray], None], model: object, n_cells: int
+        self,
+        add: Callable[[SparseRows, object, np.ndarray], None],
+        model: object,
+        n_cells: int,
+        cells_per_value: int,
     ) -> np.ndarray:
-        """One pass, in which ``add(rows, model, cells)`` adds each batch into a flat array."""
-        shared = self._spark.sparkContext.broadcast(model)
+        """One pass, in which ``add(rows, model, cells)`` adds each batch into a flat array.
+
+        ``cells_per_value`` is the most cells that one stored weight is added to.
+        """
+        shared = self._context.broadcast(model)
 
         def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells = np.zeros(n_cells)
-            for rows in _unpack(batches):
-                add(rows, shared.value, cells)
-            starts = range(0, n_cells, CELLS_PER_RANGE)
-            yield from _encode((start, cells[start : start + CELLS_PER_RANGE]) for start in starts)
-
-        sums = self._batches.mapInArrow(sum_partition, _SUMS_SCHEMA)
-        if 8 * n_cells * self._tasks > broadcast_limit(self._spark):
-            sums = sums.repartition("start").mapInArrow(_add_ranges, _SUMS_SCHEMA)
+            for batch in batches:
+                for vectors in batch["vectors"]:
+                    add(SparseRows.from_arrow(pickle.loads(vectors.as_py())), shared.value, cells)
+            filled = np.flatnonzero(cells != 0)
+            yield pa.record_batch({"cell": filled, "value": cells[filled]})
+
+        sums = self._vectors.mapInArrow(sum_partition, SUMS_SCHEMA)
+        # Sums that are provably few are collected as they are, which saves a stage.
+        most_sums = min(n_cells * self._n_tasks, self._n_values * cells_per_value)
+        if BYTES_PER_SUM * most_sums > self.byte_limit:
+            sums = sums.groupBy("cell").agg(F.sum("value").alias("value"))
         try:
             collected = sums.toArrow()
         finally:
             shared.destroy()
         totals = np.zeros(n_cells)
-        for start, cells, values in _decode(collected.to_batches()):
-            totals[start:][cells] += values
+        np.add.at(totals, collected["cell"].to_numpy(), collected["value"].to_numpy())
         return totals
 
     def group_means(
@@ -132,7 +123,7 @@ class VectorCache:
                 sums[-2 * width : -width] += np.bincount(labels, minlength=width)
                 sums[-width:] += np.bincount(labels, rows.sq_norms, width)
 
-        totals = self.total(add, models, int(ends[-1]))
+        totals = self.total(add, models, int(ends[-1]), len(models))
         return [_describe(sums.reshape(dim + 2, -1)) for sums in np.split(totals, ends[:-1])]
 
 

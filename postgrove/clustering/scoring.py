@@ -14,7 +14,10 @@ from postgrove import defaults
 from postgrove.clustering.centre_table import CentreTable, centre_rows
 from postgrove.clustering.centres import Centres, zero_below
 from postgrove.clustering.kmeans import fit_kmeans, lloyd_iterations
+from postgrove.operators.joins import broadcast_if_small
 from postgrove.operators.ranking import top_n
+from postgrove.runtime import materialize
+from postgrove.sources.tables import local_table
 
 # A sum of squares below this is floating-point noise.
 NEGLIGIBLE_WSS = 1e-6
@@ -90,6 +93,39 @@ def distance_quantiles(clustered: DataFrame, percents: Sequence[int] = (50, 90,
     return measured.groupBy("prediction").agg(F.count("*").alias("n_posts"), *quantiles)
 
 
+def outliers(clustered: DataFrame, min_z_score: float = 3.0) -> DataFrame:
+    """The rows unusually far from their own centre, such as spam or posts on no common subject.
+
+    ``z_score`` is the number of standard deviations by which a row's ``sq_distance`` exceeds the
+    mean of its cluster.
+    """
+    measured = materialize(CentreTable(clustered).own_distances(clustered).drop("features"))
+    usual = measured.groupBy("prediction").agg(
+        F.avg("sq_distance").alias("_mean"), F.stddev_pop("sq_distance").alias("_deviation")
+    )
+    z_score = F.try_divide(F.col("sq_distance") - F.col("_mean"), zero_below(F.col("_deviation")))
+    return (
+        measured.join(broadcast_if_small(materialize(usual)), "prediction")
+        .select(*measured.columns, z_score.alias("z_score"))
+        .where(F.round("z_score", 9) > min_z_score)
+    )
+
+
+def reassignments(clustered: DataFrame) -> DataFrame:
+    """Per cluster, where its rows would go if each were given to its ``nearest`` centre.
+
+    A cluster that keeps only a small ``share`` of its rows is blurred or due for a new fit.
+    """
+    nearest = CentreTable(clustered).assign(clustered.withColumnRenamed("prediction", "stored"))
+    in_cluster = F.sum("n_posts").over(Window.partitionBy("prediction"))
+    return (
+        nearest.groupBy("stored", "prediction")
+        .count()
+        .toDF("prediction", "nearest", "n_posts")
+        .withColumn("share", F.col("n_posts") / in_cluster)
+    )
+
+
 def _reported(sum_of_squares: float) -> float:
     return sum_of_squares if sum_of_squares >= NEGLIGIBLE_WSS else 0.0
 
@@ -118,7 +154,7 @@ def choose_k(rows: DataFrame, models: Mapping[int, Fitted]) -> tuple[int, DataFr
         (k, n_posts, len(clusters[k]), means[k], _reported(model.wss), total_ss, k == best)
         for k, model in models.items()
     ]
-    return best, rows.sparkSession.createDataFrame(scores, K_SCORES_SCHEMA)
+    return best, local_table(rows.sparkSession, scores, K_SCORES_SCHEMA)
 
 
 def cost_by_iterations(
@@ -135,7 +171,7 @@ def cost_by_iterations(
             history.append((len(_used(state)), _reported(state.wss)))
     n_posts, total_ss = int(state.members.sizes.sum()), _reported(state.members.total_ss())
     costs = [(limit, n_posts, *history[: limit + 1][-1], total_ss) for limit in limits]
-    return rows.sparkSession.createDataFrame(costs, ITERATION_COSTS_SCHEMA)
+    return local_table(rows.sparkSession, costs, ITERATION_COSTS_SCHEMA)
 
 
 def adjusted_rand_index(rows: DataFrame, first: str, second: str) -> float:

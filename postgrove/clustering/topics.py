@@ -14,7 +14,7 @@ from postgrove.functions import vectors
 from postgrove.operators.joins import broadcast_if_small
 from postgrove.operators.ranking import top_n
 from postgrove.operators.vocabulary import Vocabulary
-from postgrove.runtime import materialize
+from postgrove.runtime import spread
 
 # The model holds a weight per topic and term. To bound it without losing a token, only the most
 # frequent terms get a position of their own, and the rest share hashed ones.
@@ -32,7 +32,7 @@ class TopicModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add every row's leading topic as ``prediction``, and that topic's ``share`` of it."""
-        counted = _with_counts(rows, self.vocabulary, self.overflow_buckets)
+        counted = _with_counts(spread(rows), self.vocabulary, self.overflow_buckets)
         return (
             self.model.transform(counted)
             .withColumn("_shares", vector_to_array(F.col("_shares")))
@@ -70,7 +70,7 @@ def fit_topics(
     if vocabulary.size == 0:
         raise ValueError("a topic model needs at least one token")
     overflow_buckets = OVERFLOW_BUCKETS if vocabulary.size == named_terms else 0
-    counted = _with_counts(rows.select("tokens"), vocabulary, overflow_buckets)
+    counted = _with_counts(spread(rows.select("tokens")), vocabulary, overflow_buckets)
     # Every iteration sees all rows, so there is no sampling noise for a slow start to damp.
     estimator = LDA(
         featuresCol="_term_counts",
@@ -82,5 +82,4 @@ def fit_topics(
         learningOffset=0.01,
         optimizeDocConcentration=False,
     )
-    model = estimator.fit(materialize(counted.select("_term_counts")))
-    return TopicModel(vocabulary, overflow_buckets, model)
+    return TopicModel(vocabulary, overflow_buckets, estimator.fit(counted))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def evaluated_once(value: Column) -> Column:
-    """Wrap a costly expression for ``withColumn`` when a filter on its result follows.
+    """Wrap a costly expression for ``withColumn``, so that later steps reuse its result.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it,
     which doubles the work. Filters don't pass a generator, and this one yields exactly one row.
@@ -17,23 +17,35 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array of doubles; 0 for an empty one."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often lambdas in ``body`` use it."""
     return F.transform(F.array(value), body)[0]
 
 
-def value_counts(values: Column) -> Column:
-    """An array's distinct values in rising order, as ``array<struct<value, n>>``."""
+def _run_lengths(ordered: Column) -> Column:
+    def describe(last: Column, previous: Column) -> Column:
+        length = last - F.coalesce(previous, F.lit(-1))
+        return F.struct(ordered[last].alias("value"), length.alias("n"))
 
-    def runs(ordered: Column) -> Column:
-        ends = F.array_compact(
-            F.transform(ordered, lambda v, i: F.when(~v.eqNullSafe(F.get(ordered, i + 1)), i))
-        )
+    ends = F.array_compact(
+        F.transform(ordered, lambda v, i: F.when(~v.eqNullSafe(F.get(ordered, i + 1)), i))
+    )
+    return bind(ends, lambda e: F.transform(e, lambda last, i: describe(last, F.get(e, i - 1))))
 
-        def describe(last: Column, previous: Column) -> Column:
-            length = last - F.coalesce(previous, F.lit(-1))
-            return F.struct(ordered[last].alias("value"), length.alias("n"))
 
-        return bind(ends, lambda e: F.transform(e, lambda last, i: describe(last, F.get(e, i - 1))))
+def value_counts(values: Column) -> Column:
+    """An array's distinct values in rising order, as ``array<struct<value, n>>``."""
+
+    def count(ordered: Column) -> Column:
+        # Most short posts repeat no word, and are spared the search for runs.
+        size = F.size(ordered)
+        singles = F.arrays_zip(ordered.alias("value"), F.array_repeat(F.lit(1), size).alias("n"))
+        no_repeats = F.size(F.array_distinct(ordered)) == size
+        return F.when(no_repeats, singles).otherwise(_run_lengths(ordered))
 
-    return bind(F.sort_array(values), runs)
+    return bind(F.sort_array(values), count)

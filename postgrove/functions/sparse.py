@@ -34,9 +34,23 @@ class SparseRows:
         parts = indices.value_lengths(), indices.flatten(), weights.flatten()
         return cls(*(part.to_numpy() for part in parts))
 
+    @classmethod
+    def from_columns(cls, matrix: np.ndarray) -> SparseRows:
+        """The columns of a dense matrix, without their zeros."""
+        columns, buckets = np.nonzero(matrix.T)
+        lengths = np.bincount(columns, minlength=matrix.shape[1])
+        return cls(lengths, buckets, matrix[buckets, columns])
+
     def __len__(self) -> int:
         return len(self.lengths)
 
+    def to_arrow(self, dim: int) -> pa.StructArray:
+        """The vectors as a batch of the ``features`` column."""
+        offsets = np.concatenate([[0], np.cumsum(self.lengths)])
+        lists = [pa.ListArray.from_arrays(offsets, part) for part in (self.buckets, self.weights)]
+        fields = ["dim", "indices", "weights"]
+        return pa.StructArray.from_arrays([np.full(len(self), dim), *lists], fields)
+
     def as_columns(self, dim: int) -> np.ndarray:
         """The vectors as the columns of a dense matrix with ``dim`` buckets."""
         matrix = np.zeros((dim, len(self)))

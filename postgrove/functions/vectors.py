@@ -6,11 +6,13 @@ SQL and other Parquet readers can look inside. These expressions convert between
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+
+from postgrove.functions.arrays import array_sum, bind
 
 VECTOR_TYPE = "struct<dim:int,indices:array<int>,weights:array<double>>"
 
@@ -30,6 +32,17 @@ def entries(features: Column) -> Column:
     )
 
 
+def unit_length(features: Column) -> Column:
+    """Scale to length 1, so that only the direction counts; an all-zero vector stays as it is."""
+    weights = features["weights"]
+    length = F.sqrt(array_sum(F.transform(weights, lambda weight: weight * weight)))
+
+    def scaled(by: Column) -> Column:
+        return F.when(by > 0, F.transform(weights, lambda weight: weight / by)).otherwise(weights)
+
+    return features.withField("weights", bind(length, scaled))
+
+
 def from_ml(ml_vector: Column) -> Column:
     """Convert a sparse or dense MLlib vector."""
     parts = F.unwrap_udt(ml_vector)
@@ -44,16 +57,15 @@ def from_ml(ml_vector: Column) -> Column:
 def to_ml(features: Column) -> Column:
     """Convert to a sparse MLlib vector.
 
-    Spark has no cast to that type, but its JSON parser can produce it, which is lossless and
-    keeps the conversion inside the JVM.
+    Spark has no cast to that type, so the Arrow batch is relabelled; no value is copied.
     """
-    parts = F.struct(
-        F.lit(_ML_SPARSE).alias("type"),
-        features["dim"].alias("size"),
-        features["indices"].alias("indices"),
-        features["weights"].alias("values"),
-    )
-    return F.from_json(F.to_json(F.array(parts)), ArrayType(VectorUDT()))[0]
+
+    def as_ml_vector(vectors: pa.Array) -> pa.Array:
+        tags = pa.repeat(pa.scalar(_ML_SPARSE, pa.int8()), len(vectors))
+        fields = ["type", "size", "indices", "values"]
+        return pa.StructArray.from_arrays([tags, *vectors.flatten()], fields)
+
+    return F.arrow_udf(as_ml_vector, VectorUDT())(features)
 
 
 def to_dense(features: Column) -> Column:

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from postgrove import defaults
 from postgrove.clustering.bisecting import fit_bisecting, fit_bisecting_for_each
-from postgrove.clustering.kmeans import fit_kmeans, fit_kmeans_for_each
+from postgrove.clustering.centres import Centres
+from postgrove.clustering.kmeans import fit_kmeans, fit_kmeans_for_each, fit_unit_kmeans
 from postgrove.clustering.mixture import fit_mixture
 from postgrove.clustering.scoring import choose_k
 from postgrove.clustering.topics import fit_topics
 from postgrove.jobs.features import COMPLETE, slice_name
 from postgrove.operators.cluster_reports import word_counts
+from postgrove.operators.ranking import SortedGroups
 from postgrove.operators.sampling import nested_slices
-from postgrove.runtime import map_concurrently, materialize, spread
+from postgrove.runtime import map_concurrently
 from postgrove.sources.csv_posts import DIALECT
 from postgrove.sources.folders import require_new
-from postgrove.sources.tables import read_features
+from postgrove.sources.tables import read_features, write_table
 
 PREDICTIONS = "predictions"
 WORDS = "words"
@@ -28,6 +30,7 @@ WORDS = "words"
 ALGORITHMS = {
     "kmeans": fit_kmeans,
     "b-kmeans": fit_bisecting,
+    "unit-kmeans": fit_unit_kmeans,
     "lda": fit_topics,
     "gmm": fit_mixture,
 }
@@ -57,9 +60,7 @@ def _require_settings(ks: Sequence[int], max_iter: int) -> None:
 
 def write_predictions(model: Model, rows: DataFrame, output: str) -> DataFrame:
     """Write ``rows`` with their clusters to the folder ``predictions``, and return that table."""
-    predictions, path = model.transform(rows), f"{output}/{PREDICTIONS}"
-    predictions.write.parquet(path)
-    return rows.sparkSession.read.schema(predictions.schema).parquet(path)
+    return write_table(model.transform(rows), f"{output}/{PREDICTIONS}")
 
 
 def run_clustering(
@@ -74,7 +75,7 @@ def run_clustering(
     fit = _choose(algorithm, ALGORITHMS)
     _require_settings([k], max_iter)
     require_new(spark, f"{output}/{PREDICTIONS}")
-    rows = spread(read_features(spark, features))
+    rows = read_features(spark, features)
     return write_predictions(fit(rows, k, max_iter), rows, output)
 
 
@@ -90,7 +91,7 @@ def run_k_search(
     fit_for_each = _choose(algorithm, K_SEARCHES)
     _require_settings(ks, max_iter)
     require_new(spark, f"{output}/{PREDICTIONS}")
-    rows = spread(read_features(spark, features))
+    rows = read_features(spark, features)
     models = dict(zip(ks, fit_for_each(rows, ks, max_iter)))
     best, scores = choose_k(rows, models)
     write_predictions(models[best], rows, output)
@@ -105,24 +106,51 @@ def cluster_slices(
     sizes: Sequence[int] = defaults.SLICE_SIZES,
 ) -> dict[str, DataFrame]:
     """Run k-means on a feature table and on each of its slices; returns predictions by name."""
+    _require_settings([k], defaults.MAX_ITER)
+    require_new(rows.sparkSession, output)
     slices = nested_slices(rows, key, sizes)
     data_sets = {COMPLETE: rows} | {slice_name(size): part for size, part in slices.items()}
 
     def cluster(name: str) -> DataFrame:
-        part = spread(data_sets[name])
+        part = data_sets[name]
         return write_predictions(fit_kmeans(part, k), part, f"{output}/{name}")
 
     return dict(zip(data_sets, map_concurrently(rows.sparkSession, cluster, data_sets)))
 
 
+def fit_on_slice(
+    rows: DataFrame,
+    model: str,
+    k: int = defaults.K,
+    key: Sequence[str] | None = None,
+    sizes: Sequence[int] = defaults.SLICE_SIZES,
+) -> DataFrame:
+    """Fit k-means on the largest slice that the table allows, and save it at ``model``.
+
+    A table smaller than every slice is used whole. Returns the rows that were used.
+    """
+    _require_settings([k], defaults.MAX_ITER)
+    require_new(rows.sparkSession, model)
+    slices = nested_slices(rows, key, sizes)
+    training = slices[max(slices)] if slices else rows
+    fit_kmeans(training, k).save(rows.sparkSession, model)
+    return training
+
+
+def run_assignment(spark: SparkSession, model: str, features: str, output: str) -> DataFrame:
+    """Write and return the predictions of a saved model for the table at ``features``."""
+    return write_predictions(Centres.load(spark, model), read_features(spark, features), output)
+
+
 def write_word_report(predictions: DataFrame, output: str) -> DataFrame:
-    """Write every cluster's full word list, and return the counts behind it.
+    """Write every cluster's full word list, and return it with each token's ``rank``.
 
     Each cluster gets the headerless CSV folder ``words/prediction=N`` with the columns token and
     count. A long list spans several files, which are most frequent first in the order of their
     names.
     """
-    counts = materialize(word_counts(predictions))
-    ordered = counts.orderBy("prediction", F.desc("n"), "token")
-    ordered.write.partitionBy("prediction").options(**DIALECT).csv(f"{output}/{WORDS}")
-    return counts
+    path = f"{output}/{WORDS}"
+    require_new(predictions.sparkSession, path)
+    words = SortedGroups(word_counts(predictions), ["prediction"], [F.desc("n"), "token"])
+    words.rows().write.partitionBy("prediction").options(**DIALECT).csv(path)
+    return words.ranked().withColumn("rank", F.col("rank").cast("int"))

@@ -11,6 +11,7 @@ from postgrove.operators.ranking import top_n
 from postgrove.runtime import cached, materialize
 from postgrove.sources import csv_posts
 from postgrove.sources.folders import require_new
+from postgrove.sources.tables import write_table
 
 
 class VettedDumps(NamedTuple):
@@ -22,14 +23,14 @@ class VettedDumps(NamedTuple):
 
 def vet_dumps(records: DataFrame, output: str) -> VettedDumps:
     """Sort raw ``csv_record`` rows into typed ``posts`` and a ``quarantine`` table with reasons."""
-    spark = records.sparkSession
-    require_new(spark, output)
-    paths = [f"{output}/{name}" for name in VettedDumps._fields]
-    is_usable = F.col("reason").isNull()
+    require_new(records.sparkSession, output)
+    is_usable = F.isnull("reason")
     with cached(csv_posts.parse_records(records)) as parsed:
-        parsed.where(is_usable).drop("csv_record", "reason").write.parquet(paths[0])
-        parsed.where(~is_usable).drop(*csv_posts.COLUMNS).write.parquet(paths[1])
-    return VettedDumps(*map(spark.read.parquet, paths))
+        usable = parsed.where(is_usable).drop("csv_record", "reason")
+        rejected = parsed.where(~is_usable).drop(*csv_posts.COLUMNS)
+        return VettedDumps(
+            write_table(usable, f"{output}/posts"), write_table(rejected, f"{output}/quarantine")
+        )
 
 
 def add_captures(captured: DataFrame, corpus: str) -> DataFrame:

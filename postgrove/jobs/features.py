@@ -13,9 +13,10 @@ from postgrove.operators.cleaning import Cleaner
 from postgrove.operators.sampling import nested_slices
 from postgrove.operators.tfidf import fit_tfidf
 from postgrove.operators.vocabulary import term_counts
-from postgrove.runtime import cached, spread
+from postgrove.runtime import cached, map_concurrently, spread
 from postgrove.sources.csv_posts import read_posts
 from postgrove.sources.folders import require_new
+from postgrove.sources.tables import write_table
 
 COMPLETE = "complete"
 
@@ -37,52 +38,49 @@ def write_features(
     With ``auto_size`` the vectors get one bucket per distinct token, whatever ``num_features``
     says. Returns the written table.
     """
-    spark = posts.sparkSession
-    require_new(spark, output)
+    if not auto_size and num_features < 1:
+        raise ValueError("a vector needs at least one bucket")
+    require_new(posts.sparkSession, output)
     with cached(cleaner.clean(posts)) as cleaned:
         if auto_size:
             num_features = max(term_counts(cleaned).count(), 1)
-        features = fit_tfidf(cleaned, num_features).transform(cleaned)
-        features.write.parquet(output)
-    return spark.read.schema(features.schema).parquet(output)
+        return write_table(fit_tfidf(cleaned, num_features).transform(cleaned), output)
 
 
-def run_feature_job(
-    spark: SparkSession,
-    corpus: str,
+def write_sliced_features(
+    posts: DataFrame,
     output: str,
     cleaner: Cleaner,
     num_features: int = defaults.NUM_FEATURES,
     auto_size: bool = False,
-) -> DataFrame:
-    """``write_features`` for the headerless CSV files at ``corpus``."""
-    posts = spread(read_posts(spark, corpus))
-    return write_features(posts, output, cleaner, num_features, auto_size)
+    sizes: Sequence[int] = defaults.SLICE_SIZES,
+) -> dict[str, DataFrame]:
+    """Write the feature table as ``complete`` and as nested random slices, and return them all.
+
+    The slices are drawn from the finished table, so their weights are those of the whole corpus.
+    """
+    spark = posts.sparkSession
+    require_new(spark, output)
+    complete = write_features(posts, f"{output}/{COMPLETE}", cleaner, num_features, auto_size)
+    slices = {slice_name(size): rows for size, rows in nested_slices(complete, sizes=sizes).items()}
+
+    def write(name: str) -> DataFrame:
+        return write_table(slices[name], f"{output}/{name}")
+
+    return {COMPLETE: complete} | dict(zip(slices, map_concurrently(spark, write, slices)))
 
 
-def run_sliced_feature_job(
+def run_feature_job(
     spark: SparkSession,
     corpus: str,
     output: str,
     cleaner: Cleaner,
     num_features: int = defaults.NUM_FEATURES,
     auto_size: bool = False,
-    sizes: Sequence[int] = defaults.SLICE_SIZES,
-) -> dict[str, DataFrame]:
-    """Write the feature table as ``complete`` and as nested random slices, and return them all.
-
-    The slices are drawn from the finished table, so their weights are those of the whole corpus.
-    """
-    require_new(spark, output)
-    complete = run_feature_job(
-        spark, corpus, f"{output}/{COMPLETE}", cleaner, num_features, auto_size
-    )
-    tables = {COMPLETE: complete}
-    for size, rows in nested_slices(complete, sizes=sizes).items():
-        path = f"{output}/{slice_name(size)}"
-        rows.write.parquet(path)
-        tables[slice_name(size)] = spark.read.schema(complete.schema).parquet(path)
-    return tables
+) -> DataFrame:
+    """``write_features`` for the headerless CSV files at ``corpus``."""
+    posts = spread(read_posts(spark, corpus))
+    return write_features(posts, output, cleaner, num_features, auto_size)
 
 
 def quick_features(spark: SparkSession, corpus: str, header: bool = False) -> DataFrame:

@@ -19,11 +19,16 @@ def parse_user_id(user_id: int | str) -> int:
 
 
 def classify_user(
-    spark: SparkSession, predictions: str, user_id: int | str, n: int = defaults.TOP_N
+    spark: SparkSession,
+    predictions: str,
+    user_id: int | str,
+    n: int = defaults.TOP_N,
+    user_column: str = "user_id",
 ) -> DataFrame:
     """The clusters in which one user posts most, from the Parquet table at ``predictions``."""
     user_id = parse_user_id(user_id)
-    return profiles.clusters_of_user(spark.read.parquet(predictions), user_id, n)
+    rows = spark.read.parquet(predictions).select(user_column, "prediction")
+    return profiles.clusters_of_user(rows.toDF("user_id", "prediction"), user_id, n)
 
 
 class StoredCounts:

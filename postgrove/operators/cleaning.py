@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from postgrove import defaults
 from postgrove.functions import text
-from postgrove.functions.arrays import evaluated_once, value_counts
+from postgrove.functions.arrays import evaluated_once
 from postgrove.operators.joins import WordTable
-from postgrove.operators.lemmas import lemma_table
-
-STAGES = ("split", "lemmas", "stop_words", "length")
+from postgrove.operators.lemmas import lemma_table, preference
+from postgrove.operators.vocabulary import term_statistics
 
 
 def _replaced(token: Column, replacement: Column) -> Column:
@@ -23,13 +22,13 @@ def _replaced(token: Column, replacement: Column) -> Column:
 
 def split_posts(posts: DataFrame) -> DataFrame:
     """Replace ``text`` by ``tokens``, its normalized words; a null text has none."""
-    normalized = text.normalize(F.coalesce("text", F.lit("")))
-    return posts.withColumn("tokens", text.split_tokens(normalized)).drop("text")
+    tokens = text.split_tokens(text.normalize(F.coalesce("text", F.lit(""))))
+    return posts.withColumn("tokens", evaluated_once(tokens)).drop("text")
 
 
 def drop_empty(posts: DataFrame) -> DataFrame:
     """The rows that have at least one of their ``tokens`` left."""
-    return posts.withColumn("tokens", evaluated_once(F.col("tokens"))).where(F.size("tokens") > 0)
+    return posts.where(F.size("tokens") > 0)
 
 
 def lemmatize(posts: DataFrame, lexicon: DataFrame, column: str = "tokens") -> DataFrame:
@@ -50,70 +49,98 @@ class Cleaner:
         lexicon: DataFrame,
         languages: Sequence[str] = defaults.STOP_LANGUAGES,
     ) -> None:
-        self._lexicon = lexicon
-        self._stop_list = (
-            stop_words.where(F.col("lang").isin(list(languages)))
-            .select(F.lower("word").alias("word"), F.lit(True).alias("is_stop"))
-            .distinct()
-        )
+        self._lexicon = lexicon.select("form", "lemma")
+        listed = stop_words.where(F.col("lang").isin(list(languages)))
+        self._stop_list = listed.select(F.lower("word").alias("word"))
 
     def clean(self, posts: DataFrame) -> DataFrame:
         """Replace ``text`` by its cleaned ``tokens``; rows left without any vanish."""
         rewritten = self._rewrites.rewrite(split_posts(posts), "tokens", _replaced)
-        return drop_empty(rewritten.withColumn("tokens", F.filter("tokens", text.is_content_token)))
-
-    @cached_property
-    def _rewrites(self) -> WordTable:
-        """Lemmas and stop words in one lookup: a token that ends as a stop word becomes empty."""
-        lemmas, stop_list = lemma_table(self._lexicon), self._stop_list
-        own_lemmas = stop_list.select(F.col("word").alias("form"), F.col("word").alias("lemma"))
-        return WordTable(
-            lemmas.unionByName(own_lemmas.join(lemmas, "form", "left_anti"))
-            .join(stop_list.withColumnRenamed("word", "lemma"), "lemma", "left")
-            .select("form", F.when(F.col("is_stop"), "").otherwise(F.col("lemma")))
-        )
+        content = evaluated_once(F.filter("tokens", text.is_content_token))
+        return drop_empty(rewritten.withColumn("tokens", content))
 
     def stop_word_hits(self, posts: DataFrame) -> DataFrame:
         """For every stop ``word``, the tokens that it removes and the posts that lose one."""
-        lemmas = lemmatize(split_posts(posts.select("text")), self._lexicon)
-        hits = (
-            WordTable(self._stop_list)
-            .rewrite(lemmas, "tokens", lambda token, is_stop: F.when(is_stop, token))
-            .select(F.inline(value_counts(F.array_compact("tokens"))))
-            .groupBy(F.col("value").alias("word"))
-            .agg(F.sum("n").alias("n_tokens"), F.count("*").alias("n_posts"))
+        stopped_forms = WordTable(self._forms.where("is_stop").select("form", "lemma"))
+        stopped = stopped_forms.rewrite(split_posts(posts), "tokens", lambda token, word: word)
+        hits = term_statistics(stopped.select(F.array_compact("tokens").alias("tokens"))).select(
+            F.col("term").alias("word"), F.col("n").alias("n_tokens"), F.col("df").alias("n_posts")
         )
-        return self._stop_list.select("word").join(hits, "word", "left").fillna(0)
+        return self._stop_list.distinct().join(hits, "word", "left").fillna(0)
 
     def funnel(self, posts: DataFrame) -> DataFrame:
         """The posts, tokens and distinct tokens left after each ``stage``, in one scan."""
-        # A post yields one row with position 0, or with a null position once it has no tokens.
-        per_token = (
-            self._stages(posts)
-            .unpivot([], list(STAGES), "stage", "tokens")
-            .select("stage", F.posexplode_outer("tokens").alias("position", "token"))
-            .groupBy("stage", "token")
-            .agg(F.count("*").alias("n"), F.count_if(F.col("position") == 0).alias("n_opened"))
+        lemma = F.coalesce("lemma", "form").alias("lemma")
+        counts = ["n", "n_input", "n_split", "n_unstopped", "n_content"]
+        per_lemma = (
+            self._form_counts(posts)
+            .join(self._forms, "form", "left")
+            .groupBy(lemma, F.coalesce("is_stop", F.lit(False)).alias("is_stop"))
+            .agg(F.count("form").alias("n_forms"), *(F.sum(name).alias(name) for name in counts))
         )
-        is_token = F.col("token").isNotNull()
-        counts = per_token.groupBy("stage").agg(
-            F.sum(F.when(is_token, F.col("n_opened")).otherwise(F.col("n"))).alias("n_input"),
-            F.sum("n_opened").alias("n_posts"),
-            F.sum(F.when(is_token, F.col("n"))).alias("n_tokens"),
-            F.count("token").alias("n_terms"),
+
+        def stage(name: str, n_posts: str, survives: Column, n_terms: Column) -> Column:
+            return F.struct(
+                F.lit(name).alias("stage"),
+                F.sum("n_input").alias("n_input"),
+                F.sum(n_posts).alias("n_posts"),
+                F.sum(F.when(survives, F.col("n"))).alias("n_tokens"),
+                F.sum(F.when(survives, n_terms)).alias("n_terms"),
+            )
+
+        is_token = F.col("lemma").isNotNull()
+        is_unstopped = is_token & ~F.col("is_stop")
+        is_content = is_unstopped & text.is_content_token(F.col("lemma"))
+        stages = F.array(
+            stage("split", "n_split", is_token, F.col("n_forms")),
+            stage("lemmas", "n_split", is_token, F.lit(1)),
+            stage("stop_words", "n_unstopped", is_unstopped, F.lit(1)),
+            stage("length", "n_content", is_content, F.lit(1)),
         )
-        stages = posts.sparkSession.range(1).select(F.explode(F.lit(list(STAGES))).alias("stage"))
-        return stages.join(counts, "stage", "left").fillna(0)
+        return per_lemma.agg(stages.alias("stages")).select(F.inline("stages")).fillna(0)
+
+    def _form_counts(self, posts: DataFrame) -> DataFrame:
+        """Per raw token: its occurrences, and how many of the posts it opens survive each stage.
 
-    def _stages(self, posts: DataFrame) -> DataFrame:
-        """Each post's tokens after every stage, in columns named as the stages."""
-        rows = split_posts(posts.select("text")).select(
-            F.col("tokens").alias("split"), F.col("tokens").alias("lemmas")
+        Posts without a token are counted under a null ``form``.
+        """
+        split = split_posts(posts).withColumn("kept", F.col("tokens"))
+        opens = F.coalesce("position", F.lit(0)) == 0
+        return (
+            self._rewrites.rewrite(split, "kept", _replaced)
+            .withColumn("unstopped", F.exists("kept", lambda token: token != ""))
+            .withColumn("content", F.exists("kept", text.is_content_token))
+            .select("unstopped", "content", F.posexplode_outer("tokens").alias("position", "form"))
+            .groupBy("form")
+            .agg(
+                F.count("form").alias("n"),
+                F.count_if(opens).alias("n_input"),
+                F.count_if(F.col("position") == 0).alias("n_split"),
+                F.count_if(opens & F.col("unstopped")).alias("n_unstopped"),
+                F.count_if(opens & F.col("content")).alias("n_content"),
+            )
+        )
+
+    @cached_property
+    def _forms(self) -> DataFrame:
+        """``form, lemma, is_stop`` for every token that is replaced or ends as a stop word."""
+        stops = self._stop_list.select(F.col("word").alias("lemma"), F.lit(True).alias("is_stop"))
+        # A stop word stands for itself only if the lexicon offers it no lemma.
+        unlisted = stops.withColumnRenamed("lemma", "form")
+        outcome = F.struct(
+            F.coalesce("lemma", "form").alias("lemma"), F.isnotnull("is_stop").alias("is_stop")
         )
-        rows = lemmatize(rows, self._lexicon, "lemmas").withColumn("stop_words", F.col("lemmas"))
         return (
-            WordTable(self._stop_list)
-            .rewrite(rows, "stop_words", lambda token, is_stop: F.when(is_stop.isNull(), token))
-            .withColumn("stop_words", F.array_compact("stop_words"))
-            .withColumn("length", F.filter("stop_words", text.is_content_token))
+            self._lexicon.join(stops, "lemma", "left")
+            .unionByName(unlisted, allowMissingColumns=True)
+            .groupBy("form")
+            .agg(F.min_by(outcome, preference(F.col("lemma"))).alias("outcome"))
+            .select("form", "outcome.*")
+            .where(F.col("is_stop") | (F.col("form") != F.col("lemma")))
         )
+
+    @cached_property
+    def _rewrites(self) -> WordTable:
+        """Lemmas and stop words in one lookup: a token that ends as a stop word becomes empty."""
+        replacement = F.when(F.col("is_stop"), "").otherwise(F.col("lemma"))
+        return WordTable(self._forms.select("form", replacement))

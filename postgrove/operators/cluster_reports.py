@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from postgrove import defaults
 from postgrove.functions.sketches import distinct_sketch, frequent_items, sketch_estimate
+from postgrove.functions.times import utc_date
 from postgrove.operators.joins import broadcast_if_small
-from postgrove.operators.ranking import rank_all, top_n
+from postgrove.operators.ranking import top_n
 from postgrove.operators.tfidf import with_bucket
 from postgrove.runtime import materialize
 
 
 def sizes(clustered: DataFrame) -> DataFrame:
     """Per cluster: its posts, its distinct users and its ``share`` of all posts."""
+    # The window sees one row per cluster.
     return (
         clustered.groupBy("prediction")
         .agg(F.count("*").alias("n_posts"), F.count_distinct("user_id").alias("n_users"))
@@ -24,6 +26,20 @@ def sizes(clustered: DataFrame) -> DataFrame:
     )
 
 
+def daily_shares(clustered: DataFrame) -> DataFrame:
+    """Per UTC day of ``created_at`` and cluster: its posts and their ``share`` of the day's.
+
+    ``lift`` is that share over the cluster's share of the whole period, so a subject that flares
+    up stands out with a lift well above 1.
+    """
+    day = utc_date(F.col("created_at")).alias("day")
+    counts = materialize(clustered.groupBy(day, "prediction").agg(F.count("*").alias("n_posts")))
+    in_day, in_cluster = (F.sum("n_posts").over(Window.partitionBy(c)) for c in counts.columns[:2])
+    share = F.col("n_posts") / in_day
+    usual_share = in_cluster / counts.agg(F.sum("n_posts")).scalar()
+    return counts.withColumns({"share": share, "lift": share / usual_share})
+
+
 def estimate_audiences(clustered: DataFrame) -> DataFrame:
     """Posts and estimated distinct users and terms per cluster; a null cluster is the total."""
     opens_post = F.coalesce("position", F.lit(0)) == 0
@@ -53,14 +69,9 @@ def word_counts(clustered: DataFrame) -> DataFrame:
     return tokens.groupBy("prediction", "token").agg(F.count("*").alias("n"))
 
 
-def with_token_totals(counts: DataFrame, column: str = "n") -> DataFrame:
-    """Add ``n_all``, the sum of ``column`` over all clusters, to counts per cluster and token."""
-    return counts.withColumn("n_all", F.sum(column).over(Window.partitionBy("token")))
-
-
-def rank_words(counts: DataFrame) -> DataFrame:
-    """Add to ``word_counts`` every token's ``rank`` in its cluster, most frequent first."""
-    return rank_all(counts, ["prediction"], [F.desc("n"), "token"])
+def with_token_totals(counts: DataFrame) -> DataFrame:
+    """Add ``n_all``, the sum of ``n`` over all clusters, to counts per cluster and token."""
+    return counts.withColumn("n_all", F.sum("n").over(Window.partitionBy("token")))
 
 
 def _falling_fraction(numerator: str, denominator: str) -> list[Column]:

@@ -13,7 +13,7 @@ from postgrove.runtime import broadcast_limit, materialize
 # How many of the most frequent keys bypass the shuffle when a table is too large to broadcast.
 HOT_KEYS = 200_000
 
-# The most words that are compiled into a query plan, and how many share a hash slot there.
+# The most words that become a constant in a query, and how many share one of its maps.
 INLINE_WORDS = 50_000
 WORDS_PER_SLOT = 4
 
@@ -80,7 +80,7 @@ class WordTable:
 
     def __init__(self, table: DataFrame) -> None:
         self._table = table.toDF("word", "value")
-        self._value_of = _compile_lookup(self._table)
+        self._value_of = _inline_lookup(self._table)
 
     def rewrite(
         self, rows: DataFrame, column: str, rule: Callable[[Column, Column], Column]
@@ -94,18 +94,19 @@ class WordTable:
         return joined.withColumn(column, F.zip_with(column, "_values", rule)).drop("_values")
 
 
-def _compile_lookup(table: DataFrame) -> Callable[[Column], Column] | None:
+def _inline_lookup(table: DataFrame) -> Callable[[Column], Column] | None:
     """An expression that finds a word's value, or None if the table is too large to inline.
 
     Spark searches a map entry by entry, so the words are dealt by hash into many tiny maps.
     """
-    entries = table.select(F.hash("word"), "word", "value").limit(INLINE_WORDS + 1).toArrow()
-    if entries.num_rows > INLINE_WORDS or entries.nbytes > broadcast_limit(table.sparkSession):
+    entries = table.select(F.hash("word"), "word", "value").take(INLINE_WORDS + 1)
+    slots: list[dict] = [{} for _ in range(len(entries) // WORDS_PER_SLOT + 1)]
+    for code, word, value in entries:
+        slots[code % len(slots)][word] = value
+    constant = json.dumps(slots)
+    if len(entries) > INLINE_WORDS or len(constant) > broadcast_limit(table.sparkSession):
         return None
 
-    slots: list[dict] = [{} for _ in range(entries.num_rows // WORDS_PER_SLOT + 1)]
-    for code, word, value in zip(*entries.to_pydict().values()):
-        slots[code % len(slots)][word] = value
     value_type = table.schema["value"].dataType.simpleString()
-    maps = F.from_json(F.lit(json.dumps(slots)), f"array<map<string,{value_type}>>")
+    maps = F.from_json(F.lit(constant), f"array<map<string,{value_type}>>")
     return lambda word: maps[F.pmod(F.hash(word), F.lit(len(slots)))][word]

@@ -19,9 +19,13 @@ PLURAL_ENDINGS = {
 }
 
 
+def preference(lemma: Column) -> Column:
+    """A sort key among a form's lemmas: shortest first, then by code point, and null last."""
+    return F.struct(lemma.isNull(), F.length(lemma), lemma)
+
+
 def _preferred(lemma: Column) -> Column:
-    """Aggregate to the shortest lemma, then the first in code point order; null without any."""
-    return F.min(F.when(lemma.isNotNull(), F.struct(F.length(lemma), lemma.alias("word"))))["word"]
+    return F.min_by(lemma, preference(lemma))
 
 
 def lemma_table(lexicon: DataFrame) -> DataFrame:
@@ -39,18 +43,20 @@ def lemmas_by_endings(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     Besides the token itself, each singular that its ending suggests is tried, so plurals that
     the lexicon doesn't list are resolved too. A token without a match is its own lemma.
     """
-    token = F.col("token")
-    singulars = [
+    # Inflecting the lexicon is the same as trying every ending on every token, and far less work.
+    form = F.col("form")
+    plurals = [
         F.when(
-            token.endswith(plural),
-            F.concat(F.left(token, F.length(token) - len(plural)), F.lit(singular)),
+            form.endswith(singular),
+            F.concat(F.left(form, F.length(form) - len(singular)), F.lit(plural)),
         )
         for plural, singular in PLURAL_ENDINGS.items()
     ]
-    return (
-        tokens.withColumn("form", F.explode(F.array_compact(F.array(token, *singulars))))
-        .join(lexicon, "form", "left")
-        .groupBy(*tokens.columns)
+    offers = (
+        lexicon.withColumn("token", F.explode(F.array_compact(F.array(form, *plurals))))
+        .groupBy("token")
         .agg(_preferred(F.col("lemma")).alias("lemma"))
-        .withColumns({"lemma": F.coalesce("lemma", token), "known": F.col("lemma").isNotNull()})
+    )
+    return tokens.join(offers, "token", "left").withColumns(
+        {"lemma": F.coalesce("lemma", "token"), "known": F.isnotnull("lemma")}
     )

@@ -2,14 +2,14 @@
 
 Users whose exact profile is common are matched among themselves. The others are sorted in
 several ways that each bring similar profiles together, and look for matches in their stretch of
-each order. The result is then checked against an exact search for some of the users, and the
-stretches are widened until it is accurate enough; at full width the search is exact.
+each order. The result is then checked against an exact search for some of the users, and more
+orders with wider stretches are added until it is accurate enough.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,19 @@ from pyspark.sql import functions as F
 from postgrove import defaults
 from postgrove.functions.sparse import SparseRows
 from postgrove.operators.joins import lookup_join
-from postgrove.operators.ranking import rank_all, top_n
+from postgrove.operators.ranking import SortedGroups, top_n
 from postgrove.runtime import materialize
 
+logger = logging.getLogger(__name__)
+
 MATCH_SCHEMA = "user_id bigint, other_id bigint, cosine double"
 
 ORDERS_PER_ATTEMPT = 4
+MAX_ATTEMPTS = 16
+
+# Users per stretch. A task holds one stretch, so its width stays bounded.
 FIRST_STRETCH = 256
+MAX_DOUBLINGS = 5
 SEEKERS_AT_ONCE = 512
 
 # The check: of the matches of this many users, this share must be within the tolerance.
@@ -76,17 +82,24 @@ def _twins(profiles: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
 def _search(candidates: DataFrame, n: int, tolerance: float, seed: int, stretch: int) -> DataFrame:
     """The matches of all candidates that seek some."""
     n_candidates = candidates.count()
-    exact = _exact_sample(candidates, n, seed)
+    if n_candidates < 2 * stretch:
+        return _best(_match_in_stretches(candidates, n_candidates, 1, range(1), n, seed), n)
+
+    exact = materialize(_exact_sample(candidates, n, seed))
     best = None
-    for attempt in count():
-        n_stretches = max(1, n_candidates // (stretch * 2**attempt))
+    for attempt in range(MAX_ATTEMPTS):
+        n_stretches = max(1, n_candidates // (stretch * 2 ** min(attempt, MAX_DOUBLINGS)))
         orders = range(attempt * ORDERS_PER_ATTEMPT, (attempt + 1) * ORDERS_PER_ATTEMPT)
         found = _match_in_stretches(candidates, n_candidates, n_stretches, orders, n, seed)
         if best is not None:
             found = found.unionByName(best.drop("rank"))
         best = materialize(_best(found, n))
-        if n_stretches == 1 or _accuracy(best, exact, tolerance) >= REQUIRED_ACCURACY:
-            return best
+        accuracy = _accuracy(best, exact, tolerance)
+        if accuracy >= REQUIRED_ACCURACY:
+            break
+    else:
+        logger.warning("only %.0f%% of the checked matches are within tolerance", 100 * accuracy)
+    return best
 
 
 def _best(matches: DataFrame, n: int) -> DataFrame:
@@ -122,7 +135,8 @@ def _match_in_stretches(
         "key", _sort_key(F.col("order"), seed)
     )
     return (
-        rank_all(keyed, ["order"], ["key", "user_id"])
+        SortedGroups(keyed, ["order"], ["key", "user_id"])
+        .ranked()
         .withColumn("stretch", F.floor((F.col("rank") - 0.5) / n_candidates * n_stretches))
         .drop("key", "rank")
         .groupBy("order", "stretch")

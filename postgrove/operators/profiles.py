@@ -13,6 +13,7 @@ from postgrove import defaults
 from postgrove.functions import vectors
 from postgrove.operators.joins import broadcast_if_small
 from postgrove.operators.ranking import top_n
+from postgrove.runtime import materialize
 
 COUNTS_SCHEMA = "user_id bigint, prediction int, n_posts bigint"
 
@@ -31,9 +32,9 @@ def sum_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("user_id", "prediction").agg(F.sum("n_posts").alias("n_posts"))
 
 
-def leading_cluster() -> Column:
+def leading_cluster(count: str = "n_posts") -> Column:
     """Aggregate one user's counts to the cluster with most posts; ties go to the smaller."""
-    return F.max_by("prediction", F.struct("n_posts", -F.col("prediction")))
+    return F.max_by("prediction", F.struct(count, -F.col("prediction")))
 
 
 def top_clusters(clustered: DataFrame, n: int = defaults.TOP_N) -> DataFrame:
@@ -47,8 +48,8 @@ def top_clusters(clustered: DataFrame, n: int = defaults.TOP_N) -> DataFrame:
 
 def clusters_of_user(clustered: DataFrame, user_id: int, n: int = defaults.TOP_N) -> DataFrame:
     """The ``n`` clusters in which one user posts most."""
-    own = clustered.where(F.col("user_id") == user_id)
-    return top_clusters(own, n).select("prediction", "n_posts", "rank")
+    counts = user_cluster_counts(clustered.where(F.col("user_id") == user_id)).drop("user_id")
+    return top_n(counts, [], [F.desc("n_posts"), "prediction"], n)
 
 
 def top_words(clustered: DataFrame, n: int = defaults.TOP_N) -> DataFrame:
@@ -94,7 +95,7 @@ def most_similar(clustered: DataFrame, user_id: int, n: int = 100) -> DataFrame:
     given = user_cluster_counts(clustered.where(is_given))
     squares = F.sum(F.pow("n_posts", 2))
     unit = F.col("n_posts") / F.sqrt(squares.over(Window.partitionBy("user_id")))
-    direction = broadcast_if_small(given.select("prediction", unit.alias("unit")))
+    direction = broadcast_if_small(materialize(given.select("prediction", unit.alias("unit"))))
     cosine = F.sum(F.col("n_posts") * F.col("unit")) / F.sqrt(squares)
     scored = (
         user_cluster_counts(clustered.where(~is_given))
@@ -106,6 +107,37 @@ def most_similar(clustered: DataFrame, user_id: int, n: int = 100) -> DataFrame:
     return top_n(scored, [], [F.round("cosine", 9).desc(), "user_id"], n)
 
 
+def interest_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """How the interests of every user who posts in both of two periods have moved.
+
+    Per user: their posts and leading cluster in each period, and the ``cosine`` between their
+    two profiles, which is 1 for unchanged interests and 0 for wholly new ones.
+    """
+    periods = [
+        _authored(rows).select("user_id", "prediction", F.lit(is_later).alias("is_later"))
+        for rows, is_later in ((earlier, False), (later, True))
+    ]
+    before, after = F.col("n_before").cast("double"), F.col("n_after").cast("double")
+    lengths = F.sqrt(F.sum(before * before) * F.sum(after * after))
+    return (
+        DataFrame.unionByName(*periods)
+        .groupBy("user_id", "prediction")
+        .agg(
+            F.count_if(~F.col("is_later")).alias("n_before"),
+            F.count_if("is_later").alias("n_after"),
+        )
+        .groupBy("user_id")
+        .agg(
+            F.sum("n_before").alias("n_before"),
+            F.sum("n_after").alias("n_after"),
+            leading_cluster("n_before").alias("leading_before"),
+            leading_cluster("n_after").alias("leading_after"),
+            F.try_divide(F.sum(before * after), lengths).alias("cosine"),
+        )
+        .where(F.isnotnull("cosine"))
+    )
+
+
 def audience_overlap(clustered: DataFrame) -> DataFrame:
     """For every two clusters with users in common: ``n_shared`` and the ``jaccard`` index.
 
@@ -138,18 +170,18 @@ def profile_vectors(clustered: DataFrame) -> DataFrame:
 
     The vector has one position for every cluster in use, in the order of the cluster numbers.
     """
-    everything = Window.partitionBy()
+    all_clusters = Window.partitionBy()
     positions = (
         clustered.select("prediction")
         .distinct()
-        .withColumn("position", F.row_number().over(everything.orderBy("prediction")) - 1)
-        .withColumn("dim", F.count("*").over(everything))
+        .withColumn("position", F.row_number().over(all_clusters.orderBy("prediction")) - 1)
+        .withColumn("dim", F.count("*").over(all_clusters))
     )
     shares = F.transform("counts.n_posts", lambda n: n / F.col("n_posts"))
     features = vectors.vector(F.col("dim"), F.col("counts.position"), shares)
     return (
         user_cluster_counts(clustered)
-        .join(broadcast_if_small(positions), "prediction")
+        .join(broadcast_if_small(materialize(positions)), "prediction")
         .groupBy("user_id", "dim")
         .agg(
             F.sum("n_posts").alias("n_posts"),

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postgrove.operators.joins import broadcast_if_small
 from postgrove.runtime import materialize
 
 Order = Sequence[Column | str]
@@ -25,23 +24,34 @@ def top_n(rows: DataFrame, groups: Sequence[str], order: Order, n: int) -> DataF
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
-def rank_all(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
-    """Give every row its ``rank`` from 1 within its group. ``order`` must leave no ties.
+class SortedGroups:
+    """Rows sorted once by group and then by ``order``, which must leave no ties.
 
     A window would send each group to a single task. Here the rows are sorted into even ranges
-    that may cut through groups, and a row's rank is its place in its range plus the number of
-    its group's rows in earlier ranges.
+    that may cut through groups.
     """
-    placed = materialize(
-        rows.repartitionByRange(*groups, *order)
-        .sortWithinPartitions(*groups, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    pieces = placed.groupBy("_range", *groups).agg(
-        F.count("*").alias("_rows"), F.min("_place").alias("_first")
-    )
-    earlier = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_range")) - F.col("_rows")
-    shifts = pieces.select("_range", *groups, (earlier - F.col("_first") + 1).alias("_shift"))
-    return placed.join(broadcast_if_small(shifts), ["_range", *groups]).select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias("rank")
-    )
+
+    def __init__(self, rows: DataFrame, groups: Sequence[str], order: Order) -> None:
+        self._groups, self._columns, self._keys = groups, rows.columns, [*groups, *order]
+        places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+        ranges = rows.repartitionByRange(*self._keys).sortWithinPartitions(*self._keys)
+        self._placed = materialize(ranges.withColumns(places))
+
+    def rows(self) -> DataFrame:
+        """The rows in order, both within each partition and from one partition to the next."""
+        return self._placed.select(*self._columns).sortWithinPartitions(*self._keys)
+
+    def ranked(self) -> DataFrame:
+        """Every row with its ``rank`` from 1 within its group.
+
+        That is its place in its range plus the number of its group's rows in earlier ranges.
+        """
+        piece = ["_range", *self._groups]
+        pieces = self._placed.groupBy(*piece).agg(
+            F.count("*").alias("_rows"), F.min("_place").alias("_first")
+        )
+        so_far = F.sum("_rows").over(Window.partitionBy(*self._groups).orderBy("_range"))
+        shift = so_far - F.col("_rows") - F.col("_first") + 1
+        return self._placed.join(pieces.select(*piece, shift.alias("_shift")), piece).select(
+            *self._columns, (F.col("_place") + F.col("_shift")).alias("rank")
+        )

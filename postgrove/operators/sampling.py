@@ -9,41 +9,59 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postgrove import defaults
 from postgrove.operators.joins import broadcast_if_small
-from postgrove.operators.ranking import rank_all
 from postgrove.runtime import materialize
 
+# A random order is numbered in this many stretches per shuffle partition, to even tasks out.
+STRETCHES_PER_PARTITION = 16
+
 # The copies of one repeated row are numbered in pieces of this size, spread over tasks.
 COPIES_PER_PIECE = 100_000
 
 
-def shuffle(rows: DataFrame, key: Sequence[str], seed: int = defaults.SEED) -> DataFrame:
-    """Add each row's ``position``, from 1, in a random order. ``key`` must identify a row."""
-    return rank_all(rows, [], [F.xxhash64(F.lit(seed), *key), *key]).withColumnRenamed(
-        "rank", "position"
+def shuffle(
+    rows: DataFrame, key: Sequence[str], seed: int = defaults.SEED, share: float = 1.0
+) -> DataFrame:
+    """Add each row's ``position``, from 1, in a random order. ``key`` must identify a row.
+
+    Hashes are uniform, so equal stretches of their range hold about equally many rows. Each
+    stretch is numbered on its own and shifted by the rows in those before it. With ``share``
+    below 1, only about that leading share of the order is produced.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lot = F.xxhash64(F.lit(seed), *key)
+    along = (lot / 2.0**64 + 0.5) / share
+    placed = rows.where(along <= 1).withColumn(
+        "_stretch", F.floor(along * STRETCHES_PER_PARTITION * n_partitions)
+    )
+    # One row per stretch, however many rows there are.
+    before = F.sum("count").over(Window.orderBy("_stretch")) - F.col("count")
+    shifts = placed.groupBy("_stretch").count().select("_stretch", before.alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_stretch").orderBy(lot, *key))
+    return placed.join(F.broadcast(shifts), "_stretch").select(
+        *rows.columns, (F.col("_before") + place).alias("position")
     )
 
 
 def draw(
     rows: DataFrame, key: Sequence[str], size: int, n_rows: int, seed: int = defaults.SEED
 ) -> DataFrame:
-    """The first ``size`` rows of ``shuffle``, found without sorting all ``n_rows`` rows.
+    """The first ``size`` rows of ``shuffle``, materialized without ordering all ``n_rows`` rows.
 
-    Hashes are uniform, so those rows lie below a predictable cut-off and only the rows below it
-    are ranked. In the unlikely case that they are too few, the cut-off is raised.
+    The share that is ordered has six standard deviations to spare, and grows should it still
+    hold too few.
     """
-    size = min(size, n_rows)
-    lot = F.xxhash64(F.lit(seed), *key) / 2.0**64 + 0.5
-    cut_off = (size + 6 * math.sqrt(size) + 20) / max(n_rows, 1)
+    share = (size + 6 * math.sqrt(size) + 20) / max(n_rows, 1)
     while True:
-        drawn = shuffle(rows.where(lot <= cut_off), key, seed).where(F.col("position") <= size)
-        if cut_off >= 1 or drawn.count() == size:
+        ordered = shuffle(rows, key, seed, min(share, 1.0))
+        drawn = materialize(ordered.where(F.col("position") <= size))
+        if share >= 1 or drawn.count() == size:
             return drawn
-        cut_off *= 2
+        share *= 2
 
 
 def draw_without_key(
@@ -54,12 +72,14 @@ def draw_without_key(
     The draw is made among fingerprints and copy numbers, so whole rows are shuffled only once
     they have been drawn.
     """
-    marked = rows.withColumn("_print", F.xxhash64(F.to_json(F.struct("*"))))
+    # A hash skips null values, so it is also told where they are.
+    marked = rows.withColumn("_print", F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)))
     tickets = _number_copies(materialize(marked.groupBy("_print").count()))
-    winners = materialize(draw(tickets, ["_print", "_copy"], size, n_rows, seed))
-    winners = broadcast_if_small(winners)
+    winners = broadcast_if_small(
+        draw(tickets, ["_print", "_copy"], size, n_rows, seed).drop("_copy")
+    )
     originals = marked.join(winners, "_print", "left_semi").dropDuplicates(["_print"])
-    return originals.join(winners, "_print").select(*rows.columns, "position")
+    return materialize(originals.join(winners, "_print").drop("_print"))
 
 
 def _number_copies(counts: DataFrame) -> DataFrame:
@@ -94,5 +114,4 @@ def nested_slices(
         largest = draw(rows, key, sizes[-1], n_rows, seed)
     else:
         largest = draw_without_key(rows, sizes[-1], n_rows, seed)
-    largest = materialize(largest)
     return {size: largest.where(F.col("position") <= size).drop("position") for size in sizes}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postgrove import defaults
 from postgrove.functions import vectors
-from postgrove.functions.arrays import value_counts
+from postgrove.functions.arrays import evaluated_once, value_counts
 from postgrove.functions.sketches import distinct_sketch, sketch_estimate
 from postgrove.operators.joins import WordTable, lookup_join
 from postgrove.operators.ranking import top_n
@@ -29,18 +29,21 @@ def term_counts(rows: DataFrame) -> DataFrame:
     return terms.groupBy("term").agg(F.count("*").alias("n"))
 
 
-def _term_statistics(rows: DataFrame) -> DataFrame:
-    """Per ``term``: occurrences ``n``, rows having it ``df``, and ``n_led``.
+def term_statistics(rows: DataFrame) -> DataFrame:
+    """Per ``term``: occurrences ``n``, rows having it ``df``, and rows it opens ``n_led``.
 
-    Every row is led by exactly one of its terms, so ``n_led`` sums to the number of rows and
-    saves a second scan.
+    ``n_led`` sums to the number of rows that have a token, which saves a second scan.
     """
+    # Each row yields its tokens and then its distinct tokens, so that one grouping counts both.
+    both = F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("position", "term")
+    is_occurrence = F.col("position") < F.col("length")
     return (
-        rows.select(F.posexplode(value_counts(F.col("tokens"))).alias("position", "count"))
-        .groupBy(F.col("count.value").alias("term"))
+        rows.withColumn("length", F.size("tokens"))
+        .select("length", both)
+        .groupBy("term")
         .agg(
-            F.sum("count.n").alias("n"),
-            F.count("*").alias("df"),
+            F.count_if(is_occurrence).alias("n"),
+            F.count_if(~is_occurrence).alias("df"),
             F.count_if(F.col("position") == 0).alias("n_led"),
         )
     )
@@ -48,7 +51,7 @@ def _term_statistics(rows: DataFrame) -> DataFrame:
 
 def vocabulary_size(rows: DataFrame, min_doc_freq: int = defaults.MIN_DOC_FREQ) -> DataFrame:
     """One row: posts, tokens, distinct terms, and terms common enough to get a weight."""
-    totals = _term_statistics(rows).agg(
+    totals = term_statistics(rows).agg(
         F.sum("n_led").alias("n_posts"),
         F.sum("n").alias("n_tokens"),
         F.count("*").alias("n_terms"),
@@ -68,7 +71,7 @@ def estimate_vocabulary_size(rows: DataFrame) -> DataFrame:
 
 def term_idf(rows: DataFrame, min_doc_freq: int = defaults.MIN_DOC_FREQ) -> DataFrame:
     """Every ``term`` with its occurrences ``n``, document frequency ``df`` and ``idf``."""
-    terms = materialize(_term_statistics(rows))
+    terms = materialize(term_statistics(rows))
     n_docs = terms.agg(F.sum("n_led")).scalar()
     idf = idf_weight(n_docs, F.col("df"), min_doc_freq)
     return terms.select("term", "n", "df", idf.alias("idf"))
@@ -138,7 +141,7 @@ class Vocabulary:
         dim = F.lit(self.size + overflow_buckets)
         return (
             self._indices.rewrite(rows.withColumn("_counts", F.col("tokens")), "_counts", position)
-            .withColumn("_counts", value_counts(F.array_compact("_counts")))
+            .withColumn("_counts", evaluated_once(value_counts(F.array_compact("_counts"))))
             .withColumn(output, vectors.vector(dim, F.col("_counts.value"), F.col("_counts.n")))
             .drop("_counts")
         )

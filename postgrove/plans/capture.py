@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postgrove import defaults
 from postgrove.operators.keywords import coverage_by_language, select_posts
 from postgrove.plans import inputs
 from postgrove.runtime import new_folder, spread
-from postgrove.sources.messages import view_captured
-from postgrove.sources.replay import Inbox, as_capture_files
-from postgrove.sources.tables import read_table, stream_table
+from postgrove.sources.tables import stream_table
 from postgrove.streaming.capture import CaptureFolder, capture
 
 
@@ -41,29 +38,11 @@ def capture_manifest(spark: SparkSession, data_dir: str, max_posts: int = 1000)
     return listed.select("post_id", "file_name", "n_posts", "n_bytes")
 
 
-def capture_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse an outage: stop a capture midway, resume it twice, and count each post's copies."""
-    messages = read_table(spark, data_dir, "stream_messages")
-    halfway = messages.agg(F.percentile_approx("message_id", 0.5)).first()[0]
-    is_early = F.col("message_id") <= F.lit(halfway)
-    inbox, output = Inbox.for_rows_like(messages), new_folder(spark, "capture")
-    for arrived in (is_early, ~is_early):
-        inbox.deliver(messages.where(arrived))
-        capture(inbox.stream(), output)
-    folder = capture(inbox.stream(), output)
-    return folder.posts().groupBy("post_id").agg(F.count("*").alias("n_copies"))
-
-
 def capture_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture all posts, and list the other messages with the reason for setting them aside."""
     return _capture(spark, data_dir).quarantine.read()
 
 
-def view_captured_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the posts in plain and gzip capture files as ``name:: text``."""
-    return view_captured(spark, as_capture_files(read_table(spark, data_dir, "stream_messages")))
-
-
 def filter_captured_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured Italian posts that hold tracked keywords, and how many different ones."""
     return select_posts(

@@ -1,30 +1,30 @@
-"""Fitting clusterings, from the feature table or from raw posts."""
+"""Fitting clusterings, from the feature table or from raw dumps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postgrove import defaults
 from postgrove.clustering.bisecting import fit_bisecting
-from postgrove.clustering.centre_table import centre_rows
+from postgrove.clustering.centre_table import CentreTable
 from postgrove.clustering.centres import Centres
 from postgrove.clustering.kmeans import fit_kmeans, refine
 from postgrove.clustering.scoring import adjusted_rand_index, cost_by_iterations
 from postgrove.clustering.topics import fit_topics
+from postgrove.functions.arrays import array_sum
 from postgrove.jobs.clustering import (
     cluster_slices,
+    fit_on_slice,
     run_clustering,
     run_k_search,
     write_word_report,
 )
-from postgrove.jobs.end_to_end import cluster_dumps, profile_users
-from postgrove.operators.cluster_reports import rank_words, with_token_totals
+from postgrove.jobs.end_to_end import cluster_dumps
+from postgrove.operators.cluster_reports import with_token_totals
 from postgrove.operators.joins import broadcast_if_small
-from postgrove.operators.sampling import draw
 from postgrove.plans import inputs
-from postgrove.runtime import map_concurrently, materialize, new_folder, spread
-from postgrove.sources.tables import read_table, table_path
+from postgrove.runtime import map_concurrently, materialize, new_folder
+from postgrove.sources.tables import local_table, read_table, table_path
 
 _DUMP_CLUSTERS_SCHEMA = (
     "record_id bigint, dump_name string, user_id bigint, weight_sum double, prediction int,"
@@ -32,10 +32,6 @@ _DUMP_CLUSTERS_SCHEMA = (
 )
 
 
-def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "post_features"))
-
-
 def _predictions(spark: SparkSession, data_dir: str, algorithm: str) -> DataFrame:
     features = table_path(data_dir, "post_features")
     return run_clustering(spark, algorithm, features, new_folder(spark, "clusters"))
@@ -58,6 +54,12 @@ def cluster_job_bisecting(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("row_id", "user_id", "prediction", "sq_distance")
 
 
+def cluster_job_unit_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's k-means cluster with all vectors at length 1, so that length plays no part."""
+    predictions = _predictions(spark, data_dir, "unit-kmeans")
+    return predictions.select("row_id", "user_id", "prediction", "sq_distance")
+
+
 def cluster_lda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's leading topic in a topic model, and that topic's share of the post."""
     return _predictions(spark, data_dir, "lda").select("row_id", "user_id", "prediction", "share")
@@ -71,8 +73,8 @@ def cluster_gmm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_job_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster with k-means, then write and list every cluster's words with their counts."""
-    counts = write_word_report(_predictions(spark, data_dir, "kmeans"), new_folder(spark, "report"))
-    return rank_words(with_token_totals(counts)).withColumn("rank", F.col("rank").cast("int"))
+    words = write_word_report(_predictions(spark, data_dir, "kmeans"), new_folder(spark, "report"))
+    return with_token_totals(words).select("prediction", "token", "n", "n_all", "rank")
 
 
 def cluster_job_find_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,7 @@ def cluster_job_find_k_bisecting(spark: SparkSession, data_dir: str) -> DataFram
 
 def kmeans_by_slice(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """K-means on the whole feature table and on each slice, to see how size changes results."""
-    rows = read_table(spark, data_dir, "post_features")
+    rows = inputs.feature_table(spark, data_dir)
     tables = cluster_slices(rows, new_folder(spark, "slices"), k, key=["row_id"])
     predictions = inputs.stacked(tables, "slice_name")
     return predictions.select("slice_name", "row_id", "prediction", "sq_distance")
@@ -95,43 +97,39 @@ def kmeans_by_slice(spark: SparkSession, data_dir: str, k: int = 100) -> DataFra
 
 def kmeans_by_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the k-means cost falls with the iteration limit, to choose that limit by."""
-    return cost_by_iterations(_feature_table(spark, data_dir))
+    return cost_by_iterations(inputs.feature_table(spark, data_dir))
 
 
 def kmeans_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means on new posts from an earlier run's centres, so cluster numbers keep their meaning."""
-    start = Centres.from_frame(centre_rows(read_table(spark, data_dir, "clustered_posts")))
-    rows = _feature_table(spark, data_dir)
+    start = CentreTable(inputs.clustered(spark, data_dir)).load()
+    rows = inputs.feature_table(spark, data_dir)
     (fitted,) = refine(rows, [start])
     return fitted.transform(rows).select("row_id", "prediction", "sq_distance")
 
 
 def kmeans_slice_model_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit k-means on the largest slice, save the model, and assign all rows from the saved copy."""
-    rows = read_table(spark, data_dir, "post_features").select("row_id", "features")
-    n_rows = rows.count()
-    size = max((size for size in defaults.SLICE_SIZES if size <= n_rows), default=n_rows)
-    training = materialize(draw(rows, ["row_id"], size, n_rows))
-    model_path = new_folder(spark, "model")
-    fit_kmeans(spread(training)).save(spark, model_path)
-
-    drawn = broadcast_if_small(training.select("row_id", "position"))
-    in_slice = F.col("position").isNotNull().alias("in_slice")
-    assigned = Centres.load(spark, model_path).transform(spread(rows))
-    return assigned.join(drawn, "row_id", "left").select(
-        "row_id", in_slice, "prediction", "sq_distance"
+    rows = inputs.feature_table(spark, data_dir).select("row_id", "features")
+    model = new_folder(spark, "model")
+    drawn = fit_on_slice(rows, model, key=["row_id"]).select("row_id", F.lit(True).alias("drawn"))
+    return (
+        Centres.load(spark, model)
+        .transform(rows)
+        .join(broadcast_if_small(drawn), "row_id", "left")
+        .select("row_id", F.isnotnull("drawn").alias("in_slice"), "prediction", "sq_distance")
     )
 
 
 def bisecting_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's path through the bisecting k-means tree, from broad theme to narrow one."""
-    rows = _feature_table(spark, data_dir)
+    rows = inputs.feature_table(spark, data_dir)
     return fit_bisecting(rows).with_paths(rows).select("row_id", "path", "depth")
 
 
 def compare_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's cluster under both kinds of k-means, and how far the two agree overall."""
-    rows = _feature_table(spark, data_dir)
+    rows = inputs.feature_table(spark, data_dir)
     flat, tree = map_concurrently(spark, lambda fit: fit(rows), [fit_kmeans, fit_bisecting])
     labels = materialize(
         rows.select(
@@ -146,14 +144,7 @@ def compare_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lda_topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most likely words of every topic in a topic model of the feature table."""
-    return fit_topics(_feature_table(spark, data_dir)).top_words()
-
-
-def posts_to_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw posts through features and k-means to every user's ranked clusters."""
-    corpus, output = inputs.csv_corpus(spark, data_dir), new_folder(spark, "profiles")
-    profiles = profile_users(spark, corpus, output, inputs.cleaner(spark, data_dir))
-    return profiles.select("user_id", "prediction", "n_posts", "user_posts", "rank")
+    return fit_topics(inputs.feature_table(spark, data_dir)).top_words()
 
 
 def clean_and_cluster_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +152,7 @@ def clean_and_cluster_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "dump_records")
     tables = cluster_dumps(records, new_folder(spark, "dumps"), inputs.cleaner(spark, data_dir))
     if not tables:
-        return spark.createDataFrame([], _DUMP_CLUSTERS_SCHEMA)
+        return local_table(spark, [], _DUMP_CLUSTERS_SCHEMA)
     weight_sum = F.aggregate("features.weights", F.lit(0.0), lambda total, weight: total + weight)
     return (
         inputs.stacked(tables, "dump_name")

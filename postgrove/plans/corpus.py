@@ -1,13 +1,13 @@
-"""Reading, vetting and extending the CSV corpus."""
+"""Reading, vetting and exporting the corpus as CSV."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postgrove.jobs.corpus import add_captures, vet_dumps
+from postgrove.jobs.corpus import vet_dumps
 from postgrove.plans import inputs
 from postgrove.runtime import new_folder, spread
-from postgrove.sources.csv_posts import parse_records, read_posts, well_formed
+from postgrove.sources.csv_posts import parse_records, read_posts, well_formed, write_posts
 from postgrove.sources.tables import read_table
 
 
@@ -25,10 +25,6 @@ def dump_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_with_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the corpus as CSV files with a header and read it back as plain strings."""
-    export = inputs.csv_corpus(spark, data_dir, header=True)
+    export = new_folder(spark, "export")
+    write_posts(inputs.posts(spark, data_dir), export, header=True)
     return read_posts(spark, export, header=True, as_strings=True)
-
-
-def dump_add_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the captured posts that the CSV corpus lacks, and list them."""
-    return add_captures(inputs.captured_posts(spark, data_dir), inputs.csv_corpus(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Vocabulary statistics, feature vectors and the feature job."""
+"""Vocabulary statistics and feature vectors."""
 
 from __future__ import annotations
 
@@ -7,52 +7,17 @@ from pyspark.sql import functions as F
 
 from postgrove import defaults
 from postgrove.functions import vectors
-from postgrove.jobs.features import quick_features, run_feature_job, run_sliced_feature_job
+from postgrove.functions.arrays import array_sum, evaluated_once
 from postgrove.operators import vocabulary
 from postgrove.operators.joins import broadcast_if_small
 from postgrove.operators.sampling import shuffle
 from postgrove.operators.tfidf import fit_tfidf, hashed_counts
 from postgrove.plans import inputs
-from postgrove.runtime import materialize, new_folder, spread
-from postgrove.sources.tables import read_table
+from postgrove.runtime import materialize, spread
 
 
-def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "post_features"))
-
-
-def _job_arguments(spark: SparkSession, data_dir: str) -> dict:
-    return {
-        "corpus": inputs.csv_corpus(spark, data_dir),
-        "output": new_folder(spark, "features"),
-        "cleaner": inputs.cleaner(spark, data_dir),
-    }
-
-
-def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the feature job on the corpus, and list every post's weight per bucket."""
-    table = run_feature_job(spark, **_job_arguments(spark, data_dir))
-    return table.select("post_id", "user_id", vectors.entries(F.col("features")))
-
-
-def feature_job_auto_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the feature job with one bucket per distinct token, and list the weights."""
-    table = run_feature_job(spark, **_job_arguments(spark, data_dir), auto_size=True)
-    num_features = F.col("features.dim").alias("num_features")
-    return table.select("post_id", num_features, vectors.entries(F.col("features")))
-
-
-def feature_job_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the feature job with nested random slices, and list the posts in each table."""
-    tables = run_sliced_feature_job(spark, **_job_arguments(spark, data_dir))
-    rows = inputs.stacked(tables, "slice_name").select("slice_name", "post_id", "user_id", "tokens")
-    return inputs.tokens_as_text(rows)
-
-
-def sample_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quick 20-bucket TF-IDF weights of the uncleaned posts."""
-    rows = quick_features(spark, inputs.csv_corpus(spark, data_dir))
-    return rows.select("post_id", vectors.entries(F.col("features")))
+def _token_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.feature_table(spark, data_dir).select("row_id", "tokens")
 
 
 def features_for_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,20 +58,20 @@ def bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of every term in every row of the feature table, in readable form."""
-    weights = vocabulary.term_weights(_feature_table(spark, data_dir).select("row_id", "tokens"))
+    weights = vocabulary.term_weights(_token_lists(spark, data_dir))
     return weights.select("row_id", "term", "tf", "weight")
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's tokens per bucket, at the feature count of the full run."""
-    counted = hashed_counts(_feature_table(spark, data_dir), defaults.LARGE_FEATURES)
+    counted = hashed_counts(_token_lists(spark, data_dir), defaults.LARGE_FEATURES)
     entries = counted.select("row_id", vectors.entries(F.col("features")))
     return entries.select("row_id", "bucket", F.col("weight").cast("int").alias("n"))
 
 
 def vocabulary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's counts over the most frequent terms: the collision-free kind of vector."""
-    rows = _feature_table(spark, data_dir).select("row_id", "tokens")
+    rows = _token_lists(spark, data_dir)
     known = vocabulary.Vocabulary(rows)
     return (
         known.count_vectors(rows)
@@ -118,21 +83,25 @@ def vocabulary_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def densify_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand every sparse vector to one value per bucket, and describe the dense vectors."""
-    dense = _feature_table(spark, data_dir).select(
+    dense = spread(inputs.feature_table(spark, data_dir)).select(
         "row_id", "user_id", "tokens", vectors.to_dense(F.col("features")).alias("values")
     )
-    filled = F.array_remove("values", 0.0)
-    return dense.select(
+    # Only compiled expressions see the long array; the interpreted sum gets what isn't 0.
+    summary = F.struct(
+        F.size("values").alias("size"),
+        F.array_remove("values", 0.0).alias("filled"),
+        F.array_position("values", F.array_max("values")).alias("top"),
+    )
+    return dense.withColumn("summary", evaluated_once(summary)).select(
         "row_id",
         "user_id",
-        F.size("values").alias("n_values"),
-        (F.size("values") - F.size(filled)).alias("n_zeros"),
-        F.aggregate(filled, F.lit(0.0), lambda total, value: total + value).alias("total"),
-        (F.array_position("values", F.array_max("values")) - 1).cast("int").alias("top_index"),
+        F.col("summary.size").alias("n_values"),
+        (F.col("summary.size") - F.size("summary.filled")).alias("n_zeros"),
+        array_sum(F.col("summary.filled")).alias("total"),
+        (F.col("summary.top") - 1).cast("int").alias("top_index"),
     )
 
 
 def shuffle_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table in a repeatable random order, of which every prefix is a fair sample."""
-    rows = read_table(spark, data_dir, "post_features").select("row_id", "user_id")
-    return shuffle(rows, ["row_id"])
+    return shuffle(inputs.feature_table(spark, data_dir).select("row_id", "user_id"), ["row_id"])

@@ -12,11 +12,7 @@ from postgrove import defaults
 from postgrove.operators.cleaning import Cleaner
 from postgrove.operators.keywords import Keywords
 from postgrove.runtime import spread
-from postgrove.sources.replay import as_csv_corpus
-from postgrove.sources.tables import read_table
-
-# The user whom the single-user queries are about unless they are given another.
-FEATURED_USER = 700417
+from postgrove.sources.tables import read_table, with_author
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,16 +20,19 @@ def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "posts"))
 
 
-def csv_corpus(spark: SparkSession, data_dir: str, header: bool = False) -> str:
-    """The location of a fresh CSV export of the corpus."""
-    return as_csv_corpus(read_table(spark, data_dir, "posts"), header)
-
-
 def captured_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts captured so far, with the author as ``user_id`` and ``user_name``."""
-    return read_table(spark, data_dir, "captured_posts").withColumns(
-        {"user_id": F.col("author.id"), "user_name": F.col("author.name")}
-    )
+    return with_author(read_table(spark, data_dir, "captured_posts"))
+
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that have vectors but no clusters yet."""
+    return read_table(spark, data_dir, "post_features")
+
+
+def clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions table of an earlier run."""
+    return read_table(spark, data_dir, "clustered_posts")
 
 
 def cleaner(spark: SparkSession, data_dir: str) -> Cleaner:

@@ -7,88 +7,101 @@ from pyspark.sql import functions as F
 
 from postgrove.clustering import scoring
 from postgrove.clustering.centre_table import CentreTable, centre_entries
+from postgrove.clustering.classifier import Classifier
 from postgrove.jobs.clustering import write_word_report
 from postgrove.operators import cluster_reports
 from postgrove.plans import inputs
-from postgrove.runtime import new_folder
-from postgrove.sources.tables import read_table
-
-
-def _clustered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "clustered_posts")
+from postgrove.runtime import new_folder, spread
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts and users each cluster holds."""
-    return cluster_reports.sizes(_clustered(spark, data_dir))
+    return cluster_reports.sizes(inputs.clustered(spark, data_dir))
 
 
 def cluster_audience_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users and words of each cluster and of the whole table."""
-    return cluster_reports.estimate_audiences(_clustered(spark, data_dir))
+    return cluster_reports.estimate_audiences(inputs.clustered(spark, data_dir))
 
 
 def cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's centre, as its mean weight per bucket."""
-    return centre_entries(_clustered(spark, data_dir))
+    return centre_entries(inputs.clustered(spark, data_dir))
 
 
 def cluster_centre_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance and cosine between every two centres, to find clusters about the same thing."""
-    return CentreTable(_clustered(spark, data_dir)).pair_distances()
+    return CentreTable(inputs.clustered(spark, data_dir)).pair_distances()
 
 
 def nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unclustered posts assigned to the existing clusters, without fitting again."""
-    new_rows = read_table(spark, data_dir, "post_features")
-    assigned = CentreTable(_clustered(spark, data_dir)).assign(new_rows)
+    new_rows = inputs.feature_table(spark, data_dir)
+    assigned = CentreTable(inputs.clustered(spark, data_dir)).assign(new_rows)
     return assigned.select("row_id", "user_id", "prediction", "sq_distance")
 
 
 def cluster_wss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The within-cluster sum of squares, per cluster and in total."""
-    return scoring.within_cluster_ss(_clustered(spark, data_dir))
+    return scoring.within_cluster_ss(inputs.clustered(spark, data_dir))
 
 
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clustering's mean silhouette."""
-    return scoring.mean_silhouette(_clustered(spark, data_dir))
+    return scoring.mean_silhouette(inputs.clustered(spark, data_dir))
 
 
 def post_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each post fits its cluster, and which other cluster is the next best."""
-    scored = scoring.row_silhouettes(_clustered(spark, data_dir))
+    scored = scoring.row_silhouettes(inputs.clustered(spark, data_dir))
     return scored.select("row_id", "prediction", "silhouette", "neighbour")
 
 
 def cluster_typical_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five posts nearest to each centre, as examples of what the cluster is about."""
-    typical = inputs.tokens_as_text(scoring.typical_rows(_clustered(spark, data_dir)))
+    typical = inputs.tokens_as_text(scoring.typical_rows(inputs.clustered(spark, data_dir)))
     return typical.select("prediction", "rank", "row_id", "tokens", "sq_distance")
 
 
 def centre_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tight each cluster is and where its outliers begin."""
-    return scoring.distance_quantiles(_clustered(spark, data_dir))
+    return scoring.distance_quantiles(inputs.clustered(spark, data_dir))
+
+
+def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts that lie more than three standard deviations beyond their cluster's usual."""
+    return scoring.outliers(inputs.clustered(spark, data_dir).drop("tokens"))
+
+
+def cluster_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each cluster's posts are nearest to which centre: is a new fit due?"""
+    return scoring.reassignments(inputs.clustered(spark, data_dir))
+
+
+def cluster_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's share of every day's captured posts, to see subjects rise and fall."""
+    captured = spread(inputs.captured_posts(spark, data_dir).select("created_at", "text"))
+    classifier = Classifier.from_clustered(inputs.clustered(spark, data_dir))
+    cleaned = inputs.cleaner(spark, data_dir).clean(captured)
+    return cluster_reports.daily_shares(classifier.transform(cleaned))
 
 
 def cluster_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and list each cluster's full word list, most frequent first."""
-    counts = write_word_report(_clustered(spark, data_dir), new_folder(spark, "report"))
-    return cluster_reports.rank_words(counts).withColumn("rank", F.col("rank").cast("int"))
+    return write_word_report(inputs.clustered(spark, data_dir), new_folder(spark, "report"))
 
 
 def cluster_frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up about 1% or more of a cluster, found by sketch."""
-    return cluster_reports.estimate_frequent_words(_clustered(spark, data_dir))
+    return cluster_reports.estimate_frequent_words(inputs.clustered(spark, data_dir))
 
 
 def cluster_distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words most specific to each cluster, as its label."""
-    return cluster_reports.distinctive_words(_clustered(spark, data_dir))
+    return cluster_reports.distinctive_words(inputs.clustered(spark, data_dir))
 
 
 def cluster_centre_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms behind the ten heaviest buckets of each centre."""
-    clustered = _clustered(spark, data_dir)
+    clustered = inputs.clustered(spark, data_dir)
     return cluster_reports.name_heaviest_buckets(centre_entries(clustered), clustered)

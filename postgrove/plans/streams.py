@@ -4,28 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postgrove.clustering.centre_table import centre_rows
-from postgrove.clustering.centres import Centres, column_sq_norms
+from postgrove.clustering.classifier import Classifier
 from postgrove.plans import inputs
-from postgrove.runtime import new_folder, spread
-from postgrove.sources.replay import as_stream
-from postgrove.sources.tables import read_table, stream_table
+from postgrove.runtime import new_folder
+from postgrove.sources.tables import stream_table
 from postgrove.streaming import archive, enrich, trends
-from postgrove.streaming.centres import follow_centres
-from postgrove.streaming.profiles import track_profiles
-
-REPLAY_BATCHES = 3
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "stream_messages")
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
-    rows = read_table(spark, data_dir, table).select("row_id", *columns)
-    return as_stream(rows, "row_id", REPLAY_BATCHES)
-
-
 def stream_clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned tokens of every post on the live stream."""
     cleaned = enrich.clean_messages(
@@ -36,12 +25,11 @@ def stream_clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster of every post on the live stream, by the centres of an earlier run."""
-    earlier = spread(read_table(spark, data_dir, "clustered_posts"))
     assigned = enrich.assign_messages(
         _messages(spark, data_dir),
         new_folder(spark, "assigned"),
         inputs.cleaner(spark, data_dir),
-        enrich.Classifier.from_clustered(earlier),
+        Classifier.from_clustered(inputs.clustered(spark, data_dir)),
     )
     return assigned.select("message_id", "post_id", "prediction", "sq_distance")
 
@@ -64,31 +52,3 @@ def stream_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "archive")
     archive.start_archive(inputs.captured_posts(spark, data_dir), path)
     return archive.archive_messages(_messages(spark, data_dir), path)
-
-
-def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's leading cluster, kept up to date while the clustered posts are replayed."""
-    clustered = _replayed(spark, data_dir, "clustered_posts", "user_id", "prediction")
-    return track_profiles(clustered, new_folder(spark, "profiles")).drop("counts")
-
-
-def stream_kmeans_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update an earlier run's centres batch by batch, and show how each cluster has changed.
-
-    Per cluster: all its ``n_posts``, the ``n_new`` among them, its sum of squares ``wss``, and
-    ``sq_shift``, the squared distance that its centre has moved.
-    """
-    before = Centres.from_frame(centre_rows(read_table(spark, data_dir, "clustered_posts")))
-    vectors = _replayed(spark, data_dir, "post_features", "features")
-    after = follow_centres(vectors, new_folder(spark, "centres"), before)
-    columns = (
-        after.ids,
-        after.sizes,
-        after.sizes - before.sizes,
-        after.wss,
-        column_sq_norms(after.matrix - before.matrix),
-    )
-    return spark.createDataFrame(
-        list(zip(*(column.tolist() for column in columns))),
-        "prediction int, n_posts bigint, n_new bigint, wss double, sq_shift double",
-    )

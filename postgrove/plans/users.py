@@ -10,13 +10,12 @@ from postgrove.clustering.kmeans import fit_kmeans
 from postgrove.jobs import users
 from postgrove.operators import profiles
 from postgrove.operators.lookalikes import find_lookalikes
-from postgrove.plans.inputs import FEATURED_USER
-from postgrove.runtime import materialize, new_folder, spread
-from postgrove.sources.tables import read_table, table_path
+from postgrove.plans import inputs
+from postgrove.runtime import materialize, new_folder
+from postgrove.sources.tables import table_path
 
-
-def _clustered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "clustered_posts")
+# The user whom the single-user queries are about unless they are given another.
+FEATURED_USER = 700417
 
 
 def classify_user(spark: SparkSession, data_dir: str, user_id: int = FEATURED_USER) -> DataFrame:
@@ -26,54 +25,61 @@ def classify_user(spark: SparkSession, data_dir: str, user_id: int = FEATURED_US
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten clusters with most of their posts."""
-    return profiles.top_clusters(_clustered(spark, data_dir)).select(
+    return profiles.top_clusters(inputs.clustered(spark, data_dir)).select(
         "user_id", "prediction", "n_posts", "share", "rank"
     )
 
 
 def user_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten most frequent words."""
-    return profiles.top_words(_clustered(spark, data_dir))
+    return profiles.top_words(inputs.clustered(spark, data_dir))
 
 
 def user_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The communities that users form by their leading cluster."""
-    return profiles.communities(_clustered(spark, data_dir))
+    return profiles.communities(inputs.clustered(spark, data_dir))
 
 
 def cluster_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's ten most active users, which shows where a few accounts dominate."""
-    return profiles.top_users(_clustered(spark, data_dir))
+    return profiles.top_users(inputs.clustered(spark, data_dir))
 
 
 def cluster_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users that every two clusters have in common."""
-    return profiles.audience_overlap(_clustered(spark, data_dir))
+    return profiles.audience_overlap(inputs.clustered(spark, data_dir))
 
 
 def similar_users(spark: SparkSession, data_dir: str, user_id: int = FEATURED_USER) -> DataFrame:
     """The hundred users whose cluster profile is most like one user's."""
-    return profiles.most_similar(_clustered(spark, data_dir), user_id)
+    return profiles.most_similar(inputs.clustered(spark, data_dir), user_id)
 
 
 def lookalike_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, five others with a similar cluster profile."""
-    return find_lookalikes(profiles.profile_vectors(_clustered(spark, data_dir)))
+    return find_lookalikes(profiles.profile_vectors(inputs.clustered(spark, data_dir)))
 
 
 def cluster_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities found by k-means on how each user's posts spread over the clusters."""
-    vectors = spread(materialize(profiles.profile_vectors(_clustered(spark, data_dir))))
+    vectors = materialize(profiles.profile_vectors(inputs.clustered(spark, data_dir)))
     assigned = fit_kmeans(vectors).transform(vectors)
     return assigned.select(
         "user_id", "n_posts", F.col("prediction").alias("community"), "sq_distance"
     )
 
 
+def user_interest_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each user's new posts differ in their clusters from their earlier ones."""
+    earlier = inputs.clustered(spark, data_dir)
+    later = CentreTable(earlier).assign(inputs.feature_table(spark, data_dir))
+    return profiles.interest_drift(earlier, later)
+
+
 def user_profiles_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every user's counts per cluster, then add the unclustered posts as a new batch."""
-    clustered = _clustered(spark, data_dir)
+    clustered = inputs.clustered(spark, data_dir)
     counts = users.StoredCounts(spark, new_folder(spark, "user-counts"))
     counts.initialize(clustered)
-    counts.add(0, CentreTable(clustered).assign(read_table(spark, data_dir, "post_features")))
+    counts.add(0, CentreTable(clustered).assign(inputs.feature_table(spark, data_dir)))
     return counts.read_with_batch(0)

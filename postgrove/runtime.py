@@ -27,31 +27,29 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder for intermediate results, which every executor can reach.
+    """The application's checkpoint folder, which every executor can reach.
 
-    A local session without one gets a temporary folder; a cluster has to name its own.
+    A cluster has to name one in ``spark.checkpoint.dir``. Only a local session may leave that
+    unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="postgrove-"))
+    if context.getCheckpointDir() is None:
+        root = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        if not root and context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="postgrove-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A location under the shared folder that nothing has used yet."""
-    return f"{shared_root(spark)}/postgrove/{label}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where the result outlives any executor."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
 
 
 @contextmanager
@@ -64,13 +62,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer partitions than the cluster has cores.
+def spread(rows: DataFrame, min_rows_per_task: int | None = None) -> DataFrame:
+    """Give idle cores a share of a scan that has fewer partitions than the cluster has cores.
 
-    Meant for scans that feed CPU-heavy steps. A large input is returned as it is, unshuffled.
+    Meant for stored tables that feed CPU-heavy steps. A large one is returned as it is,
+    unshuffled. Give ``min_rows_per_task`` where every further task has a cost of its own.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    n_partitions = rows.rdd.getNumPartitions()
+    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
+    if min_rows_per_task and n_partitions < n_tasks:
+        n_tasks = min(n_tasks, rows.count() // min_rows_per_task)
+    return rows.repartition(n_tasks) if n_partitions < n_tasks else rows
 
 
 def map_concurrently(

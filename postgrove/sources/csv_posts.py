@@ -24,19 +24,25 @@ DIALECT = {
 # Possessive repeats never backtrack, so texts of any length are matched in one pass.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 _THREE_FIELDS = rf"\A(?:{_FIELD}),(?:{_FIELD}),(?:{_FIELD})\z"
-_INTEGER = r"\A-?[0-9]+\z"
+_INTEGER = r'\A("?)-?[0-9]+\1\z'
+_EMPTY_FIELDS = ["", '""']
 
 
 def read_posts(
-    spark: SparkSession, path: str, header: bool = False, as_strings: bool = False
+    spark: SparkSession,
+    path: str,
+    header: bool = False,
+    as_strings: bool = False,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read CSV files of posts; an empty text is null, and so is an id that is no integer.
 
-    The columns have the same names with and without a header. Texts may hold line breaks, so a
-    file is never split: a large corpus should consist of many files.
+    The columns have the same names with and without a header. As long as texts may hold
+    ``line_breaks``, a file can't be split among tasks, so a large corpus should consist of many
+    files. Turn that off for large files with one post per line.
     """
-    schema = STRING_SCHEMA if as_strings else SCHEMAS["posts"]
-    return spark.read.schema(schema).options(header=header, multiLine=True, **DIALECT).csv(path)
+    reader = spark.read.schema(STRING_SCHEMA if as_strings else SCHEMAS["posts"])
+    return reader.options(header=header, multiLine=line_breaks, **DIALECT).csv(path)
 
 
 def write_posts(posts: DataFrame, path: str, header: bool = False, append: bool = False) -> None:
@@ -46,14 +52,12 @@ def write_posts(posts: DataFrame, path: str, header: bool = False, append: bool
 
 
 def _unquoted(field: Column) -> Column:
-    inside = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(
-        field
-    )
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def _integer(field: Column) -> Column:
-    return F.when(field.rlike(_INTEGER), field.try_cast("bigint"))
+    return F.when(field.rlike(_INTEGER), F.trim(field, F.lit('"')).try_cast("bigint"))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -64,27 +68,24 @@ def parse_records(records: DataFrame) -> DataFrame:
     Spark's CSV parser isn't used because it repairs unclosed and stray quotes without a word.
     """
     record = F.col("csv_record")
-    terminated = F.concat(record, F.lit(","))
-    fields = F.when(
-        record.rlike(_THREE_FIELDS), F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1)
-    )
+    # Integers hold no commas, so wherever the ids are good, the first two commas end them.
+    fields = F.when(record.rlike(_THREE_FIELDS), F.split(record, ",", 3))
     post_id, user_id, text = (F.col("_fields")[i] for i in range(3))
+    columns = {
+        "post_id": _integer(post_id),
+        "user_id": _integer(user_id),
+        "text": F.when(~text.isin(_EMPTY_FIELDS), _unquoted(text)),
+    }
     reason = (
         F.when(is_blank(record), "blank")
-        .when(F.col("_fields").isNull(), "fields")
-        .when(F.col("post_id").isNull() | (F.col("user_id").isNull() & (user_id != "")), "ids")
-        .when(F.col("text").isNull(), "no_text")
+        .when(F.isnull("_fields"), "fields")
+        .when(F.isnull("post_id") | (F.isnull("user_id") & ~user_id.isin(_EMPTY_FIELDS)), "ids")
+        .when(F.isnull("text"), "no_text")
     )
     return (
-        records.withColumn("_fields", evaluated_once(F.transform(fields, _unquoted)))
-        .withColumns(
-            {
-                "post_id": _integer(post_id),
-                "user_id": _integer(user_id),
-                "text": F.nullif(text, F.lit("")),
-            }
-        )
-        .withColumn("reason", reason)
+        records.withColumn("_fields", evaluated_once(fields))
+        .withColumns(columns)
+        .withColumn("reason", evaluated_once(reason))
         .drop("_fields")
     )
 

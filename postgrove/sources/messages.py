@@ -52,7 +52,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
                 "user_name": _if_type(post["user"]["name"], "STRING"),
             }
         )
-        .withColumn("reason", reason)
+        .withColumn("reason", evaluated_once(reason))
         .drop("_items")
     )
 
@@ -62,6 +62,18 @@ def message_posts(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).where(F.col("reason").isNull()).drop("reason")
 
 
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files that arrive in a folder, as a stream of messages.
+
+    A line counts as received when its file was written, and has no ``message_id``.
+    """
+    return spark.readStream.text(path).select(
+        F.lit(None).cast("bigint").alias("message_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("payload"),
+    )
+
+
 def read_captured(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The posts in plain or gzip JSON-lines files, with their ``file_name``.
 

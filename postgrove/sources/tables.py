@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postgrove.functions import vectors
 
@@ -29,7 +33,22 @@ SCHEMAS = {
 }
 
 # Language codes and the names under which MLlib ships their stop lists.
-BUILTIN_STOP_LISTS = {"en": "english", "it": "italian"}
+BUILTIN_STOP_LISTS = {
+    "da": "danish",
+    "de": "german",
+    "en": "english",
+    "es": "spanish",
+    "fi": "finnish",
+    "fr": "french",
+    "hu": "hungarian",
+    "it": "italian",
+    "nl": "dutch",
+    "no": "norwegian",
+    "pt": "portuguese",
+    "ru": "russian",
+    "sv": "swedish",
+    "tr": "turkish",
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,6 +61,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder, and return the table as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -62,16 +87,32 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """A feature or predictions table; ``features`` stored as MLlib vectors are converted."""
     rows = spark.read.parquet(path)
+    if "features" not in rows.columns:
+        raise ValueError(f"{path} is no feature table: it has no column named features")
     if isinstance(rows.schema["features"].dataType, VectorUDT):
         return rows.withColumn("features", vectors.from_ml(F.col("features")))
     return rows
 
 
-def builtin_stop_words(spark: SparkSession) -> DataFrame:
-    """MLlib's English and Italian stop lists, for callers without lists of their own."""
+def with_author(captured: DataFrame) -> DataFrame:
+    """Add the ``author`` of captured posts as ``user_id`` and ``user_name``."""
+    return captured.withColumns({"user_id": F.col("author.id"), "user_name": F.col("author.name")})
+
+
+def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A handful of rows as a table that Spark reads without starting Python workers."""
+    names = StructType.fromDDL(schema).names
+    columns = {name: [row[i] for row in rows] for i, name in enumerate(names)}
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
+def builtin_stop_words(spark: SparkSession, languages: Sequence[str]) -> DataFrame:
+    """MLlib's stop lists for some languages, for callers without lists of their own."""
+    if unknown := sorted(set(languages) - set(BUILTIN_STOP_LISTS)):
+        raise ValueError(f"no built-in stop list for {', '.join(unknown)}")
     words = [
         (word, lang)
-        for lang, name in BUILTIN_STOP_LISTS.items()
-        for word in StopWordsRemover.loadDefaultStopWords(name)
+        for lang in languages
+        for word in StopWordsRemover.loadDefaultStopWords(BUILTIN_STOP_LISTS[lang])
     ]
-    return spark.createDataFrame(words, SCHEMAS["stop_words"])
+    return local_table(spark, words, SCHEMAS["stop_words"])

@@ -42,6 +42,10 @@ class CaptureFolder:
         """One row per file: ``file_name``, ``n_posts`` and the compressed ``n_bytes``."""
         return self.spark.read.schema(MANIFEST_SCHEMA).csv(self._batch_folders("manifest"))
 
+    def n_posts(self) -> int:
+        """How many posts the manifest lists."""
+        return _count_posts(self.manifest()) if self._batch_folders("manifest") else 0
+
     @property
     def quarantine(self) -> BatchLog:
         """The messages that were no posts, with the reason."""
@@ -75,7 +79,8 @@ def _count_posts(manifest: DataFrame) -> int:
 
 def _posts_that_fill(payloads: DataFrame, file_bytes: int) -> int:
     """Spark starts a new file by row count, so a size is turned into one by trial compression."""
-    probe = [payload for (payload,) in payloads.take(SIZE_PROBE_POSTS)]
+    # Copies are left out of the trial: a burst of them would promise room that isn't there.
+    probe = sorted({payload for (payload,) in payloads.take(SIZE_PROBE_POSTS)})
     compressed = gzip.compress("\n".join(probe).encode(), compresslevel=6)
     return max(1, file_bytes * len(probe) // len(compressed))
 
@@ -104,7 +109,7 @@ def capture(
     if max_posts_per_file is not None and max_posts_per_file < 1:
         raise ValueError("a file must be allowed at least one post")
     folder = CaptureFolder(messages.sparkSession, output)
-    n_stored = _count_posts(folder.manifest())
+    n_stored = folder.n_posts()
 
     def store(batch: DataFrame, batch_id: int) -> None:
         nonlocal n_stored
@@ -114,8 +119,9 @@ def capture(
             folder.quarantine.append(batch_id, rejected)
 
             payloads = select_posts(batch.where(is_post), languages, keywords).select("payload")
-            per_file = _posts_that_fill(payloads, file_bytes)
-            n_stored += folder.store(batch_id, payloads, min(per_file, max_posts_per_file or per_file))
+            fitting = _posts_that_fill(payloads, file_bytes)
+            per_file = min(fitting, max_posts_per_file or fitting)
+            n_stored += folder.store(batch_id, payloads, per_file)
         report(n_stored)
 
     parsed = parse_messages(messages).select("message_id", "payload", "reason", "lang", "text")

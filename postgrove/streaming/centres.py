@@ -5,12 +5,15 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from postgrove.clustering.centres import CENTRE_SCHEMA, Centres
+from postgrove.clustering.centres import CENTRE_SCHEMA, Centres, column_sq_norms
 from postgrove.clustering.kmeans import assign_pass
 from postgrove.clustering.passes import VectorCache
 from postgrove.sources.incremental import INITIAL_BATCH, BatchLog
+from postgrove.sources.tables import local_table
 from postgrove.streaming.batches import run_batches
 
+CHANGES_SCHEMA = "prediction int, n_posts bigint, n_new bigint, wss double, sq_shift double"
+
 
 def absorb(centres: Centres, rows: DataFrame, decay: float = 1.0) -> Centres:
     """Move every centre to the weighted mean of its past rows and its nearest new ones.
@@ -41,11 +44,30 @@ def follow_centres(
         raise ValueError("decay must lie between 0 and 1")
     spark = vectors.sparkSession
     history = BatchLog(spark, output, CENTRE_SCHEMA)
-    history.append(INITIAL_BATCH, start.to_frame(spark))
+    latest: dict[int, Centres] = {}
+
+    def store(batch_id: int, centres: Centres) -> None:
+        latest.clear()
+        if history.append(batch_id, centres.to_frame(spark)):
+            latest[batch_id] = centres
+
+    def stored(batch_id: int) -> Centres:
+        return latest.get(batch_id) or Centres.from_frame(history.read([batch_id]))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        previous = Centres.from_frame(history.read([batch_id - 1]))
-        history.append(batch_id, absorb(previous, batch, decay).to_frame(spark))
+        store(batch_id, absorb(stored(batch_id - 1), batch, decay))
 
+    store(INITIAL_BATCH, start)
     run_batches(vectors.select("features"), output, update, interval)
-    return Centres.from_frame(history.read(history.batch_ids()[-1:]))
+    return stored(history.batch_ids()[-1])
+
+
+def centre_changes(spark: SparkSession, before: Centres, after: Centres) -> DataFrame:
+    """How each cluster has changed.
+
+    That is all its ``n_posts``, the ``n_new`` among them, its sum of squares ``wss``, and
+    ``sq_shift``, the squared distance that its centre has moved.
+    """
+    shifts = column_sq_norms(after.matrix - before.matrix)
+    rows = zip(after.ids, after.sizes, after.sizes - before.sizes, after.wss, shifts)
+    return local_table(spark, list(rows), CHANGES_SCHEMA)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postgrove import defaults
+from postgrove.functions.times import HOUR_MICROS, utc_date, utc_hour
 from postgrove.operators.cleaning import Cleaner
 from postgrove.operators.ranking import top_n
 from postgrove.runtime import cached
@@ -16,25 +17,21 @@ from postgrove.sources.incremental import MergedTable
 from postgrove.sources.messages import message_posts
 from postgrove.streaming.batches import merge_batches, run_batches
 
-VOLUME_SCHEMA = "hour_start timestamp, lang string, n_messages bigint, n_posts bigint, n_late bigint"
+VOLUME_SCHEMA = (
+    "hour_start timestamp, lang string, n_messages bigint, n_posts bigint, n_late bigint"
+)
 DAILY_WORDS_SCHEMA = "received_on date, token string, n bigint"
 
-HOUR_MICROS = 3_600_000_000
-DAY_MICROS = 24 * HOUR_MICROS
-
 # The start of the year 10000; a later time stamp is no usable time.
 END_OF_CALENDAR_MS = 253_402_300_800_000
 
 
-def _rounded_down(micros: Column, unit: int) -> Column:
-    return micros - F.pmod(micros, F.lit(unit))
-
-
-def _posted_micros() -> Column:
+def _posted_at() -> Column:
     """When a post was made: its ``timestamp_ms`` if that is all digits, or else its arrival."""
     stated = F.col("timestamp_ms")
     millis = F.when(stated.rlike(r"\A[0-9]+\z"), stated.try_cast("bigint"))
-    return F.when(millis < END_OF_CALENDAR_MS, millis * 1000).otherwise(F.unix_micros("received_at"))
+    usable = F.when(millis < END_OF_CALENDAR_MS, millis)
+    return F.coalesce(F.timestamp_millis(usable), "received_at")
 
 
 def _merge_volume(rows: DataFrame) -> DataFrame:
@@ -57,11 +54,11 @@ def track_hourly_volume(messages: DataFrame, output: str, interval: str | None =
     One stateful aggregation counts every hour as a whole (under a null post id) and every post
     within it. Unlike ``dropDuplicates``, that folds the redeliveries of a post before the shuffle.
     """
-    posted = _posted_micros()
+    posted = _posted_at()
     deliveries = message_posts(messages).select(
-        F.timestamp_micros(_rounded_down(posted, HOUR_MICROS)).alias("hour_start"),
+        utc_hour(posted).alias("hour_start"),
         "lang",
-        (F.unix_micros("received_at") - posted > HOUR_MICROS).alias("is_late"),
+        (F.unix_micros("received_at") - F.unix_micros(posted) > HOUR_MICROS).alias("is_late"),
         F.current_timestamp().alias("batch_time"),
         F.explode(F.array("post_id", F.lit(None))).alias("post_id"),
     )
@@ -97,12 +94,12 @@ def track_daily_words(
     messages: DataFrame, output: str, cleaner: Cleaner, interval: str | None = None
 ) -> DataFrame:
     """Per day of arrival and cleaned ``token``, its occurrences ``n``."""
-    days = _rounded_down(F.unix_micros("received_at"), DAY_MICROS) / DAY_MICROS
-    received_on = F.date_from_unix_date(days.cast("int")).alias("received_on")
+    received_on = utc_date(F.col("received_at")).alias("received_on")
 
     def occurrences(batch: DataFrame) -> DataFrame:
         cleaned = cleaner.clean(message_posts(batch).select(received_on, "text"))
-        return cleaned.select("received_on", F.explode("tokens").alias("token"), F.lit(1).alias("n"))
+        tokens = cleaned.select("received_on", F.explode("tokens").alias("token"))
+        return tokens.withColumn("n", F.lit(1))
 
     table = daily_words_table(messages.sparkSession, output)
     return merge_batches(messages, table, occurrences, interval)
