@@ -20,7 +20,6 @@ from postgrove.clustering.centres import (
     ASSIGNMENT_FIELDS,
     Centres,
     as_distances,
-    column_sq_norms,
     require_model_fits,
     with_assignment,
 )

@@ -12,7 +12,8 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from py4j.protocol import Py4JJavaError
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from postgrove.clustering.centres import (
 from postgrove.clustering.passes import MIN_ROWS_PER_TASK, VectorCache
 from postgrove.functions import vectors
 from postgrove.functions.arrays import evaluated_once
-from postgrove.runtime import spread
+from postgrove.runtime import cached, spread
 
 # A centre whose squared shift is below this has moved by floating-point noise alone.
 AT_REST = 1e-24
@@ -50,11 +51,25 @@ def fit_kmeans(
     partitioned = spread(rows.select("features"), MIN_ROWS_PER_TASK)
     # The start is drawn by position within partitions, which a shuffle would leave to chance.
     ordered = partitioned.sortWithinPartitions(F.xxhash64("features"))
-    training = ordered.select(vectors.to_ml(F.col("features")).alias("features"))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed).fit(training)
+    with cached(ordered.select(vectors.to_ml(F.col("features")).alias("features"))) as training:
+        model = _fit_in_blocks(KMeans(k=k, maxIter=max_iter, seed=seed), training)
     return Centres.at(np.column_stack(model.clusterCenters()))
 
 
+def _fit_in_blocks(estimator: KMeans, training: DataFrame) -> KMeansModel:
+    """Fit with MLlib's block solver, or with its slower row solver where that one can't.
+
+    The block solver reads past the end of its centres when the start has fewer than k, as with
+    few distinct vectors, and nothing tells that in advance.
+    """
+    try:
+        return estimator.setSolver("block").fit(training)
+    except Py4JJavaError as error:
+        if "ArrayIndexOutOfBoundsException" not in str(error):
+            raise
+        return estimator.setSolver("row").fit(training)
+
+
 def _unit_features() -> Column:
     return evaluated_once(vectors.unit_length(F.col("features")))
 

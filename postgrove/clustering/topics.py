@@ -13,13 +13,14 @@ from postgrove import defaults
 from postgrove.functions import vectors
 from postgrove.operators.joins import broadcast_if_small
 from postgrove.operators.ranking import top_n
-from postgrove.operators.vocabulary import Vocabulary
+from postgrove.operators.vocabulary import Vocabulary, estimate_vocabulary_size
 from postgrove.runtime import spread
 
 # The model holds a weight per topic and term. To bound it without losing a token, only the most
 # frequent terms get a position of their own, and the rest share hashed ones.
 NAMED_TERMS = 2**15
-OVERFLOW_BUCKETS = 2**13
+MAX_OVERFLOW_BUCKETS = 2**13
+BUCKETS_PER_OVERFLOW_TERM = 4
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,12 @@ def _with_counts(rows: DataFrame, vocabulary: Vocabulary, overflow_buckets: int)
     return counted.withColumn("_term_counts", vectors.to_ml(F.col("_term_counts")))
 
 
+def _overflow_buckets(rows: DataFrame, named_terms: int) -> int:
+    """Room for the unnamed terms, but no more: empty positions would add to the prior alone."""
+    n_unnamed = estimate_vocabulary_size(rows).first().approx_terms - named_terms
+    return min(BUCKETS_PER_OVERFLOW_TERM * max(n_unnamed, 1), MAX_OVERFLOW_BUCKETS)
+
+
 def fit_topics(
     rows: DataFrame,
     k: int = defaults.K,
@@ -69,7 +76,7 @@ def fit_topics(
     vocabulary = Vocabulary(rows, named_terms)
     if vocabulary.size == 0:
         raise ValueError("a topic model needs at least one token")
-    overflow_buckets = OVERFLOW_BUCKETS if vocabulary.size == named_terms else 0
+    overflow_buckets = _overflow_buckets(rows, named_terms) if vocabulary.size == named_terms else 0
     counted = _with_counts(spread(rows.select("tokens")), vocabulary, overflow_buckets)
     # Every iteration sees all rows, so there is no sampling noise for a slow start to damp.
     estimator = LDA(

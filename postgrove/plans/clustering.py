@@ -153,9 +153,8 @@ def clean_and_cluster_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = cluster_dumps(records, new_folder(spark, "dumps"), inputs.cleaner(spark, data_dir))
     if not tables:
         return local_table(spark, [], _DUMP_CLUSTERS_SCHEMA)
-    weight_sum = F.aggregate("features.weights", F.lit(0.0), lambda total, weight: total + weight)
     return (
         inputs.stacked(tables, "dump_name")
-        .withColumn("weight_sum", weight_sum)
+        .withColumn("weight_sum", array_sum(F.col("features.weights")))
         .select("record_id", "dump_name", "user_id", "weight_sum", "prediction", "sq_distance")
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postgrove.clustering import scoring
 from postgrove.clustering.centre_table import CentreTable, centre_entries
