@@ -19,6 +19,7 @@ from postgrove.clustering.classifier import Classifier
 from postgrove.jobs import clustering, corpus, end_to_end, features, users
 from postgrove.operators.cleaning import Cleaner
 from postgrove.operators.keywords import Keywords
+from postgrove.operators.tfidf import densify
 from postgrove.plans.catalog import ready_queries
 from postgrove.runtime import spread
 from postgrove.sources import csv_posts, messages, tables
@@ -126,6 +127,12 @@ def _quick_features(spark: SparkSession, args: Namespace) -> None:
     features.quick_features(spark, args.corpus, args.header).write.parquet(args.output)
 
 
+@_command("densify", "features output")
+def _densify(spark: SparkSession, args: Namespace) -> None:
+    """Write a feature table with dense vectors, for tools that need them."""
+    densify(tables.read_features(spark, args.features)).write.parquet(args.output)
+
+
 @_command(
     "cluster", "algorithm features output --k --max-iter --find-k --word-report --tokens-column"
 )

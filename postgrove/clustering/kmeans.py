@@ -23,11 +23,10 @@ from postgrove.clustering.centres import (
     column_sq_norms,
     nearest_column,
     require_model_fits,
-    with_assignment,
 )
 from postgrove.clustering.passes import MIN_ROWS_PER_TASK, VectorCache
 from postgrove.functions import vectors
-from postgrove.functions.arrays import evaluated_once
+from postgrove.functions.sparse import SparseRows, batch_udf
 from postgrove.runtime import cached, spread
 
 # A centre whose squared shift is below this has moved by floating-point noise alone.
@@ -44,15 +43,19 @@ def fit_kmeans(
 
     With ``max_iter`` 0 the result is the k-means|| start.
     """
+    return _fit(KMeans(k=k, maxIter=max_iter, seed=seed), rows)
+
+
+def _fit(estimator: KMeans, rows: DataFrame) -> Centres:
     first = rows.select("features.dim").first()
     if first is None:
         return Centres.at(np.zeros((1, 1)))
-    require_model_fits(first.dim, k)
+    require_model_fits(first.dim, estimator.getK())
     partitioned = spread(rows.select("features"), MIN_ROWS_PER_TASK)
     # The start is drawn by position within partitions, which a shuffle would leave to chance.
     ordered = partitioned.sortWithinPartitions(F.xxhash64("features"))
     with cached(ordered.select(vectors.to_ml(F.col("features")).alias("features"))) as training:
-        model = _fit_in_blocks(KMeans(k=k, maxIter=max_iter, seed=seed), training)
+        model = _fit_in_blocks(estimator, training)
     return Centres.at(np.column_stack(model.clusterCenters()))
 
 
@@ -70,20 +73,25 @@ def _fit_in_blocks(estimator: KMeans, training: DataFrame) -> KMeansModel:
         return estimator.setSolver("row").fit(training)
 
 
-def _unit_features() -> Column:
-    return evaluated_once(vectors.unit_length(F.col("features")))
+def _closest_direction(rows: SparseRows, directions: np.ndarray) -> dict:
+    products, lengths = rows.times(directions), np.sqrt(rows.sq_norms)
+    return {
+        "prediction": products.argmax(axis=1).astype(np.int32),
+        "cosine": products.max(axis=1) / np.where(lengths > 0, lengths, 1),
+    }
 
 
 @dataclass(frozen=True, eq=False)
 class UnitCentres:
-    """Centres among vectors that have been scaled to length 1."""
+    """Centres of length 1, as the columns of a bucket-by-cluster ``matrix``."""
 
-    centres: Centres
+    matrix: np.ndarray
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the ``prediction`` and ``sq_distance`` of every row's scaled vector."""
-        scaled = rows.withColumn("_unit", _unit_features())
-        return with_assignment(scaled, self.centres.predict("_unit")).drop("_unit")
+        """Add the centre with the highest ``cosine`` as ``prediction``; 0 for a zero vector."""
+        fields = "prediction:int, cosine:double"
+        found = batch_udf(_closest_direction, self.matrix, len(self.matrix), fields)("features")
+        return rows.withColumns({"prediction": found["prediction"], "cosine": found["cosine"]})
 
 
 def fit_unit_kmeans(
@@ -92,13 +100,16 @@ def fit_unit_kmeans(
     max_iter: int = defaults.MAX_ITER,
     seed: int = defaults.SEED,
 ) -> UnitCentres:
-    """K-means by the direction of the vectors alone.
+    """Spherical k-means, which groups vectors by their direction alone.
 
-    On raw TF-IDF vectors a few long posts take most of the centres and leave the short ones in a
-    single cluster. At length 1, posts are grouped by what they are about.
+    On raw TF-IDF vectors, most short posts are nearest to whichever centre lies closest to the
+    origin. With vectors and centres at length 1, posts are grouped by what they are about.
     """
-    scaled = rows.select(_unit_features().alias("features"))
-    return UnitCentres(fit_kmeans(scaled, k, max_iter, seed))
+    with_direction = rows.where(F.array_max("features.weights") > 0)
+    if with_direction.isEmpty():
+        raise ValueError("spherical k-means needs at least one vector that isn't all zero")
+    estimator = KMeans(k=k, maxIter=max_iter, seed=seed, distanceMeasure="cosine")
+    return UnitCentres(_fit(estimator, with_direction).matrix)
 
 
 @dataclass(frozen=True, eq=False)

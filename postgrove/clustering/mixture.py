@@ -2,7 +2,8 @@
 
 Every component has a full covariance matrix, which is out of reach for thousands of buckets.
 The mixture is therefore fitted in the few directions along which the posts differ most, as in
-latent semantic analysis.
+latent semantic analysis. MLlib's estimator isn't used because it has no floor under its
+variances, so a component collapses on to the copies of one popular post.
 """
 
 from __future__ import annotations
@@ -10,28 +11,26 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from postgrove import defaults
 from postgrove.clustering.centres import require_model_fits
 from postgrove.clustering.passes import VectorCache
 from postgrove.functions.sparse import SparseRows, batch_udf
-from postgrove.runtime import spread
 
 DIRECTIONS = 16
 POWER_ITERATIONS = 6
 
-# Noise added while fitting. It puts a floor under every variance, without which a component
-# would collapse on to the copies of one popular post.
-JITTER = 0.05
+# Points have length 1, and no component is narrower than this in any direction.
+VARIANCE_FLOOR = 0.05**2
 
+# The fit ends once the log-likelihood per row changes by less than this.
+TOLERANCE = 1e-3
 
-def _unit(rows: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(rows, axis=1, keepdims=True)
-    return rows / np.where(lengths > 0, lengths, 1)
+
+def _unit(points: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(points, axis=1, keepdims=True)
+    return points / np.where(lengths > 0, lengths, 1)
 
 
 def _add_projections(rows: SparseRows, basis: np.ndarray, cells: np.ndarray) -> None:
@@ -41,46 +40,81 @@ def _add_projections(rows: SparseRows, basis: np.ndarray, cells: np.ndarray) ->
         np.add.at(sums, rows.buckets, rows.weights * along[rows.row_of_entry])
 
 
-def leading_directions(
-    rows: DataFrame, n: int = DIRECTIONS, seed: int = defaults.SEED
-) -> np.ndarray:
+def _leading_directions(cache: VectorCache, random: np.random.Generator) -> np.ndarray:
     """An orthonormal bucket-by-direction basis, found by randomized subspace iteration."""
-    with VectorCache(rows) as cache:
-        if cache.is_empty:
-            raise ValueError("a mixture needs at least one row")
-        n = min(n, cache.dim)
-        require_model_fits(cache.dim, n)
-        basis = np.random.default_rng(seed).standard_normal((cache.dim, n))
-        for _ in range(POWER_ITERATIONS):
-            image = cache.total(_add_projections, basis, basis.size, n).reshape(n, -1).T
-            basis = np.ascontiguousarray(np.linalg.qr(image)[0])
+    n = min(DIRECTIONS, cache.dim)
+    require_model_fits(cache.dim, n)
+    basis = random.standard_normal((cache.dim, n))
+    for _ in range(POWER_ITERATIONS):
+        image = cache.total(_add_projections, basis, basis.size).reshape(n, -1).T
+        basis = np.ascontiguousarray(np.linalg.qr(image)[0])
     return basis
 
 
-def _project(rows: SparseRows, basis: np.ndarray) -> dict:
-    return {"point": list(_unit(rows.times(basis)))}
+def _memberships(points: np.ndarray, model: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Every point's probability of belonging to each component, and its log-likelihood."""
+    distances = [
+        (((points - mean) @ whitener.T) ** 2).sum(axis=1)
+        for mean, whitener in zip(model["means"], model["whiteners"])
+    ]
+    log_densities = model["log_scales"] - np.column_stack(distances) / 2
+    log_likelihoods = np.logaddexp.reduce(log_densities, axis=1)
+    return np.exp(log_densities - log_likelihoods[:, None]), log_likelihoods
+
 
+def _add_moments(rows: SparseRows, model: dict, cells: np.ndarray) -> None:
+    """Add each component's weighted sums of ``(1, point)ᵀ (1, point)``, and the log-likelihood."""
+    points = _unit(rows.times(model["basis"]))
+    memberships, log_likelihoods = _memberships(points, model)
+    extended = np.column_stack([np.ones(len(points)), points])
+    cells[:-1] += np.ravel([(extended.T * weights) @ extended for weights in memberships.T])
+    cells[-1] += log_likelihoods.sum()
 
-def _points(basis: np.ndarray) -> Column:
-    """Every row's direction within the basis."""
-    return batch_udf(_project, basis, len(basis), "point:array<double>")("features")["point"]
+
+def _likeliest_component(rows: SparseRows, model: dict) -> dict:
+    memberships, _ = _memberships(_unit(rows.times(model["basis"])), model)
+    return {
+        "prediction": memberships.argmax(axis=1).astype(np.int32),
+        "probability": memberships.max(axis=1),
+        "memberships": list(memberships),
+    }
 
 
 @dataclass(frozen=True, eq=False)
 class Mixture:
-    """A fitted mixture with the basis in which it lives."""
+    """The components' shares of all rows, means and covariances, within a ``basis``."""
 
     basis: np.ndarray
-    model: GaussianMixtureModel
+    shares: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
+
+    @classmethod
+    def from_moments(cls, basis: np.ndarray, moments: np.ndarray) -> Mixture:
+        """The likeliest mixture, given every component's sums of ``(1, point)ᵀ (1, point)``."""
+        sizes = np.maximum(moments[:, 0, 0], np.finfo(float).eps)
+        averages = moments / sizes[:, None, None]
+        means = averages[:, 0, 1:]
+        covariances = averages[:, 1:, 1:] - means[:, :, None] * means[:, None, :]
+        floor = VARIANCE_FLOOR * np.eye(basis.shape[1])
+        return cls(basis, sizes / sizes.sum(), means, covariances + floor)
+
+    def arrays(self) -> dict[str, np.ndarray]:
+        """What tasks need to know of the mixture."""
+        whiteners = np.linalg.inv(np.linalg.cholesky(self.covariances))
+        return {
+            "basis": self.basis,
+            "means": self.means,
+            "whiteners": whiteners,
+            "log_scales": np.log(self.shares) + np.linalg.slogdet(whiteners)[1],
+        }
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``memberships`` in all components, the likeliest as ``prediction``, its share."""
-        return (
-            self.model.transform(rows.withColumn("_point", array_to_vector(_points(self.basis))))
-            .withColumn("memberships", vector_to_array(F.col("memberships")))
-            .withColumn("probability", F.array_max("memberships"))
-            .drop("_point")
-        )
+        """Add the likeliest component as ``prediction``, its ``probability``, and all of them."""
+        fields = {"prediction": "int", "probability": "double", "memberships": "array<double>"}
+        schema = ", ".join(map(":".join, fields.items()))
+        found = batch_udf(_likeliest_component, self.arrays(), len(self.basis), schema)("features")
+        return rows.withColumns({name: found[name] for name in fields})
 
 
 def fit_mixture(
@@ -89,11 +123,22 @@ def fit_mixture(
     max_iter: int = defaults.MAX_ITER,
     seed: int = defaults.SEED,
 ) -> Mixture:
-    """Fit ``k`` components to the ``features`` of all rows."""
-    basis = leading_directions(rows, seed=seed)
-    jittered = F.transform(_points(basis), lambda value: value + JITTER * F.randn(seed))
-    estimator = GaussianMixture(
-        featuresCol="_point", probabilityCol="memberships", k=k, maxIter=max_iter, seed=seed
-    )
-    points = spread(rows.select("features")).select(array_to_vector(jittered).alias("_point"))
-    return Mixture(basis, estimator.fit(points))
+    """Fit ``k`` components to the ``features`` of all rows by expectation-maximization."""
+    random = np.random.default_rng(seed)
+    with VectorCache(rows) as cache:
+        if cache.is_empty:
+            raise ValueError("a mixture needs at least one row")
+        basis = _leading_directions(cache, random)
+        n = basis.shape[1]
+        means = _unit(random.standard_normal((k, n)))
+        mixture = Mixture(basis, np.full(k, 1 / k), means, np.tile(np.eye(n) / n, (k, 1, 1)))
+        previous = -np.inf
+        for _ in range(max_iter):
+            sums = cache.total(_add_moments, mixture.arrays(), k * (n + 1) ** 2 + 1)
+            moments = sums[:-1].reshape(k, n + 1, n + 1)
+            mixture = Mixture.from_moments(basis, moments)
+            log_likelihood = sums[-1] / moments[:, 0, 0].sum()
+            if abs(log_likelihood - previous) < TOLERANCE:
+                break
+            previous = log_likelihood
+    return mixture

@@ -72,11 +72,11 @@ class VectorCache:
         add: Callable[[SparseRows, object, np.ndarray], None],
         model: object,
         n_cells: int,
-        cells_per_value: int,
+        cells_per_value: int | None = None,
     ) -> np.ndarray:
         """One pass, in which ``add(rows, model, cells)`` adds each batch into a flat array.
 
-        ``cells_per_value`` is the most cells that one stored weight is added to.
+        Give ``cells_per_value`` if each stored weight is added to no more than that many cells.
         """
         shared = self._context.broadcast(model)
 
@@ -90,7 +90,7 @@ class VectorCache:
 
         sums = self._vectors.mapInArrow(sum_partition, SUMS_SCHEMA)
         # Sums that are provably few are collected as they are, which saves a stage.
-        most_sums = min(n_cells * self._n_tasks, self._n_values * cells_per_value)
+        most_sums = min(n_cells * self._n_tasks, self._n_values * (cells_per_value or n_cells))
         if BYTES_PER_SUM * most_sums > self.byte_limit:
             sums = sums.groupBy("cell").agg(F.sum("value").alias("value"))
         try:

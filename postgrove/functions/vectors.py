@@ -12,8 +12,6 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postgrove.functions.arrays import array_sum, bind
-
 VECTOR_TYPE = "struct<dim:int,indices:array<int>,weights:array<double>>"
 
 # The tag by which MLlib's stored vectors tell sparse from dense.
@@ -32,17 +30,6 @@ def entries(features: Column) -> Column:
     )
 
 
-def unit_length(features: Column) -> Column:
-    """Scale to length 1, so that only the direction counts; an all-zero vector stays as it is."""
-    weights = features["weights"]
-    length = F.sqrt(array_sum(F.transform(weights, lambda weight: weight * weight)))
-
-    def scaled(by: Column) -> Column:
-        return F.when(by > 0, F.transform(weights, lambda weight: weight / by)).otherwise(weights)
-
-    return features.withField("weights", bind(length, scaled))
-
-
 def from_ml(ml_vector: Column) -> Column:
     """Convert a sparse or dense MLlib vector."""
     parts = F.unwrap_udt(ml_vector)

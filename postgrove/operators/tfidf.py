@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from postgrove import defaults
 from postgrove.functions import vectors
+from postgrove.functions.arrays import evaluated_once
 from postgrove.operators.joins import lookup_elements
 from postgrove.runtime import broadcast_limit, materialize
 
@@ -40,7 +41,12 @@ def with_bucket(terms: DataFrame, num_features: int, output: str = "bucket") ->
     """Add the bucket into which each ``term`` is hashed."""
     hashed = _hashed(terms.withColumn("_term", F.array("term")), num_features, "_term")
     bucket = vectors.from_ml(F.col("_counts"))["indices"][0]
-    return hashed.withColumn(output, bucket).drop("_term", "_counts")
+    return hashed.withColumn(output, evaluated_once(bucket)).drop("_term", "_counts")
+
+
+def densify(rows: DataFrame) -> DataFrame:
+    """Replace ``features`` by ``values``, an array with one value per bucket, for other tools."""
+    return rows.withColumn("values", vectors.to_dense(F.col("features"))).drop("features")
 
 
 class TfIdf(Protocol):

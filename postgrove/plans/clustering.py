@@ -55,9 +55,9 @@ def cluster_job_bisecting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_job_unit_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every post's k-means cluster with all vectors at length 1, so that length plays no part."""
+    """Every post's cluster by direction alone, and its cosine with the cluster's centre."""
     predictions = _predictions(spark, data_dir, "unit-kmeans")
-    return predictions.select("row_id", "user_id", "prediction", "sq_distance")
+    return predictions.select("row_id", "user_id", "prediction", "cosine")
 
 
 def cluster_lda(spark: SparkSession, data_dir: str) -> DataFrame:

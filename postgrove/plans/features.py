@@ -11,7 +11,7 @@ from postgrove.functions.arrays import array_sum, evaluated_once
 from postgrove.operators import vocabulary
 from postgrove.operators.joins import broadcast_if_small
 from postgrove.operators.sampling import shuffle
-from postgrove.operators.tfidf import fit_tfidf, hashed_counts
+from postgrove.operators.tfidf import densify, fit_tfidf, hashed_counts
 from postgrove.plans import inputs
 from postgrove.runtime import materialize, spread
 
@@ -83,9 +83,7 @@ def vocabulary_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def densify_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expand every sparse vector to one value per bucket, and describe the dense vectors."""
-    dense = spread(inputs.feature_table(spark, data_dir)).select(
-        "row_id", "user_id", "tokens", vectors.to_dense(F.col("features")).alias("values")
-    )
+    dense = densify(spread(inputs.feature_table(spark, data_dir)))
     # Only compiled expressions see the long array; the interpreted sum gets what isn't 0.
     summary = F.struct(
         F.size("values").alias("size"),

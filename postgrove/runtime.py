@@ -63,16 +63,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame, min_rows_per_task: int | None = None) -> DataFrame:
-    """Give idle cores a share of a scan that has fewer partitions than the cluster has cores.
+    """Share a small stored table among the cores, if its scan would leave half of them idle.
 
-    Meant for stored tables that feed CPU-heavy steps. A large one is returned as it is,
-    unshuffled. Give ``min_rows_per_task`` where every further task has a cost of its own.
+    Meant for CPU-heavy steps. Where every task has a cost of its own, ``min_rows_per_task`` keeps
+    the tasks few. A table with more partitions than the cluster has cores is returned as it is.
     """
     n_partitions = rows.rdd.getNumPartitions()
     n_tasks = rows.sparkSession.sparkContext.defaultParallelism
-    if min_rows_per_task and n_partitions < n_tasks:
-        n_tasks = min(n_tasks, rows.count() // min_rows_per_task)
-    return rows.repartition(n_tasks) if n_partitions < n_tasks else rows
+    if min_rows_per_task and n_partitions <= n_tasks:
+        n_tasks = min(n_tasks, max(rows.count() // min_rows_per_task, 1))
+        if n_tasks < n_partitions:
+            return rows.coalesce(n_tasks)
+    return rows.repartition(n_tasks) if 2 * n_partitions <= n_tasks else rows
 
 
 def map_concurrently(

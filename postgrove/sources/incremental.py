@@ -65,10 +65,10 @@ class MergedTable:
 
     def apply(self, batch_id: int, rows: DataFrame) -> None:
         """Merge in a batch. Numbers must rise; one that has been applied before is skipped."""
-        applied = self.changes.batch_ids()
+        applied = self.changes.batch_ids() + self.snapshots.batch_ids()
         if batch_id in applied:
             return
-        latest = max([INITIAL_BATCH, *applied, *self.snapshots.batch_ids()])
+        latest = max(applied, default=INITIAL_BATCH)
         if batch_id <= latest:
             raise ValueError(f"batch {batch_id} can't follow batch {latest} in {self.path}")
         self.changes.append(batch_id, self._merge(rows))

@@ -1,4 +1,8 @@
-"""Running a stream as numbered micro-batches."""
+"""Running a stream as numbered micro-batches.
+
+Each batch is an ordinary table, so streams share the batch operators, including the joins that
+those fall back on when a lexicon or a model is too large to broadcast.
+"""
 
 from __future__ import annotations
 

@@ -5,12 +5,10 @@ from collections import Counter
 
 import pytest
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import functions as F
 
-from postgrove.functions import vectors
 from postgrove.jobs import features
 from postgrove.jobs.corpus import add_captures, vet_dumps
-from postgrove.operators.tfidf import fit_tfidf
+from postgrove.operators.tfidf import densify, fit_tfidf
 from postgrove.operators.vocabulary import estimate_vocabulary_size, vocabulary_size
 from postgrove.plans.corpus_sql import READ_DUMP_RECORDS
 from postgrove.plans.text_sql import CLEAN_POSTS
@@ -97,11 +95,9 @@ def test_corpus_in_which_nothing_survives(spark, cleaner, tmp_path):
     assert rows_of(estimate_vocabulary_size(table)) == [(0, 0, 0)]
 
 
-def test_dense_and_unit_length_vectors(spark):
-    stored = F.col("features")
-    table = vector_table(spark, [[0, 3, 0, 4], [0, 0, 0, 0]])
-    converted = table.select(vectors.to_dense(stored), vectors.unit_length(stored)["weights"])
-    assert rows_of(converted) == [([0, 3, 0, 4], [0.6, 0.8]), ([0, 0, 0, 0], [])]
+def test_dense_vectors_keep_the_other_columns(spark):
+    table = densify(vector_table(spark, [[0, 3, 0, 4], [0, 0, 0, 0]]))
+    assert rows_of(table) == [(0, 0, ["word"], [0, 3, 0, 4]), (1, 1, ["word"], [0, 0, 0, 0])]
 
 
 def test_vetting_writes_the_usable_records_as_posts(spark, data_dir, duck, tmp_path):

@@ -58,11 +58,15 @@ def test_bisecting_job_uses_all_its_leaves(spark, data_dir, posts):
     assert_sound_clustering(dense(posts), result["prediction"], result["sq_distance"], settled=0.8)
 
 
-def test_unit_kmeans_job_converges_on_the_scaled_vectors(spark, data_dir, posts):
+def test_unit_kmeans_job_gives_every_post_its_closest_direction(spark, data_dir, posts):
+    def unit(points):
+        return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
+
     result = by_row(queries.cluster_job_unit_kmeans(spark, data_dir), posts)
-    lengths = np.linalg.norm(dense(posts), axis=1, keepdims=True)
-    scaled = dense(posts) / np.where(lengths > 0, lengths, 1)
-    assert_sound_clustering(scaled, result["prediction"], result["sq_distance"])
+    points, labels = unit(dense(posts)), np.array(result["prediction"])
+    cosines = points @ unit(np.array([points[labels == i].sum(axis=0) for i in range(10)])).T
+    assert result["cosine"] == pytest.approx(cosines[range(len(posts)), labels])
+    assert result["cosine"] == pytest.approx(cosines.max(axis=1))
 
 
 def test_unit_kmeans_ignores_length(spark):

@@ -49,6 +49,7 @@ def test_only_scans_with_too_few_partitions_are_spread(spark):
     assert runtime.spread(wide) is wide
     assert runtime.spread(narrow, min_rows_per_task=60) is narrow
     assert runtime.spread(narrow).rdd.getNumPartitions() == cores
+    assert runtime.spread(runtime.spread(narrow), min_rows_per_task=60).rdd.getNumPartitions() == 1
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

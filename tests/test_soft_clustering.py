@@ -5,8 +5,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from postgrove.clustering.mixture import fit_mixture
+from postgrove.clustering.mixture import VARIANCE_FLOOR, fit_mixture
 from postgrove.clustering.topics import fit_topics
 from postgrove.operators.tfidf import hashed_counts
 from postgrove.plans import clustering as queries
@@ -45,6 +46,16 @@ def test_no_rows_are_refused(spark, fit):
         fit(planted(spark, 0, seed=1))
 
 
+def test_copies_of_one_post_do_not_make_a_component_collapse(spark):
+    posts = planted(spark, 90, seed=1)
+    copies = posts.limit(1).withColumn("copy", F.explode(F.array_repeat(F.lit(0), 45))).drop("copy")
+    mixture = fit_mixture(posts.union(copies), k=5)
+    assert np.linalg.eigvalsh(mixture.covariances).min() >= VARIANCE_FLOOR - 1e-12
+    for row in mixture.transform(posts).collect():
+        assert sum(row.memberships) == pytest.approx(1)
+        assert row.probability == row.memberships[row.prediction] == max(row.memberships)
+
+
 def test_terms_beyond_the_named_ones_still_count(spark):
     model = fit_topics(planted(spark, 300, seed=1), k=5, max_iter=10, named_terms=2)
     assert purity(model.transform(planted(spark, 90, seed=2)).collect()) >= 0.95
