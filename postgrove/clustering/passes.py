@@ -44,10 +44,10 @@ class VectorCache:
     single vectors. Lost partitions are recomputed from the table.
     """
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> None:
         self._context = rows.sparkSession.sparkContext
         self.byte_limit = broadcast_limit(rows.sparkSession)
-        self._blocks = spread(rows.select("features"), MIN_ROWS_PER_TASK).mapInArrow(
+        self._blocks = spread(rows.select("features"), min_rows_per_task).mapInArrow(
             _as_blocks, "dim bigint, n_values bigint, vectors binary"
         )
 

@@ -1,20 +1,23 @@
-"""Latent Dirichlet allocation over the token counts of posts."""
+"""Latent Dirichlet allocation over the token counts of posts, by batch variational Bayes.
+
+Every row counts once in every iteration, and no row is shuffled. MLlib offers no such fit: its
+online optimizer works on random samples, and its other one shuffles all tokens per iteration.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postgrove import defaults
-from postgrove.functions import vectors
-from postgrove.operators.joins import broadcast_if_small
-from postgrove.operators.ranking import top_n
+from postgrove.clustering.centres import require_model_fits
+from postgrove.clustering.passes import VectorCache
+from postgrove.functions.sparse import SparseRows, batch_udf
 from postgrove.operators.vocabulary import Vocabulary, estimate_vocabulary_size
-from postgrove.runtime import spread
+from postgrove.sources.tables import local_table
 
 # The model holds a weight per topic and term. To bound it without losing a token, only the most
 # frequent terms get a position of their own, and the rest share hashed ones.
@@ -22,41 +25,87 @@ NAMED_TERMS = 2**15
 MAX_OVERFLOW_BUCKETS = 2**13
 BUCKETS_PER_OVERFLOW_TERM = 4
 
+# How often a post's topic shares are refined against fixed topics.
+INFERENCE_STEPS = 20
+
+# A row costs about ten times what it does in k-means, so smaller tasks pay off.
+MIN_ROWS_PER_TASK = 2_000
+
+TOP_WORDS_SCHEMA = "topic int, rank int, term_index int, probability double"
+
+
+def exp_digamma(x: np.ndarray) -> np.ndarray:
+    """``exp(ψ(x))`` to about four digits, from the asymptotic series at ``x + 3``; never 0."""
+    shifted = x + 2.5
+    return (shifted + 1 / (24 * shifted)) * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2)) + 1e-100
+
+
+def _term_weights(term_counts: np.ndarray) -> np.ndarray:
+    """The geometric mean of every term's probability in every topic."""
+    return exp_digamma(term_counts) / exp_digamma(term_counts.sum(axis=1, keepdims=True))
+
+
+def _topic_counts(rows: SparseRows, term_weights: np.ndarray) -> np.ndarray:
+    """By topic and row, the tokens expected to come from that topic, prior included."""
+    k = len(term_weights)
+    topic_counts = np.full((k, len(rows)), 1 / k)
+    for members, terms, occurrences in rows.by_length:
+        # The axes are topic, entry and row.
+        weights, expected = term_weights.take(terms.T, axis=1), np.ones((k, len(members)))
+        for _ in range(INFERENCE_STEPS):
+            leanings = exp_digamma(expected)
+            scales = occurrences.T / np.einsum("ter,tr->er", weights, leanings)
+            expected = leanings * np.einsum("ter,er->tr", weights, scales) + 1 / k
+        topic_counts[:, members] = expected
+    return topic_counts
 
-@dataclass(frozen=True)
+
+def _add_term_counts(rows: SparseRows, term_weights: np.ndarray, cells: np.ndarray) -> None:
+    """Divide every token among the topics, by how likely each is to have produced it."""
+    leanings = exp_digamma(_topic_counts(rows, term_weights))
+    expected = np.repeat(leanings, rows.lengths, axis=1) * term_weights.take(rows.buckets, axis=1)
+    expected *= rows.weights / expected.sum(axis=0)
+    for sums, of_topic in zip(cells.reshape(term_weights.shape), expected):
+        np.add.at(sums, rows.buckets, of_topic)
+
+
+def _leading_topic(rows: SparseRows, term_weights: np.ndarray) -> dict:
+    counts = _topic_counts(rows, term_weights)
+    return {
+        "prediction": counts.argmax(axis=0).astype(np.int32),
+        "share": 1 / (counts / counts.max(axis=0)).sum(axis=0),
+    }
+
+
+@dataclass(frozen=True, eq=False)
 class TopicModel:
-    """A fitted topic model with the vocabulary that it was fitted on."""
+    """Expected ``term_counts`` by topic and position, prior included, and their vocabulary."""
 
     vocabulary: Vocabulary
     overflow_buckets: int
-    model: LDAModel
+    term_counts: np.ndarray
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add every row's leading topic as ``prediction``, and that topic's ``share`` of it."""
-        counted = _with_counts(spread(rows), self.vocabulary, self.overflow_buckets)
+        weights, fields = _term_weights(self.term_counts), "prediction:int, share:double"
+        found = batch_udf(_leading_topic, weights, weights.shape[1], fields)("_terms")
         return (
-            self.model.transform(counted)
-            .withColumn("_shares", vector_to_array(F.col("_shares")))
-            .withColumn("share", F.array_max("_shares"))
-            .withColumn("prediction", (F.array_position("_shares", F.col("share")) - 1).cast("int"))
-            .drop("_term_counts", "_shares")
+            self.vocabulary.count_vectors(rows, "_terms", self.overflow_buckets)
+            .withColumns({"prediction": found["prediction"], "share": found["share"]})
+            .drop("_terms")
         )
 
     def top_words(self, n: int = defaults.TOP_N) -> DataFrame:
         """Every ``topic`` with its ``n`` most likely terms and their ``probability`` in it."""
-        # Shared positions have no name, so enough are asked for to get past all of them.
-        likely = self.model.describeTopics(n + self.overflow_buckets).select(
-            "topic",
-            F.inline(F.arrays_zip("termIndices", "termWeights")).alias("term_index", "probability"),
-        )
-        named = likely.join(broadcast_if_small(self.vocabulary.terms), "term_index")
-        ranked = top_n(named, ["topic"], [F.desc("probability"), "term"], n)
-        return ranked.select("topic", "rank", "term", "probability")
-
-
-def _with_counts(rows: DataFrame, vocabulary: Vocabulary, overflow_buckets: int) -> DataFrame:
-    counted = vocabulary.count_vectors(rows, "_term_counts", overflow_buckets)
-    return counted.withColumn("_term_counts", vectors.to_ml(F.col("_term_counts")))
+        terms = self.vocabulary.terms
+        likeliest = [
+            (topic, rank, index, counts[index] / counts.sum())
+            for topic, counts in enumerate(self.term_counts)
+            for rank, index in enumerate(np.argsort(-counts[: self.vocabulary.size])[:n], 1)
+        ]
+        # The broadcast has n rows per topic.
+        listed = F.broadcast(local_table(terms.sparkSession, likeliest, TOP_WORDS_SCHEMA))
+        return terms.join(listed, "term_index").select("topic", "rank", "term", "probability")
 
 
 def _overflow_buckets(rows: DataFrame, named_terms: int) -> int:
@@ -72,21 +121,19 @@ def fit_topics(
     seed: int = defaults.SEED,
     named_terms: int = NAMED_TERMS,
 ) -> TopicModel:
-    """Fit ``k`` topics to the ``tokens`` of all rows by variational Bayes."""
+    """Fit ``k`` topics to the ``tokens`` of all rows, with both priors at 1/k."""
     vocabulary = Vocabulary(rows, named_terms)
     if vocabulary.size == 0:
         raise ValueError("a topic model needs at least one token")
     overflow_buckets = _overflow_buckets(rows, named_terms) if vocabulary.size == named_terms else 0
-    counted = _with_counts(spread(rows.select("tokens")), vocabulary, overflow_buckets)
-    # Every iteration sees all rows, so there is no sampling noise for a slow start to damp.
-    estimator = LDA(
-        featuresCol="_term_counts",
-        topicDistributionCol="_shares",
-        k=k,
-        maxIter=max_iter,
-        seed=seed,
-        subsamplingRate=1.0,
-        learningOffset=0.01,
-        optimizeDocConcentration=False,
-    )
-    return TopicModel(vocabulary, overflow_buckets, estimator.fit(counted))
+    dim = vocabulary.size + overflow_buckets
+    require_model_fits(dim, k)
+
+    # Topics start out nearly alike, and their small differences grow with every iteration.
+    term_counts = np.random.default_rng(seed).gamma(100, 1 / 100, (k, dim))
+    counted = vocabulary.count_vectors(rows, overflow_buckets=overflow_buckets)
+    with VectorCache(counted, MIN_ROWS_PER_TASK) as cache:
+        for _ in range(max_iter):
+            expected = cache.total(_add_term_counts, _term_weights(term_counts), k * dim, k)
+            term_counts = expected.reshape(k, dim) + 1 / k
+    return TopicModel(vocabulary, overflow_buckets, term_counts)

@@ -22,3 +22,6 @@ TOP_N = 10
 
 CAPTURE_LANGUAGE = "it"
 CAPTURE_FILE_BYTES = 50 * 1024 * 1024
+
+# A stream works through a backlog in batches of this size, saving its progress after each.
+STREAM_BATCH_BYTES = 256 * 1024**3

@@ -67,7 +67,7 @@ class SparseRows:
         return self.row_sums(self.weights**2)
 
     @cached_property
-    def _rectangles(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def by_length(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Rows of equal length with their buckets and weights as two-dimensional arrays."""
         starts = np.cumsum(self.lengths) - self.lengths
         rectangles = []
@@ -80,7 +80,7 @@ class SparseRows:
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The dot product of every row with every column of a bucket-by-column matrix."""
         products = np.zeros((len(self), matrix.shape[1]))
-        for rows, buckets, weights in self._rectangles:
+        for rows, buckets, weights in self.by_length:
             step = max(1, GATHERED_CELLS // (buckets.shape[1] * matrix.shape[1]))
             for start in range(0, len(rows), step):
                 part = slice(start, start + step)

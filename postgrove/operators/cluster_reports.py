@@ -34,8 +34,8 @@ def daily_shares(clustered: DataFrame) -> DataFrame:
     """
     day = utc_date(F.col("created_at")).alias("day")
     counts = materialize(clustered.groupBy(day, "prediction").agg(F.count("*").alias("n_posts")))
-    in_day, in_cluster = (F.sum("n_posts").over(Window.partitionBy(c)) for c in counts.columns[:2])
-    share = F.col("n_posts") / in_day
+    share = F.col("n_posts") / F.sum("n_posts").over(Window.partitionBy("day"))
+    in_cluster = F.sum("n_posts").over(Window.partitionBy("prediction"))
     usual_share = in_cluster / counts.agg(F.sum("n_posts")).scalar()
     return counts.withColumns({"share": share, "lift": share / usual_share})
 

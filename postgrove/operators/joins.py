@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postgrove.runtime import broadcast_limit, materialize
 
-# How many of the most frequent keys bypass the shuffle when a table is too large to broadcast.
+# A key is hot if it holds more than one in this many rows, so fewer keys than this can be hot.
 HOT_KEYS = 200_000
 
 # The most words that become a constant in a query, and how many share one of its maps.
@@ -34,8 +34,8 @@ def lookup_join(
 ) -> DataFrame:
     """Left-join ``rows`` to a table of any size that has one row per ``key``.
 
-    A small table is broadcast. Of a large one, only the most frequent keys are; rows with the
-    other keys are shuffled, and none of those keys can hold more than 1/``HOT_KEYS`` of them.
+    A small table is broadcast. Of a large one, only the hot keys are; rows with the other keys
+    are shuffled, and none of those keys can overload a task.
     If the table lists all frequent keys with their number of rows, name that column in
     ``frequency`` to save a counting pass.
     """
@@ -43,8 +43,9 @@ def lookup_join(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
 
-    counts = table if frequency else rows.groupBy(key).count()
-    hot_keys = counts.orderBy(F.desc(frequency or "count"), key).limit(HOT_KEYS).select(key)
+    counts = table.select(key, frequency) if frequency else rows.groupBy(key).count()
+    counts = counts.toDF(key, "n")
+    hot_keys = counts.where(F.col("n") > counts.agg(F.sum("n")).scalar() / HOT_KEYS).select(key)
     hot = broadcast_if_small(materialize(hot_keys.join(table, key, "left")))
     cold_rows = rows.join(hot, key, "left_anti")
     return rows.join(hot, key).unionByName(cold_rows.join(table, key, "left"))

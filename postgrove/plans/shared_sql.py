@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL from which the reference statements of the queries are put together.
+"""Pieces of DuckDB SQL from which the statements of the queries' results are put together.
 
 The statements favour plainness over speed: they are for checking results on small tables.
 """

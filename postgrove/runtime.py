@@ -7,7 +7,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from posixpath import normpath
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +35,13 @@ def shared_root(spark: SparkSession) -> str:
     unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not root and context.master.partition("[")[0] != "local":
+    named, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if named and f"{normpath(urlparse(named).path)}/" not in (current or ""):
+        context.setCheckpointDir(named)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="postgrove-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="postgrove-"))
     return context.getCheckpointDir()
 
 

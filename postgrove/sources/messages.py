@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postgrove import defaults
 from postgrove.functions.arrays import evaluated_once
 from postgrove.functions.text import is_blank
 
@@ -67,7 +68,8 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A line counts as received when its file was written, and has no ``message_id``.
     """
-    return spark.readStream.text(path).select(
+    lines = spark.readStream.option("maxBytesPerTrigger", defaults.STREAM_BATCH_BYTES).text(path)
+    return lines.select(
         F.lit(None).cast("bigint").alias("message_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("payload"),

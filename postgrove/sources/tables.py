@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postgrove import defaults
 from postgrove.functions import vectors
 
 _FEATURE_TABLE = (
@@ -72,7 +73,9 @@ def stream_parquet(
 ) -> DataFrame:
     """A stream of the rows in a Parquet file, or in a folder to which files keep being added."""
     reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", defaults.STREAM_BATCH_BYTES)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts a single file only when it is named by a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")

@@ -8,7 +8,7 @@ import pytest
 
 from postgrove.clustering.bisecting import fit_bisecting
 from postgrove.clustering.centres import Centres
-from postgrove.clustering.kmeans import fit_kmeans, fit_unit_kmeans, refine
+from postgrove.clustering.kmeans import fit_kmeans, fit_unit_kmeans, lloyd_iterations, refine
 from postgrove.jobs import clustering as jobs
 from postgrove.plans import clustering as queries
 from tests.support import (
@@ -126,6 +126,13 @@ def test_large_models_take_separate_passes_with_shuffled_sums(spark):
     assert list(states[1].centres.matrix[:, -1]) == [99.0] * 5
 
 
+def test_fit_survives_the_loss_of_its_cached_vectors(spark):
+    points = np.random.default_rng(4).uniform(size=(60, 5))
+    for (state,) in lloyd_iterations(vector_table(spark, points), [Centres.at(points[:3].T)], 2):
+        spark.catalog.clearCache()
+    assert state.wss == pytest.approx(lloyd(points, points[:3], 2)[1].sum())
+
+
 def test_cost_never_rises_with_more_iterations(spark, data_dir, posts):
     rows = sorted(queries.kmeans_by_iterations(spark, data_dir).collect())
     total = distances_to_means(dense(posts), [0] * len(posts))[0].sum()

@@ -21,10 +21,11 @@ def skewed(spark):
     return local_table(spark, SKEWED, "id int, key int")
 
 
-def test_large_lookup_table_broadcasts_only_its_hot_keys(spark, skewed, configure, monkeypatch):
+@pytest.mark.parametrize("first_key", [0, 1], ids=["hot key listed", "hot key missing"])
+def test_large_table_broadcasts_only_its_hot_keys(spark, skewed, configure, monkeypatch, first_key):
     configure(BROADCAST_LIMIT_SETTING, "100")
-    monkeypatch.setattr(joins, "HOT_KEYS", 2)
-    values = {key: -key for key in range(1, 30)}
+    monkeypatch.setattr(joins, "HOT_KEYS", 10)
+    values = {key: -key for key in range(first_key, 30)}
     table = local_table(spark, list(values.items()), "key int, value int")
     joined = joins.lookup_join(skewed, table, "key").select("id", "key", "value")
     assert_same_rows(rows_of(joined), [(i, key, values.get(key)) for i, key in SKEWED])

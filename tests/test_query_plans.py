@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+from types import SimpleNamespace
 
 import pytest
 
@@ -52,5 +53,15 @@ def test_only_scans_with_too_few_partitions_are_spread(spark):
     assert runtime.spread(runtime.spread(narrow), min_rows_per_task=60).rdd.getNumPartitions() == 1
 
 
-def test_intermediate_results_go_to_the_configured_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in runtime.new_folder(spark, "step")
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, configure, tmp_path):
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    configure(runtime.SHARED_FOLDER_SETTING, f"file://{tmp_path}/")
+    assert runtime.materialize(spark.range(3)).count() == 3
+    assert runtime.new_folder(spark, "step").startswith(f"file:{tmp_path}/")
+    assert len(list(tmp_path.iterdir())) == len(list(tmp_path.glob("*/rdd-*"))) == 1
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=runtime.SHARED_FOLDER_SETTING):
+        runtime.shared_root(SimpleNamespace(sparkContext=context, conf={}))

@@ -1,5 +1,6 @@
 """Topic models and Gaussian mixtures, judged by how well they recover planted subjects."""
 
+import math
 from collections import Counter
 from itertools import combinations
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postgrove.clustering.mixture import VARIANCE_FLOOR, fit_mixture
-from postgrove.clustering.topics import fit_topics
+from postgrove.clustering.topics import exp_digamma, fit_topics
 from postgrove.operators.tfidf import hashed_counts
 from postgrove.plans import clustering as queries
 from postgrove.sources.tables import local_table
@@ -56,6 +57,17 @@ def test_copies_of_one_post_do_not_make_a_component_collapse(spark):
         assert row.probability == row.memberships[row.prediction] == max(row.memberships)
 
 
+def test_exp_digamma_is_the_exponential_of_the_slope_of_log_gamma():
+    points, step = np.array([0.01, 0.1, 1, 7.5, 1000]), 1e-7
+    slopes = [(math.lgamma(x + step) - math.lgamma(x - step)) / (2 * step) for x in points]
+    np.testing.assert_allclose(exp_digamma(points), np.exp(slopes), rtol=2e-4)
+
+
+def test_every_token_counts_once_in_the_topics(spark):
+    model = fit_topics(planted(spark, 30, seed=1), k=4, max_iter=2)
+    assert (model.term_counts - 1 / 4).sum() == pytest.approx(30 * 8)
+
+
 def test_terms_beyond_the_named_ones_still_count(spark):
     model = fit_topics(planted(spark, 300, seed=1), k=5, max_iter=10, named_terms=2)
     assert purity(model.transform(planted(spark, 90, seed=2)).collect()) >= 0.95
