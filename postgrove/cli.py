@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from postgrove import defaults
 from postgrove.clustering.centre_table import CentreTable
 from postgrove.clustering.classifier import Classifier
-from postgrove.jobs import clustering, corpus, end_to_end, features, users
+from postgrove.jobs import clustering, corpus, end_to_end, features, reports, users
 from postgrove.operators.cleaning import Cleaner
 from postgrove.operators.keywords import Keywords
+from postgrove.operators.lemmas import with_plurals
 from postgrove.operators.tfidf import densify
 from postgrove.plans.catalog import ready_queries
 from postgrove.runtime import spread
@@ -48,6 +49,7 @@ ARGUMENTS: dict[str, dict] = {
     "output": {"help": "folder to write to"},
     "predictions": {"help": "Parquet predictions table"},
     "records": {"help": "Parquet table of record_id, dump_name and csv_record"},
+    "report": {"choices": list(reports.REPORTS), "metavar": "report", "help": "one of %(choices)s"},
     "user_id": {"type": users.parse_user_id},
     "--auto-size": {"action": "store_true", "help": "use one bucket per distinct token"},
     "--decay": {"type": float, "default": 1.0, "help": "weight that the past keeps per batch"},
@@ -63,6 +65,7 @@ ARGUMENTS: dict[str, dict] = {
     "--max-posts-per-file": {"type": int},
     "--num-features": {"type": int, "default": defaults.NUM_FEATURES, "help": "buckets per vector"},
     "--one-per-line": {"action": "store_true", "help": "no text has line breaks, so split files"},
+    "--plurals": {"action": "store_true", "help": "add regular English plurals to the lexicon"},
     "--save": {"help": "write the whole result to this Parquet folder"},
     "--slices": {"action": "store_true", "help": "also write nested random slices"},
     "--start-from": {"help": "Parquet table of posts captured earlier, to fill a new archive"},
@@ -72,7 +75,7 @@ ARGUMENTS: dict[str, dict] = {
     "--user-column": {"default": "user_id"},
     "--word-report": {"action": "store_true", "help": "also write every cluster's word list"},
 }
-CLEANING = "--stop-words --stop-languages --lexicon"
+CLEANING = "--stop-words --stop-languages --lexicon --plurals"
 
 COMMANDS: dict[str, tuple[Handler, list[str]]] = {}
 
@@ -95,6 +98,10 @@ def _arrivals(spark: SparkSession, args: Namespace, kind: str = "stream_messages
     return tables.stream_parquet(spark, args.inbox, tables.SCHEMAS[kind])
 
 
+def _saved(result: DataFrame, args: Namespace) -> DataFrame:
+    return tables.write_table(result, args.save) if args.save else result
+
+
 def _stop_words(spark: SparkSession, args: Namespace, languages: Sequence[str]) -> DataFrame:
     if args.stop_words:
         return _table(spark, "stop_words", args.stop_words)
@@ -106,6 +113,8 @@ def _cleaner(spark: SparkSession, args: Namespace) -> Cleaner:
         lexicon = _table(spark, "lemma_lexicon", args.lexicon)
     else:
         lexicon = tables.local_table(spark, [], tables.SCHEMAS["lemma_lexicon"])
+    if args.plurals:
+        lexicon = with_plurals(lexicon)
     return Cleaner(_stop_words(spark, args, args.stop_languages), lexicon, args.stop_languages)
 
 
@@ -174,6 +183,12 @@ def _classify_user(spark: SparkSession, args: Namespace) -> DataFrame:
     return users.classify_user(spark, args.predictions, args.user_id, user_column=args.user_column)
 
 
+@_command("report", "report predictions --save")
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Describe or score the clusters and users of a predictions table."""
+    return _saved(reports.run_report(spark, args.report, args.predictions), args)
+
+
 @_command("profile", "corpus output --k", CLEANING)
 def _profile(spark: SparkSession, args: Namespace) -> None:
     """Write the features, predictions and user profiles of a CSV corpus."""
@@ -287,8 +302,7 @@ def _stream_centres(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("query", "name data --save")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
-    result = ready_queries()[args.name](spark, args.data)
-    return tables.write_table(result, args.save) if args.save else result
+    return _saved(ready_queries()[args.name](spark, args.data), args)
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -27,7 +27,7 @@ from postgrove.clustering.centres import (
 from postgrove.clustering.passes import MIN_ROWS_PER_TASK, VectorCache
 from postgrove.functions import vectors
 from postgrove.functions.sparse import SparseRows, batch_udf
-from postgrove.runtime import cached, spread
+from postgrove.runtime import broadcast_groups, cached, spread
 
 # A centre whose squared shift is below this has moved by floating-point noise alone.
 AT_REST = 1e-24
@@ -107,7 +107,7 @@ def fit_unit_kmeans(
     """
     with_direction = rows.where(F.array_max("features.weights") > 0)
     if with_direction.isEmpty():
-        raise ValueError("spherical k-means needs at least one vector that isn't all zero")
+        return UnitCentres(fit_kmeans(rows, k, 0, seed).matrix)
     estimator = KMeans(k=k, maxIter=max_iter, seed=seed, distanceMeasure="cosine")
     return UnitCentres(_fit(estimator, with_direction).matrix)
 
@@ -145,20 +145,10 @@ class KMeansState:
         return replace(self.members, matrix=matrix)
 
 
-def _sharing_a_pass(models: Sequence[Centres], byte_limit: int) -> list[list[Centres]]:
-    """Consecutive models in groups that stay within ``byte_limit``, or else hold just one."""
-    groups: list[list[Centres]] = []
-    for model in models:
-        if not groups or sum(m.matrix.nbytes for m in [*groups[-1], model]) > byte_limit:
-            groups.append([])
-        groups[-1].append(model)
-    return groups
-
-
 def assign_pass(cache: VectorCache, models: Sequence[Centres]) -> list[KMeansState]:
     """Assign all rows under each set of centres, in one pass if they can be broadcast together."""
     members: list[Centres] = []
-    for group in _sharing_a_pass(models, cache.byte_limit):
+    for group in broadcast_groups(cache.spark, models, lambda model: model.matrix.nbytes):
         arrays, widths = [m.arrays() for m in group], [len(m) for m in group]
         members += cache.group_means(nearest_column, arrays, widths)
     return [KMeansState(m, replace(found, ids=m.ids)) for m, found in zip(models, members)]
@@ -195,8 +185,7 @@ def fit_kmeans_for_each(
 ) -> list[KMeansState]:
     """Fit every k in ``ks`` with as many passes over the data as a single fit takes.
 
-    Starts are picked one by one, each far from those before it, so the first k of the largest
-    start serve as the start for k.
+    One start is drawn for the largest k, and its first k centres serve as the start for k.
     """
     start = fit_kmeans(rows, max(ks), 0, seed)
     return refine(rows, [start[:k] for k in ks], max_iter)

@@ -126,8 +126,6 @@ def fit_mixture(
     """Fit ``k`` components to the ``features`` of all rows by expectation-maximization."""
     random = np.random.default_rng(seed)
     with VectorCache(rows) as cache:
-        if cache.is_empty:
-            raise ValueError("a mixture needs at least one row")
         basis = _leading_directions(cache, random)
         n = basis.shape[1]
         means = _unit(random.standard_normal((k, n)))
@@ -137,7 +135,7 @@ def fit_mixture(
             sums = cache.total(_add_moments, mixture.arrays(), k * (n + 1) ** 2 + 1)
             moments = sums[:-1].reshape(k, n + 1, n + 1)
             mixture = Mixture.from_moments(basis, moments)
-            log_likelihood = sums[-1] / moments[:, 0, 0].sum()
+            log_likelihood = sums[-1] / max(moments[:, 0, 0].sum(), 1)
             if abs(log_likelihood - previous) < TOLERANCE:
                 break
             previous = log_likelihood

@@ -45,8 +45,7 @@ class VectorCache:
     """
 
     def __init__(self, rows: DataFrame, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> None:
-        self._context = rows.sparkSession.sparkContext
-        self.byte_limit = broadcast_limit(rows.sparkSession)
+        self.spark = rows.sparkSession
         self._blocks = spread(rows.select("features"), min_rows_per_task).mapInArrow(
             _as_blocks, "dim bigint, n_values bigint, vectors binary"
         )
@@ -54,7 +53,7 @@ class VectorCache:
     def __enter__(self) -> VectorCache:
         dim, n_values = self._blocks.persist().agg(F.max("dim"), F.sum("n_values")).first()
         self.dim, self._n_values = dim or 1, n_values or 0
-        most_tasks = MAX_TASKS_PER_CORE * self._context.defaultParallelism
+        most_tasks = MAX_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
         self._vectors = self._blocks.select("vectors").coalesce(most_tasks)
         self._n_tasks = self._vectors.rdd.getNumPartitions()
         return self
@@ -62,11 +61,6 @@ class VectorCache:
     def __exit__(self, *error: object) -> None:
         self._blocks.unpersist()
 
-    @property
-    def is_empty(self) -> bool:
-        """Whether the table has no rows."""
-        return self._n_values == 0
-
     def total(
         self,
         add: Callable[[SparseRows, object, np.ndarray], None],
@@ -78,7 +72,7 @@ class VectorCache:
 
         Give ``cells_per_value`` if each stored weight is added to no more than that many cells.
         """
-        shared = self._context.broadcast(model)
+        shared = self.spark.sparkContext.broadcast(model)
 
         def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells = np.zeros(n_cells)
@@ -91,7 +85,7 @@ class VectorCache:
         sums = self._vectors.mapInArrow(sum_partition, SUMS_SCHEMA)
         # Sums that are provably few are collected as they are, which saves a stage.
         most_sums = min(n_cells * self._n_tasks, self._n_values * (cells_per_value or n_cells))
-        if BYTES_PER_SUM * most_sums > self.byte_limit:
+        if BYTES_PER_SUM * most_sums > broadcast_limit(self.spark):
             sums = sums.groupBy("cell").agg(F.sum("value").alias("value"))
         try:
             collected = sums.toArrow()

@@ -16,7 +16,7 @@ from postgrove.clustering.centres import Centres, zero_below
 from postgrove.clustering.kmeans import fit_kmeans, lloyd_iterations
 from postgrove.operators.joins import broadcast_if_small
 from postgrove.operators.ranking import top_n
-from postgrove.runtime import materialize
+from postgrove.runtime import broadcast_groups, materialize
 from postgrove.sources.tables import local_table
 
 # A sum of squares below this is floating-point noise.
@@ -79,10 +79,10 @@ def mean_silhouette(clustered: DataFrame) -> DataFrame:
     )
 
 
-def typical_rows(clustered: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` rows of each cluster nearest to its centre; ties go to the smaller ``row_id``."""
-    measured = CentreTable(clustered).own_distances(clustered)
-    return top_n(measured, ["prediction"], [F.round("sq_distance", 6), "row_id"], n)
+def typical_rows(clustered: DataFrame, n: int = 5, tie_breaker: str = "row_id") -> DataFrame:
+    """The ``n`` rows of each cluster nearest to its centre, without their vectors."""
+    measured = CentreTable(clustered).own_distances(clustered).drop("features")
+    return top_n(measured, ["prediction"], [F.round("sq_distance", 6), tie_breaker], n)
 
 
 def distance_quantiles(clustered: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
@@ -135,7 +135,7 @@ def _used(model: Fitted) -> Centres:
 
 
 def choose_k(rows: DataFrame, models: Mapping[int, Fitted]) -> tuple[int, DataFrame]:
-    """Score models fitted on ``rows``, all in one pass, and return the best k and the scores.
+    """Score models fitted on ``rows``, in shared passes, and return the best k and the scores.
 
     The highest mean silhouette wins, and ties go to the larger k.
     """
@@ -147,7 +147,9 @@ def choose_k(rows: DataFrame, models: Mapping[int, Fitted]) -> tuple[int, DataFr
         found = clusters[k].separation("features", models[k].predict("features")["prediction"])
         return _silhouette(found["within"], found["between"])
 
-    means = dict(zip(models, rows.agg(*[F.avg(silhouette(k)) for k in models]).first()))
+    means = {}
+    for ks in broadcast_groups(rows.sparkSession, models, lambda k: clusters[k].matrix.nbytes):
+        means.update(zip(ks, rows.agg(*[F.avg(silhouette(k)) for k in ks]).first()))
     best = max(models, key=lambda k: (means[k] is not None, means[k] or 0.0, k))
     n_posts, total_ss = int(clusters[best].sizes.sum()), _reported(clusters[best].total_ss())
     scores = [

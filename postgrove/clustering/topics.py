@@ -123,10 +123,8 @@ def fit_topics(
 ) -> TopicModel:
     """Fit ``k`` topics to the ``tokens`` of all rows, with both priors at 1/k."""
     vocabulary = Vocabulary(rows, named_terms)
-    if vocabulary.size == 0:
-        raise ValueError("a topic model needs at least one token")
     overflow_buckets = _overflow_buckets(rows, named_terms) if vocabulary.size == named_terms else 0
-    dim = vocabulary.size + overflow_buckets
+    dim = max(vocabulary.size + overflow_buckets, 1)
     require_model_fits(dim, k)
 
     # Topics start out nearly alike, and their small differences grow with every iteration.

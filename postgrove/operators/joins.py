@@ -14,7 +14,7 @@ from postgrove.runtime import broadcast_limit, materialize
 HOT_KEYS = 200_000
 
 # The most words that become a constant in a query, and how many share one of its maps.
-INLINE_WORDS = 50_000
+INLINE_WORDS = 200_000
 WORDS_PER_SLOT = 4
 
 

@@ -24,26 +24,20 @@ def preference(lemma: Column) -> Column:
     return F.struct(lemma.isNull(), F.length(lemma), lemma)
 
 
-def _preferred(lemma: Column) -> Column:
-    return F.min_by(lemma, preference(lemma))
+def _preferred_lemmas(lexicon: DataFrame) -> DataFrame:
+    return lexicon.groupBy("form").agg(F.min_by("lemma", preference(F.col("lemma"))).alias("lemma"))
 
 
 def lemma_table(lexicon: DataFrame) -> DataFrame:
     """One ``form, lemma`` row for every form whose preferred lemma is another word."""
-    return (
-        lexicon.groupBy("form")
-        .agg(_preferred(F.col("lemma")).alias("lemma"))
-        .where(F.col("form") != F.col("lemma"))
-    )
+    return _preferred_lemmas(lexicon).where(F.col("form") != F.col("lemma"))
 
 
-def lemmas_by_endings(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Add ``lemma`` and ``known`` to a table with one row per ``token``.
+def with_plurals(lexicon: DataFrame) -> DataFrame:
+    """Extend a lexicon by the regular plurals of its forms, each with the lemmas of its singular.
 
-    Besides the token itself, each singular that its ending suggests is tried, so plurals that
-    the lexicon doesn't list are resolved too. A token without a match is its own lemma.
+    That is the same as trying every ending on every token of a corpus, and far less work.
     """
-    # Inflecting the lexicon is the same as trying every ending on every token, and far less work.
     form = F.col("form")
     plurals = [
         F.when(
@@ -52,11 +46,16 @@ def lemmas_by_endings(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
         )
         for plural, singular in PLURAL_ENDINGS.items()
     ]
-    offers = (
-        lexicon.withColumn("token", F.explode(F.array_compact(F.array(form, *plurals))))
-        .groupBy("token")
-        .agg(_preferred(F.col("lemma")).alias("lemma"))
-    )
+    return lexicon.withColumn("form", F.explode(F.array_compact(F.array(form, *plurals))))
+
+
+def lemmas_by_endings(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add ``lemma`` and ``known`` to a table with one row per ``token``.
+
+    Plurals that the lexicon doesn't list are resolved too. A token without a match is its own
+    lemma.
+    """
+    offers = _preferred_lemmas(with_plurals(lexicon)).withColumnRenamed("form", "token")
     return tokens.join(offers, "token", "left").withColumns(
         {"lemma": F.coalesce("lemma", "token"), "known": F.isnotnull("lemma")}
     )

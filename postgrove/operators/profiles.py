@@ -153,10 +153,11 @@ def audience_overlap(clustered: DataFrame) -> DataFrame:
         .groupBy("clusters")
         .count()
     )
-    # Both orders of a pair are kept, and a cluster paired with itself is its whole audience.
+    # A cluster is paired with the later ones and with itself, which gives its whole audience.
+    from_here_on = F.slice("clusters", F.col("position") + 1, F.size("clusters"))
     shared = (
-        sets.withColumn("cluster_a", F.explode("clusters"))
-        .withColumn("cluster_b", F.explode("clusters"))
+        sets.select("*", F.posexplode("clusters").alias("position", "cluster_a"))
+        .withColumn("cluster_b", F.explode(from_here_on))
         .groupBy("cluster_a", "cluster_b")
         .agg(F.sum("count").alias("n_shared"))
     )

@@ -28,6 +28,18 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def broadcast_groups(
+    spark: SparkSession, items: Iterable[Item], n_bytes: Callable[[Item], int]
+) -> list[list[Item]]:
+    """Consecutive items in groups that fit the broadcast limit, or else hold just one."""
+    limit, groups = broadcast_limit(spark), []
+    for item in items:
+        if not groups or sum(map(n_bytes, [*groups[-1], item])) > limit:
+            groups.append([])
+        groups[-1].append(item)
+    return groups
+
+
 def shared_root(spark: SparkSession) -> str:
     """The application's checkpoint folder, which every executor can reach.
 

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from postgrove import cli
+from postgrove.jobs.reports import REPORTS
 from postgrove.sources.tables import table_path
 from tests.support import blobs, rows_of, vector_table
 
@@ -43,6 +44,29 @@ def test_from_live_messages_to_a_user_profile(tmp_path, capsys):
     assert "already exists" in capsys.readouterr().err
 
 
+@pytest.fixture(scope="module")
+def profiled(spark, tmp_path_factory):
+    """A folder with a small ``corpus`` and the ``out`` folder that ``profile`` makes of it."""
+    folder = tmp_path_factory.mktemp("profiled")
+    posts = [f"{i},{i % 7},subject{i % 2} subject{i % 2} manner{i % 3}\n" for i in range(120)]
+    (folder / "corpus").write_text("".join(posts) + "120,1,subject0 manner0 manner1 manner2\n")
+    assert run("profile", folder / "corpus", folder / "out", "--k", 2) == 0
+    return folder
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_report_works_on_the_predictions_of_a_run(spark, profiled, tmp_path, report):
+    assert run("report", report, profiled / "out/predictions", "--save", tmp_path / "report") == 0
+    assert not spark.read.parquet(str(tmp_path / "report")).isEmpty()
+
+
+def test_quick_features_can_be_made_dense(spark, profiled, tmp_path):
+    assert run("quick-features", profiled / "corpus", tmp_path / "sparse") == 0
+    assert run("densify", tmp_path / "sparse", tmp_path / "dense") == 0
+    rows = spark.read.parquet(str(tmp_path / "dense")).collect()
+    assert [len(row["values"]) for row in rows] == [20] * 121
+
+
 def test_saved_model_is_used_by_a_later_command(spark, tmp_path):
     features, model = tmp_path / "features", tmp_path / "model"
     vector_table(spark, blobs()[0]).write.parquet(str(features))
@@ -56,6 +80,7 @@ def test_saved_model_is_used_by_a_later_command(spark, tmp_path):
     ("command", "inputs", "written"),
     [
         ("vet-dumps", ["dump_records"], "quarantine"),
+        ("cluster-dumps", ["dump_records"], "dump=*/predictions"),
         ("cluster-slices", ["post_features"], "complete/predictions"),
         ("stream-clean", ["stream_messages"], "batch=0"),
         ("stream-assign", ["stream_messages", "clustered_posts"], "batch=0"),

@@ -74,6 +74,12 @@ def test_unit_kmeans_ignores_length(spark):
     assert grouping(labels_of(fit_unit_kmeans(table, 2), table)) == grouping([0, 0, 1, 1])
 
 
+def test_unit_kmeans_of_vectors_without_a_direction(spark):
+    table = vector_table(spark, [[0, 0]] * 2)
+    assigned = fit_unit_kmeans(table).transform(table)
+    assert rows_of(assigned.select("prediction", "cosine")) == [(0, 0)] * 2
+
+
 def test_every_split_of_the_tree_is_a_converged_two_means(spark, data_dir, posts):
     result = by_row(queries.bisecting_tree(spark, data_dir), posts)
     paths = result["path"]

@@ -42,9 +42,9 @@ def test_held_out_posts_are_grouped_by_subject(spark, fit):
 
 
 @pytest.mark.parametrize("fit", [fit_topics, fit_mixture])
-def test_no_rows_are_refused(spark, fit):
-    with pytest.raises(ValueError, match="at least one"):
-        fit(planted(spark, 0, seed=1))
+def test_no_rows(spark, fit):
+    posts = planted(spark, 0, seed=1)
+    assert fit(posts, max_iter=2).transform(posts).collect() == []
 
 
 def test_copies_of_one_post_do_not_make_a_component_collapse(spark):

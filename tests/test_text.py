@@ -10,7 +10,7 @@ from postgrove.functions import text
 from postgrove.functions.arrays import value_counts
 from postgrove.operators.cleaning import Cleaner
 from postgrove.operators.keywords import Keywords, select_posts
-from postgrove.operators.lemmas import lemmas_by_endings
+from postgrove.operators.lemmas import lemmas_by_endings, with_plurals
 from postgrove.sources.tables import SCHEMAS, builtin_stop_words, local_table
 from tests.odd_rows import TEXTS
 from tests.support import rows_of
@@ -106,6 +106,13 @@ def test_plural_endings_are_tried_once(spark):
     assert set(rows_of(lemmas_by_endings(tokens, lexicon))) == expected
 
 
+def test_cleaner_resolves_plurals_from_a_lexicon_of_base_forms(spark):
+    lexicon = local_table(spark, [("story", "story"), ("mice", "mouse")], SCHEMAS["lemma_lexicon"])
+    inflecting = Cleaner(builtin_stop_words(spark, ["en"]), with_plurals(lexicon))
+    posts = column_of(spark, ["stories mice unknowns"])
+    assert rows_of(inflecting.clean(posts)) == [(["story", "mouse", "unknowns"],)]
+
+
 def test_keywords_match_whole_words_in_any_case(spark):
     keywords = Keywords(column_of(spark, ["Caffè", "caffè", "bar", "#tag", "a b", "", None]))
     rows = [("it", "CAFFÈ al #bar, caffè"), ("it", "barca a b #tag"), ("IT", "bar"), ("it", None)]
