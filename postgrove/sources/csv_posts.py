@@ -13,9 +13,11 @@ COLUMNS = ("post_id", "user_id", "text")
 STRING_SCHEMA = "post_id string, user_id string, text string"
 
 # RFC 4180 quoting with nothing trimmed. Naming the record separator keeps Spark from guessing
-# one and then rewriting the line breaks inside texts to match it.
+# one and then rewriting the line breaks inside texts to match it. Naming the escape's own escape
+# keeps it from taking NUL characters for that, and dropping them.
 DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

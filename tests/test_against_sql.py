@@ -33,7 +33,14 @@ def test_query_matches_its_statement(spark, data_dir, duck, name):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name",
-    ["clean_posts", "filter_captured_posts", "tfidf_terms", "cluster_word_counts", "similar_users"],
+    [
+        "clean_posts",
+        "stream_clean_posts",
+        "filter_captured_posts",
+        "tfidf_terms",
+        "cluster_word_counts",
+        "similar_users",
+    ],
 )
 def test_result_is_the_same_when_nothing_can_be_broadcast(spark, data_dir, duck, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), duck, STATEMENTS[name])

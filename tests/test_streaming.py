@@ -5,13 +5,16 @@ All messages written here are made up for the tests.
 
 import gzip
 import json
+import queue
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from postgrove.clustering.centre_table import CentreTable
 from postgrove.plans import capture as capture_queries
@@ -90,6 +93,25 @@ def test_capture_replays_a_stored_batch_without_repeats(spark, tmp_path):
     assert (folder.posts().count(), progress) == (2, [2])
 
 
+def test_capture_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
+    inbox, progress = tmp_path / "inbox", queue.Queue()
+    inbox.mkdir()
+    arrivals = stream_lines(spark, str(inbox))
+    post = spark.range(1, numPartitions=1).select(F.lit('{"id":1,"text":"a"}'))
+    with ThreadPoolExecutor(1) as pool:
+        options = {"interval": "1 second", "report": progress.put}
+        running = pool.submit(capture, arrivals, str(tmp_path / "out"), **options)
+        try:
+            for n_posts in (1, 2):
+                post.write.mode("append").text(str(inbox))
+                assert progress.get(timeout=120) == n_posts
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().n_posts() == 2
+
+
 def test_capture_rolls_files_at_about_their_size(spark, tmp_path):
     noise, inbox = random.Random(0), tmp_path / "inbox"
     inbox.mkdir()
