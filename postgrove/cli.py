@@ -233,10 +233,10 @@ def _capture(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("view", "captures")
+@_command("view", "captures --save")
 def _view(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show captured posts as their author's name and their text."""
-    return messages.view_captured(spark, args.captures)
+    return _saved(messages.view_captured(spark, args.captures), args)
 
 
 @_command("add-captures", "captures corpus")

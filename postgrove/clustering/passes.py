@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from postgrove.clustering.centres import Centres, column_sq_norms, require_model_fits
 from postgrove.functions.sparse import SparseRows
-from postgrove.runtime import broadcast_limit, spread
+from postgrove.runtime import spread
 
 # Every task loads the model and returns sums as large, so a pass runs as few, long tasks.
 MIN_ROWS_PER_TASK = 20_000
 MAX_TASKS_PER_CORE = 4
 
 SUMS_SCHEMA = "cell bigint, value double"
-BYTES_PER_SUM = 16
+
+# Up to this many sums of single tasks are collected as they are, which saves a stage.
+MAX_UNMERGED_SUMS = 500_000
 
 
 def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,9 +85,8 @@ class VectorCache:
             yield pa.record_batch({"cell": filled, "value": cells[filled]})
 
         sums = self._vectors.mapInArrow(sum_partition, SUMS_SCHEMA)
-        # Sums that are provably few are collected as they are, which saves a stage.
         most_sums = min(n_cells * self._n_tasks, self._n_values * (cells_per_value or n_cells))
-        if BYTES_PER_SUM * most_sums > broadcast_limit(self.spark):
+        if most_sums > max(n_cells, MAX_UNMERGED_SUMS):
             sums = sums.groupBy("cell").agg(F.sum("value").alias("value"))
         try:
             collected = sums.toArrow()

@@ -6,9 +6,16 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from postgrove.clustering import passes
 from postgrove.clustering.bisecting import fit_bisecting
 from postgrove.clustering.centres import Centres
-from postgrove.clustering.kmeans import fit_kmeans, fit_unit_kmeans, lloyd_iterations, refine
+from postgrove.clustering.kmeans import (
+    assign_pass,
+    fit_kmeans,
+    fit_unit_kmeans,
+    lloyd_iterations,
+    refine,
+)
 from postgrove.jobs import clustering as jobs
 from postgrove.plans import clustering as queries
 from tests.support import (
@@ -123,7 +130,7 @@ def test_warm_start_keeps_cluster_numbers(spark, data_dir, posts):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_large_models_take_separate_passes_with_shuffled_sums(spark):
+def test_large_models_take_separate_passes(spark):
     points = np.random.default_rng(3).uniform(size=(60, 5))
     starts = [points[:2], np.vstack([points[:3], np.full(5, 99.0)])]
     states = refine(vector_table(spark, points), [Centres.at(start.T) for start in starts], 2)
@@ -132,6 +139,16 @@ def test_large_models_take_separate_passes_with_shuffled_sums(spark):
     assert list(states[1].centres.matrix[:, -1]) == [99.0] * 5
 
 
+@pytest.mark.parametrize("max_unmerged", [0, 1000], ids=["shuffled", "collected"])
+def test_sums_of_several_tasks_add_up(spark, monkeypatch, max_unmerged):
+    monkeypatch.setattr(passes, "MAX_UNMERGED_SUMS", max_unmerged)
+    points, truth = blobs()
+    with passes.VectorCache(vector_table(spark, points), min_rows_per_task=1) as cache:
+        (state,) = assign_pass(cache, [Centres.at(20 * np.eye(4))])
+    means = [points[truth == blob].mean(axis=0) for blob in range(4)]
+    np.testing.assert_allclose(state.members.matrix.T, means)
+
+
 def test_fit_survives_the_loss_of_its_cached_vectors(spark):
     points = np.random.default_rng(4).uniform(size=(60, 5))
     for (state,) in lloyd_iterations(vector_table(spark, points), [Centres.at(points[:3].T)], 2):
