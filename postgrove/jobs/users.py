@@ -35,7 +35,9 @@ class StoredCounts:
     """A stored table of posts per user and cluster, updated with numbered batches."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergedTable(spark, path, profiles.COUNTS_SCHEMA, profiles.sum_counts)
+        self._table = MergedTable(
+            spark, path, profiles.COUNTS_SCHEMA, "user_id", profiles.sum_counts
+        )
 
     def initialize(self, clustered: DataFrame) -> None:
         """Start from a predictions table, unless the table has been started before."""

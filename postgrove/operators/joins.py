@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postgrove.runtime import broadcast_limit, materialize
+from postgrove.runtime import broadcast_limit, fits_broadcast, materialize
 
 # A key is hot if it holds more than one in this many rows, so fewer keys than this can be hot.
 HOT_KEYS = 200_000
@@ -18,12 +18,6 @@ INLINE_WORDS = 200_000
 WORDS_PER_SLOT = 4
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table, measured as JSON text, is within the broadcast limit."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= broadcast_limit(table.sparkSession)
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for broadcast if it fits, and leave it to a shuffle join otherwise."""
     return F.broadcast(table) if fits_broadcast(table) else table

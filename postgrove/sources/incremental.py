@@ -6,7 +6,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postgrove.runtime import fits_broadcast
 from postgrove.sources.folders import batch_folder, batch_ids, write_batch_once
 
 # The number of the batch that holds a table's starting rows; streams count from 0.
@@ -42,6 +44,9 @@ class MergedTable:
     result when it is applied in steps. A batch is stored under ``changes`` and merged in on
     reading. Every ``compact_every`` batches the whole table is written under ``snapshots``;
     older folders are never read again after that and may be expired.
+
+    ``key_column`` names a part of the key that is never null. Stored rows whose value there no
+    change shares are passed on without a shuffle.
     """
 
     def __init__(
@@ -49,12 +54,14 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
+        key_column: str,
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 32,
     ) -> None:
         self.path = path
         self.changes = BatchLog(spark, f"{path}/changes", schema)
         self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        self._key_column = key_column
         self._merge = merge
         self._compact_every = compact_every
 
@@ -78,8 +85,18 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The current rows."""
         snapshot, pending = self._parts()
-        rows = self.snapshots.read(snapshot).unionByName(self.changes.read(pending))
-        return self._merge(rows) if len(snapshot) + len(pending) > 1 else rows
+        settled, changes = self.snapshots.read(snapshot), self.changes.read(pending)
+        if not pending:
+            return settled
+        if not snapshot:
+            return self._merge(changes) if len(pending) > 1 else changes
+
+        changed = changes.select(self._key_column).distinct()
+        if not fits_broadcast(changed):
+            return self._merge(settled.unionByName(changes))
+        touched = settled.join(F.broadcast(changed), self._key_column, "left_semi")
+        untouched = settled.join(F.broadcast(changed), self._key_column, "left_anti")
+        return self._merge(changes.unionByName(touched)).unionByName(untouched)
 
     def compact(self) -> None:
         """Bring the current rows into a single folder, so that reading them needs no shuffle."""

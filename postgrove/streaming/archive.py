@@ -24,7 +24,7 @@ def _current_versions(rows: DataFrame) -> DataFrame:
 
 def archive_table(spark: SparkSession, path: str) -> MergedTable:
     """The archive at ``path``; it can be read while the stream runs."""
-    return MergedTable(spark, path, ARCHIVE_SCHEMA, _current_versions)
+    return MergedTable(spark, path, ARCHIVE_SCHEMA, "post_id", _current_versions)
 
 
 def start_archive(posts: DataFrame, path: str) -> None:

@@ -32,7 +32,7 @@ def _merge_profiles(rows: DataFrame) -> DataFrame:
 
 def profile_table(spark: SparkSession, path: str) -> MergedTable:
     """The table that ``track_profiles`` keeps; it can be read while the stream runs."""
-    return MergedTable(spark, path, PROFILE_SCHEMA, _merge_profiles)
+    return MergedTable(spark, path, PROFILE_SCHEMA, "user_id", _merge_profiles)
 
 
 def track_profiles(clustered: DataFrame, output: str, interval: str | None = None) -> DataFrame:

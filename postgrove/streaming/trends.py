@@ -45,7 +45,7 @@ def _merge_volume(rows: DataFrame) -> DataFrame:
 
 def volume_table(spark: SparkSession, path: str) -> MergedTable:
     """The table that ``track_hourly_volume`` keeps; it can be read while the stream runs."""
-    return MergedTable(spark, path, VOLUME_SCHEMA, _merge_volume)
+    return MergedTable(spark, path, VOLUME_SCHEMA, "hour_start", _merge_volume)
 
 
 def track_hourly_volume(messages: DataFrame, output: str, interval: str | None = None) -> DataFrame:
@@ -87,7 +87,7 @@ def _merge_daily_words(rows: DataFrame) -> DataFrame:
 
 def daily_words_table(spark: SparkSession, path: str) -> MergedTable:
     """The table that ``track_daily_words`` keeps; it can be read while the stream runs."""
-    return MergedTable(spark, path, DAILY_WORDS_SCHEMA, _merge_daily_words)
+    return MergedTable(spark, path, DAILY_WORDS_SCHEMA, "received_on", _merge_daily_words)
 
 
 def track_daily_words(

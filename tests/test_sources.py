@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from postgrove.runtime import BROADCAST_LIMIT_SETTING
 from postgrove.sources import csv_posts
 from postgrove.sources.folders import batch_ids, write_batch_once
 from postgrove.sources.incremental import MergedTable
@@ -73,7 +74,9 @@ def test_failed_batch_stays_invisible_and_can_be_written_again(spark, tmp_path):
     assert spark.read.parquet(location).count() == 2
 
 
-def test_merged_table_ignores_repeats_and_compacts(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", ["1", "1000"])
+def test_merged_table_ignores_repeats_and_compacts(spark, tmp_path, configure, broadcast_limit):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
     schema = "key string, n bigint"
 
     def add_up(rows):
@@ -82,13 +85,13 @@ def test_merged_table_ignores_repeats_and_compacts(spark, tmp_path):
     def counts(**by_key):
         return local_table(spark, list(by_key.items()), schema)
 
-    table = MergedTable(spark, str(tmp_path), schema, add_up, compact_every=2)
+    table = MergedTable(spark, str(tmp_path), schema, "key", add_up, compact_every=2)
     assert rows_of(table.read()) == []
-    table.initialize(counts(a=1))
+    table.initialize(counts(a=1, untouched=4))
     table.initialize(counts(a=100))
     for batch_id in (0, 0, 1, 0, 5):
         table.apply(batch_id, counts(a=2, b=3))
-    assert dict(rows_of(table.read())) == {"a": 7, "b": 9}
+    assert sorted(rows_of(table.read())) == [("a", 7), ("b", 9), ("untouched", 4)]
     assert table.snapshots.batch_ids()[-1] == 1
     with pytest.raises(ValueError, match="can't follow"):
         table.apply(3, counts(a=1))
