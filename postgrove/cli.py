@@ -314,7 +314,9 @@ def build_parser() -> ArgumentParser:
     """The parser for all commands."""
     parser = ArgumentParser(prog="postgrove", description=__doc__)
     parser.add_argument("--app-name", help="name of the Spark application")
-    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
+    )
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (handler, arguments) in COMMANDS.items():
