@@ -1,3 +1,10 @@
 """Topic clusters and user profiles from short social posts, on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task code travels with the task, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,15 +7,9 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-import postgrove
-
-# Task code travels with the task, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(postgrove)
-
 # Matrix cells gathered at a time: few enough to stay in the processor's cache.
 GATHERED_CELLS = 2**16
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from postgrove.runtime import new_folder
+
 BATCH_PREFIX = "batch="
 
 
@@ -28,6 +31,18 @@ def require_new(spark: SparkSession, location: str) -> None:
         raise FileExistsError(f"output already exists: {location}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new shared folder for intermediate tables, removed when the ``with`` block ends."""
+    location = new_folder(spark, label)
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    try:
+        yield location
+    finally:
+        file_system.delete(path, True)
+
+
 def batch_folder(location: str, batch_id: int) -> str:
     """The sub-folder that holds one numbered batch."""
     return f"{location}/{BATCH_PREFIX}{batch_id}"
