@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -11,7 +12,7 @@ from posixpath import normpath
 from typing import TypeVar
 from urllib.parse import urlparse
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= broadcast_limit(table.sparkSession)
 
 
+class _WithItsCode:
+    """Pickles as the wrapped object together with the code of its classes."""
+
+    def __init__(self, model: object) -> None:
+        self.model = model
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.model),)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of this package, of bounded size, to executors that lack the package."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def broadcast_groups(
     spark: SparkSession, items: Iterable[Item], n_bytes: Callable[[Item], int]
 ) -> list[list[Item]]:
