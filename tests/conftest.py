@@ -36,9 +36,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(tmp_path_factory):
+def sample_root():
+    """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(sample_root, tmp_path_factory):
     """The smallest sample tables, with awkward rows added."""
-    samples = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    samples = sample_root / "sf0.001"
     folder = str(tmp_path_factory.mktemp("tables"))
     for name, rows in ODD_ROWS.items():
         sample = pq.read_table(table_path(samples, name))
