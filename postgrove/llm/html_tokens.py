@@ -68,7 +68,11 @@ class Element:
     # 2 within an article, 1 elsewhere within the main area.
     landmark: int = 0
     is_furniture: bool = False
+    is_header: bool = False
+    # False outside the box that holds the page's only headline together with its text.
+    in_story: bool = True
     n_words: int = 0
+    n_plain_words: int = 0
     holds_core: bool = False
 
 
@@ -105,6 +109,7 @@ def tokenize(html: str) -> list[Token]:
     if done < len(html):
         tokens.append(_text_token(html[done:], current))
     _settle_furniture(elements)
+    _mark_story(elements)
     return tokens
 
 
@@ -112,6 +117,7 @@ def _text_token(raw: str, element: Element) -> Token:
     text = unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
     n_words = len(text.split())
     element.n_words += n_words
+    element.n_plain_words += n_words * (element.word_kind == WORD)
     return Token(element.word_kind, n_words, text, element)
 
 
@@ -128,19 +134,21 @@ def _open(name: str, attributes: str, parent: Element) -> Element:
     landmark = 2 if role == "article" or values.get("itemprop") == "articleBody" else role == "main"
     word_kind = max(parent.word_kind, {"a": LINK_WORD, "h1": HEADLINE_WORD}.get(name, WORD))
     element = Element(name, parent, word_kind, max(parent.landmark, landmark))
-    element.is_furniture = name in _FURNITURE_NAMES or _is_marked_as_furniture(name, values)
+    naming = _naming_words(name, values)
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    element.is_furniture = is_hidden or name in _FURNITURE_NAMES or bool(naming & _FURNITURE_WORDS)
+    element.is_header = name == "header" or "header" in naming
     element.holds_core = role in ("h1", "main")
     return element
 
 
-def _is_marked_as_furniture(name: str, values: dict[str, str]) -> bool:
+def _naming_words(name: str, values: dict[str, str]) -> set[str]:
+    """The words by which an element's class, id and role say what it is."""
     if not values or name in ("html", "body", "main", "h1"):
-        return False
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return True
+        return set()
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     naming = " ".join(label for label in labels if not label.startswith(_DESCRIPTIVE))
-    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(naming)))
+    return set(map(str.lower, _NAME_PART.findall(naming)))
 
 
 def _settle_furniture(elements: list[Element]) -> None:
@@ -155,5 +163,20 @@ def _settle_furniture(elements: list[Element]) -> None:
     for element in elements[1:]:
         is_wrapper = element.holds_core and 2 * element.n_words > elements[0].n_words
         is_marked = element.parent.is_furniture or (element.is_furniture and not is_wrapper)
-        is_title = (element.name, element.parent.name, element.landmark) == ("h1", "header", 2)
+        is_title = element.name == "h1" and element.parent.is_header and element.landmark == 2
         element.is_furniture = element.parent.parent.is_furniture if is_title else is_marked
+
+
+def _mark_story(elements: list[Element]) -> None:
+    """Find the smallest box around the only headline with a third of the visible plain words."""
+    visible = [element for element in elements[1:] if not element.is_furniture]
+    headlines = [element for element in visible if element.name == "h1"]
+    if len(headlines) != 1:
+        return
+    for element in reversed(visible):
+        element.parent.n_plain_words += element.n_plain_words
+    story = headlines[0]
+    while story.parent and 3 * story.n_plain_words <= elements[0].n_plain_words:
+        story = story.parent
+    for element in elements:
+        element.in_story = element is story or bool(element.parent and element.parent.in_story)

@@ -5,9 +5,9 @@ lying in the main text of labelled pages, and one linear scan finds the stretch
 sum. Elements that declare themselves as menus, adverts, comments and the like are skipped, so one
 in the middle of an article neither splits it nor ends up in it.
 
-Scores depend on a token's zone: inside or outside the page's article markup, or on a page without
-any. Every labelled page also trains that last zone with its markup ignored, so well marked-up
-pages teach the extraction of those made of anonymous boxes.
+Scores depend on a token's zone: inside or outside the page's article markup, or, on a page without
+any, around its headline. Every labelled page also trains that last zone with its markup ignored,
+so well marked-up pages teach the extraction of those made of anonymous boxes.
 """
 
 from __future__ import annotations
@@ -105,7 +105,7 @@ def _zones(tokens: list[Token]) -> list[int]:
     """Each token's zone, by the most specific landmark that holds visible words."""
     words = (t for t in tokens if t.text and t.size and not t.element.is_furniture)
     if not (landmark := max((token.element.landmark for token in words), default=0)):
-        return [UNMARKED] * len(tokens)
+        return [UNMARKED if token.element.in_story else OUTSIDE for token in tokens]
     return [INSIDE if token.element.landmark >= landmark else OUTSIDE for token in tokens]
 
 

@@ -32,6 +32,7 @@ LAYOUTS = {
     "anonymous boxes": f"<div>{MENU}</div><div>{ARTICLE}</div><div>{MENU}</div><div>(c) Site</div>",
     "long comments": f'<article>{ARTICLE}</article><section id="comments">'
     + f"<article><p>{NOISE}</p></article>" * 9,
+    "anonymous comments": f"<div><div>{ARTICLE}</div><div><p>{NOISE}</p><p>{NOISE}</p></div></div>",
     "advert and form within": f'<article><h1>{TITLE}</h1><p>{FIRST}<div class="ad">{NOISE}</div>'
     f"<p>{SECOND}</p><form><label>Mail</label><input></form><p>End.</p></article>",
     "title in a header": f"<article><header><h1>{TITLE}</h1>By someone</header>"
