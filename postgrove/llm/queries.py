@@ -83,7 +83,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds benchmark items, and which."""
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     flagged = flag_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return flagged.select("doc_id", "contaminated", "containment", "item_ids")
+    item_ids = F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("item_ids")
+    return flagged.select("doc_id", "contaminated", "containment", item_ids)
 
 
 def document_token_counts(

@@ -5,6 +5,7 @@ A word is a run of letters, digits and combining marks, taken in lower case.
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE = ord(" ")
+_WHITE_SPACE = re.compile(r"\s")
 # Slices of this size keep the arrays derived from them in the CPU's cache.
 SLICE_BYTES = 1 << 17
 # A text's number takes ten bits of a sort key, leaving 22 for a bucket or 54 for a shingle.
@@ -259,7 +261,7 @@ def _folded(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _cut_at_spaces(text: str) -> Iterator[str]:
     start = 0
-    while (end := text.find(" ", start + SLICE_BYTES)) >= 0:
-        yield text[start:end]
-        start = end
+    while space := _WHITE_SPACE.search(text, start + SLICE_BYTES):
+        yield text[start : space.start()]
+        start = space.start()
     yield text[start:]

@@ -182,13 +182,13 @@ def load_token_counter(path: str, table_bits: int = 19, cache_bits: int = 22) ->
 def learn_frequent_pre_tokens(
     counter: TokenCounter, docs: DataFrame, n_texts: int = 2000, text_column: str = "text"
 ) -> None:
-    """Fill the counter's table from at most ``n_texts`` texts, each no longer than a slice.
+    """Fill the counter's table from at most ``n_texts`` texts, of up to 16 KiB each.
 
     The texts are drawn from the whole table. They decide how fast counting is, never its result.
     """
     texts = docs.select(text_of(text_column).alias("text"))
     drawn = unit_hash("text") < n_texts / max(docs.count(), 1)
-    sample = texts.where(drawn & (F.octet_length("text") <= SLICE_BYTES)).distinct().limit(n_texts)
+    sample = texts.where(drawn & (F.octet_length("text") <= 16 * 1024)).distinct().limit(n_texts)
     counter.learn([[""], *slices(sample.toArrow()["text"])])
 
 
