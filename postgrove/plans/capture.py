@@ -9,7 +9,8 @@ from postgrove.operators.keywords import coverage_by_language, select_posts
 from postgrove.plans import inputs
 from postgrove.runtime import new_folder, spread
 from postgrove.sources.tables import stream_table
-from postgrove.streaming.capture import CaptureFolder, capture
+from postgrove.streaming.capture import capture
+from postgrove.streaming.capture_files import CaptureFolder
 
 
 def _capture(spark: SparkSession, data_dir: str, **options) -> CaptureFolder:

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 from postgrove.runtime import new_folder
 
 BATCH_PREFIX = "batch="
+# Holds an empty file for every batch folder that is complete, under that folder's name.
+COMMITTED = "_committed"
 
 
 def _resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path behind a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
@@ -31,6 +33,40 @@ def require_new(spark: SparkSession, location: str) -> None:
         raise FileExistsError(f"output already exists: {location}")
 
 
+def sizes_in(spark: SparkSession, location: str) -> dict[str, int]:
+    """The names in a folder, each with its size in bytes; nothing if there is no such folder."""
+    file_system, path = _resolve(spark, location)
+    listed = file_system.listStatus(path) if file_system.exists(path) else []
+    return {status.getPath().getName(): status.getLen() for status in listed}
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; on an object store that is a copy, and may stop halfway."""
+    file_system, path = _resolve(spark, source)
+    if not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_own(spark: SparkSession, location: str) -> None:
+    """Remove a folder. Jobs use this only on folders that they made themselves in the same run."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file, without running a Spark job."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new shared folder for intermediate tables, removed when the ``with`` block ends."""
@@ -40,37 +76,36 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield location
     finally:
-        file_system.delete(path, True)
+        remove_own(spark, location)
 
 
-def batch_folder(location: str, batch_id: int) -> str:
-    """The sub-folder that holds one numbered batch."""
-    return f"{location}/{BATCH_PREFIX}{batch_id}"
+def batch_folders(spark: SparkSession, location: str) -> dict[int, str]:
+    """The folder of every committed batch under ``location``, by rising batch number."""
+    names = [n for n in sizes_in(spark, f"{location}/{COMMITTED}") if n.startswith(BATCH_PREFIX)]
+    numbers = (int(name.removeprefix(BATCH_PREFIX).partition(".")[0]) for name in names)
+    return {number: f"{location}/{name}" for number, name in sorted(zip(numbers, names))}
 
 
 def batch_ids(spark: SparkSession, location: str) -> list[int]:
-    """The batches that have been written under ``location``, in rising order."""
-    file_system, path = _resolve(spark, location)
-    if not file_system.exists(path):
-        return []
-    names = [status.getPath().getName() for status in file_system.listStatus(path)]
-    return sorted(int(n.removeprefix(BATCH_PREFIX)) for n in names if n.startswith(BATCH_PREFIX))
+    """The batches that have been committed under ``location``, in rising order."""
+    return list(batch_folders(spark, location))
 
 
 def write_batch_once(
     spark: SparkSession, location: str, batch_id: int, write: Callable[[str], None]
 ) -> bool:
-    """Store a numbered batch unless it is already there, and say whether it was written.
+    """Store a numbered batch unless it is already committed, and say whether it was written.
 
-    ``write`` fills a hidden folder, which then gets the batch's name. A failed attempt therefore
-    stays invisible to readers, and a replayed batch changes nothing. As with streaming
-    checkpoints, the store has to rename folders atomically.
+    ``write`` fills a hidden folder, which then gets the batch's name. Only the marker that is
+    written last commits the batch, so the store needn't rename atomically: what a broken-off
+    attempt has left is never read, and the batch is redone beside it.
     """
-    file_system, target = _resolve(spark, batch_folder(location, batch_id))
-    if file_system.exists(target):
+    if batch_id in batch_ids(spark, location):
         return False
-    attempt = f"{location}/_attempt-{uuid.uuid4().hex}"
-    write(attempt)
-    if not file_system.rename(_resolve(spark, attempt)[1], target):
-        raise OSError(f"could not publish batch {batch_id} under {location}")
+    attempt, name = uuid.uuid4().hex, f"{BATCH_PREFIX}{batch_id}"
+    if exists(spark, f"{location}/{name}"):
+        name = f"{name}.{attempt}"
+    write(f"{location}/_attempt-{attempt}")
+    move(spark, f"{location}/_attempt-{attempt}", f"{location}/{name}")
+    write_text(spark, f"{location}/{COMMITTED}/{name}", "")
     return True

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postgrove import defaults
 from postgrove.functions.arrays import evaluated_once
 from postgrove.functions.text import is_blank
+from postgrove.sources.folders import BATCH_PREFIX, batch_folders, sizes_in
 
 # The fields of a post that jobs use. Those whose JSON type matters are read as variants.
 POST_SCHEMA = (
@@ -76,13 +77,22 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_captured(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The posts in plain or gzip JSON-lines files, with their ``file_name``.
+def captured_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of plain or gzip JSON-lines files as a ``payload``, with its ``file_name``.
 
-    Folders are searched at any depth, and lines that are no posts are skipped.
+    Folders are searched at any depth. Of a capture's output only the committed files are read.
     """
-    lines = spark.read.option("recursiveFileLookup", True).text(paths)
-    return message_posts(lines.select(F.col("value").alias("payload"), "_metadata.file_name"))
+    reader, paths = spark.read.option("recursiveFileLookup", True), [path]
+    for location in (path, f"{path}/posts"):
+        if any(name.startswith(BATCH_PREFIX) for name in sizes_in(spark, location)):
+            reader = reader.option("pathGlobFilter", "*.gz")
+            paths = list(batch_folders(spark, location).values())
+    return reader.text(paths).select(F.col("value").alias("payload"), "_metadata.file_name")
+
+
+def read_captured(spark: SparkSession, path: str) -> DataFrame:
+    """The parsed posts among ``captured_lines``; other lines are skipped."""
+    return message_posts(captured_lines(spark, path))
 
 
 def view_captured(spark: SparkSession, path: str) -> DataFrame:

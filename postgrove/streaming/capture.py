@@ -2,93 +2,86 @@
 
 from __future__ import annotations
 
-import gzip
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postgrove import defaults
 from postgrove.operators.keywords import Keywords, select_posts
 from postgrove.runtime import cached
-from postgrove.sources.folders import batch_folder, batch_ids, write_batch_once
-from postgrove.sources.incremental import BatchLog
-from postgrove.sources.messages import parse_messages, read_captured
+from postgrove.sources import folders
+from postgrove.sources.messages import parse_messages
+from postgrove.sources.tables import SCHEMAS, local_table
 from postgrove.streaming.batches import run_batches
+from postgrove.streaming.capture_files import (
+    WORKING_COPY,
+    CaptureFolder,
+    FileLimits,
+    number_by_task,
+    number_in_order,
+)
 
 logger = logging.getLogger(__name__)
 
-MANIFEST_SCHEMA = "file_name string, n_posts bigint, n_bytes bigint"
-QUARANTINE_SCHEMA = "message_id bigint, reason string, payload string"
+# What is kept of a message, in the order by which messages are sorted.
+MESSAGE_COLUMNS = ("message_id", "received_at", "payload")
 
-# How many of a batch's payloads are compressed on trial to learn how many fill a file.
-SIZE_PROBE_POSTS = 1000
 
+class _Filler:
+    """Fills one file at a time, holding the open one as a working copy from batch to batch.
 
-@dataclass(frozen=True)
-class CaptureFolder:
-    """A capture's output: ``posts``, their ``manifest`` and the ``quarantine``, each by batch."""
-
-    spark: SparkSession
-    path: str
-
-    def posts(self) -> DataFrame:
-        """The stored posts, parsed, with the ``file_name`` of each."""
-        return read_captured(self.spark, self._batch_folders("posts"))
-
-    def manifest(self) -> DataFrame:
-        """One row per file: ``file_name``, ``n_posts`` and the compressed ``n_bytes``."""
-        return self.spark.read.schema(MANIFEST_SCHEMA).csv(self._batch_folders("manifest"))
-
-    def n_posts(self) -> int:
-        """How many posts the manifest lists."""
-        return _count_posts(self.manifest()) if self._batch_folders("manifest") else 0
-
-    @property
-    def quarantine(self) -> BatchLog:
-        """The messages that were no posts, with the reason."""
-        return BatchLog(self.spark, f"{self.path}/quarantine", QUARANTINE_SCHEMA)
-
-    def store(self, batch_id: int, payloads: DataFrame, posts_per_file: int) -> int:
-        """Write a batch's files and their manifest; returns how many posts the manifest gained."""
-        posts, manifest = f"{self.path}/posts", f"{self.path}/manifest"
-        writer = payloads.write.options(compression="gzip", maxRecordsPerFile=posts_per_file)
-        write_batch_once(self.spark, posts, batch_id, writer.text)
-
-        # The entries are taken from the files themselves, so they hold even after a retry.
-        entries = (
-            self.spark.read.text(batch_folder(posts, batch_id))
-            .groupBy("_metadata.file_name")
-            .agg(F.count("*"), F.max("_metadata.file_size"))
-        )
-        if not write_batch_once(self.spark, manifest, batch_id, entries.write.csv):
-            return 0
-        written = self.spark.read.schema(MANIFEST_SCHEMA).csv(batch_folder(manifest, batch_id))
-        return _count_posts(written)
-
-    def _batch_folders(self, part: str) -> list[str]:
-        location = f"{self.path}/{part}"
-        return [batch_folder(location, i) for i in batch_ids(self.spark, location)]
-
-
-def _count_posts(manifest: DataFrame) -> int:
-    return manifest.agg(F.sum("n_posts")).first()[0] or 0
-
+    The stream's batch ``b`` is published under the number ``2b``, which leaves the odd numbers for
+    ending the capture.
+    """
 
-def _posts_that_fill(payloads: DataFrame, file_bytes: int) -> int:
-    """Spark starts a new file by row count, so a size is turned into one by trial compression."""
-    # Copies are left out of the trial: a burst of them would promise room that isn't there.
-    probe = sorted({payload for (payload,) in payloads.take(SIZE_PROBE_POSTS)})
-    compressed = gzip.compress("\n".join(probe).encode(), compresslevel=6)
-    return max(1, file_bytes * len(probe) // len(compressed))
+    def __init__(self, folder: CaptureFolder, limits: FileLimits) -> None:
+        self._folder, self._limits = folder, limits
+        self._own_copy: str | None = None
+
+    def add(self, batch_id: int, posts: DataFrame) -> None:
+        """Publish the files that the batch fills, and hold the rest."""
+        if 2 * batch_id in self._folder.batches():
+            return
+        numbered, left_open = number_in_order(self._held().unionByName(posts), self._limits)
+        is_open = F.col("file") == left_open
+        self._publish(2 * batch_id, numbered.where(~is_open), numbered.where(is_open).drop("file"))
+
+    def close(self) -> None:
+        """Publish the open file as it is."""
+        if not (held := self._held()).isEmpty():
+            self._publish(max(self._folder.batches()) + 1, held.withColumn("file", F.lit(0)), None)
+
+    def _held(self) -> DataFrame:
+        spark, batches = self._folder.spark, self._folder.batches()
+        if not batches or max(batches) % 2:
+            return local_table(spark, [], SCHEMAS["stream_messages"])
+        copy = f"{batches[max(batches)]}/{WORKING_COPY}"
+        return spark.read.schema(SCHEMAS["stream_messages"]).parquet(copy)
+
+    def _publish(self, number: int, closed: DataFrame, held: DataFrame | None) -> None:
+        files = closed.repartition("file").sortWithinPartitions("file", *MESSAGE_COLUMNS)
+        self._folder.publish(number, files, held)
+        if self._own_copy:
+            folders.remove_own(self._folder.spark, self._own_copy)
+        copy = f"{self._folder.batches()[number]}/{WORKING_COPY}"
+        self._own_copy = None if held is None else copy
 
 
 def _log_progress(n_posts: int) -> None:
     logger.info("captured %d posts so far", n_posts)
 
 
+def _keep_mode(folder: CaptureFolder, fill_files: bool) -> None:
+    """Refuse to resume a capture in the other mode, in which batches are numbered differently."""
+    note, mode = f"{folder.path}/_fill_files", str(fill_files)
+    if not folders.exists(folder.spark, note):
+        folders.write_text(folder.spark, note, mode)
+    elif folders.read_text(folder.spark, note) != mode:
+        raise ValueError(f"{folder.path} was started with fill_files={not fill_files}")
+
+
 def capture(
     messages: DataFrame,
     output: str,
@@ -97,33 +90,40 @@ def capture(
     keywords: Keywords | None = None,
     max_posts_per_file: int | None = None,
     file_bytes: int = defaults.CAPTURE_FILE_BYTES,
+    fill_files: bool = False,
+    final: bool = False,
     interval: str | None = None,
     report: Callable[[int], object] = _log_progress,
 ) -> CaptureFolder:
     """Store, unchanged, the payload of every post that passes ``languages`` and ``keywords``.
 
-    A file is closed at about ``file_bytes`` compressed, at ``max_posts_per_file``, or at the end
-    of its batch. Messages that are no posts go to the quarantine and never stop the capture.
-    ``report`` is told the running count of stored posts after every batch.
+    A file is closed on reaching ``file_bytes`` compressed or ``max_posts_per_file``. By default
+    each task also closes its file at the end of a batch, which suits large backlogs. For a slow
+    stream, ``fill_files`` fills one file at a time, in message order, across batches and restarts;
+    the last one is then published only by a ``final`` run.
+
+    Messages that are no posts go to the quarantine and never stop the capture. ``report`` is told
+    the running count of published posts after every batch.
     """
-    if max_posts_per_file is not None and max_posts_per_file < 1:
-        raise ValueError("a file must be allowed at least one post")
+    limits = FileLimits(file_bytes, max_posts_per_file)
     folder = CaptureFolder(messages.sparkSession, output)
-    n_stored = folder.n_posts()
+    filler = _Filler(folder, limits)
+    _keep_mode(folder, fill_files)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        nonlocal n_stored
         is_post = F.col("reason").isNull()
         with cached(batch):
             rejected = batch.where(~is_post).select("message_id", "reason", "payload")
             folder.quarantine.append(batch_id, rejected)
-
-            payloads = select_posts(batch.where(is_post), languages, keywords).select("payload")
-            fitting = _posts_that_fill(payloads, file_bytes)
-            per_file = min(fitting, max_posts_per_file or fitting)
-            n_stored += folder.store(batch_id, payloads, per_file)
-        report(n_stored)
-
-    parsed = parse_messages(messages).select("message_id", "payload", "reason", "lang", "text")
+            posts = select_posts(batch.where(is_post), languages, keywords).select(*MESSAGE_COLUMNS)
+            if fill_files:
+                filler.add(batch_id, posts)
+            else:
+                folder.publish(batch_id, number_by_task(posts, limits))
+        report(folder.n_posts())
+
+    parsed = parse_messages(messages).select(*MESSAGE_COLUMNS, "reason", "lang", "text")
     run_batches(parsed, output, store, interval)
+    if fill_files and final:
+        filler.close()
     return folder
