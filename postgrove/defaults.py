@@ -20,6 +20,10 @@ SEED = 1
 
 TOP_N = 10
 
+# Stored posts and users are partitioned in ranges of 2**48 ids. For the common ids that carry their
+# millisecond above 22 other bits, that is a little under a day.
+ID_RANGE_BITS = 48
+
 CAPTURE_LANGUAGE = "it"
 CAPTURE_FILE_BYTES = 50 * 1024 * 1024
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postgrove import defaults
 from postgrove.operators import profiles
-from postgrove.sources.incremental import MergedTable
+from postgrove.sources.incremental import BatchLog, MergedTable, id_range
 
 
 def parse_user_id(user_id: int | str) -> int:
@@ -36,8 +36,9 @@ class StoredCounts:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = MergedTable(
-            spark, path, profiles.COUNTS_SCHEMA, "user_id", profiles.sum_counts
+            spark, path, profiles.COUNTS_SCHEMA, id_range("user_id"), profiles.sum_counts
         )
+        self._batches = BatchLog(spark, f"{path}/batches", profiles.COUNTS_SCHEMA)
 
     def initialize(self, clustered: DataFrame) -> None:
         """Start from a predictions table, unless the table has been started before."""
@@ -45,7 +46,8 @@ class StoredCounts:
 
     def add(self, batch_id: int, clustered: DataFrame) -> None:
         """Count a batch of newly clustered posts; a batch number is counted only once."""
-        self._table.apply(batch_id, profiles.user_cluster_counts(clustered))
+        self._batches.append(batch_id, profiles.user_cluster_counts(clustered))
+        self._table.apply(batch_id, self._batches.read([batch_id]))
 
     def read(self) -> DataFrame:
         """The current ``user_id, prediction, n_posts`` rows."""
@@ -53,5 +55,5 @@ class StoredCounts:
 
     def read_with_batch(self, batch_id: int) -> DataFrame:
         """The current rows with ``n_new``, the posts that one batch brought to each."""
-        new = self._table.changes.read([batch_id]).withColumnRenamed("n_posts", "n_new")
+        new = self._batches.read([batch_id]).withColumnRenamed("n_posts", "n_new")
         return self.read().join(new, ["user_id", "prediction"], "left").fillna(0, ["n_new"])

@@ -18,7 +18,7 @@ WITH {MESSAGES},
     timed AS (
         SELECT post_id, lang, epoch_us(received_at) AS received,
             try_cast(regexp_extract(timestamp_ms, '^[0-9]+$') AS BIGINT) AS stated,
-            CASE WHEN stated < epoch_ms(TIMESTAMP '10000-01-01') THEN stated * 1000
+            CASE WHEN stated <= {(2**63 - 1) // 1000} THEN stated * 1000
                 ELSE received END AS posted
         FROM live
     )

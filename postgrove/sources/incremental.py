@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postgrove.runtime import fits_broadcast
-from postgrove.sources.folders import batch_folder, batch_ids, write_batch_once
+from postgrove import defaults
+from postgrove.runtime import materialize
+from postgrove.sources import folders
 
 # The number of the batch that holds a table's starting rows; streams count from 0.
 INITIAL_BATCH = -1
 
+# Partition numbers wrap around here, so stray days or scattered ids can't make countless folders.
+MAX_PARTITIONS = 1024
+# Each batch lists, for every partition, the batches that hold its rows from then on.
+CONTENTS = "_contents.json"
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -25,28 +32,34 @@ class BatchLog:
 
     def append(self, batch_id: int, rows: DataFrame) -> bool:
         """Store a batch unless its number has been used, and say whether it was stored."""
-        return write_batch_once(self.spark, self.path, batch_id, rows.write.parquet)
+        return folders.write_batch_once(self.spark, self.path, batch_id, rows.write.parquet)
 
     def batch_ids(self) -> list[int]:
         """The stored batches, in rising order."""
-        return batch_ids(self.spark, self.path)
+        return folders.batch_ids(self.spark, self.path)
 
     def read(self, ids: list[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        folders = [batch_folder(self.path, i) for i in (self.batch_ids() if ids is None else ids)]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        stored = folders.batch_folders(self.spark, self.path)
+        chosen = [stored[i] for i in (stored if ids is None else ids)]
+        return self.spark.read.schema(self.schema).parquet(*chosen)
+
+
+def id_range(column: str, bits: int = defaults.ID_RANGE_BITS) -> Column:
+    """The number of the run of ``2**bits`` consecutive ids that an id lies in."""
+    return F.shiftright(column, bits)
 
 
 class MergedTable:
-    """A table with one current row per key, updated at the cost of the batch alone.
+    """A table with one current row per key, partitioned by day or key range.
 
-    ``merge`` reduces rows to one per key, for example by summing counts, and must give the same
-    result when it is applied in steps. A batch is stored under ``changes`` and merged in on
-    reading. Every ``compact_every`` batches the whole table is written under ``snapshots``;
-    older folders are never read again after that and may be expired.
+    ``partition`` gives every key an integer. ``merge`` reduces rows to one per key, for example by
+    summing counts, and must give the same result when it is applied in steps.
 
-    ``key_column`` names a part of the key that is never null. Stored rows whose value there no
-    change shares are passed on without a shuffle.
+    A batch touches only the partitions of its own keys. It adds its rows to each, and rewrites one
+    that has grown to ``max_pieces`` pieces as a single one. Readers merge only the partitions that
+    are in several pieces. Superseded pieces are kept for running readers until their partition is
+    rewritten again, and are then removed if this object wrote them.
     """
 
     def __init__(
@@ -54,58 +67,68 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        key_column: str,
+        partition: Column,
         merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 32,
+        max_pieces: int = 8,
     ) -> None:
-        self.path = path
-        self.changes = BatchLog(spark, f"{path}/changes", schema)
-        self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
-        self._key_column = key_column
-        self._merge = merge
-        self._compact_every = compact_every
+        self.spark, self.path, self._changes, self._schema = spark, path, f"{path}/changes", schema
+        self._partition = F.pmod(partition, F.lit(MAX_PARTITIONS)).cast("int").alias("part")
+        self._merge, self._max_pieces = merge, max_pieces
+        self._written: set[int] = set()
+        self._superseded: dict[int, list[int]] = {}
 
     def initialize(self, rows: DataFrame) -> None:
-        """Give a new table its starting rows; a table that has a snapshot is left alone."""
-        if not self.snapshots.batch_ids():
-            self.snapshots.append(INITIAL_BATCH, self._merge(rows))
+        """Give a new table its starting rows; a table that has any batch is left alone."""
+        if not folders.batch_ids(self.spark, self._changes):
+            self.apply(INITIAL_BATCH, rows)
 
     def apply(self, batch_id: int, rows: DataFrame) -> None:
         """Merge in a batch. Numbers must rise; one that has been applied before is skipped."""
-        applied = self.changes.batch_ids() + self.snapshots.batch_ids()
-        if batch_id in applied:
+        stored, contents = self._state()
+        if batch_id in stored:
             return
-        latest = max(applied, default=INITIAL_BATCH)
-        if batch_id <= latest:
-            raise ValueError(f"batch {batch_id} can't follow batch {latest} in {self.path}")
-        self.changes.append(batch_id, self._merge(rows))
-        if len(self._parts()[1]) >= self._compact_every:
-            self.compact()
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot, pending = self._parts()
-        settled, changes = self.snapshots.read(snapshot), self.changes.read(pending)
-        if not pending:
-            return settled
-        if not snapshot:
-            return self._merge(changes) if len(pending) > 1 else changes
-
-        changed = changes.select(self._key_column).distinct()
-        if not fits_broadcast(changed):
-            return self._merge(settled.unionByName(changes))
-        touched = settled.join(F.broadcast(changed), self._key_column, "left_semi")
-        untouched = settled.join(F.broadcast(changed), self._key_column, "left_anti")
-        return self._merge(changes.unionByName(touched)).unionByName(untouched)
-
-    def compact(self) -> None:
-        """Bring the current rows into a single folder, so that reading them needs no shuffle."""
-        snapshot, pending = self._parts()
-        if len(snapshot) + len(pending) > 1:
-            self.snapshots.append(pending[-1], self.read())
-
-    def _parts(self) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the batches that came after it."""
-        snapshot = self.snapshots.batch_ids()[-1:]
-        covered = max(snapshot, default=INITIAL_BATCH)
-        return snapshot, [i for i in self.changes.batch_ids() if i > covered]
+        if stored and batch_id < max(stored):
+            raise ValueError(f"batch {batch_id} can't follow batch {max(stored)} in {self.path}")
+        changes = materialize(self._merge(rows))
+        touched = {part: contents.get(part, []) for part in self.partitions_of(changes)}
+        full = {part: ids for part, ids in touched.items() if len(ids) >= self._max_pieces}
+        if full:
+            changes = self._merge(changes.unionByName(self._pieces(stored, full)))
+        for part, ids in touched.items():
+            contents[part] = [batch_id] if part in full else [*ids, batch_id]
+
+        def write(folder: str) -> None:
+            changes.select("*", self._partition).write.parquet(folder, partitionBy="part")
+            folders.write_text(self.spark, f"{folder}/{CONTENTS}", json.dumps(contents))
+
+        folders.write_batch_once(self.spark, self._changes, batch_id, write)
+        self._written.add(batch_id)
+        for part, ids in full.items():
+            for old in self._written.intersection(self._superseded.get(part, [])):
+                folders.remove_own(self.spark, f"{stored[old]}/part={part}")
+            self._superseded[part] = ids
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that some rows belong to."""
+        return [part for (part,) in rows.select(self._partition).distinct().collect()]
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The current rows of the given partitions, or of all."""
+        stored, contents = self._state()
+        if partitions is not None:
+            contents = {part: contents[part] for part in partitions if part in contents}
+        whole = {part: ids for part, ids in contents.items() if len(ids) == 1}
+        in_pieces = {part: ids for part, ids in contents.items() if len(ids) > 1}
+        rows = self._pieces(stored, whole)
+        return rows.unionByName(self._merge(self._pieces(stored, in_pieces))) if in_pieces else rows
+
+    def _state(self) -> tuple[dict[int, str], dict[int, list[int]]]:
+        """Every batch's folder, and every partition's batches."""
+        if not (stored := folders.batch_folders(self.spark, self._changes)):
+            return {}, {}
+        listed = json.loads(folders.read_text(self.spark, f"{stored[max(stored)]}/{CONTENTS}"))
+        return stored, {int(part): ids for part, ids in listed.items()}
+
+    def _pieces(self, stored: dict[int, str], contents: dict[int, list[int]]) -> DataFrame:
+        paths = [f"{stored[i]}/part={part}" for part, ids in contents.items() for i in ids]
+        return self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postgrove.operators.ranking import top_n
-from postgrove.sources.incremental import MergedTable
+from postgrove.sources.incremental import MergedTable, id_range
 from postgrove.sources.messages import message_posts
 from postgrove.streaming.batches import merge_batches
 
@@ -24,7 +24,7 @@ def _current_versions(rows: DataFrame) -> DataFrame:
 
 def archive_table(spark: SparkSession, path: str) -> MergedTable:
     """The archive at ``path``; it can be read while the stream runs."""
-    return MergedTable(spark, path, ARCHIVE_SCHEMA, "post_id", _current_versions)
+    return MergedTable(spark, path, ARCHIVE_SCHEMA, id_range("post_id"), _current_versions)
 
 
 def start_archive(posts: DataFrame, path: str) -> None:

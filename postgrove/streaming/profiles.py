@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postgrove.operators import profiles
-from postgrove.sources.incremental import MergedTable
+from postgrove.sources.incremental import MergedTable, id_range
 from postgrove.streaming.batches import merge_batches
 
 PROFILE_SCHEMA = (
@@ -32,7 +32,7 @@ def _merge_profiles(rows: DataFrame) -> DataFrame:
 
 def profile_table(spark: SparkSession, path: str) -> MergedTable:
     """The table that ``track_profiles`` keeps; it can be read while the stream runs."""
-    return MergedTable(spark, path, PROFILE_SCHEMA, "user_id", _merge_profiles)
+    return MergedTable(spark, path, PROFILE_SCHEMA, id_range("user_id"), _merge_profiles)
 
 
 def track_profiles(clustered: DataFrame, output: str, interval: str | None = None) -> DataFrame:

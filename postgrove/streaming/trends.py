@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from postgrove import defaults
 from postgrove.functions.times import HOUR_MICROS, utc_date, utc_hour
 from postgrove.operators.cleaning import Cleaner
+from postgrove.operators.joins import broadcast_if_small
 from postgrove.operators.ranking import top_n
-from postgrove.runtime import cached
+from postgrove.runtime import materialize, spread
 from postgrove.sources.incremental import MergedTable
 from postgrove.sources.messages import message_posts
 from postgrove.streaming.batches import merge_batches, run_batches
@@ -20,65 +21,64 @@ from postgrove.streaming.batches import merge_batches, run_batches
 VOLUME_SCHEMA = (
     "hour_start timestamp, lang string, n_messages bigint, n_posts bigint, n_late bigint"
 )
+SEEN_SCHEMA = "hour_start timestamp, lang string, post_id bigint"
 DAILY_WORDS_SCHEMA = "received_on date, token string, n bigint"
 
-# The start of the year 10000; a later time stamp is no usable time.
-END_OF_CALENDAR_MS = 253_402_300_800_000
+# The last millisecond that a Spark timestamp can hold.
+LAST_MILLISECOND = (2**63 - 1) // 1000
 
 
 def _posted_at() -> Column:
     """When a post was made: its ``timestamp_ms`` if that is all digits, or else its arrival."""
     stated = F.col("timestamp_ms")
     millis = F.when(stated.rlike(r"\A[0-9]+\z"), stated.try_cast("bigint"))
-    usable = F.when(millis < END_OF_CALENDAR_MS, millis)
+    usable = F.when(millis <= LAST_MILLISECOND, millis)
     return F.coalesce(F.timestamp_millis(usable), "received_at")
 
 
+def _day_of_hour() -> Column:
+    return F.unix_date(utc_date(F.col("hour_start")))
+
+
 def _merge_volume(rows: DataFrame) -> DataFrame:
-    # Batches report messages as running totals, and posts as the number first seen.
-    return rows.groupBy("hour_start", "lang").agg(
-        F.max("n_messages").alias("n_messages"),
-        F.sum("n_posts").alias("n_posts"),
-        F.max("n_late").alias("n_late"),
-    )
+    sums = (F.sum(name).alias(name) for name in ("n_messages", "n_posts", "n_late"))
+    return rows.groupBy("hour_start", "lang").agg(*sums)
 
 
 def volume_table(spark: SparkSession, path: str) -> MergedTable:
     """The table that ``track_hourly_volume`` keeps; it can be read while the stream runs."""
-    return MergedTable(spark, path, VOLUME_SCHEMA, "hour_start", _merge_volume)
+    return MergedTable(spark, path, VOLUME_SCHEMA, _day_of_hour(), _merge_volume, max_pieces=1)
 
 
 def track_hourly_volume(messages: DataFrame, output: str, interval: str | None = None) -> DataFrame:
     """Per hour and language: messages, distinct posts, and messages more than an hour late.
 
-    One stateful aggregation counts every hour as a whole (under a null post id) and every post
-    within it. Unlike ``dropDuplicates``, that folds the redeliveries of a post before the shuffle.
+    The posts seen so far are a table partitioned by day, not state in the executors' memory. A
+    batch looks its posts up only in the hours that it touches.
     """
-    posted = _posted_at()
-    deliveries = message_posts(messages).select(
-        utc_hour(posted).alias("hour_start"),
-        "lang",
-        (F.unix_micros("received_at") - F.unix_micros(posted) > HOUR_MICROS).alias("is_late"),
-        F.current_timestamp().alias("batch_time"),
-        F.explode(F.array("post_id", F.lit(None))).alias("post_id"),
-    )
-    # The batch time is fixed per batch, replays included, so a post that has only one is new.
-    is_new_post = F.col("post_id").isNotNull() & (F.min("batch_time") == F.max("batch_time"))
-    updates = deliveries.groupBy("hour_start", "lang", "post_id").agg(
-        F.count("*").alias("n_messages"),
-        is_new_post.cast("bigint").alias("n_posts"),
-        F.count_if("is_late").alias("n_late"),
-    )
-    table = volume_table(messages.sparkSession, output)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        # Spark saves the state only if the batch is computed, even when it is a stored repeat.
-        with cached(batch):
-            batch.count()
-            table.apply(batch_id, batch)
-
-    run_batches(updates, output, merge, interval)
-    return table.read()
+    spark, posted, key = messages.sparkSession, _posted_at(), ["hour_start", "lang", "post_id"]
+    is_late = F.unix_micros("received_at") - HOUR_MICROS > F.unix_micros(posted)
+    volume = volume_table(spark, output)
+    seen = MergedTable(spark, f"{output}/seen", SEEN_SCHEMA, _day_of_hour(), lambda r: r.distinct())
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        posts = materialize(
+            message_posts(spread(batch))
+            .groupBy(utc_hour(posted).alias("hour_start"), "lang", "post_id")
+            .agg(F.count("*").alias("n_messages"), F.count_if(is_late).alias("n_late"))
+        )
+        hours = broadcast_if_small(posts.select("hour_start").distinct())
+        known = seen.read(seen.partitions_of(posts)).join(hours, "hour_start", "left_semi")
+        new = materialize(posts.select(*key).subtract(known))
+        counts = posts.withColumn("n_posts", F.lit(0)).unionByName(
+            new.withColumn("n_posts", F.lit(1)), allowMissingColumns=True
+        )
+        # The counts go first: a replay that finds them missing must still see these posts as new.
+        volume.apply(batch_id, counts)
+        seen.apply(batch_id, new)
+
+    run_batches(messages, output, count, interval)
+    return volume.read()
 
 
 def _merge_daily_words(rows: DataFrame) -> DataFrame:
@@ -87,7 +87,8 @@ def _merge_daily_words(rows: DataFrame) -> DataFrame:
 
 def daily_words_table(spark: SparkSession, path: str) -> MergedTable:
     """The table that ``track_daily_words`` keeps; it can be read while the stream runs."""
-    return MergedTable(spark, path, DAILY_WORDS_SCHEMA, "received_on", _merge_daily_words)
+    day = F.unix_date("received_on")
+    return MergedTable(spark, path, DAILY_WORDS_SCHEMA, day, _merge_daily_words)
 
 
 def track_daily_words(

@@ -9,6 +9,7 @@ import queue
 import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -20,9 +21,9 @@ from postgrove.clustering.centre_table import CentreTable
 from postgrove.plans import capture as capture_queries
 from postgrove.plans import inputs, streams_sql
 from postgrove.plans.shared_sql import MESSAGES
-from postgrove.sources.incremental import BatchLog
+from postgrove.sources import folders
 from postgrove.sources.messages import stream_lines
-from postgrove.sources.tables import SCHEMAS, stream_parquet, table_path
+from postgrove.sources.tables import SCHEMAS, local_table, stream_parquet, table_path
 from postgrove.streaming import archive, centres, enrich, trends
 from postgrove.streaming.capture import capture
 from postgrove.streaming.profiles import track_profiles
@@ -39,10 +40,10 @@ def with_outage(spark, data_dir, tmp_path, monkeypatch):
     def run(job, name="stream_messages"):
         table, inbox = pq.read_table(table_path(data_dir, name)), tmp_path / "inbox"
         first, second = np.array_split(np.random.default_rng(0).permutation(len(table)), 2)
-        append = BatchLog.append
+        write_batch = folders.write_batch_once
 
-        def append_and_crash(log, batch_id, rows):
-            append(log, batch_id, rows)
+        def write_and_crash(*arguments):
+            write_batch(*arguments)
             raise RuntimeError("crash")
 
         def start():
@@ -51,7 +52,7 @@ def with_outage(spark, data_dir, tmp_path, monkeypatch):
         inbox.mkdir()
         pq.write_table(table.take(first), inbox / "first.parquet")
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
-            patch.setattr(BatchLog, "append", append_and_crash)
+            patch.setattr(folders, "write_batch_once", write_and_crash)
             start()
         pq.write_table(table.take(second), inbox / "second.parquet")
         return start()
@@ -122,6 +123,73 @@ def test_capture_rolls_files_at_about_their_size(spark, tmp_path):
     assert len(sizes) > 3 and all(24_000 < size < 36_000 for size in sizes[1:])
 
 
+@pytest.mark.parametrize("fill_files", [False, True])
+def test_long_posts_after_short_ones_do_not_overfill_files(spark, tmp_path, fill_files):
+    noise, inbox = random.Random(0), tmp_path / "inbox"
+    inbox.mkdir()
+    texts = ["ok"] * 1000 + [noise.randbytes(140).hex() for _ in range(2000)]
+    posts = [json.dumps({"id": 1000 + i, "text": text}) for i, text in enumerate(texts)]
+    (inbox / "lines").write_text("\n".join(posts))
+    options = {"file_bytes": 30_000, "fill_files": fill_files, "final": True}
+    capture(stream_lines(spark, str(inbox)), str(tmp_path / "out"), **options)
+    files = stored_files(tmp_path / "out")
+    assert all(24_000 < size < 33_000 for size in sorted(f.stat().st_size for f in files)[1:])
+    assert sorted(line for lines in files.values() for line in lines) == posts
+
+
+def deliver(spark, inbox, numbers, **fields):
+    """Add messages that arrive a second apart from noon on, and return the stream of all."""
+    noon = datetime(2024, 3, 4, 12, microsecond=900_000, tzinfo=UTC)
+    rows = [
+        (n, noon + timedelta(seconds=n), json.dumps({"id": n, "text": "a", **fields}))
+        for n in numbers
+    ]
+    local_table(spark, rows, SCHEMAS["stream_messages"]).write.mode("append").parquet(str(inbox))
+    return stream_parquet(spark, str(inbox), SCHEMAS["stream_messages"])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_files_fill_across_batches_and_a_broken_off_publication(spark, tmp_path, monkeypatch):
+    inbox, output, move = tmp_path / "inbox", tmp_path / "out", folders.move
+    options = {"max_posts_per_file": 4, "fill_files": True}
+
+    def move_halfway(session, source, target):
+        move(session, source, target)
+        if target.endswith("posts/batch=4"):
+            next(output.glob("posts/batch=4/*.gz")).write_bytes(b"cut off for the test")
+            raise OSError("crash")
+
+    assert capture(deliver(spark, inbox, [1, 0]), str(output), **options).n_posts() == 0
+    folder = capture(deliver(spark, inbox, [4, 3, 2]), str(output), **options)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+        patch.setattr(folders, "move", move_halfway)
+        capture(deliver(spark, inbox, range(12, 4, -1)), str(output), **options)
+    assert folder.posts().count() == folder.n_posts() == 4
+    capture(deliver(spark, inbox, [13]), str(output), **options, final=True)
+
+    spans = ["120000-120003-1", "120004-120007-2", "120008-120011-3", "120012-120013-4"]
+    names = [f"posts-20240304-{span}.json.gz" for span in spans]
+    lines = sorted(rows_of(folder.posts().select("file_name", "post_id")), key=lambda row: row[0])
+    assert lines == [(names[n // 4], n) for n in range(14)]
+    assert sorted(rows_of(folder.manifest().drop("n_bytes"))) == list(zip(names, [4, 4, 4, 2]))
+    assert not [*output.glob("posts/batch=4.*/open"), *output.glob("posts/batch=6/open")]
+    with pytest.raises(ValueError, match="started with fill_files=True"):
+        capture(deliver(spark, inbox, []), str(output))
+
+
+def test_hourly_volume_looks_only_at_the_days_of_its_batch(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
+    far_future = 10**15 // 3_600_000 * 3_600_000
+    deliver(spark, inbox, [1, 1], timestamp_ms=str(far_future + 1))
+    trends.track_hourly_volume(deliver(spark, inbox, [1, 2], timestamp_ms="5"), str(output))
+    for file in output.glob("seen/changes/*/part=[1-9]*/*.parquet"):
+        file.write_bytes(b"made unreadable for the test")
+    again = deliver(spark, inbox, [2, 3], timestamp_ms="6")
+    volume = trends.track_hourly_volume(again, str(output))
+    rows = rows_of(volume.withColumn("hour_start", F.unix_millis("hour_start")))
+    assert sorted(rows) == [(0, None, 4, 3, 4), (far_future, None, 2, 1, 0)]
+
+
 def test_manifest_query_lists_every_post_with_its_file(spark, data_dir, duck):
     rows = capture_queries.capture_manifest(spark, data_dir, max_posts=30).collect()
     posts = duck.execute(f"WITH {MESSAGES} SELECT post_id FROM live").fetchall()
