@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 from py4j.protocol import Py4JJavaError
@@ -24,10 +24,10 @@ from postgrove.clustering.centres import (
     nearest_column,
     require_model_fits,
 )
-from postgrove.clustering.passes import MIN_ROWS_PER_TASK, VectorCache
+from postgrove.clustering.passes import VectorCache
 from postgrove.functions import vectors
 from postgrove.functions.sparse import SparseRows, batch_udf
-from postgrove.runtime import broadcast_groups, cached, spread
+from postgrove.runtime import broadcast_groups, cached, map_concurrently, spread
 
 # A centre whose squared shift is below this has moved by floating-point noise alone.
 AT_REST = 1e-24
@@ -43,20 +43,21 @@ def fit_kmeans(
 
     With ``max_iter`` 0 the result is the k-means|| start.
     """
-    return _fit(KMeans(k=k, maxIter=max_iter, seed=seed), rows)
+    return _fit([KMeans(k=k, maxIter=max_iter, seed=seed)], rows)[0]
 
 
-def _fit(estimator: KMeans, rows: DataFrame) -> Centres:
+def _fit(estimators: Sequence[KMeans], rows: DataFrame) -> list[Centres]:
+    """Run MLlib's fits side by side on one cached copy of the vectors."""
     first = rows.select("features.dim").first()
     if first is None:
-        return Centres.at(np.zeros((1, 1)))
-    require_model_fits(first.dim, estimator.getK())
-    partitioned = spread(rows.select("features"), MIN_ROWS_PER_TASK)
+        return [Centres.at(np.zeros((1, 1)))] * len(estimators)
+    require_model_fits(first.dim, max(estimator.getK() for estimator in estimators))
     # The start is drawn by position within partitions, which a shuffle would leave to chance.
-    ordered = partitioned.sortWithinPartitions(F.xxhash64("features"))
+    ordered = spread(rows.select("features")).sortWithinPartitions(F.xxhash64("features"))
     with cached(ordered.select(vectors.to_ml(F.col("features")).alias("features"))) as training:
-        model = _fit_in_blocks(estimator, training)
-    return Centres.at(np.column_stack(model.clusterCenters()))
+        fit = partial(_fit_in_blocks, training=training)
+        models = map_concurrently(rows.sparkSession, fit, estimators)
+    return [Centres.at(np.column_stack(model.clusterCenters())) for model in models]
 
 
 def _fit_in_blocks(estimator: KMeans, training: DataFrame) -> KMeansModel:
@@ -109,7 +110,7 @@ def fit_unit_kmeans(
     if with_direction.isEmpty():
         return UnitCentres(fit_kmeans(rows, k, 0, seed).matrix)
     estimator = KMeans(k=k, maxIter=max_iter, seed=seed, distanceMeasure="cosine")
-    return UnitCentres(_fit(estimator, with_direction).matrix)
+    return UnitCentres(_fit([estimator], with_direction)[0].matrix)
 
 
 @dataclass(frozen=True, eq=False)
@@ -183,9 +184,11 @@ def fit_kmeans_for_each(
     max_iter: int = defaults.MAX_ITER,
     seed: int = defaults.SEED,
 ) -> list[KMeansState]:
-    """Fit every k in ``ks`` with as many passes over the data as a single fit takes.
+    """Fit every k in ``ks`` as ``fit_kmeans`` would, from a start of its own.
 
-    One start is drawn for the largest k, and its first k centres serve as the start for k.
+    All models that can be broadcast together share each iteration's pass over the data.
     """
-    start = fit_kmeans(rows, max(ks), 0, seed)
-    return refine(rows, [start[:k] for k in ks], max_iter)
+    # The largest starts take longest, so they are drawn first.
+    falling = sorted(ks, reverse=True)
+    starts = dict(zip(falling, _fit([KMeans(k=k, maxIter=0, seed=seed) for k in falling], rows)))
+    return refine(rows, [starts[k] for k in ks], max_iter)

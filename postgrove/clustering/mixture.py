@@ -1,8 +1,8 @@
-"""Soft clustering with a Gaussian mixture.
+"""Soft clustering with a Gaussian mixture over all buckets.
 
-Every component has a full covariance matrix, which is out of reach for thousands of buckets.
-The mixture is therefore fitted in the few directions along which the posts differ most, as in
-latent semantic analysis. MLlib's estimator isn't used because it has no floor under its
+Posts are scaled to length 1, so that they are grouped by subject and not by length. Covariances
+are diagonal, which makes a pass two sparse products. MLlib's estimator isn't used because it keeps
+full covariance matrices, out of reach for thousands of buckets, and has no floor under its
 variances, so a component collapses on to the copies of one popular post.
 """
 
@@ -15,64 +15,48 @@ from pyspark.sql import DataFrame
 
 from postgrove import defaults
 from postgrove.clustering.centres import require_model_fits
+from postgrove.clustering.kmeans import fit_unit_kmeans
 from postgrove.clustering.passes import VectorCache
 from postgrove.functions.sparse import SparseRows, batch_udf
 
-DIRECTIONS = 16
-POWER_ITERATIONS = 6
-
-# Points have length 1, and no component is narrower than this in any direction.
-VARIANCE_FLOOR = 0.05**2
-
 # The fit ends once the log-likelihood per row changes by less than this.
 TOLERANCE = 1e-3
 
 
-def _unit(points: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(points, axis=1, keepdims=True)
-    return points / np.where(lengths > 0, lengths, 1)
-
+def variance_floor(dim: int) -> float:
+    """What is added to every variance: that of unit vectors spread evenly over the buckets."""
+    return 1 / dim
 
-def _add_projections(rows: SparseRows, basis: np.ndarray, cells: np.ndarray) -> None:
-    """Add ``Xᵀ X basis`` for the rows X at unit length, so that long posts don't dominate."""
-    scaled = rows.times(basis).T / np.where(rows.sq_norms > 0, rows.sq_norms, 1)
-    for sums, along in zip(cells.reshape(basis.shape[1], -1), scaled):
-        np.add.at(sums, rows.buckets, rows.weights * along[rows.row_of_entry])
 
+def _unit_powers(rows: SparseRows) -> tuple[SparseRows, SparseRows]:
+    """The rows at length 1, and the same with every weight squared."""
+    unit = rows.weights / np.sqrt(np.where(rows.sq_norms > 0, rows.sq_norms, 1))[rows.row_of_entry]
+    points, squares = (SparseRows(rows.lengths, rows.buckets, unit**power) for power in (1, 2))
+    return points, squares
 
-def _leading_directions(cache: VectorCache, random: np.random.Generator) -> np.ndarray:
-    """An orthonormal bucket-by-direction basis, found by randomized subspace iteration."""
-    n = min(DIRECTIONS, cache.dim)
-    require_model_fits(cache.dim, n)
-    basis = random.standard_normal((cache.dim, n))
-    for _ in range(POWER_ITERATIONS):
-        image = cache.total(_add_projections, basis, basis.size).reshape(n, -1).T
-        basis = np.ascontiguousarray(np.linalg.qr(image)[0])
-    return basis
 
-
-def _memberships(points: np.ndarray, model: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Every point's probability of belonging to each component, and its log-likelihood."""
-    distances = [
-        (((points - mean) @ whitener.T) ** 2).sum(axis=1)
-        for mean, whitener in zip(model["means"], model["whiteners"])
-    ]
-    log_densities = model["log_scales"] - np.column_stack(distances) / 2
+def _memberships(rows: SparseRows, model: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Every row's probability of belonging to each component, and its log-likelihood."""
+    points, squares = _unit_powers(rows)
+    log_densities = points.times(model["linear"]) + squares.times(model["square"])
+    log_densities += model["at_zero"]
     log_likelihoods = np.logaddexp.reduce(log_densities, axis=1)
     return np.exp(log_densities - log_likelihoods[:, None]), log_likelihoods
 
 
 def _add_moments(rows: SparseRows, model: dict, cells: np.ndarray) -> None:
-    """Add each component's weighted sums of ``(1, point)ᵀ (1, point)``, and the log-likelihood."""
-    points = _unit(rows.times(model["basis"]))
-    memberships, log_likelihoods = _memberships(points, model)
-    extended = np.column_stack([np.ones(len(points)), points])
-    cells[:-1] += np.ravel([(extended.T * weights) @ extended for weights in memberships.T])
+    """Add each component's weighted sums, sums of squares and size, and the log-likelihood."""
+    memberships, log_likelihoods = _memberships(rows, model)
+    dim, k = model["linear"].shape
+    places = (rows.buckets[:, None] * k + np.arange(k)).ravel()
+    for sums, power in zip(cells[: 2 * dim * k].reshape(2, -1), _unit_powers(rows)):
+        np.add.at(sums, places, (memberships[rows.row_of_entry] * power.weights[:, None]).ravel())
+    cells[-k - 1 : -1] += memberships.sum(axis=0)
     cells[-1] += log_likelihoods.sum()
 
 
 def _likeliest_component(rows: SparseRows, model: dict) -> dict:
-    memberships, _ = _memberships(_unit(rows.times(model["basis"])), model)
+    memberships, _ = _memberships(rows, model)
     return {
         "prediction": memberships.argmax(axis=1).astype(np.int32),
         "probability": memberships.max(axis=1),
@@ -82,61 +66,54 @@ def _likeliest_component(rows: SparseRows, model: dict) -> dict:
 
 @dataclass(frozen=True, eq=False)
 class Mixture:
-    """The components' shares of all rows, means and covariances, within a ``basis``."""
+    """The components' shares of all rows, and their means and variances by bucket and component."""
 
-    basis: np.ndarray
     shares: np.ndarray
     means: np.ndarray
-    covariances: np.ndarray
-
-    @classmethod
-    def from_moments(cls, basis: np.ndarray, moments: np.ndarray) -> Mixture:
-        """The likeliest mixture, given every component's sums of ``(1, point)ᵀ (1, point)``."""
-        sizes = np.maximum(moments[:, 0, 0], np.finfo(float).eps)
-        averages = moments / sizes[:, None, None]
-        means = averages[:, 0, 1:]
-        covariances = averages[:, 1:, 1:] - means[:, :, None] * means[:, None, :]
-        floor = VARIANCE_FLOOR * np.eye(basis.shape[1])
-        return cls(basis, sizes / sizes.sum(), means, covariances + floor)
+    variances: np.ndarray
 
     def arrays(self) -> dict[str, np.ndarray]:
-        """What tasks need to know of the mixture."""
-        whiteners = np.linalg.inv(np.linalg.cholesky(self.covariances))
+        """The log-densities as polynomials in a row's weights, so absent buckets cost nothing."""
+        exponents = self.means**2 / self.variances + np.log(self.variances)
         return {
-            "basis": self.basis,
-            "means": self.means,
-            "whiteners": whiteners,
-            "log_scales": np.log(self.shares) + np.linalg.slogdet(whiteners)[1],
+            "at_zero": np.log(self.shares) - exponents.sum(axis=0) / 2,
+            "linear": self.means / self.variances,
+            "square": -0.5 / self.variances,
         }
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest component as ``prediction``, its ``probability``, and all of them."""
         fields = {"prediction": "int", "probability": "double", "memberships": "array<double>"}
         schema = ", ".join(map(":".join, fields.items()))
-        found = batch_udf(_likeliest_component, self.arrays(), len(self.basis), schema)("features")
+        found = batch_udf(_likeliest_component, self.arrays(), len(self.means), schema)("features")
         return rows.withColumns({name: found[name] for name in fields})
 
 
-def fit_mixture(
-    rows: DataFrame,
-    k: int = defaults.K,
-    max_iter: int = defaults.MAX_ITER,
-    seed: int = defaults.SEED,
-) -> Mixture:
-    """Fit ``k`` components to the ``features`` of all rows by expectation-maximization."""
-    random = np.random.default_rng(seed)
+def refine_mixture(rows: DataFrame, mixture: Mixture, max_iter: int = defaults.MAX_ITER) -> Mixture:
+    """Improve a mixture on the ``features`` of all rows by expectation-maximization."""
+    (dim, k), previous = mixture.means.shape, -np.inf
+    require_model_fits(dim, 2 * k)
     with VectorCache(rows) as cache:
-        basis = _leading_directions(cache, random)
-        n = basis.shape[1]
-        means = _unit(random.standard_normal((k, n)))
-        mixture = Mixture(basis, np.full(k, 1 / k), means, np.tile(np.eye(n) / n, (k, 1, 1)))
-        previous = -np.inf
         for _ in range(max_iter):
-            sums = cache.total(_add_moments, mixture.arrays(), k * (n + 1) ** 2 + 1)
-            moments = sums[:-1].reshape(k, n + 1, n + 1)
-            mixture = Mixture.from_moments(basis, moments)
-            log_likelihood = sums[-1] / max(moments[:, 0, 0].sum(), 1)
+            sums = cache.total(_add_moments, mixture.arrays(), (2 * dim + 1) * k + 1, 2 * k)
+            sizes = np.maximum(sums[-k - 1 : -1], np.finfo(float).eps)
+            means, squares = sums[: 2 * dim * k].reshape(2, dim, k) / sizes
+            mixture = Mixture(sizes / sizes.sum(), means, squares - means**2 + variance_floor(dim))
+            log_likelihood = sums[-1] / max(sizes.sum(), 1)
             if abs(log_likelihood - previous) < TOLERANCE:
                 break
             previous = log_likelihood
     return mixture
+
+
+def fit_mixture(
+    rows: DataFrame,
+    k: int = defaults.K,
+    max_iter: int = defaults.MAX_ITER,
+    seed: int = defaults.SEED,
+) -> Mixture:
+    """Fit ``k`` components, or one per distinct direction, starting from spherical k-means."""
+    means = fit_unit_kmeans(rows, k, max_iter, seed).matrix
+    shares = np.full(means.shape[1], 1 / means.shape[1])
+    start = Mixture(shares, means, np.full(means.shape, variance_floor(len(means))))
+    return refine_mixture(rows, start, max_iter)

@@ -6,6 +6,7 @@ and adds up the tasks' sums. The rows themselves are never shuffled or collected
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -16,16 +17,12 @@ from pyspark.sql import functions as F
 
 from postgrove.clustering.centres import Centres, column_sq_norms, require_model_fits
 from postgrove.functions.sparse import SparseRows
+from postgrove.operators.array_sums import sum_arrays
 from postgrove.runtime import spread
 
-# Every task loads the model and returns sums as large, so a pass runs as few, long tasks.
-MIN_ROWS_PER_TASK = 20_000
-MAX_TASKS_PER_CORE = 4
-
-SUMS_SCHEMA = "cell bigint, value double"
-
-# Up to this many sums of single tasks are collected as they are, which saves a stage.
-MAX_UNMERGED_SUMS = 500_000
+# Every task loads the model and returns sums as large, so small partitions are merged up to this.
+TASK_BYTES = 256 * 1024 * 1024
+BYTES_PER_VALUE = 12
 
 
 def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,16 +43,17 @@ class VectorCache:
     single vectors. Lost partitions are recomputed from the table.
     """
 
-    def __init__(self, rows: DataFrame, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> None:
+    def __init__(self, rows: DataFrame) -> None:
         self.spark = rows.sparkSession
-        self._blocks = spread(rows.select("features"), min_rows_per_task).mapInArrow(
+        self._blocks = spread(rows.select("features")).mapInArrow(
             _as_blocks, "dim bigint, n_values bigint, vectors binary"
         )
 
     def __enter__(self) -> VectorCache:
         dim, n_values = self._blocks.persist().agg(F.max("dim"), F.sum("n_values")).first()
         self.dim, self._n_values = dim or 1, n_values or 0
-        most_tasks = MAX_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        by_size = math.ceil(self._n_values * BYTES_PER_VALUE / TASK_BYTES)
+        most_tasks = max(by_size, self.spark.sparkContext.defaultParallelism)
         self._vectors = self._blocks.select("vectors").coalesce(most_tasks)
         self._n_tasks = self._vectors.rdd.getNumPartitions()
         return self
@@ -76,25 +74,15 @@ class VectorCache:
         """
         shared = self.spark.sparkContext.broadcast(model)
 
-        def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cells = np.zeros(n_cells)
-            for batch in batches:
-                for vectors in batch["vectors"]:
-                    add(SparseRows.from_arrow(pickle.loads(vectors.as_py())), shared.value, cells)
-            filled = np.flatnonzero(cells != 0)
-            yield pa.record_batch({"cell": filled, "value": cells[filled]})
+        def add_blocks(batch: pa.RecordBatch, cells: np.ndarray) -> None:
+            for vectors in batch["vectors"]:
+                add(SparseRows.from_arrow(pickle.loads(vectors.as_py())), shared.value, cells)
 
-        sums = self._vectors.mapInArrow(sum_partition, SUMS_SCHEMA)
         most_sums = min(n_cells * self._n_tasks, self._n_values * (cells_per_value or n_cells))
-        if most_sums > max(n_cells, MAX_UNMERGED_SUMS):
-            sums = sums.groupBy("cell").agg(F.sum("value").alias("value"))
         try:
-            collected = sums.toArrow()
+            return sum_arrays(self._vectors, add_blocks, n_cells, most_sums)
         finally:
             shared.destroy()
-        totals = np.zeros(n_cells)
-        np.add.at(totals, collected["cell"].to_numpy(), collected["value"].to_numpy())
-        return totals
 
     def group_means(
         self,

@@ -1,37 +1,36 @@
 """Latent Dirichlet allocation over the token counts of posts, by batch variational Bayes.
 
-Every row counts once in every iteration, and no row is shuffled. MLlib offers no such fit: its
-online optimizer works on random samples, and its other one shuffles all tokens per iteration.
+Every row counts once in every iteration, and every distinct token has weights of its own. MLlib
+offers no such fit: its online optimizer works on random samples, and its other one always shuffles
+all tokens. Here a model that fits a broadcast goes to the rows. A larger one stays a table and is
+joined to them, with the same arithmetic and the same result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postgrove import defaults
-from postgrove.clustering.centres import require_model_fits
 from postgrove.clustering.passes import VectorCache
 from postgrove.functions.sparse import SparseRows, batch_udf
-from postgrove.operators.vocabulary import Vocabulary, estimate_vocabulary_size
-from postgrove.sources.tables import local_table
+from postgrove.operators.joins import lookup_elements
+from postgrove.operators.ranking import top_n
+from postgrove.operators.vocabulary import Vocabulary
+from postgrove.runtime import broadcast_limit, materialize
+from postgrove.sources.folders import scratch_folder
+from postgrove.sources.tables import write_table
 
-# The model holds a weight per topic and term. To bound it without losing a token, only the most
-# frequent terms get a position of their own, and the rest share hashed ones.
-NAMED_TERMS = 2**15
-MAX_OVERFLOW_BUCKETS = 2**13
-BUCKETS_PER_OVERFLOW_TERM = 4
+MODEL_SCHEMA = "term_index int, counts array<double>"
+FOUND_FIELDS = "prediction:int, share:double"
 
-# How often a post's topic shares are refined against fixed topics.
-INFERENCE_STEPS = 20
-
-# A row costs about ten times what it does in k-means, so smaller tasks pay off.
-MIN_ROWS_PER_TASK = 2_000
-
-TOP_WORDS_SCHEMA = "topic int, rank int, term_index int, probability double"
+# A post's topic shares have converged once a step moves none of them by more than this.
+SHARE_TOLERANCE = 1e-3
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:
@@ -40,78 +39,156 @@ def exp_digamma(x: np.ndarray) -> np.ndarray:
     return (shifted + 1 / (24 * shifted)) * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2)) + 1e-100
 
 
-def _term_weights(term_counts: np.ndarray) -> np.ndarray:
-    """The geometric mean of every term's probability in every topic."""
-    return exp_digamma(term_counts) / exp_digamma(term_counts.sum(axis=1, keepdims=True))
+def _term_weights(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """By term and topic, the geometric mean of the term's probability in the topic."""
+    return exp_digamma(counts) / exp_digamma(totals)
+
 
+def _divide_tokens(
+    weights: np.ndarray, occurrences: np.ndarray, lengths: np.ndarray, topic_counts: np.ndarray
+) -> np.ndarray:
+    """Divide every entry's tokens among the topics, by how likely each is to have produced them."""
+    likelihoods = weights * np.repeat(exp_digamma(topic_counts), lengths, axis=0)
+    return likelihoods * (occurrences / np.einsum("et->e", likelihoods))[:, None]
 
-def _topic_counts(rows: SparseRows, term_weights: np.ndarray) -> np.ndarray:
-    """By topic and row, the tokens expected to come from that topic, prior included."""
-    k = len(term_weights)
-    topic_counts = np.full((k, len(rows)), 1 / k)
-    for members, terms, occurrences in rows.by_length:
-        # The axes are topic, entry and row.
-        weights, expected = term_weights.take(terms.T, axis=1), np.ones((k, len(members)))
-        for _ in range(INFERENCE_STEPS):
-            leanings = exp_digamma(expected)
-            scales = occurrences.T / np.einsum("ter,tr->er", weights, leanings)
-            expected = leanings * np.einsum("ter,er->tr", weights, scales) + 1 / k
-        topic_counts[:, members] = expected
-    return topic_counts
+
+def _topic_counts(rows: SparseRows, weights: np.ndarray) -> np.ndarray:
+    """By row and topic, the tokens expected to come from that topic, prior included.
+
+    ``weights`` are those of each entry's term. Every row is refined until it has converged itself,
+    so its result doesn't depend on the rows beside it.
+    """
+    k = weights.shape[1]
+    counts = np.full((len(rows), k), 1 / k)
+    active, occurrences = np.flatnonzero(rows.lengths), rows.weights
+    slack = SHARE_TOLERANCE * (rows.row_sums(occurrences) + 1)
+    while len(active):
+        lengths, before = rows.lengths[active], counts[active]
+        divided = _divide_tokens(weights, occurrences, lengths, before)
+        counts[active] = after = np.add.reduceat(divided, np.cumsum(lengths) - lengths) + 1 / k
+        moving = np.abs(after - before).max(axis=1) > slack[active]
+        entries = np.repeat(moving, lengths)
+        active, occurrences = active[moving], occurrences[entries]
+        weights = weights.compress(entries, axis=0)
+    return counts
 
 
 def _add_term_counts(rows: SparseRows, term_weights: np.ndarray, cells: np.ndarray) -> None:
-    """Divide every token among the topics, by how likely each is to have produced it."""
-    leanings = exp_digamma(_topic_counts(rows, term_weights))
-    expected = np.repeat(leanings, rows.lengths, axis=1) * term_weights.take(rows.buckets, axis=1)
-    expected *= rows.weights / expected.sum(axis=0)
-    for sums, of_topic in zip(cells.reshape(term_weights.shape), expected):
-        np.add.at(sums, rows.buckets, of_topic)
+    weights = term_weights[rows.buckets]
+    divided = _divide_tokens(weights, rows.weights, rows.lengths, _topic_counts(rows, weights))
+    k = term_weights.shape[1]
+    np.add.at(cells, (rows.buckets[:, None] * k + np.arange(k)).ravel(), divided.ravel())
 
 
 def _leading_topic(rows: SparseRows, term_weights: np.ndarray) -> dict:
-    counts = _topic_counts(rows, term_weights)
+    counts = _topic_counts(rows, term_weights[rows.buckets])
     return {
-        "prediction": counts.argmax(axis=0).astype(np.int32),
-        "share": 1 / (counts / counts.max(axis=0)).sum(axis=0),
+        "prediction": counts.argmax(axis=1).astype(np.int32),
+        "share": 1 / (counts / counts.max(axis=1, keepdims=True)).sum(axis=1),
     }
 
 
+def _model_rows(indices: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    lists = pa.ListArray.from_arrays(np.arange(len(counts) + 1) * counts.shape[1], counts.ravel())
+    return pa.record_batch({"term_index": indices.astype(np.int32), "counts": lists})
+
+
+def _batch_model(
+    vectors: pa.StructArray, joined: pa.ListArray, totals: np.ndarray
+) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """A batch renumbered over its own terms, the weights joined to it, and those terms' indices."""
+    rows = SparseRows.from_arrow(vectors)
+    indices, first, own = np.unique(rows.buckets, return_index=True, return_inverse=True)
+    counts = joined.flatten().flatten().to_numpy().reshape(-1, len(totals))[first]
+    return SparseRows(rows.lengths, own, rows.weights), _term_weights(counts, totals), indices
+
+
 @dataclass(frozen=True, eq=False)
 class TopicModel:
-    """Expected ``term_counts`` by topic and position, prior included, and their vocabulary."""
+    """A vocabulary and a ``table`` of each term's expected counts by topic, prior included."""
 
     vocabulary: Vocabulary
-    overflow_buckets: int
-    term_counts: np.ndarray
+    k: int
+    table: DataFrame
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return 8 * self.k * self.vocabulary.size <= broadcast_limit(self.table.sparkSession)
+
+    def term_counts(self) -> np.ndarray:
+        """A model that fits a broadcast as a matrix by term and topic."""
+        listed = self.table.toArrow().sort_by("term_index")["counts"].combine_chunks()
+        return listed.flatten().to_numpy().reshape(-1, self.k)
+
+    def totals(self) -> np.ndarray:
+        """Every topic's sum of counts."""
+        return np.array(self.table.agg(_sum_by_topic(self.k)).first()[0], float)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add every row's leading topic as ``prediction``, and that topic's ``share`` of it."""
-        weights, fields = _term_weights(self.term_counts), "prediction:int, share:double"
-        found = batch_udf(_leading_topic, weights, weights.shape[1], fields)("_terms")
-        return (
-            self.vocabulary.count_vectors(rows, "_terms", self.overflow_buckets)
-            .withColumns({"prediction": found["prediction"], "share": found["share"]})
-            .drop("_terms")
-        )
+        counted = self.vocabulary.count_vectors(rows, "_terms")
+        if self.fits_broadcast:
+            counts = self.term_counts()
+            weights = _term_weights(counts, counts.sum(axis=0).clip(min=1 / self.k))
+            found = batch_udf(_leading_topic, weights, len(weights), FOUND_FIELDS)("_terms")
+        else:
+            totals = self.totals()
+
+            def leading_topic(vectors: pa.Array, joined: pa.Array) -> pa.Array:
+                batch, batch_weights, _ = _batch_model(vectors, joined, totals)
+                return pa.record_batch(_leading_topic(batch, batch_weights)).to_struct_array()
+
+            counted = lookup_elements(counted, F.col("_terms.indices"), self.table, "_joined")
+            found = F.arrow_udf(leading_topic, f"struct<{FOUND_FIELDS}>")("_terms", "_joined")
+        columns = {"prediction": found["prediction"], "share": found["share"]}
+        return counted.withColumns(columns).drop("_terms", "_joined")
 
     def top_words(self, n: int = defaults.TOP_N) -> DataFrame:
         """Every ``topic`` with its ``n`` most likely terms and their ``probability`` in it."""
-        terms = self.vocabulary.terms
-        likeliest = [
-            (topic, rank, index, counts[index] / counts.sum())
-            for topic, counts in enumerate(self.term_counts)
-            for rank, index in enumerate(np.argsort(-counts[: self.vocabulary.size])[:n], 1)
-        ]
-        # The broadcast has n rows per topic.
-        listed = F.broadcast(local_table(terms.sparkSession, likeliest, TOP_WORDS_SCHEMA))
-        return terms.join(listed, "term_index").select("topic", "rank", "term", "probability")
+        named = self.table.join(self.vocabulary.terms, "term_index")
+        counts = named.select("term", F.posexplode("counts").alias("topic", "n"))
+        probability = (F.col("n") / F.lit(self.totals())[F.col("topic")]).alias("probability")
+        likeliest = top_n(counts, ["topic"], [F.desc("n"), "term"], n)
+        return likeliest.select("topic", "rank", "term", probability)
 
 
-def _overflow_buckets(rows: DataFrame, named_terms: int) -> int:
-    """Room for the unnamed terms, but no more: empty positions would add to the prior alone."""
-    n_unnamed = estimate_vocabulary_size(rows).first().approx_terms - named_terms
-    return min(BUCKETS_PER_OVERFLOW_TERM * max(n_unnamed, 1), MAX_OVERFLOW_BUCKETS)
+def _sum_by_topic(k: int, prior: float = 0.0) -> Column:
+    return F.array(*(F.sum(F.col("counts")[topic]) + prior for topic in range(k))).alias("counts")
+
+
+def _iterate_by_broadcast(model: TopicModel, counted: DataFrame, max_iter: int) -> DataFrame:
+    counts = model.term_counts()
+    with VectorCache(counted) as cache:
+        for _ in range(max_iter):
+            weights = _term_weights(counts, counts.sum(axis=0))
+            expected = cache.total(_add_term_counts, weights, counts.size, model.k)
+            counts = expected.reshape(counts.shape) + 1 / model.k
+    table = pa.table(_model_rows(np.arange(len(counts)), counts))
+    return counted.sparkSession.createDataFrame(table, MODEL_SCHEMA)
+
+
+def _iterate_by_join(model: TopicModel, counted: DataFrame, max_iter: int) -> DataFrame:
+    counted = materialize(counted)
+    with scratch_folder(counted.sparkSession, "topics") as folder:
+        for iteration in range(max_iter):
+            table = write_table(_joined_iteration(model, counted), f"{folder}/{iteration}")
+            model = TopicModel(model.vocabulary, model.k, table)
+        return materialize(model.table)
+
+
+def _joined_iteration(model: TopicModel, counted: DataFrame) -> DataFrame:
+    totals = model.totals()
+
+    def expected_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, weights, indices = _batch_model(batch["features"], batch["joined"], totals)
+            counts = np.zeros(weights.shape)
+            _add_term_counts(rows, weights, counts.ravel())
+            yield _model_rows(indices, counts)
+
+    joined = lookup_elements(counted, F.col("features.indices"), model.table, "joined")
+    by_term = joined.mapInArrow(expected_counts, MODEL_SCHEMA).groupBy("term_index")
+    return by_term.agg(_sum_by_topic(model.k, prior=1 / model.k))
 
 
 def fit_topics(
@@ -119,19 +196,15 @@ def fit_topics(
     k: int = defaults.K,
     max_iter: int = defaults.MAX_ITER,
     seed: int = defaults.SEED,
-    named_terms: int = NAMED_TERMS,
 ) -> TopicModel:
     """Fit ``k`` topics to the ``tokens`` of all rows, with both priors at 1/k."""
-    vocabulary = Vocabulary(rows, named_terms)
-    overflow_buckets = _overflow_buckets(rows, named_terms) if vocabulary.size == named_terms else 0
-    dim = max(vocabulary.size + overflow_buckets, 1)
-    require_model_fits(dim, k)
-
+    vocabulary = Vocabulary(rows, size=None)
     # Topics start out nearly alike, and their small differences grow with every iteration.
-    term_counts = np.random.default_rng(seed).gamma(100, 1 / 100, (k, dim))
-    counted = vocabulary.count_vectors(rows, overflow_buckets=overflow_buckets)
-    with VectorCache(counted, MIN_ROWS_PER_TASK) as cache:
-        for _ in range(max_iter):
-            expected = cache.total(_add_term_counts, _term_weights(term_counts), k * dim, k)
-            term_counts = expected.reshape(k, dim) + 1 / k
-    return TopicModel(vocabulary, overflow_buckets, term_counts)
+    nearly_one = (1 + F.hash(F.lit(seed), F.lit(topic), "term") / 2**33 for topic in range(k))
+    table = vocabulary.terms.select("term_index", F.array(*nearly_one).alias("counts"))
+    start = TopicModel(vocabulary, k, table)
+    if not vocabulary.size:
+        return start
+    iterate = _iterate_by_broadcast if start.fits_broadcast else _iterate_by_join
+    counted = vocabulary.count_vectors(rows.select("tokens")).select("features")
+    return TopicModel(vocabulary, k, iterate(start, counted, max_iter))

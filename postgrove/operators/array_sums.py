@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -17,15 +18,17 @@ BYTES_PER_CELL = 10
 Adder = Callable[[pa.RecordBatch, np.ndarray], None]
 
 
-def sum_arrays(rows: DataFrame, add: Adder, n_cells: int, n_tasks: int | None = None) -> np.ndarray:
+def sum_arrays(
+    rows: DataFrame, add: Adder, n_cells: int, most_sums: float = math.inf
+) -> np.ndarray:
     """One pass, in which ``add(batch, cells)`` adds each Arrow batch into a flat array.
 
     Tasks send their non-zero cells in blocks, which are added up by block number on the executors,
-    so only one array's worth is collected. A caller that knows the number of tasks can save that
-    stage where all their sums together are within the broadcast limit.
+    so only one array's worth is collected. That stage is saved if ``most_sums``, a bound on the
+    non-zero cells of all tasks together, is within the broadcast limit.
     """
     blocks = rows.mapInArrow(_partition_sums(add, n_cells), BLOCK_SCHEMA)
-    if n_tasks is None or n_tasks * n_cells * BYTES_PER_CELL > broadcast_limit(rows.sparkSession):
+    if most_sums * BYTES_PER_CELL > broadcast_limit(rows.sparkSession):
         by_block = blocks.repartition("block")
         blocks = by_block.mapInArrow(_partition_sums(_add_blocks, n_cells), BLOCK_SCHEMA)
     totals = np.zeros(n_cells)

@@ -8,7 +8,6 @@ orders with wider stretches are added until it is accurate enough.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,8 +21,6 @@ from postgrove.operators.joins import lookup_join
 from postgrove.operators.ranking import SortedGroups, top_n
 from postgrove.runtime import materialize
 
-logger = logging.getLogger(__name__)
-
 MATCH_SCHEMA = "user_id bigint, other_id bigint, cosine double"
 
 ORDERS_PER_ATTEMPT = 4
@@ -48,7 +45,8 @@ def find_lookalikes(
 ) -> DataFrame:
     """Give every ``user_id, features`` row ``n`` other users, ranked by their true ``cosine``.
 
-    Nearly all cosines are within ``tolerance`` of the best possible at that rank.
+    Nearly all cosines are within ``tolerance`` of the best possible at that rank. If the search
+    can't get there, it raises an error instead of returning poorer matches.
     """
     profiles = materialize(profiles.select("user_id", "features"))
     # Users with one profile are interchangeable as matches, so n + 1 of them can stand for all.
@@ -82,9 +80,6 @@ def _twins(profiles: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
 def _search(candidates: DataFrame, n: int, tolerance: float, seed: int, stretch: int) -> DataFrame:
     """The matches of all candidates that seek some."""
     n_candidates = candidates.count()
-    if n_candidates < 2 * stretch:
-        return _best(_match_in_stretches(candidates, n_candidates, 1, range(1), n, seed), n)
-
     exact = materialize(_exact_sample(candidates, n, seed))
     best = None
     for attempt in range(MAX_ATTEMPTS):
@@ -96,10 +91,10 @@ def _search(candidates: DataFrame, n: int, tolerance: float, seed: int, stretch:
         best = materialize(_best(found, n))
         accuracy = _accuracy(best, exact, tolerance)
         if accuracy >= REQUIRED_ACCURACY:
-            break
-    else:
-        logger.warning("only %.0f%% of the checked matches are within tolerance", 100 * accuracy)
-    return best
+            return best
+    raise ValueError(
+        f"only {accuracy:.0%} of the checked matches are within {tolerance}; widen the tolerance"
+    )
 
 
 def _best(matches: DataFrame, n: int) -> DataFrame:

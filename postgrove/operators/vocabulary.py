@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postgrove import defaults
@@ -12,7 +12,7 @@ from postgrove.functions import vectors
 from postgrove.functions.arrays import evaluated_once, value_counts
 from postgrove.functions.sketches import distinct_sketch, sketch_estimate
 from postgrove.operators.joins import WordTable, lookup_join
-from postgrove.operators.ranking import top_n
+from postgrove.operators.ranking import SortedGroups, top_n
 from postgrove.operators.tfidf import idf_weight, with_bucket
 from postgrove.runtime import materialize
 
@@ -116,32 +116,26 @@ def bucket_collisions(terms: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
 
 
 class Vocabulary:
-    """The ``size`` most frequent terms of a corpus, numbered from 0 by falling frequency."""
-
-    def __init__(self, corpus: DataFrame, size: int = defaults.NUM_FEATURES) -> None:
-        ranked = top_n(term_counts(corpus), [], [F.desc("n"), "term"], size)
-        self.terms = materialize(ranked.select("term", (F.col("rank") - 1).alias("term_index")))
+    """A corpus's ``size`` most frequent terms, or all, numbered from 0 by falling frequency."""
+
+    def __init__(self, corpus: DataFrame, size: int | None = defaults.NUM_FEATURES) -> None:
+        counts, order = term_counts(corpus), [F.desc("n"), "term"]
+        if size is None:
+            ranked = SortedGroups(counts, [], order).ranked()
+        else:
+            ranked = top_n(counts, [], order, size)
+        term_index = (F.col("rank") - 1).cast("int").alias("term_index")
+        self.terms = materialize(ranked.select("term", term_index))
         self.size = self.terms.count()
         self._indices = WordTable(self.terms)
 
-    def count_vectors(
-        self, rows: DataFrame, output: str = "features", overflow_buckets: int = 0
-    ) -> DataFrame:
-        """Set ``output`` to the vector of each row's occurrences per vocabulary term.
-
-        Other tokens are hashed into ``overflow_buckets`` further positions, or ignored if there
-        are none.
-        """
-
-        def position(token: Column, index: Column) -> Column:
-            if not overflow_buckets:
-                return index
-            return F.coalesce(index, self.size + F.pmod(F.hash(token), F.lit(overflow_buckets)))
-
-        dim = F.lit(self.size + overflow_buckets)
+    def count_vectors(self, rows: DataFrame, output: str = "features") -> DataFrame:
+        """Set ``output`` to each row's occurrences per vocabulary term, ignoring other tokens."""
+        copied = rows.withColumn("_counts", F.col("tokens"))
+        vector = vectors.vector(F.lit(self.size), F.col("_counts.value"), F.col("_counts.n"))
         return (
-            self._indices.rewrite(rows.withColumn("_counts", F.col("tokens")), "_counts", position)
+            self._indices.rewrite(copied, "_counts", lambda token, index: index)
             .withColumn("_counts", evaluated_once(value_counts(F.array_compact("_counts"))))
-            .withColumn(output, vectors.vector(dim, F.col("_counts.value"), F.col("_counts.n")))
+            .withColumn(output, vector)
             .drop("_counts")
         )

@@ -101,19 +101,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame, min_rows_per_task: int | None = None) -> DataFrame:
-    """Share a small stored table among the cores, if its scan would leave half of them idle.
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a stored table among the cores, if its scan would leave half of them idle.
 
-    Meant for CPU-heavy steps. Where every task has a cost of its own, ``min_rows_per_task`` keeps
-    the tasks few. A table with more partitions than the cluster has cores is returned as it is.
+    Meant for CPU-heavy steps. A table with enough partitions is returned as it is.
     """
-    n_partitions = rows.rdd.getNumPartitions()
-    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
-    if min_rows_per_task and n_partitions <= n_tasks:
-        n_tasks = min(n_tasks, max(rows.count() // min_rows_per_task, 1))
-        if n_tasks < n_partitions:
-            return rows.coalesce(n_tasks)
-    return rows.repartition(n_tasks) if 2 * n_partitions <= n_tasks else rows
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if 2 * rows.rdd.getNumPartitions() <= n_cores else rows
 
 
 def map_concurrently(

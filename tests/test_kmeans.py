@@ -6,18 +6,20 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from postgrove.clustering import passes
+from postgrove.clustering import kmeans, passes
 from postgrove.clustering.bisecting import fit_bisecting
 from postgrove.clustering.centres import Centres
 from postgrove.clustering.kmeans import (
     assign_pass,
     fit_kmeans,
+    fit_kmeans_for_each,
     fit_unit_kmeans,
     lloyd_iterations,
     refine,
 )
 from postgrove.jobs import clustering as jobs
 from postgrove.plans import clustering as queries
+from postgrove.runtime import BROADCAST_LIMIT_SETTING
 from tests.support import (
     assert_sound_clustering,
     blobs,
@@ -139,11 +141,11 @@ def test_large_models_take_separate_passes(spark):
     assert list(states[1].centres.matrix[:, -1]) == [99.0] * 5
 
 
-@pytest.mark.parametrize("max_unmerged", [0, 1000], ids=["shuffled", "collected"])
-def test_sums_of_several_tasks_add_up(spark, monkeypatch, max_unmerged):
-    monkeypatch.setattr(passes, "MAX_UNMERGED_SUMS", max_unmerged)
+@pytest.mark.parametrize("limit", ["1", "100000"], ids=["shuffled", "collected"])
+def test_sums_of_several_tasks_add_up(spark, configure, limit):
+    configure(BROADCAST_LIMIT_SETTING, limit)
     points, truth = blobs()
-    with passes.VectorCache(vector_table(spark, points), min_rows_per_task=1) as cache:
+    with passes.VectorCache(vector_table(spark, points)) as cache:
         (state,) = assign_pass(cache, [Centres.at(20 * np.eye(4))])
     means = [points[truth == blob].mean(axis=0) for blob in range(4)]
     np.testing.assert_allclose(state.members.matrix.T, means)
@@ -186,6 +188,49 @@ def test_small_table_has_no_slices_and_is_used_whole(spark, data_dir, posts):
     assert_sound_clustering(dense(posts), reused["prediction"], reused["sq_distance"])
 
 
+def test_slice_queries_on_a_table_that_has_a_slice(spark, sample_root):
+    folder = str(sample_root / "sf0.01")
+    posts = {post["row_id"]: post for post in stored_rows(folder, "post_features")}
+    by_slice = queries.kmeans_by_slice(spark, folder, k=10).collect()
+    reused = queries.kmeans_slice_model_reuse(spark, folder).collect()
+    sizes = Counter(row.slice_name for row in by_slice)
+    assert sizes == {"complete": len(posts), "slice_1000": 1000}
+    assert sorted(row.row_id for row in reused) == sorted(posts) and len(posts) > 1000
+    drawn = [row for row in by_slice if row.slice_name == "slice_1000"]
+    trained = [row for row in reused if row.in_slice]
+    assert {row.row_id for row in drawn} == {row.row_id for row in trained}
+    for rows in (drawn, trained):
+        labels, distances = zip(*((row.prediction, row.sq_distance) for row in rows))
+        assert_sound_clustering(dense([posts[row.row_id] for row in rows]), labels, distances)
+
+
+def test_search_for_k_scores_the_models_of_single_fits(spark):
+    table = vector_table(spark, np.random.default_rng(5).uniform(size=(150, 6)))
+    for k, searched in zip([3, 8], fit_kmeans_for_each(table, [3, 8], max_iter=5)):
+        single = fit_kmeans(table, k, max_iter=5)
+        assert labels_of(searched, table) == labels_of(single, table)
+        distances = [row.sq_distance for row in single.transform(table).collect()]
+        assert searched.wss == pytest.approx(sum(distances))
+
+
+@pytest.mark.parametrize("query", [queries.cluster_job_kmeans, queries.cluster_job_bisecting])
+def test_small_tables_are_fitted_in_several_tasks_too(spark, data_dir, monkeypatch, query):
+    n_tasks, fit, add_up = set(), kmeans._fit_in_blocks, passes.sum_arrays
+
+    def watched_fit(estimator, training):
+        n_tasks.add(training.rdd.getNumPartitions())
+        return fit(estimator, training)
+
+    def watched_pass(rows, *arguments):
+        n_tasks.add(rows.rdd.getNumPartitions())
+        return add_up(rows, *arguments)
+
+    monkeypatch.setattr(kmeans, "_fit_in_blocks", watched_fit)
+    monkeypatch.setattr(passes, "sum_arrays", watched_pass)
+    query(spark, data_dir)
+    assert n_tasks == {spark.sparkContext.defaultParallelism}
+
+
 def test_every_slice_is_clustered_on_its_own(spark, tmp_path):
     points = blobs()[0]
     output = str(tmp_path / "out")

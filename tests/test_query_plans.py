@@ -48,9 +48,7 @@ def test_only_scans_with_too_few_partitions_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide, narrow = spark.range(0, 100, 1, cores + 1), spark.range(0, 100, 1, 1)
     assert runtime.spread(wide) is wide
-    assert runtime.spread(narrow, min_rows_per_task=60) is narrow
     assert runtime.spread(narrow).rdd.getNumPartitions() == cores
-    assert runtime.spread(runtime.spread(narrow), min_rows_per_task=60).rdd.getNumPartitions() == 1
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, configure, tmp_path):

@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postgrove.clustering.mixture import VARIANCE_FLOOR, fit_mixture
+from postgrove.clustering.mixture import Mixture, fit_mixture, refine_mixture, variance_floor
 from postgrove.clustering.topics import exp_digamma, fit_topics
 from postgrove.operators.tfidf import hashed_counts
 from postgrove.plans import clustering as queries
+from postgrove.runtime import BROADCAST_LIMIT_SETTING, materialize
 from postgrove.sources.tables import local_table
-from tests.support import stored_rows
+from tests.support import assert_same_rows, rows_of, stored_rows, vector_table
 
 SUBJECTS = "abc"
 
@@ -51,7 +52,7 @@ def test_copies_of_one_post_do_not_make_a_component_collapse(spark):
     posts = planted(spark, 90, seed=1)
     copies = posts.limit(1).withColumn("copy", F.explode(F.array_repeat(F.lit(0), 45))).drop("copy")
     mixture = fit_mixture(posts.union(copies), k=5)
-    assert np.linalg.eigvalsh(mixture.covariances).min() >= VARIANCE_FLOOR - 1e-12
+    assert mixture.variances.min() >= variance_floor(1024) - 1e-12
     for row in mixture.transform(posts).collect():
         assert sum(row.memberships) == pytest.approx(1)
         assert row.probability == row.memberships[row.prediction] == max(row.memberships)
@@ -65,13 +66,47 @@ def test_exp_digamma_is_the_exponential_of_the_slope_of_log_gamma():
 
 def test_every_token_counts_once_in_the_topics(spark):
     model = fit_topics(planted(spark, 30, seed=1), k=4, max_iter=2)
-    assert (model.term_counts - 1 / 4).sum() == pytest.approx(30 * 8)
-
-
-def test_terms_beyond_the_named_ones_still_count(spark):
-    model = fit_topics(planted(spark, 300, seed=1), k=5, max_iter=10, named_terms=2)
-    assert purity(model.transform(planted(spark, 90, seed=2)).collect()) >= 0.95
-    assert model.top_words().count() == 5 * 2
+    assert (model.term_counts() - 1 / 4).sum() == pytest.approx(30 * 8)
+
+
+def test_topic_of_words_that_rank_last_in_a_large_vocabulary_is_found(spark):
+    # Ten words occur 3 times each, and 42,000 others 4 times.
+    common, rare = [f"common{i}" for i in range(42_000)], [f"rare{i}" for i in range(10)]
+    posts = local_table(spark, [(common,)] * 4 + [(rare,)] * 3, "tokens array<string>")
+    model = fit_topics(materialize(posts), k=2)
+    assert model.vocabulary.size == 42_010
+    listed = Counter(row.topic for row in model.top_words().collect() if row.term in rare)
+    assert list(listed.values()) == [10]
+
+
+def test_topics_are_the_same_when_the_model_is_joined_as_a_table(spark, configure):
+    def results():
+        posts = planted(spark, 60, seed=1)
+        model = fit_topics(posts, k=3, max_iter=2)
+        found = model.transform(posts).select(F.array_join("tokens", " "), "prediction", "share")
+        return rows_of(found), rows_of(model.top_words())
+
+    broadcast = results()
+    configure(BROADCAST_LIMIT_SETTING, "800")
+    for rows, expected in zip(results(), broadcast):
+        assert_same_rows(rows, expected)
+
+
+def test_mixture_matches_plain_expectation_maximization(spark):
+    random = np.random.default_rng(0)
+    raw = random.uniform(size=(80, 12)) * (random.uniform(size=(80, 12)) < 0.3)
+    points = raw / np.linalg.norm(raw, axis=1, keepdims=True).clip(min=1e-99)
+    shares, means, variances = np.full(3, 1 / 3), random.uniform(size=(12, 3)), np.ones((12, 3))
+    fitted = refine_mixture(vector_table(spark, raw), Mixture(shares, means, variances), 3)
+    for _ in range(3):
+        bells = np.exp(-((points[:, :, None] - means) ** 2) / (2 * variances)) / np.sqrt(variances)
+        memberships = shares * bells.prod(axis=1)
+        memberships /= memberships.sum(axis=1, keepdims=True)
+        shares, weights = memberships.mean(axis=0), memberships / memberships.sum(axis=0)
+        means = points.T @ weights
+        variances = np.einsum("rbc,rc->bc", (points[:, :, None] - means) ** 2, weights) + 1 / 12
+    np.testing.assert_allclose(fitted.shares, shares)
+    np.testing.assert_allclose([fitted.means, fitted.variances], [means, variances])
 
 
 @pytest.mark.parametrize("query", [queries.cluster_lda, queries.cluster_gmm])
