@@ -17,13 +17,12 @@ from postgrove import defaults
 from postgrove.clustering.centre_table import CentreTable
 from postgrove.clustering.classifier import Classifier
 from postgrove.jobs import clustering, corpus, end_to_end, features, reports, users
-from postgrove.operators.cleaning import Cleaner
+from postgrove.operators.cleaning import Cleaner, corpus_lexicon
 from postgrove.operators.keywords import Keywords
 from postgrove.operators.lemmas import with_plurals
 from postgrove.operators.tfidf import densify
 from postgrove.plans.catalog import ready_queries
-from postgrove.runtime import spread
-from postgrove.sources import csv_posts, messages, tables
+from postgrove.sources import csv_files, messages, tables
 from postgrove.streaming import archive, capture, centres, enrich, profiles, trends
 
 SESSION_SETTINGS = {
@@ -52,20 +51,25 @@ ARGUMENTS: dict[str, dict] = {
     "report": {"choices": list(reports.REPORTS), "metavar": "report", "help": "one of %(choices)s"},
     "user_id": {"type": users.parse_user_id},
     "--auto-size": {"action": "store_true", "help": "use one bucket per distinct token"},
+    "--csv": {"action": "store_true", "help": "the records are CSV files, one for each dump"},
     "--decay": {"type": float, "default": 1.0, "help": "weight that the past keeps per batch"},
+    "--features-column": {"default": "features"},
+    "--file-bytes": {"type": int, "default": defaults.CAPTURE_FILE_BYTES, "help": "compressed"},
+    "--fill-files": {"action": "store_true", "help": "keep filling a file across batches and runs"},
+    "--final": {"action": "store_true", "help": "publish the open file of --fill-files at the end"},
     "--find-k": {"action": "store_true", "help": "choose k from 10, 20, ..., 100 by silhouette"},
     "--header": {"action": "store_true", "help": "every CSV file starts with a header"},
     "--interval": {"help": "keep running, with a batch every '5 minutes' or the like"},
     "--k": {"type": int, "default": defaults.K, "help": "number of clusters"},
     "--keywords": {"nargs": "+", "help": "words to track; by default the languages' stop words"},
     "--languages": {"nargs": "+", "default": [defaults.CAPTURE_LANGUAGE]},
-    "--lexicon": {"help": "Parquet table of form and lemma; without one, tokens stay as they are"},
+    "--lexicon": {"help": "Parquet table of form and lemma; by default made from the corpus"},
     "--lines": {"action": "store_true", "help": "the inbox gets JSON lines, not Parquet messages"},
     "--max-iter": {"type": int, "default": defaults.MAX_ITER},
     "--max-posts-per-file": {"type": int},
     "--num-features": {"type": int, "default": defaults.NUM_FEATURES, "help": "buckets per vector"},
-    "--one-per-line": {"action": "store_true", "help": "no text has line breaks, so split files"},
     "--plurals": {"action": "store_true", "help": "add regular English plurals to the lexicon"},
+    "--prediction-column": {"default": "prediction"},
     "--save": {"help": "write the whole result to this Parquet folder"},
     "--slices": {"action": "store_true", "help": "also write nested random slices"},
     "--start-from": {"help": "Parquet table of posts captured earlier, to fill a new archive"},
@@ -76,6 +80,7 @@ ARGUMENTS: dict[str, dict] = {
     "--word-report": {"action": "store_true", "help": "also write every cluster's word list"},
 }
 CLEANING = "--stop-words --stop-languages --lexicon --plurals"
+COLUMNS = "--user-column --tokens-column --features-column --prediction-column"
 
 COMMANDS: dict[str, tuple[Handler, list[str]]] = {}
 
@@ -109,72 +114,92 @@ def _stop_words(spark: SparkSession, args: Namespace, languages: Sequence[str])
 
 
 def _cleaner(spark: SparkSession, args: Namespace) -> Cleaner:
-    if args.lexicon:
-        lexicon = _table(spark, "lemma_lexicon", args.lexicon)
-    else:
-        lexicon = tables.local_table(spark, [], tables.SCHEMAS["lemma_lexicon"])
-    if args.plurals:
+    lexicon = _table(spark, "lemma_lexicon", args.lexicon) if args.lexicon else None
+    if args.lexicon and args.plurals:
         lexicon = with_plurals(lexicon)
     return Cleaner(_stop_words(spark, args, args.stop_languages), lexicon, args.stop_languages)
 
 
-@_command(
-    "features",
-    "corpus output --num-features --auto-size --slices --header --one-per-line",
-    CLEANING,
-)
+def _names(args: Namespace) -> tables.ColumnNames:
+    return tables.ColumnNames(
+        args.user_column, args.tokens_column, args.features_column, args.prediction_column
+    )
+
+
+def _feature_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    return tables.read_features(spark, args.features, _names(args))
+
+
+def _records(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not args.csv:
+        return _table(spark, "dump_records", args.records)
+    dump_name = F.substring_index("file", "/", -1).alias("dump_name")
+    return csv_files.read_records(spark, args.records).select(dump_name, "csv_record")
+
+
+@_command("import-csv", "corpus output --header")
+def _import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Sort CSV files into typed posts and a quarantine of malformed lines."""
+    return corpus.import_counts(corpus.import_csv(spark, args.corpus, args.output, args.header))
+
+
+@_command("lexicon", "corpus output --header")
+def _lexicon(spark: SparkSession, args: Namespace) -> None:
+    """Write the lexicon that a corpus's own words yield, for instance to clean streams with."""
+    with corpus.corpus_posts(spark, args.corpus, args.output, args.header) as posts:
+        corpus_lexicon(posts).write.parquet(args.output)
+
+
+@_command("features", "corpus output --num-features --auto-size --slices --header", CLEANING)
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Clean a CSV corpus and write its tokens and TF-IDF vectors."""
-    posts = csv_posts.read_posts(spark, args.corpus, args.header, line_breaks=not args.one_per_line)
     write = features.write_sliced_features if args.slices else features.write_features
-    write(spread(posts), args.output, _cleaner(spark, args), args.num_features, args.auto_size)
+    with corpus.corpus_posts(spark, args.corpus, args.output, args.header) as posts:
+        write(posts, args.output, _cleaner(spark, args), args.num_features, args.auto_size)
 
 
 @_command("quick-features", "corpus output --header")
 def _quick_features(spark: SparkSession, args: Namespace) -> None:
     """Write 20-bucket vectors of uncleaned posts, for trying a clustering out."""
-    features.quick_features(spark, args.corpus, args.header).write.parquet(args.output)
+    features.quick_features(spark, args.corpus, args.output, args.header)
 
 
-@_command("densify", "features output")
+@_command("densify", "features output", COLUMNS)
 def _densify(spark: SparkSession, args: Namespace) -> None:
     """Write a feature table with dense vectors, for tools that need them."""
-    densify(tables.read_features(spark, args.features)).write.parquet(args.output)
+    _names(args).restore(densify(_feature_table(spark, args))).write.parquet(args.output)
 
 
-@_command(
-    "cluster", "algorithm features output --k --max-iter --find-k --word-report --tokens-column"
-)
+@_command("cluster", "algorithm features output --k --max-iter --find-k --word-report", COLUMNS)
 def _cluster(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Cluster a feature table and write every post's cluster."""
-    job, scores = (spark, args.algorithm, args.features, args.output), None
+    job, names, scores = (spark, args.algorithm, args.features, args.output), _names(args), None
     if args.find_k:
-        scores = clustering.run_k_search(*job, max_iter=args.max_iter)
+        scores = clustering.run_k_search(*job, max_iter=args.max_iter, names=names)
     else:
-        clustering.run_clustering(*job, args.k, args.max_iter)
+        clustering.run_clustering(*job, args.k, args.max_iter, names)
     if args.word_report:
         predictions = spark.read.parquet(f"{args.output}/{clustering.PREDICTIONS}")
-        tokens = F.col(args.tokens_column)
-        clustering.write_word_report(predictions.withColumn("tokens", tokens), args.output)
+        clustering.write_word_report(names.adopt(predictions), args.output)
     return scores
 
 
-@_command("cluster-slices", "features output --k")
+@_command("cluster-slices", "features output --k", COLUMNS)
 def _cluster_slices(spark: SparkSession, args: Namespace) -> None:
     """Run k-means on a feature table and on each of its random slices."""
-    clustering.cluster_slices(tables.read_features(spark, args.features), args.output, args.k)
+    clustering.cluster_slices(_feature_table(spark, args), args.output, args.k)
 
 
-@_command("fit-slice", "features model --k")
+@_command("fit-slice", "features model --k", COLUMNS)
 def _fit_slice(spark: SparkSession, args: Namespace) -> None:
     """Fit k-means on a random slice of a feature table and save the model."""
-    clustering.fit_on_slice(tables.read_features(spark, args.features), args.model, args.k)
+    clustering.fit_on_slice(_feature_table(spark, args), args.model, args.k)
 
 
-@_command("assign", "model features output")
+@_command("assign", "model features output", COLUMNS)
 def _assign(spark: SparkSession, args: Namespace) -> None:
     """Write every post's cluster under a saved model."""
-    clustering.run_assignment(spark, args.model, args.features, args.output)
+    clustering.run_assignment(spark, args.model, args.features, args.output, _names(args))
 
 
 @_command("classify-user", "predictions user_id --user-column")
@@ -183,10 +208,10 @@ def _classify_user(spark: SparkSession, args: Namespace) -> DataFrame:
     return users.classify_user(spark, args.predictions, args.user_id, user_column=args.user_column)
 
 
-@_command("report", "report predictions --save")
+@_command("report", "report predictions --save", COLUMNS)
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Describe or score the clusters and users of a predictions table."""
-    return _saved(reports.run_report(spark, args.report, args.predictions), args)
+    return _saved(reports.run_report(spark, args.report, args.predictions, _names(args)), args)
 
 
 @_command("profile", "corpus output --k", CLEANING)
@@ -197,23 +222,23 @@ def _profile(spark: SparkSession, args: Namespace) -> None:
     ranked.write.parquet(f"{args.output}/profiles")
 
 
-@_command("vet-dumps", "records output")
+@_command("vet-dumps", "records output --csv")
 def _vet_dumps(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sort raw CSV records into typed posts and a quarantine."""
-    vetted = corpus.vet_dumps(_table(spark, "dump_records", args.records), args.output)
+    vetted = corpus.vet_dumps(_records(spark, args), args.output)
     return vetted.quarantine.groupBy("dump_name", "reason").count()
 
 
-@_command("cluster-dumps", "records output --k", CLEANING)
+@_command("cluster-dumps", "records output --csv --k", CLEANING)
 def _cluster_dumps(spark: SparkSession, args: Namespace) -> None:
     """Clean and cluster every raw dump on its own, with 131072 buckets."""
-    records = _table(spark, "dump_records", args.records)
-    end_to_end.cluster_dumps(records, args.output, _cleaner(spark, args), k=args.k)
+    end_to_end.cluster_dumps(_records(spark, args), args.output, _cleaner(spark, args), k=args.k)
 
 
 @_command(
     "capture",
-    "inbox output --languages --keywords --stop-words --max-posts-per-file --lines --interval",
+    "inbox output --languages --keywords --stop-words --lines --interval",
+    "--max-posts-per-file --file-bytes --fill-files --final",
 )
 def _capture(spark: SparkSession, args: Namespace) -> None:
     """Store arriving posts that match languages and keywords in gzip JSON-lines files."""
@@ -229,6 +254,9 @@ def _capture(spark: SparkSession, args: Namespace) -> None:
         languages=args.languages,
         keywords=keywords,
         max_posts_per_file=args.max_posts_per_file,
+        file_bytes=args.file_bytes,
+        fill_files=args.fill_files,
+        final=args.final,
         interval=args.interval,
     )
 
@@ -252,10 +280,11 @@ def _stream_clean(spark: SparkSession, args: Namespace) -> None:
     enrich.clean_messages(_arrivals(spark, args), args.output, _cleaner(spark, args), args.interval)
 
 
-@_command("stream-assign", "inbox predictions output --num-features --interval", CLEANING)
+@_command("stream-assign", "inbox predictions output --num-features --interval", CLEANING, COLUMNS)
 def _stream_assign(spark: SparkSession, args: Namespace) -> None:
     """Assign arriving posts to the clusters of an earlier run."""
-    classifier = Classifier.from_clustered(spark.read.parquet(args.predictions), args.num_features)
+    clustered = _names(args).adopt(spark.read.parquet(args.predictions))
+    classifier = Classifier.from_clustered(clustered, args.num_features)
     cleaner = _cleaner(spark, args)
     enrich.assign_messages(_arrivals(spark, args), args.output, cleaner, classifier, args.interval)
 
@@ -290,10 +319,10 @@ def _stream_profiles(spark: SparkSession, args: Namespace) -> None:
     profiles.track_profiles(_arrivals(spark, args, "clustered_posts"), args.output, args.interval)
 
 
-@_command("stream-centres", "inbox predictions output --decay --interval")
+@_command("stream-centres", "inbox predictions output --decay --interval", COLUMNS)
 def _stream_centres(spark: SparkSession, args: Namespace) -> DataFrame:
     """Update the centres of an earlier run with arriving feature vectors."""
-    start = CentreTable(tables.read_features(spark, args.predictions)).load()
+    start = CentreTable(tables.read_features(spark, args.predictions, _names(args))).load()
     vectors = _arrivals(spark, args, "post_features")
     latest = centres.follow_centres(vectors, args.output, start, args.decay, args.interval)
     return centres.centre_changes(spark, start, latest)

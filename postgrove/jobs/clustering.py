@@ -22,7 +22,7 @@ from postgrove.operators.sampling import nested_slices
 from postgrove.runtime import map_concurrently
 from postgrove.sources.csv_posts import DIALECT
 from postgrove.sources.folders import require_new
-from postgrove.sources.tables import read_features, write_table
+from postgrove.sources.tables import ColumnNames, read_features, write_table
 
 PREDICTIONS = "predictions"
 WORDS = "words"
@@ -58,9 +58,11 @@ def _require_settings(ks: Sequence[int], max_iter: int) -> None:
         raise ValueError("k must be at least 2 and the iteration limit at least 1")
 
 
-def write_predictions(model: Model, rows: DataFrame, output: str) -> DataFrame:
+def write_predictions(
+    model: Model, rows: DataFrame, output: str, names: ColumnNames = ColumnNames()
+) -> DataFrame:
     """Write ``rows`` with their clusters to the folder ``predictions``, and return that table."""
-    return write_table(model.transform(rows), f"{output}/{PREDICTIONS}")
+    return write_table(names.restore(model.transform(rows)), f"{output}/{PREDICTIONS}")
 
 
 def run_clustering(
@@ -70,13 +72,14 @@ def run_clustering(
     output: str,
     k: int = defaults.K,
     max_iter: int = defaults.MAX_ITER,
+    names: ColumnNames = ColumnNames(),
 ) -> DataFrame:
     """Cluster the Parquet table at ``features``, and return the written predictions."""
     fit = _choose(algorithm, ALGORITHMS)
     _require_settings([k], max_iter)
     require_new(spark, f"{output}/{PREDICTIONS}")
-    rows = read_features(spark, features)
-    return write_predictions(fit(rows, k, max_iter), rows, output)
+    rows = read_features(spark, features, names)
+    return write_predictions(fit(rows, k, max_iter), rows, output, names)
 
 
 def run_k_search(
@@ -86,15 +89,16 @@ def run_k_search(
     output: str,
     ks: Sequence[int] = defaults.K_CANDIDATES,
     max_iter: int = defaults.MAX_ITER,
+    names: ColumnNames = ColumnNames(),
 ) -> DataFrame:
     """Try every k, write the predictions of the one with the best silhouette, return all scores."""
     fit_for_each = _choose(algorithm, K_SEARCHES)
     _require_settings(ks, max_iter)
     require_new(spark, f"{output}/{PREDICTIONS}")
-    rows = read_features(spark, features)
+    rows = read_features(spark, features, names)
     models = dict(zip(ks, fit_for_each(rows, ks, max_iter)))
     best, scores = choose_k(rows, models)
-    write_predictions(models[best], rows, output)
+    write_predictions(models[best], rows, output, names)
     return scores
 
 
@@ -137,9 +141,12 @@ def fit_on_slice(
     return training
 
 
-def run_assignment(spark: SparkSession, model: str, features: str, output: str) -> DataFrame:
+def run_assignment(
+    spark: SparkSession, model: str, features: str, output: str, names: ColumnNames = ColumnNames()
+) -> DataFrame:
     """Write and return the predictions of a saved model for the table at ``features``."""
-    return write_predictions(Centres.load(spark, model), read_features(spark, features), output)
+    rows = read_features(spark, features, names)
+    return write_predictions(Centres.load(spark, model), rows, output, names)
 
 
 def write_word_report(predictions: DataFrame, output: str) -> DataFrame:

@@ -1,21 +1,29 @@
-"""Keeping the corpus: vetting raw dumps and adding captured posts."""
+"""Keeping the corpus: importing CSV files, vetting raw dumps and adding captured posts."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postgrove.operators.ranking import top_n
-from postgrove.runtime import cached, materialize
-from postgrove.sources import csv_posts
+from postgrove.runtime import cached, materialize, spread
+from postgrove.sources import csv_files, csv_posts
 from postgrove.sources.folders import require_new
 from postgrove.sources.tables import write_table
 
+logger = logging.getLogger(__name__)
+
+# Where a job puts its corpus's malformed lines; readers of the job's output skip this folder.
+REJECTED_LINES = "_rejected/lines"
+
 
 class VettedDumps(NamedTuple):
-    """The two tables that ``vet_dumps`` writes."""
+    """The two tables that ``vet_dumps`` and ``import_csv`` write."""
 
     posts: DataFrame
     quarantine: DataFrame
@@ -33,13 +41,57 @@ def vet_dumps(records: DataFrame, output: str) -> VettedDumps:
         )
 
 
+def _rejected(parsed: DataFrame) -> DataFrame:
+    malformed = parsed.where(F.col("reason") != "no_text")
+    return malformed.select("file", F.col("csv_record").alias("rejected_line"), "reason")
+
+
+def import_csv(spark: SparkSession, files: str, output: str, header: bool = False) -> VettedDumps:
+    """Sort CSV files of any size into typed ``posts`` and a ``quarantine`` of malformed lines.
+
+    Both tables name each row's ``file``. A post without a text is kept, with a null text.
+    """
+    require_new(spark, output)
+    with cached(csv_posts.parse_records(csv_files.read_records(spark, files, header))) as parsed:
+        return VettedDumps(
+            write_table(csv_posts.well_formed(parsed), f"{output}/posts"),
+            write_table(_rejected(parsed), f"{output}/quarantine"),
+        )
+
+
+def import_counts(imported: VettedDumps) -> DataFrame:
+    """Per ``file`` of an import, its ``n_accepted`` records and ``n_rejected`` lines."""
+    accepted = imported.posts.select("file", F.lit(True).alias("is_good"))
+    rows = accepted.union(imported.quarantine.select("file", F.lit(False)))
+    return rows.groupBy("file").agg(
+        F.count_if("is_good").alias("n_accepted"), F.count_if(~F.col("is_good")).alias("n_rejected")
+    )
+
+
+@contextmanager
+def corpus_posts(
+    spark: SparkSession, corpus: str, output: str, header: bool = False
+) -> Iterator[DataFrame]:
+    """The posts of a CSV corpus, for a job that writes ``output`` within the ``with`` block.
+
+    Afterwards any malformed lines are counted in the log and set aside under that output.
+    """
+    require_new(spark, output)
+    records = spread(csv_files.read_records(spark, corpus, header))
+    with cached(csv_posts.parse_records(records)) as parsed:
+        yield csv_posts.well_formed(parsed).drop("file")
+        if n_rejected := _rejected(parsed).count():
+            _rejected(parsed).write.parquet(folder := f"{output}/{REJECTED_LINES}")
+            logger.warning("set %d malformed lines aside in %s", n_rejected, folder)
+
+
 def add_captures(captured: DataFrame, corpus: str) -> DataFrame:
     """Append the captured posts that the CSV folder ``corpus`` lacks, and return them.
 
     Posts without a text are skipped. Of several versions of a post, the one with the smallest
     user id and then the smallest text is taken. Running the job again adds nothing.
     """
-    known = csv_posts.read_posts(captured.sparkSession, corpus).select("post_id").distinct()
+    known = csv_files.read_posts(captured.sparkSession, corpus).select("post_id").distinct()
     versions = captured.where(F.col("text") != "").select(*csv_posts.COLUMNS)
     chosen = top_n(versions, ["post_id"], [F.asc_nulls_last("user_id"), "text"], 1).drop("rank")
     # Fixed before the append, because the append changes the corpus that it is computed from.

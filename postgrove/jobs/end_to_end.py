@@ -13,9 +13,9 @@ from postgrove.jobs.features import run_feature_job
 from postgrove.operators.cleaning import Cleaner
 from postgrove.operators.profiles import top_clusters
 from postgrove.operators.tfidf import fit_tfidf
-from postgrove.runtime import map_concurrently, new_folder, spread
+from postgrove.runtime import map_concurrently, spread
 from postgrove.sources.csv_posts import parse_records, well_formed
-from postgrove.sources.folders import require_new
+from postgrove.sources.folders import require_new, scratch_folder
 from postgrove.sources.tables import write_table
 
 FEATURES = "features"
@@ -51,11 +51,6 @@ def cluster_dumps(
     if len(names) > MAX_DUMPS:
         raise ValueError(f"more than {MAX_DUMPS} dumps; run them in several parts")
 
-    # All dumps are cleaned in one scan and filed apart, so that each run reads only its own.
-    posts = cleaner.clean(well_formed(parse_records(spread(records))))
-    filed = posts.withColumn("dump_key", F.xxhash64("dump_name"))
-    cleaned = write_table(filed, new_folder(spark, "cleaned"), partition_by="dump_key")
-
     def run(name: str) -> DataFrame:
         folder = f"{output}/dump={quote(name, safe='')}"
         is_own = (F.col("dump_key") == F.xxhash64(F.lit(name))) & (F.col("dump_name") == name)
@@ -63,4 +58,9 @@ def cluster_dumps(
         fit_tfidf(own, num_features).transform(own).write.parquet(f"{folder}/{FEATURES}")
         return run_clustering(spark, "kmeans", f"{folder}/{FEATURES}", folder, k)
 
-    return dict(zip(names, map_concurrently(spark, run, names)))
+    # All dumps are cleaned in one scan and filed apart, so that each run reads only its own.
+    posts = well_formed(parse_records(spread(records)))
+    filed = cleaner.for_corpus(posts).clean(posts).withColumn("dump_key", F.xxhash64("dump_name"))
+    with scratch_folder(spark, "dumps") as scratch:
+        cleaned = write_table(filed, f"{scratch}/cleaned", partition_by="dump_key")
+        return dict(zip(names, map_concurrently(spark, run, names)))

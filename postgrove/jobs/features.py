@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from postgrove import defaults
 from postgrove.functions.text import raw_tokens
+from postgrove.jobs.corpus import corpus_posts
 from postgrove.operators.cleaning import Cleaner
 from postgrove.operators.sampling import nested_slices
 from postgrove.operators.tfidf import fit_tfidf
 from postgrove.operators.vocabulary import term_counts
-from postgrove.runtime import cached, map_concurrently, spread
-from postgrove.sources.csv_posts import read_posts
+from postgrove.runtime import cached, map_concurrently
 from postgrove.sources.folders import require_new
 from postgrove.sources.tables import write_table
 
@@ -41,7 +41,7 @@ def write_features(
     if not auto_size and num_features < 1:
         raise ValueError("a vector needs at least one bucket")
     require_new(posts.sparkSession, output)
-    with cached(cleaner.clean(posts)) as cleaned:
+    with cached(cleaner.for_corpus(posts).clean(posts)) as cleaned:
         if auto_size:
             num_features = max(term_counts(cleaned).count(), 1)
         return write_table(fit_tfidf(cleaned, num_features).transform(cleaned), output)
@@ -78,14 +78,17 @@ def run_feature_job(
     num_features: int = defaults.NUM_FEATURES,
     auto_size: bool = False,
 ) -> DataFrame:
-    """``write_features`` for the headerless CSV files at ``corpus``."""
-    posts = spread(read_posts(spark, corpus))
-    return write_features(posts, output, cleaner, num_features, auto_size)
+    """``write_features`` for the headerless CSV files at ``corpus``; see ``corpus_posts``."""
+    with corpus_posts(spark, corpus, output) as posts:
+        return write_features(posts, output, cleaner, num_features, auto_size)
 
 
-def quick_features(spark: SparkSession, corpus: str, header: bool = False) -> DataFrame:
-    """Small TF-IDF vectors of uncleaned CSV posts, for trying a clustering out."""
-    posts = spread(read_posts(spark, corpus, header, as_strings=True)).dropna(subset="text")
-    tokenized = posts.select("post_id", raw_tokens(F.col("text")).alias("tokens"))
-    weights = fit_tfidf(tokenized, defaults.SAMPLE_FEATURES, min_doc_freq=0)
-    return weights.transform(tokenized).select("post_id", "features")
+def quick_features(
+    spark: SparkSession, corpus: str, output: str, header: bool = False
+) -> DataFrame:
+    """Write and return small TF-IDF vectors of uncleaned CSV posts, for trying a clustering out."""
+    with corpus_posts(spark, corpus, output, header) as posts:
+        tokens = raw_tokens(F.col("text")).alias("tokens")
+        tokenized = posts.dropna(subset="text").select(F.col("post_id").cast("string"), tokens)
+        weights = fit_tfidf(tokenized, defaults.SAMPLE_FEATURES, min_doc_freq=0)
+        return write_table(weights.transform(tokenized).select("post_id", "features"), output)

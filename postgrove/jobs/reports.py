@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postgrove import defaults
 from postgrove.clustering import scoring
 from postgrove.clustering.centre_table import CentreTable, centre_entries
+from postgrove.clustering.centres import zero_below
+from postgrove.clustering.projection import fit_plane
 from postgrove.operators import cluster_reports, profiles
 from postgrove.operators.lookalikes import find_lookalikes
-from postgrove.sources.tables import read_features
+from postgrove.sources.tables import ColumnNames, read_features
 
 
 def centre_terms(clustered: DataFrame) -> DataFrame:
@@ -21,7 +24,29 @@ def centre_terms(clustered: DataFrame) -> DataFrame:
     return cluster_reports.name_heaviest_buckets(centre_entries(clustered), clustered, num_features)
 
 
+def summary(clustered: DataFrame) -> DataFrame:
+    """Per cluster: its posts, users, most frequent words, sum of squares and silhouette."""
+    silhouette = zero_below(F.avg("silhouette")).alias("silhouette")
+    silhouettes = scoring.row_silhouettes(clustered).groupBy("prediction").agg(silhouette)
+    return (
+        cluster_reports.sizes(clustered)
+        .join(cluster_reports.top_word_lists(clustered), "prediction", "left")
+        .join(scoring.within_cluster_ss(clustered).select("prediction", "wss"), "prediction")
+        .join(silhouettes, "prediction")
+        .withColumn("top_words", F.concat_ws(" ", "top_words"))
+        .drop("share")
+    )
+
+
+def post_map(clustered: DataFrame) -> DataFrame:
+    """Every row with ``x`` and ``y`` along the two main directions, in place of its vector."""
+    return fit_plane(clustered).transform(clustered).drop("features")
+
+
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "summary": summary,
+    "map": post_map,
+    "coherence": cluster_reports.word_coherence,
     "sizes": cluster_reports.sizes,
     "frequent-words": cluster_reports.estimate_frequent_words,
     "distinctive-words": cluster_reports.distinctive_words,
@@ -42,8 +67,10 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def run_report(spark: SparkSession, name: str, predictions: str) -> DataFrame:
+def run_report(
+    spark: SparkSession, name: str, predictions: str, names: ColumnNames = ColumnNames()
+) -> DataFrame:
     """The named report on the Parquet table at ``predictions``."""
     if name not in REPORTS:
         raise ValueError(f"unknown report {name!r}; use {', '.join(REPORTS)}")
-    return REPORTS[name](read_features(spark, predictions))
+    return REPORTS[name](read_features(spark, predictions, names))

@@ -12,8 +12,9 @@ from postgrove import defaults
 from postgrove.functions import text
 from postgrove.functions.arrays import evaluated_once
 from postgrove.operators.joins import WordTable
-from postgrove.operators.lemmas import lemma_table, preference
+from postgrove.operators.lemmas import lemma_table, lexicon_of_vocabulary, preference
 from postgrove.operators.vocabulary import term_statistics
+from postgrove.runtime import materialize
 
 
 def _replaced(token: Column, replacement: Column) -> Column:
@@ -31,33 +32,62 @@ def drop_empty(posts: DataFrame) -> DataFrame:
     return posts.where(F.size("tokens") > 0)
 
 
+def _keep_content(posts: DataFrame) -> DataFrame:
+    content = evaluated_once(F.filter("tokens", text.is_content_token))
+    return drop_empty(posts.withColumn("tokens", content))
+
+
 def lemmatize(posts: DataFrame, lexicon: DataFrame, column: str = "tokens") -> DataFrame:
     """Replace, once, every token that the lexicon knows by its preferred lemma."""
     return WordTable(lemma_table(lexicon)).rewrite(posts, column, _replaced)
 
 
+def corpus_lexicon(posts: DataFrame) -> DataFrame:
+    """A ``form, lemma`` table that takes plurals to their singulars, where the posts have both."""
+    words = split_posts(posts.select("text")).select(F.explode("tokens")).distinct()
+    return lexicon_of_vocabulary(materialize(words))
+
+
 class Cleaner:
     """Normalizes and splits texts, lemmatizes, then drops stop words, short words and numbers.
 
     ``stop_words`` has the columns ``word, lang`` and ``lexicon`` has ``form, lemma``. Both are
-    read once, so one cleaner can serve many tables or all the batches of a stream.
+    read once, so one cleaner can serve many tables or all the batches of a stream. A cleaner
+    without a lexicon leaves tokens as they are until ``for_corpus`` derives one.
     """
 
     def __init__(
         self,
         stop_words: DataFrame,
-        lexicon: DataFrame,
+        lexicon: DataFrame | None = None,
         languages: Sequence[str] = defaults.STOP_LANGUAGES,
     ) -> None:
+        self._stop_words, self._languages = stop_words, languages
+        self._has_lexicon = lexicon is not None
+        if lexicon is None:
+            lexicon = stop_words.select("word", "word").toDF("form", "lemma").limit(0)
         self._lexicon = lexicon.select("form", "lemma")
         listed = stop_words.where(F.col("lang").isin(list(languages)))
         self._stop_list = listed.select(F.lower("word").alias("word"))
 
+    def for_corpus(self, posts: DataFrame) -> Cleaner:
+        """This cleaner if it was given a lexicon, and otherwise one with ``corpus_lexicon``."""
+        if self._has_lexicon:
+            return self
+        return Cleaner(self._stop_words, corpus_lexicon(posts), self._languages)
+
     def clean(self, posts: DataFrame) -> DataFrame:
         """Replace ``text`` by its cleaned ``tokens``; rows left without any vanish."""
-        rewritten = self._rewrites.rewrite(split_posts(posts), "tokens", _replaced)
-        content = evaluated_once(F.filter("tokens", text.is_content_token))
-        return drop_empty(rewritten.withColumn("tokens", content))
+        return _keep_content(self._rewrites.rewrite(split_posts(posts), "tokens", _replaced))
+
+    def clean_counting_lemmas(self, posts: DataFrame) -> DataFrame:
+        """``clean``, with ``n_changed``: how many of the tokens left are lemmas of other words."""
+        split = split_posts(posts).withColumn("_forms", F.col("tokens"))
+        changed = F.filter(
+            "tokens", lambda token, i: (token != F.col("_forms")[i]) & text.is_content_token(token)
+        )
+        rewritten = self._rewrites.rewrite(split, "tokens", _replaced)
+        return _keep_content(rewritten.withColumn("n_changed", F.size(changed)).drop("_forms"))
 
     def stop_word_hits(self, posts: DataFrame) -> DataFrame:
         """For every stop ``word``, the tokens that it removes and the posts that lose one."""

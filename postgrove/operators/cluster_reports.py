@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postgrove import defaults
+from postgrove.clustering.centres import zero_below
 from postgrove.functions.sketches import distinct_sketch, frequent_items, sketch_estimate
 from postgrove.functions.times import utc_date
 from postgrove.operators.joins import broadcast_if_small
@@ -69,6 +70,52 @@ def word_counts(clustered: DataFrame) -> DataFrame:
     return tokens.groupBy("prediction", "token").agg(F.count("*").alias("n"))
 
 
+def top_word_lists(clustered: DataFrame, n: int = defaults.TOP_N) -> DataFrame:
+    """Each cluster's ``n`` most frequent tokens as the array ``top_words``, ties by code point."""
+    ranked = top_n(word_counts(clustered), ["prediction"], [F.desc("n"), "token"], n)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "token")))["token"]
+    return ranked.groupBy("prediction").agg(in_order.alias("top_words"))
+
+
+def word_coherence(clustered: DataFrame, n: int = defaults.TOP_N) -> DataFrame:
+    """How often each cluster's ``n`` most frequent tokens share a row, anywhere in the table.
+
+    ``coherence`` is the mean normalized pointwise mutual information of their ``n_pairs`` pairs,
+    from -1 if none ever meets to 1 if they always do; ``n_seen`` pairs meet at all. A real subject
+    scores well above a mixed bag.
+    """
+    lists = materialize(top_word_lists(clustered, n))
+    # Pairs include each word with itself, which counts the rows that have the word.
+    words = lists.withColumn("word", F.explode("top_words"))
+    pairs = words.select("prediction", "word", F.explode("top_words").alias("partner"))
+    pairs = pairs.where(F.col("word") <= F.col("partner"))
+    partners = materialize(pairs.groupBy("word").agg(F.collect_set("partner").alias("partners")))
+    shares = materialize(
+        clustered.select("tokens", F.explode(F.array_distinct("tokens")).alias("word"))
+        .join(broadcast_if_small(partners), "word")
+        .select("word", F.explode(F.array_intersect("tokens", "partners")).alias("partner"))
+        .groupBy("word", "partner")
+        .agg((F.count("*") / clustered.count()).alias("both"))
+    )
+    alone = shares.where(F.col("word") == F.col("partner")).select("word", "both")
+
+    both = F.col("both")
+    information = F.log(both / (F.col("one") * F.col("other"))) / -F.log(both)
+    score = F.when(both.isNull(), -1.0).when(both == 1, 1.0).otherwise(information)
+    is_pair = F.col("word") != F.col("partner")
+    return (
+        pairs.join(shares, ["word", "partner"], "left")
+        .join(alone.toDF("word", "one"), "word")
+        .join(alone.toDF("partner", "other"), "partner")
+        .groupBy("prediction")
+        .agg(
+            F.count_if(is_pair).cast("int").alias("n_pairs"),
+            F.count_if(is_pair & both.isNotNull()).cast("int").alias("n_seen"),
+            zero_below(F.avg(F.when(is_pair, score))).alias("coherence"),
+        )
+    )
+
+
 def with_token_totals(counts: DataFrame) -> DataFrame:
     """Add ``n_all``, the sum of ``n`` over all clusters, to counts per cluster and token."""
     return counts.withColumn("n_all", F.sum("n").over(Window.partitionBy("token")))

@@ -59,3 +59,13 @@ def lemmas_by_endings(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
     return tokens.join(offers, "token", "left").withColumns(
         {"lemma": F.coalesce("lemma", "token"), "known": F.isnotnull("lemma")}
     )
+
+
+def lexicon_of_vocabulary(words: DataFrame) -> DataFrame:
+    """A lexicon from one column of distinct words: those that are plurals of others among them.
+
+    Each such ``form`` gets its shortest, and then its smallest, singular as ``lemma``.
+    """
+    forms = words.toDF("form")
+    offers = with_plurals(forms.withColumn("lemma", F.col("form")))
+    return lemma_table(offers.join(forms, "form", "left_semi"))

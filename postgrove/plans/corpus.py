@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from postgrove.jobs.corpus import vet_dumps
 from postgrove.plans import inputs
 from postgrove.runtime import new_folder, spread
-from postgrove.sources.csv_posts import parse_records, read_posts, well_formed, write_posts
+from postgrove.sources.csv_files import read_posts
+from postgrove.sources.csv_posts import parse_records, well_formed, write_posts
 from postgrove.sources.tables import read_table
 
 

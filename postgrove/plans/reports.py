@@ -8,6 +8,7 @@ from postgrove.clustering import scoring
 from postgrove.clustering.centre_table import CentreTable, centre_entries
 from postgrove.clustering.classifier import Classifier
 from postgrove.jobs.clustering import write_word_report
+from postgrove.jobs.reports import post_map
 from postgrove.operators import cluster_reports
 from postgrove.plans import inputs
 from postgrove.runtime import new_folder, spread
@@ -104,3 +105,13 @@ def cluster_centre_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms behind the ten heaviest buckets of each centre."""
     clustered = inputs.clustered(spark, data_dir)
     return cluster_reports.name_heaviest_buckets(centre_entries(clustered), clustered)
+
+
+def cluster_word_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each cluster's top words occur together, to tell subjects from mixed bags."""
+    return cluster_reports.word_coherence(inputs.clustered(spark, data_dir))
+
+
+def cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's coordinates along the two main directions, for plotting the clustering."""
+    return post_map(inputs.clustered(spark, data_dir)).select("row_id", "prediction", "x", "y")

@@ -157,3 +157,38 @@ WITH {_CENTRES},
     )
 SELECT * FROM heaviest LEFT JOIN names USING (prediction, bucket)
 """
+
+_TOP_WORDS = f"""(
+    SELECT prediction, token, {rank("count(*) DESC, token", "prediction")}
+    FROM {CLUSTERED_TOKENS} GROUP BY prediction, token QUALIFY rank <= 10
+)"""
+
+CLUSTER_WORD_COHERENCE = f"""
+WITH top AS {_TOP_WORDS},
+    holders AS (SELECT token, list(DISTINCT row_id) AS ids FROM {CLUSTERED_TOKENS} GROUP BY ALL),
+    words AS (FROM top JOIN holders USING (token)),
+    pairs AS (
+        SELECT prediction, len(list_intersect(a.ids, b.ids)) / n AS p,
+            CASE p WHEN 0 THEN -1 WHEN 1 THEN 1
+                ELSE ln(p / (len(a.ids) / n * len(b.ids) / n)) / -ln(p) END AS score
+        FROM words a JOIN words b USING (prediction), (SELECT count(*) AS n FROM clustered_posts)
+        WHERE a.token < b.token
+    )
+SELECT prediction, count(p)::INT AS n_pairs, (count(*) FILTER (p > 0))::INT AS n_seen,
+    CASE WHEN abs(avg(score)) < 1e-9 THEN 0 ELSE avg(score) END AS coherence
+FROM (SELECT DISTINCT prediction FROM clustered_posts) LEFT JOIN pairs USING (prediction)
+GROUP BY prediction
+"""
+
+CLUSTER_SUMMARY = f"""
+SELECT prediction, n_posts, n_users, top_words, wss, silhouette
+FROM ({CLUSTER_WSS})
+JOIN (SELECT prediction, count(DISTINCT user_id) AS n_users FROM clustered_posts GROUP BY ALL)
+    USING (prediction)
+JOIN (
+    SELECT prediction, string_agg(token, ' ' ORDER BY rank) AS top_words
+    FROM {_TOP_WORDS} GROUP BY ALL
+) USING (prediction)
+JOIN (SELECT prediction, avg(silhouette) AS silhouette FROM ({POST_SILHOUETTES}) GROUP BY ALL)
+    USING (prediction)
+"""

@@ -44,7 +44,7 @@ def matched_keywords(text: str, column: str, source: str) -> str:
     return f"coalesce(len(list_intersect({words}, {keywords})), 0)"
 
 
-def cleaning(source: str) -> str:
+def cleaning(source: str, lexicon: str = "lemma_lexicon") -> str:
     """Tables of one row per token, named ``source`` plus a suffix, for each cleaning stage.
 
     ``_split`` has ``form``; ``_lemmas``, ``_unstopped`` and ``_tokens`` also have ``token``. All
@@ -66,7 +66,7 @@ def cleaning(source: str) -> str:
         SELECT s.*, coalesce(lemma, form) AS token
         FROM {source}_split s LEFT JOIN (
             SELECT form, first(lemma ORDER BY length(lemma), lemma) AS lemma
-            FROM lemma_lexicon GROUP BY form
+            FROM {lexicon} GROUP BY form
         ) USING (form)
     ),
     {source}_unstopped AS (SELECT * FROM {source}_lemmas WHERE token NOT IN ({STOP_LIST})),

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postgrove.functions import text
-from postgrove.operators.cleaning import drop_empty, lemmatize, split_posts
+from postgrove.operators.cleaning import Cleaner, corpus_lexicon, drop_empty, lemmatize, split_posts
 from postgrove.operators.lemmas import lemmas_by_endings
 from postgrove.operators.vocabulary import term_counts
 from postgrove.plans import inputs
-from postgrove.runtime import spread
-from postgrove.sources.tables import read_table
+from postgrove.runtime import new_folder, spread
+from postgrove.sources.tables import read_table, write_table
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,14 @@ def clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.tokens_as_text(cleaned.withColumn("n_tokens", F.size("tokens")))
 
 
+def clean_with_corpus_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a lexicon made from the corpus's own words, and clean every post with it."""
+    posts = inputs.posts(spark, data_dir)
+    lexicon = write_table(corpus_lexicon(posts), new_folder(spark, "lexicon"))
+    cleaner = Cleaner(read_table(spark, data_dir, "stop_words"), lexicon)
+    return inputs.tokens_as_text(cleaner.clean_counting_lemmas(posts))
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts, tokens and distinct tokens that are left after each cleaning stage."""
     return inputs.cleaner(spark, data_dir).funnel(inputs.posts(spark, data_dir))

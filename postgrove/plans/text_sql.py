@@ -65,3 +65,16 @@ STRINGIFY_TOKENS = """
 SELECT row_id, user_id, '[' || array_to_string(tokens, ',') || ']' AS token_string
 FROM post_features
 """
+
+_OWN_LEXICON = f"""(
+    SELECT form, left(form, length(form) - length(plural)) || singular AS lemma
+    FROM (SELECT DISTINCT form FROM posts_split), (VALUES ('', ''), {_ENDINGS}) e(plural, singular)
+    WHERE ends_with(form, plural) AND lemma IN (SELECT form FROM posts_split)
+)"""
+
+CLEAN_WITH_CORPUS_LEXICON = f"""
+WITH {cleaning("posts", _OWN_LEXICON)}
+SELECT post_id, user_id, string_agg(token, ' ' ORDER BY position) AS tokens,
+    (count(*) FILTER (token <> form))::INT AS n_changed
+FROM posts_tokens GROUP BY row_id, post_id, user_id
+"""

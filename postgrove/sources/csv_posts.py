@@ -1,20 +1,17 @@
-"""Posts as CSV: post id, user id and text, in files or as single unparsed records."""
+"""Posts as CSV: writing post id, user id and text, and parsing single records strictly."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postgrove.functions.arrays import evaluated_once
 from postgrove.functions.text import is_blank
-from postgrove.sources.tables import SCHEMAS
 
 COLUMNS = ("post_id", "user_id", "text")
-STRING_SCHEMA = "post_id string, user_id string, text string"
 
-# RFC 4180 quoting with nothing trimmed. Naming the record separator keeps Spark from guessing
-# one and then rewriting the line breaks inside texts to match it. Naming the escape's own escape
-# keeps it from taking NUL characters for that, and dropping them.
+# RFC 4180 quoting with nothing trimmed. Naming the escape's own escape keeps Spark from taking NUL
+# characters for that.
 DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -30,25 +27,8 @@ _INTEGER = r'\A("?)-?[0-9]+\1\z'
 _EMPTY_FIELDS = ["", '""']
 
 
-def read_posts(
-    spark: SparkSession,
-    path: str,
-    header: bool = False,
-    as_strings: bool = False,
-    line_breaks: bool = True,
-) -> DataFrame:
-    """Read CSV files of posts; an empty text is null, and so is an id that is no integer.
-
-    The columns have the same names with and without a header. As long as texts may hold
-    ``line_breaks``, a file can't be split among tasks, so a large corpus should consist of many
-    files. Turn that off for large files with one post per line.
-    """
-    reader = spark.read.schema(STRING_SCHEMA if as_strings else SCHEMAS["posts"])
-    return reader.options(header=header, multiLine=line_breaks, **DIALECT).csv(path)
-
-
 def write_posts(posts: DataFrame, path: str, header: bool = False, append: bool = False) -> None:
-    """Write posts as CSV files from which ``read_posts`` recovers every character."""
+    """Write posts as CSV files from which ``csv_files.read_posts`` recovers every character."""
     writer = posts.select(*COLUMNS).write.mode("append" if append else "errorifexists")
     writer.options(header=header, **DIALECT).csv(path)
 
@@ -62,6 +42,13 @@ def _integer(field: Column) -> Column:
     return F.when(field.rlike(_INTEGER), F.trim(field, F.lit('"')).try_cast("bigint"))
 
 
+def has_good_ids(fields: Column) -> Column:
+    """Whether the first of some raw fields is a 64-bit integer, and the second one too or empty."""
+    post_id, user_id = F.get(fields, 0), F.get(fields, 1)
+    has_user = _integer(user_id).isNotNull() | user_id.isin(_EMPTY_FIELDS)
+    return _integer(post_id).isNotNull() & has_user
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Parse each ``csv_record`` strictly and on its own, adding the post's columns and ``reason``.
 

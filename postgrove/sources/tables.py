@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
@@ -87,11 +88,35 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """A feature or predictions table; ``features`` stored as MLlib vectors are converted."""
-    rows = spark.read.parquet(path)
-    if "features" not in rows.columns:
-        raise ValueError(f"{path} is no feature table: it has no column named features")
+@dataclass(frozen=True)
+class ColumnNames:
+    """What a feature or predictions table from another tool calls the library's columns."""
+
+    user_id: str = "user_id"
+    tokens: str = "tokens"
+    features: str = "features"
+    prediction: str = "prediction"
+
+    def adopt(self, rows: DataFrame) -> DataFrame:
+        """Give a stored table the library's names; other columns with those names are dropped."""
+        renames = {own: usual for usual, own in asdict(self).items() if own in rows.columns}
+        return _renamed(rows.drop(*set(renames.values()) - set(renames)), renames)
+
+    def restore(self, rows: DataFrame) -> DataFrame:
+        """Give a result the names of the table that it came from."""
+        return _renamed(rows, asdict(self))
+
+
+def _renamed(rows: DataFrame, renames: dict[str, str]) -> DataFrame:
+    return rows.toDF(*(renames.get(name, name) for name in rows.columns))
+
+
+def read_features(spark: SparkSession, path: str, names: ColumnNames = ColumnNames()) -> DataFrame:
+    """A feature or predictions table under the library's names; MLlib vectors are converted."""
+    stored = spark.read.parquet(path)
+    if names.features not in stored.columns:
+        raise ValueError(f"{path} is no feature table: it has no column named {names.features}")
+    rows = names.adopt(stored)
     if isinstance(rows.schema["features"].dataType, VectorUDT):
         return rows.withColumn("features", vectors.from_ml(F.col("features")))
     return rows

@@ -1,5 +1,6 @@
 """Building small tables, comparing results, and brute-force arithmetic to compare them with."""
 
+import re
 from datetime import UTC, datetime
 
 import numpy as np
@@ -48,6 +49,24 @@ def stored_rows(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def read_csv_line_by_line(content):
+    """Post id, user id, text and rejected line for each outcome of reading a file in order."""
+    record = re.compile(
+        r'''("?)(-?[0-9]+)\1,("?)(-?[0-9]+)?\3,(?:"((?:[^"]|"")*+)"|([^",\r\n]*))\r?\n'''
+    )
+    position = 0
+    while position < len(content):
+        found = record.match(content, position)
+        ids = [text and int(text) for text in found.group(2, 4)] if found else []
+        if found and all(-(2**63) <= (value or 0) < 2**63 for value in ids):
+            yield *ids, (found[5] or found[6] or "").replace('""', '"') or None, None
+            position = found.end()
+        else:
+            end = content.index("\n", position)
+            yield None, None, None, content[position:end].removesuffix("\r")
+            position = end + 1
+
+
 def vector_table(spark, points, labels=None):
     """Dense points as a predictions table whose ``row_id`` is a point's position."""
     rows = []

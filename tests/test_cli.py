@@ -3,11 +3,12 @@
 import json
 
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from postgrove import cli
 from postgrove.jobs.reports import REPORTS
 from postgrove.sources.tables import table_path
-from tests.support import blobs, rows_of, vector_table
+from tests.support import assert_same_rows, blobs, rows_of, vector_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -96,6 +97,45 @@ def test_command_writes_its_table(spark, data_dir, tmp_path, command, inputs, wr
     assert not spark.read.parquet(str(tmp_path / "out" / written)).isEmpty()
 
 
+def test_table_of_another_tool_is_reported_on_and_clustered(spark, tmp_path):
+    table, options = tmp_path / "table", ["--user-column", "_c1", "--tokens-column", "words"]
+    rows = [
+        (1, ["b", "a"], Vectors.dense([1.0, 0.0]), 0),
+        (None, ["c", "c"], Vectors.sparse(2, [0], [3.0]), 0),
+        *[(2, ["z"], Vectors.sparse(2, [1], [2.0]), 4)] * 2,
+    ]
+    names = ["_c1", "words", "features", "prediction"]
+    spark.createDataFrame(rows, names).write.parquet(str(table))
+    assert run("report", "summary", table, "--save", tmp_path / "summary", *options) == 0
+    summary = [(0, 2, 1, "c a b", 2.0, (1 / 5 + 9 / 13) / 2), (4, 2, 1, "z", 0.0, 1.0)]
+    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "summary"))), summary)
+
+    topics = ["cluster", "lda", table, tmp_path, "--k", 2, "--max-iter", 2, "--word-report"]
+    assert run(*topics, *options) == 0
+    predictions = spark.read.parquet(str(tmp_path / "predictions"))
+    assert predictions.columns == [*names, "share"]
+
+
+def test_corpus_is_lemmatized_without_a_lexicon(spark, tmp_path):
+    corpus = tmp_path / "posts.csv"
+    corpus.write_text("1,1,gardens and stories\n2,1,garden story\n")
+    assert run("features", corpus, tmp_path / "features") == 0
+    tokens = rows_of(spark.read.parquet(str(tmp_path / "features")).select("tokens"))
+    assert tokens == [(["garden", "story"],)] * 2
+    assert run("lexicon", corpus, tmp_path / "lexicon") == 0
+    lexicon = dict(rows_of(spark.read.parquet(str(tmp_path / "lexicon"))))
+    assert lexicon == {"gardens": "garden", "stories": "story"}
+
+
+def test_dumps_can_be_csv_files(spark, tmp_path, capsys):
+    dump = tmp_path / "dump.csv"
+    dump.write_text('1,1,"two\nlines"\nbroken\n')
+    assert run("import-csv", dump, tmp_path / "imported") == 0
+    assert run("vet-dumps", dump, tmp_path / "vetted", "--csv") == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "dump.csv|1|1|" in shown and "|dump.csv|fields|1|" in shown
+
+
 def test_ready_made_query_can_be_saved(spark, data_dir, tmp_path):
     assert run("query", "cluster_sizes", data_dir, "--save", tmp_path / "sizes") == 0
     shares = [row.share for row in spark.read.parquet(str(tmp_path / "sizes")).collect()]

@@ -12,7 +12,8 @@ from postgrove.operators.tfidf import densify, fit_tfidf
 from postgrove.operators.vocabulary import estimate_vocabulary_size, vocabulary_size
 from postgrove.plans.corpus_sql import READ_DUMP_RECORDS
 from postgrove.plans.text_sql import CLEAN_POSTS
-from postgrove.sources.csv_posts import read_posts, write_posts
+from postgrove.sources.csv_files import read_posts
+from postgrove.sources.csv_posts import write_posts
 from postgrove.sources.tables import SCHEMAS, local_table, read_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, vector_table
 
@@ -82,8 +83,9 @@ def test_slices_are_nested_parts_of_the_complete_table(spark, corpus, cleaner, t
 
 
 def test_quick_features_count_empty_tokens_and_blank_posts(spark, tmp_path):
-    (tmp_path / "posts.csv").write_text('id,user,text\n1,1," A  b, a "\n2,1," "\n3,1,\n4,,a\n')
-    rows = sorted(features.quick_features(spark, str(tmp_path), header=True).collect())
+    corpus, output = tmp_path / "posts.csv", str(tmp_path / "out")
+    corpus.write_bytes(b'id,user,text\n1,1," A  b, a "\n2,1," "\n3,1,\r\n4,,a\r\n')
+    rows = sorted(features.quick_features(spark, str(corpus), output, header=True).collect())
     assert [row.post_id for row in rows] == ["1", "2", "4"]
     assert_tfidf([["", "a", "", "b,", "a"], [], ["a"]], [row.features for row in rows], 20, 0)
 

@@ -10,7 +10,7 @@ import string
 from pyspark.sql import functions as F
 
 from postgrove.functions import text
-from postgrove.sources import csv_posts
+from postgrove.sources import csv_files, csv_posts
 from postgrove.sources.messages import parse_messages
 from postgrove.sources.tables import SCHEMAS, local_table
 from tests.support import rows_of
@@ -42,7 +42,7 @@ def test_csv_round_trip(spark, tmp_path):
     rows = [(i, 1, value) for i, value in enumerate(random_strings(CSV_PIECES))]
     path = str(tmp_path / "corpus")
     csv_posts.write_posts(local_table(spark, rows, SCHEMAS["posts"]), path)
-    assert sorted(rows_of(csv_posts.read_posts(spark, path))) == rows
+    assert sorted(rows_of(csv_files.read_posts(spark, path))) == rows
 
 
 def test_records_from_another_csv_writer(spark, tmp_path):
@@ -53,8 +53,8 @@ def test_records_from_another_csv_writer(spark, tmp_path):
         records.append(line.getvalue().removesuffix("\r\n"))
     parsed = csv_posts.parse_records(local_table(spark, list(zip(records)), "csv_record string"))
     assert sorted(rows_of(csv_posts.well_formed(parsed))) == rows
-    (tmp_path / "posts.csv").write_bytes("\n".join(records).encode())
-    assert sorted(rows_of(csv_posts.read_posts(spark, str(tmp_path)))) == rows
+    (tmp_path / "posts.csv").write_bytes("".join(f"{r}\r\n" for r in records).encode())
+    assert sorted(rows_of(csv_files.read_posts(spark, str(tmp_path)))) == rows
 
 
 def expected_outcome(payload):

@@ -6,10 +6,9 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from postgrove.runtime import BROADCAST_LIMIT_SETTING
-from postgrove.sources import csv_posts
+from postgrove.sources import csv_files, csv_posts
 from postgrove.sources.folders import batch_ids, write_batch_once
-from postgrove.sources.incremental import MergedTable
+from postgrove.sources.incremental import BatchLog, MergedTable
 from postgrove.sources.messages import parse_messages, view_captured
 from postgrove.sources.tables import SCHEMAS, local_table, read_features
 from tests.odd_rows import PAYLOADS, RECORDS, TEXTS
@@ -23,15 +22,7 @@ def test_csv_round_trip_keeps_every_character(spark, tmp_path, header):
     path = str(tmp_path / "corpus")
     csv_posts.write_posts(local_table(spark, rows, SCHEMAS["posts"]), path, header)
     expected = [(post_id, user_id, text or None) for post_id, user_id, text in rows]
-    assert_same_rows(rows_of(csv_posts.read_posts(spark, path, header)), expected)
-
-
-def test_file_with_one_post_per_line_is_split_among_tasks(spark, tmp_path, configure):
-    (tmp_path / "posts.csv").write_text("".join(f'{i},7,"a, ""b"""\n' for i in range(500)))
-    configure("spark.sql.files.maxPartitionBytes", "1000")
-    posts = csv_posts.read_posts(spark, str(tmp_path), line_breaks=False)
-    assert posts.rdd.getNumPartitions() > 1
-    assert_same_rows(rows_of(posts), [(i, 7, 'a, "b"') for i in range(500)])
+    assert_same_rows(rows_of(csv_files.read_posts(spark, path, header)), expected)
 
 
 def test_records_are_parsed_strictly(spark):
@@ -74,24 +65,49 @@ def test_failed_batch_stays_invisible_and_can_be_written_again(spark, tmp_path):
     assert spark.read.parquet(location).count() == 2
 
 
-@pytest.mark.parametrize("broadcast_limit", ["1", "1000"])
-def test_merged_table_ignores_repeats_and_compacts(spark, tmp_path, configure, broadcast_limit):
-    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
-    schema = "key string, n bigint"
+def test_half_moved_batch_is_invisible_and_is_written_again(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "batch=0"))
+    log = BatchLog(spark, str(tmp_path), "id bigint")
+    assert log.batch_ids() == rows_of(log.read()) == []
+    assert log.append(0, spark.range(3)) and not log.append(0, spark.range(9))
+    assert sorted(rows_of(log.read())) == [(0,), (1,), (2,)]
+
+
+def counts_by_key(spark, path):
+    """A table of counts that is partitioned by the length of the key."""
 
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    def counts(**by_key):
-        return local_table(spark, list(by_key.items()), schema)
+    return MergedTable(spark, str(path), "key string, n bigint", F.length("key"), add_up, 2)
+
+
+def counts(spark, **by_key):
+    return local_table(spark, list(by_key.items()), "key string, n bigint")
+
 
-    table = MergedTable(spark, str(tmp_path), schema, "key", add_up, compact_every=2)
+def test_merged_table_ignores_repeats_compacts_and_expires(spark, tmp_path):
+    table = counts_by_key(spark, tmp_path)
     assert rows_of(table.read()) == []
-    table.initialize(counts(a=1, untouched=4))
-    table.initialize(counts(a=100))
-    for batch_id in (0, 0, 1, 0, 5):
-        table.apply(batch_id, counts(a=2, b=3))
-    assert sorted(rows_of(table.read())) == [("a", 7), ("b", 9), ("untouched", 4)]
-    assert table.snapshots.batch_ids()[-1] == 1
+    counts_by_key(spark, tmp_path).initialize(counts(spark, a=1, untouched=4))
+    table.initialize(counts(spark, a=100))
+    for batch_id in (0, 0, 1, 0, 5, 6, 7):
+        table.apply(batch_id, counts(spark, a=2, b=3))
+    assert sorted(rows_of(table.read())) == [("a", 11), ("b", 15), ("untouched", 4)]
+    pieces = {piece.parent.name for piece in tmp_path.glob("changes/*/part=1")}
+    assert pieces == {"batch=-1", "batch=1", "batch=5", "batch=6", "batch=7"}
     with pytest.raises(ValueError, match="can't follow"):
-        table.apply(3, counts(a=1))
+        table.apply(3, counts(spark, a=1))
+
+
+def test_batch_neither_reads_nor_rewrites_other_partitions(spark, tmp_path):
+    table = counts_by_key(spark, tmp_path)
+    table.initialize(counts(spark, a=1, untouched=4))
+    (other,) = tmp_path.glob("changes/*/part=9/*.parquet")
+    content = other.read_bytes()
+    other.write_bytes(b"made unreadable for the test")
+    for batch_id in range(3):
+        table.apply(batch_id, counts(spark, a=1))
+    assert list(tmp_path.glob("changes/*/part=9/*.parquet")) == [other]
+    other.write_bytes(content)
+    assert sorted(rows_of(table.read())) == [("a", 4), ("untouched", 4)]
