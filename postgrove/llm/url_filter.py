@@ -26,8 +26,8 @@ def declared_aliases(
     Add a crawler's log of HTTP redirects to these with ``union``.
     """
     found = pages.select(url_column, F.explode(declared_targets(F.col(html_column))))
-    target = resolve(F.col("url"), F.col("reference")).alias("target")
-    return found.toDF("url", "reference").select("url", target)
+    target = resolve(F.col("url"), F.col("href")).alias("target")
+    return found.toDF("url", "href").select("url", target)
 
 
 def filter_urls(

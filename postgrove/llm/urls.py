@@ -36,7 +36,7 @@ def address_of(url: Column) -> Column:
 
 
 def declared_targets(html: Column) -> Column:
-    """The references in a page's canonical link and refresh redirect, as an array."""
+    """The unresolved targets of a page's canonical link and refresh redirect, as an array."""
 
     def find(live: Column) -> Column:
         canonical = F.regexp_extract(live, _CANONICAL_TAG, 0)
@@ -47,23 +47,23 @@ def declared_targets(html: Column) -> Column:
         )
 
     found = F.flatten(F.transform(F.array(F.regexp_replace(html, _INERT_HTML, "")), find))
-    references = F.transform(F.array_remove(found, ""), lambda r: F.regexp_replace(r, "&amp;", "&"))
-    return F.when(html.rlike(f"{_CANONICAL_TAG}|{_REFRESH_TAG}"), references)
+    hrefs = F.transform(F.array_remove(found, ""), lambda r: F.regexp_replace(r, "&amp;", "&"))
+    return F.when(html.rlike(f"{_CANONICAL_TAG}|{_REFRESH_TAG}"), hrefs)
 
 
-def resolve(base: Column, reference: Column) -> Column:
-    """The absolute URL that ``reference`` means on the page at ``base``."""
+def resolve(base: Column, href: Column) -> Column:
+    """The absolute URL that ``href`` means on the page at ``base``."""
     origin, path = F.regexp_extract(base, r"^[^/?#]*://[^/?#]*", 0), path_of(base)
-    own_path = F.regexp_extract(reference, r"^[^?#]*", 0)
+    own_path = F.regexp_extract(href, r"^[^?#]*", 0)
     folder = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)))
     merged = F.concat(F.coalesce(F.nullif(folder, F.lit("")), F.lit("/")), own_path)
-    target = _without_dot_segments(F.when(reference.startswith("/"), own_path).otherwise(merged))
+    target = _without_dot_segments(F.when(href.startswith("/"), own_path).otherwise(merged))
     return (
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(F.substring_index(base, "//", 1), reference))
-        .when(reference.startswith("#"), base)
-        .when(reference.startswith("?"), F.concat(origin, path, reference))
-        .otherwise(F.concat(origin, target, F.regexp_replace(reference, r"^[^?#]*", "")))
+        F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), href)
+        .when(href.startswith("//"), F.concat(F.substring_index(base, "//", 1), href))
+        .when(href.startswith("#"), base)
+        .when(href.startswith("?"), F.concat(origin, path, href))
+        .otherwise(F.concat(origin, target, F.regexp_replace(href, r"^[^?#]*", "")))
     )
 
 

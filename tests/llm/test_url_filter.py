@@ -75,9 +75,9 @@ def test_aliases_are_read_from_canonical_links_and_refreshes(table):
     assert [row.target for row in declared_aliases(rows).collect()] == sum(pages.values(), [])
 
 
-def test_references_resolve_as_in_the_standard_library(table):
-    references = "g ./g g/ /g //g ?y g?y#s . .. ../g ../../../g g/../h /./g https://o/p".split()
-    pairs = [(base, ref) for base in ("http://a/b/c/d?q", "https://a") for ref in references]
+def test_relative_links_resolve_as_in_the_standard_library(table):
+    hrefs = "g ./g g/ /g //g ?y g?y#s . .. ../g ../../../g g/../h /./g https://o/p".split()
+    pairs = [(base, href) for base in ("http://a/b/c/d?q", "https://a") for href in hrefs]
     resolved = table(pairs, ALIAS_SCHEMA).select(resolve(F.col("url"), F.col("target")))
     assert [url for (url,) in resolved.collect()] == [urljoin(*pair) for pair in pairs]
 
