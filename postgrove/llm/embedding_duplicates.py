@@ -3,7 +3,8 @@
 Equal vectors are reduced to one first. In every table a vector is the host of its own bucket and a
 guest of all that it probes. A task multiplies a bucket's hosts with its guests; a crowded bucket is
 cut into tiles of bounded size that together cover the same pairs. A pair counts only where it first
-meets, so tasks return link counts and a spanning forest, and never the pairs themselves.
+meets, so tasks return link counts and a spanning forest, and never the pairs themselves. The
+members of a tight crowd of near copies are counted as a clique and never meet at all.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postgrove.llm.cliques import NO_CLIQUE, as_matrix, directions_by_length, with_cliques
 from postgrove.llm.components import connected_components
 from postgrove.llm.cross_polytope import CrossPolytopeHash, is_probed
 from postgrove.llm.frames import attach, broadcast_if_small, lookup_table
@@ -61,7 +63,10 @@ def find_embedding_duplicates(
     vectors = _usable(rows.select(F.col(id_column).cast("bigint"), vector_column))
     groups = vectors.groupBy("vector").agg(F.min("id"), F.count_distinct("id"))
     distinct = materialize(groups.toDF("vector", "first", "copies"))
-    found = materialize(_verify(_tiles(_hashed(distinct, settings), settings), settings))
+    first_home = _bucket(F.col("probes")[0])
+    hashed = _hashed(distinct, settings)
+    hashed = with_cliques(hashed, first_home, settings.tile_size, settings.threshold)
+    found = materialize(_verify(_tiles(hashed, settings), settings).union(_within_cliques(hashed)))
 
     copied = lookup_table(distinct.where(F.col("copies") > 1))
     copies = materialize(vectors.join(copied, "vector").select("id", "first", "copies").distinct())
@@ -95,10 +100,8 @@ def _width(length: int) -> int:
     return max(MIN_WIDTH, 1 << (length - 1).bit_length())
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length as rows, scaled by exact powers of two so that no product overflows."""
-    matrix = pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+def _bucket(probe: Column) -> Column:
+    return F.xxhash64(probe, F.size("vector"))
 
 
 def _hashed(distinct: DataFrame, settings: EmbeddingSettings) -> DataFrame:
@@ -111,41 +114,70 @@ def _hashed(distinct: DataFrame, settings: EmbeddingSettings) -> DataFrame:
         hashes[family.width] = family.with_recall(settings.threshold, settings.recall)
 
     def probes(vectors: pa.Array) -> pa.Array:
-        lengths, found = vectors.value_lengths().to_numpy(), {}
-        for size in np.unique(lengths).tolist():
-            same = np.flatnonzero(lengths == size)
-            buckets = hashes[_width(size)].probes(_matrix(vectors.take(same)))
-            found.update(zip(same.tolist(), buckets.reshape(len(same), -1)))
+        found = {}
+        for positions, units in directions_by_length(vectors):
+            buckets = hashes[_width(units.shape[1])].probes(units)
+            found.update(zip(positions.tolist(), buckets.reshape(len(units), -1)))
         return pa.array([found[i] for i in range(len(vectors))], pa.list_(pa.int64()))
 
     probes_of = F.arrow_udf(probes, "array<bigint>")
     return materialize(distinct.withColumn("probes", probes_of("vector")))
 
 
+def _within_cliques(hashed: DataFrame) -> DataFrame:
+    """What ``_verify`` would return for the pairs within each clique."""
+    members = hashed.where(F.col("clique") != NO_CLIQUE).select("first", "copies", "clique")
+    totals = F.sum("copies").alias("n"), F.min("first").alias("root")
+    cliques = members.groupBy("clique").agg(*totals)
+    # There are at most MAX_CENTRES cliques.
+    counted = members.join(F.broadcast(cliques), "clique")
+    return counted.select("first", F.col("n") - F.col("copies"), "root")
+
+
+def _grids(visits: DataFrame, tile_size: int) -> DataFrame:
+    """For each crowded bucket its largest clique, the ``core``, and how to cut it into blocks."""
+    groups = visits.groupBy("bucket", "clique").agg(
+        F.count("*").alias("guests"), F.count_if("is_home").alias("hosts")
+    )
+    core = F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("guests", "hosts", "clique")))
+    blocks = []
+    for role in ("hosts", "guests"):
+        in_core = F.ifnull(core[role], F.lit(0))
+        blocks.append(F.ceil(in_core / tile_size).alias(f"core_{role}"))
+        blocks.append(F.ceil((F.sum(role) - in_core) / tile_size).alias(f"other_{role}"))
+    is_crowded = (F.sum("guests") > tile_size).alias("is_crowded")
+    grids = groups.groupBy("bucket").agg(core["clique"].alias("core"), is_crowded, *blocks)
+    return lookup_table(grids.where("is_crowded"))
+
+
+def _axis(role: str) -> tuple[Column, Column, Column]:
+    """Along a grid's hosts or guests: a vector's block, the blocks that it meets, and all blocks.
+
+    The core's blocks come last, and its members needn't meet them.
+    """
+    n_core = F.ifnull(f"core_{role}", F.lit(0))
+    n_other = F.greatest(f"other_{role}", F.lit(1))
+    in_core, lot = F.col("clique") == F.col("core"), F.xxhash64("first", F.lit(role))
+    in_core_block = n_other + F.pmod(lot, F.greatest(n_core, F.lit(1)))
+    own = F.when(in_core, in_core_block).otherwise(F.pmod(lot, n_other))
+    return own, F.when(in_core, n_other).otherwise(n_other + n_core), n_other + n_core
+
+
 def _tiles(hashed: DataFrame, settings: EmbeddingSettings) -> DataFrame:
-    """Send a host to a row of its bucket's grid of tiles, and a guest to a column."""
+    """Send a host along a row of its bucket's grid of tiles, and a guest along a column."""
     visits = hashed.select("*", F.posexplode("probes").alias("place", "probe")).withColumns(
-        {
-            "bucket": F.xxhash64("probe", F.size("vector")),
-            "is_home": F.col("place") % settings.n_probes == 0,
-        }
-    )
-    grids = visits.groupBy("bucket").agg(
-        F.ceil(F.count_if("is_home") / settings.tile_size).alias("n_rows"),
-        F.ceil(F.count("*") / settings.tile_size).alias("n_columns"),
+        {"bucket": _bucket(F.col("probe")), "is_home": F.col("place") % settings.n_probes == 0}
     )
-    crowded = lookup_table(grids.where(F.col("n_columns") > 1))
-    n_rows, n_columns = (F.greatest(name, F.lit(1)) for name in ("n_rows", "n_columns"))
-    row, column = F.pmod(F.xxhash64("first"), n_rows), F.pmod(F.hash("first"), n_columns)
-    as_guest = F.sequence(column, n_rows * n_columns - 1, n_columns)
-    as_host = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
+    (row, rows_met, _), (column, columns_met, width) = _axis("hosts"), _axis("guests")
+    as_guest = F.sequence(column, rows_met * width - 1, width)
+    as_host = F.sequence(row * width, row * width + columns_met - 1)
     tiles = F.when(F.col("is_home"), F.array_union(as_guest, as_host)).otherwise(as_guest)
-    placed = visits.join(crowded, "bucket", "left").withColumn("tile", F.explode(tiles))
-    return placed.select(
-        *("bucket", "tile", "first", "copies", "vector", "probes"),
+    gridded = visits.join(_grids(visits, settings.tile_size), "bucket", "left")
+    return gridded.withColumn("tile", F.explode(tiles)).select(
+        *("bucket", "tile", "first", "copies", "clique", "vector", "probes"),
         F.floor(F.col("place") / settings.n_probes).alias("table"),
-        (F.col("is_home") & (F.floor(F.col("tile") / n_columns) == row)).alias("is_host"),
-        (F.col("tile") % n_columns == column).alias("is_guest"),
+        (F.col("is_home") & (F.floor(F.col("tile") / width) == row)).alias("is_host"),
+        (F.col("tile") % width == column).alias("is_guest"),
     )
 
 
@@ -167,7 +199,8 @@ def _verify(tiles: DataFrame, settings: EmbeddingSettings) -> DataFrame:
 
 def _close_pairs(tile: pa.Table, settings: EmbeddingSettings) -> Iterator[tuple[np.ndarray, ...]]:
     """The hosts and guests of a tile that are close enough and meet here for the first time."""
-    vectors, ids = _matrix(tile["vector"]), tile["first"].to_numpy()
+    vectors = as_matrix(tile["vector"])
+    ids, cliques = tile["first"].to_numpy(), tile["clique"].to_numpy()
     squares = np.einsum("ij,ij->i", vectors, vectors)
     probes = pc.list_flatten(tile["probes"]).to_numpy().reshape(len(ids), -1, settings.n_probes)
     all_hosts, all_guests = (np.flatnonzero(tile[role]) for role in ("is_host", "is_guest"))
@@ -178,6 +211,8 @@ def _close_pairs(tile: pa.Table, settings: EmbeddingSettings) -> Iterator[tuple[
         lengths = np.sqrt(np.outer(squares[hosts], squares[all_guests]))
         i, j = np.nonzero(vectors[hosts] @ guest_columns / lengths >= settings.threshold)
         hosts, guests = hosts[i], all_guests[j]
+        is_counted = (cliques[hosts] == cliques[guests]) & (cliques[hosts] != NO_CLIQUE)
+        hosts, guests = hosts[~is_counted], guests[~is_counted]
         for table in earlier_tables:
             met = is_probed(table[hosts], table[guests]) | is_probed(table[guests], table[hosts])
             hosts, guests = hosts[~met], guests[~met]

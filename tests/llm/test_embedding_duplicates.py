@@ -1,10 +1,12 @@
 """Links and components of embeddings agree with comparing all pairs."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from postgrove.llm import embedding_duplicates
 from postgrove.llm.cross_polytope import CrossPolytopeHash, hadamard, is_probed
 from postgrove.llm.embedding_duplicates import EmbeddingSettings, find_embedding_duplicates
 from tests.llm.prose import components
@@ -24,11 +26,11 @@ def at_cosine(vectors, cosine, draw):
 
 @pytest.fixture(scope="module")
 def vectors():
-    """Singles, pairs on both sides of the threshold, chains, a dense crowd and exact copies."""
+    """Singles, pairs on both sides of the threshold, chains, a frayed crowd and exact copies."""
     draw = np.random.default_rng(0)
     singles = unit(draw.normal(size=(400, 48)))
     partners = at_cosine(singles[:150], draw.uniform(0.86, 0.96, (150, 1)), draw)
-    crowd = at_cosine(np.tile(singles[-1], (250, 1)), 0.955, draw)
+    crowd = at_cosine(np.tile(singles[-1], (250, 1)), draw.uniform(0.94, 1, (250, 1)), draw)
     parts = [singles, partners, at_cosine(partners[:50], 0.93, draw), crowd, crowd[[0] * 60]]
     return draw.permutation(np.vstack([*parts, 3 * singles[:5], singles[200:203]]))
 
@@ -49,6 +51,24 @@ def test_agrees_with_brute_force_however_buckets_are_tiled(table, vectors, as_if
     assert all(row.kept == (row.vec_id == row.component_id) for row in whole)
 
 
+def test_tight_crowd_is_counted_without_meeting_itself(table, monkeypatch):
+    draw, n_seats, verify = np.random.default_rng(1), [], embedding_duplicates._verify
+    singles = unit(draw.normal(size=(100, 64)))
+    crowd = at_cosine(np.tile(singles[0], (3000, 1)), 0.995, draw)
+
+    def watched(tiles, settings):
+        n_seats.append(tiles.where("first >= 100").count())
+        return verify(tiles, settings)
+
+    monkeypatch.setattr(embedding_duplicates, "_verify", watched)
+    rows = table(enumerate(np.vstack([singles, crowd]).tolist()), SCHEMA)
+    found = find_embedding_duplicates(rows, EmbeddingSettings(tile_size=100))
+    outcomes = Counter(map(tuple, found.select("n_links", "kept").collect()))
+    assert outcomes == {(3000, True): 1, (3000, False): 3000, (0, True): 99}
+    # A full grid would seat every member 30 times for each of its dozen probes.
+    assert n_seats[0] < 25 * len(crowd)
+
+
 def test_odd_rows(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (22, [1.0, 2.0, 0.0])]
