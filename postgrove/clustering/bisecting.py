@@ -8,7 +8,7 @@ tree yields the clustering for every smaller k.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -31,6 +31,10 @@ ROOT = "r"
 # A split is final once an iteration raises the sum of squares that it saves by less than this.
 MIN_RELATIVE_GAIN = 1e-3
 
+# Each pass tries the usual step of 2-means and two that overshoot it by these multiples, and keeps
+# the best. Means tend to creep on in one direction, so that saves many passes.
+OVERSHOOTS = (0, 1, 4)
+
 # Rows whose spread is below this share of their squared lengths are copies of one vector.
 MIN_RELATIVE_SPREAD = 1e-12
 
@@ -112,6 +116,17 @@ class Split:
         gap = right.mean - left.mean
         return left.size * right.size / max(left.size + right.size, 1) * (gap @ gap)
 
+    def next_planes(self, before: Split) -> list[Plane]:
+        """The planes between the two means once they have moved on as they did since ``before``."""
+
+        def ahead(now: Node, then: Node, overshoot: float) -> Node:
+            return replace(now, mean=now.mean + overshoot * (now.mean - then.mean))
+
+        return [
+            Plane.between(ahead(self.left, before.left, by), ahead(self.right, before.right, by))
+            for by in OVERSHOOTS
+        ]
+
 
 @dataclass(frozen=True, eq=False)
 class SplitTree:
@@ -164,12 +179,14 @@ class SplitTree:
         return self.transform(rows).withColumns({"path": path, "depth": F.length(path) - 1})
 
 
-def _describe(cache: VectorCache, planes: Sequence[Plane], paths: Sequence[str]) -> list[Node]:
-    """One pass that finds the clusters at ``paths`` under the given planes."""
-    (groups,) = cache.group_means(_descend, [_routing(cache.dim, planes, paths)], [len(paths) + 1])
+def _describe(
+    cache: VectorCache, trees: Sequence[Sequence[Plane]], paths: Sequence[str]
+) -> list[list[Node]]:
+    """One pass that finds the clusters at ``paths`` under each of several sets of planes."""
+    routings = [_routing(cache.dim, planes, paths) for planes in trees]
     return [
-        Node(path, mean.copy(), size, wss)
-        for path, mean, size, wss in zip(paths, groups.matrix.T, groups.sizes, groups.wss)
+        list(map(Node, paths, map(np.copy, groups.matrix.T), groups.sizes, groups.wss))
+        for groups in cache.group_means(_descend, routings, [len(paths) + 1] * len(trees))
     ]
 
 
@@ -177,25 +194,25 @@ def _two_means(
     cache: VectorCache, made: Sequence[Split], nodes: Sequence[Node], max_iter: int, seed: int
 ) -> list[Split]:
     """Split all ``nodes`` in shared passes, leaving out those that turn out to be indivisible."""
-    trying = []
+    trying: dict[str, list[Plane]] = {}
     for node in nodes:
         # A random plane through the mean has rows on both sides unless all of them are equal.
-        normal = np.random.default_rng([seed, *node.path.encode()]).standard_normal(cache.dim)
-        trying.append(Plane(node.path, normal, normal @ node.mean))
+        random = np.random.default_rng([seed, *node.path.encode()])
+        normals = random.standard_normal((len(OVERSHOOTS), cache.dim))
+        trying[node.path] = [Plane(node.path, normal, normal @ node.mean) for normal in normals]
 
     best: dict[str, Split] = {}
     for _ in range(max_iter):
-        paths = [plane.path + side for plane in trying for side in "01"]
-        sides = _describe(cache, [split.plane for split in made] + trying, paths)
-        attempts = map(Split, trying, sides[::2], sides[1::2])
-        trying = []
-        for split in attempts:
-            path = split.plane.path
+        trees = [[*(split.plane for split in made), *planes] for planes in zip(*trying.values())]
+        found = _describe(cache, trees, [path + side for path in trying for side in "01"])
+        tried, trying, sides = trying, {}, list(zip(*found))
+        for path, lefts, rights in zip(tried, sides[::2], sides[1::2]):
+            split = max(map(Split, tried[path], lefts, rights), key=lambda attempt: attempt.gain)
             gain_so_far = best[path].gain if path in best else 0.0
+            if split.gain > gain_so_far * (1 + MIN_RELATIVE_GAIN):
+                trying[path] = split.next_planes(best.get(path, split))
             if split.gain > gain_so_far:
                 best[path] = split
-            if split.gain > gain_so_far * (1 + MIN_RELATIVE_GAIN):
-                trying.append(Plane.between(split.left, split.right))
         if not trying:
             break
     return [best[node.path] for node in nodes if node.path in best]
@@ -210,7 +227,7 @@ def fit_bisecting(
     """Split clusters in two, level by level and larger ones first, until there are ``k``."""
     with VectorCache(rows) as cache:
         require_model_fits(cache.dim, k)
-        (root,) = _describe(cache, [], [ROOT])
+        ((root,),) = _describe(cache, [[]], [ROOT])
         splits: list[Split] = []
         waiting = [root] if root.is_divisible else []
         while waiting and len(splits) < k - 1:

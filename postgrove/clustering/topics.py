@@ -168,7 +168,6 @@ def _iterate_by_broadcast(model: TopicModel, counted: DataFrame, max_iter: int)
 
 
 def _iterate_by_join(model: TopicModel, counted: DataFrame, max_iter: int) -> DataFrame:
-    counted = materialize(counted)
     with scratch_folder(counted.sparkSession, "topics") as folder:
         for iteration in range(max_iter):
             table = write_table(_joined_iteration(model, counted), f"{folder}/{iteration}")
@@ -206,5 +205,5 @@ def fit_topics(
     if not vocabulary.size:
         return start
     iterate = _iterate_by_broadcast if start.fits_broadcast else _iterate_by_join
-    counted = vocabulary.count_vectors(rows.select("tokens")).select("features")
+    counted = materialize(vocabulary.count_vectors(rows.select("tokens")).select("features"))
     return TopicModel(vocabulary, k, iterate(start, counted, max_iter))

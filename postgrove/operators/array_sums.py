@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator
 
@@ -38,6 +39,10 @@ def sum_arrays(
 
 def _partition_sums(add: Adder, n_cells: int) -> Callable[..., Iterator[pa.RecordBatch]]:
     def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker collects garbage after every task, which takes longer than a short pass unless
+        # the objects of its libraries are exempt.
+        if not gc.get_freeze_count():
+            gc.freeze()
         cells = np.zeros(n_cells)
         for batch in batches:
             add(batch, cells)

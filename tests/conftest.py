@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.driver.memory": "3g",
+        # Tiny jobs end before the optimizing compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")

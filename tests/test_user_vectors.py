@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from postgrove.operators import profiles
+from postgrove.operators import lookalikes, profiles
 from postgrove.operators.lookalikes import find_lookalikes
 from postgrove.plans import users
 from postgrove.sources.tables import local_table
@@ -78,3 +78,12 @@ def test_users_are_clustered_by_their_shares(spark, data_dir, stored_counts):
 @pytest.mark.parametrize("query", [users.classify_user, users.similar_users])
 def test_unknown_user_gives_no_rows(spark, data_dir, query):
     assert rows_of(query(spark, data_dir, user_id=-12345)) == []
+
+
+def test_lookalikes_that_stay_too_poor_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(lookalikes, "MAX_ATTEMPTS", 1)
+    clusters = np.random.default_rng(0).integers(20, size=(300, 12))
+    posts = [(user, int(cluster)) for user, own in enumerate(clusters) for cluster in own]
+    vectors = profiles.profile_vectors(local_table(spark, posts, SCHEMA))
+    with pytest.raises(ValueError, match="widen the tolerance"):
+        find_lookalikes(vectors, tolerance=0, first_stretch=6)
