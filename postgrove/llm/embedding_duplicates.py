@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from postgrove.llm.cliques import NO_CLIQUE, as_matrix, directions_by_length, with_cliques
 from postgrove.llm.components import connected_components
 from postgrove.llm.cross_polytope import CrossPolytopeHash, is_probed
-from postgrove.llm.frames import attach, broadcast_if_small, lookup_table
+from postgrove.llm.frames import attach, lookup_table
+from postgrove.operators.joins import broadcast_if_small
 from postgrove.runtime import materialize
 
 MIN_WIDTH = 64

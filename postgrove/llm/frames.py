@@ -11,7 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postgrove.llm.text import slices
-from postgrove.runtime import fits_broadcast, materialize
+from postgrove.operators.joins import broadcast_if_small
+from postgrove.runtime import materialize
 
 
 def text_of(column: str) -> Column:
@@ -49,16 +50,12 @@ def annotate(
     return rows.drop(*struct.names).select("*", F.inline(F.array(result)))
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for a broadcast join if it measures within the limit.
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` as the side of a join that has few rows per key.
 
-    Beyond the limit both sides of the join are shuffled, and adaptive execution splits hot keys.
+    It is broadcast if it measures within the limit. Beyond that both sides are shuffled, and since
+    neither comes straight from an aggregation, adaptive execution can split the hot keys.
     """
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` as the side of a join that has few rows per key."""
     return broadcast_if_small(materialize(rows))
 
 

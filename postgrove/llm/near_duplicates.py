@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postgrove.llm.components import connected_components
-from postgrove.llm.frames import annotate, attach, broadcast_if_small, lookup_table, text_of
+from postgrove.llm.frames import annotate, attach, lookup_table, text_of
 from postgrove.llm.probminhash import ROUNDING, band_keys, merge_similar, signatures
 from postgrove.llm.text import Bags, shingle_counts, slices
+from postgrove.operators.joins import broadcast_if_small
 from postgrove.runtime import materialize
 
 # A text loads a block with its shingles plus this many, which bounds the block's rows too.

@@ -144,8 +144,9 @@ def _train(
     typical_length = np.sqrt((inputs**2).sum() / max(is_toxic.sum(), 1)) or 1.0
     inputs /= typical_length
     random = np.random.default_rng(seed)
-    layers = [random.normal(0, 0.01, (len(freedom), dim)), random.normal(0, 0.3, (dim, 2))]
-    embeddings, output, bias = layers = [*layers, np.zeros(2)]
+    embeddings = random.normal(0, 0.01, (len(freedom), dim))
+    output, bias = random.normal(0, 0.3, (dim, 2)), np.zeros(2)
+    layers = embeddings, output, bias
     means, variances = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
     targets = np.column_stack([~is_toxic, is_toxic])
     for step in range(1, STEPS + 1):
