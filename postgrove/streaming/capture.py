@@ -27,6 +27,7 @@ logger = logging.getLogger(__name__)
 
 # What is kept of a message, in the order by which messages are sorted.
 MESSAGE_COLUMNS = ("message_id", "received_at", "payload")
+HELD_SCHEMA = f"{SCHEMAS['stream_messages']}, file bigint"
 
 
 class _Filler:
@@ -44,21 +45,22 @@ class _Filler:
         """Publish the files that the batch fills, and hold the rest."""
         if 2 * batch_id in self._folder.batches():
             return
-        numbered, left_open = number_in_order(self._held().unionByName(posts), self._limits)
+        waiting = self._held().drop("file").unionByName(posts)
+        numbered, left_open = number_in_order(waiting, self._limits)
         is_open = F.col("file") == left_open
-        self._publish(2 * batch_id, numbered.where(~is_open), numbered.where(is_open).drop("file"))
+        self._publish(2 * batch_id, numbered.where(~is_open), numbered.where(is_open))
 
     def close(self) -> None:
         """Publish the open file as it is."""
         if not (held := self._held()).isEmpty():
-            self._publish(max(self._folder.batches()) + 1, held.withColumn("file", F.lit(0)), None)
+            self._publish(max(self._folder.batches()) + 1, held, None)
 
     def _held(self) -> DataFrame:
         spark, batches = self._folder.spark, self._folder.batches()
         if not batches or max(batches) % 2:
-            return local_table(spark, [], SCHEMAS["stream_messages"])
+            return local_table(spark, [], HELD_SCHEMA)
         copy = f"{batches[max(batches)]}/{WORKING_COPY}"
-        return spark.read.schema(SCHEMAS["stream_messages"]).parquet(copy)
+        return spark.read.schema(HELD_SCHEMA).parquet(copy)
 
     def _publish(self, number: int, closed: DataFrame, held: DataFrame | None) -> None:
         files = closed.repartition("file").sortWithinPartitions("file", *MESSAGE_COLUMNS)

@@ -151,7 +151,8 @@ def _write_files(numbered: DataFrame, folder: str, earlier: tuple[int, int]) ->
     second = F.unix_seconds("received_at")
     files = numbered.groupBy("file").agg(F.count("*"), F.min(second), F.max(second)).collect()
     unnamed, manifest = f"{folder}/_unnamed", []
-    numbered.select("file", "payload").write.partitionBy("file").text(unnamed, compression="gzip")
+    writer = numbered.select("file", "payload").write.partitionBy("file")
+    writer.options(compression="gzip", maxRecordsPerFile=0).text(unnamed)
     for file, n_lines, *span in sorted(files):
         n_files, n_posts = n_files + 1, n_posts + n_lines
         start, end = (datetime.fromtimestamp(seconds, UTC) for seconds in span)
