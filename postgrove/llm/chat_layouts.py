@@ -128,7 +128,8 @@ def canonical_turns(
 
     Fields that the layout doesn't name are ignored. A null or missing role or text is empty. A
     record that is null, isn't valid JSON or fits no layout is kept, with a null layout and null
-    turns. Repeated rows stay repeated, and input columns named like the results are replaced.
+    turns. Repeated rows stay repeated, and input columns named like the results are replaced. An
+    empty table gives an empty result.
     """
     catalog = schema_catalog(records, layouts, json_column).select("fingerprint", "layout")
     own = records.drop("fingerprint", "layout", "turns")

@@ -73,7 +73,8 @@ def format_chats(
 
     A span is a ``start`` from 0 and a ``length``, in code points, and holds no marker. A null role
     or text is empty. No turns give an empty text, and null turns null results. Nothing is cut or
-    shuffled, repeated rows stay repeated, and input columns named like the results are replaced.
+    shuffled, repeated rows stay repeated, and input columns named like the results are replaced. An
+    empty table gives an empty result.
     """
 
     def render(turn: Column) -> Column:

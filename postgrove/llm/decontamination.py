@@ -136,7 +136,8 @@ def find_leaks(
     than a shingle, matches nothing on either side. Rows that repeat an id, null included, are
     searched one by one and reported once, with their best containment. Other columns are ignored.
 
-    A benchmark whose index would exceed the broadcast limit is searched for in several shards.
+    A benchmark whose index would exceed the broadcast limit is searched for in several shards. Long
+    texts are searched whole, and an empty table on either side gives no rows.
     """
     spark = docs.sparkSession
     texts = docs.select(id_column, text_of(text_column)).toDF("id", "text")

@@ -59,7 +59,7 @@ def find_embedding_duplicates(
     threshold. Vectors that are null, empty or zero, hold a null or non-finite component, or differ
     in length are never linked. Equal vectors always are. Rows that repeat an id and its vector
     count once. A row with a null id has no link, a null component and is kept. Input columns named
-    like the results are replaced.
+    like the results are replaced. An empty table gives an empty result.
     """
     vectors = _usable(rows.select(F.col(id_column).cast("bigint"), vector_column))
     groups = vectors.groupBy("vector").agg(F.min("id"), F.count_distinct("id"))

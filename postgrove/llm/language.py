@@ -45,7 +45,8 @@ def identify_language(
     reject one that has letters.
 
     Every row is judged where it lies and by its text alone, so repeated rows are judged alike and
-    nulls in other columns don't matter. Input columns with the results' names are replaced.
+    nulls in other columns don't matter. Input columns with the results' names are replaced. An
+    empty table gives an empty result.
     """
     shared = broadcast_model(docs.sparkSession, model)
 

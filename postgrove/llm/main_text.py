@@ -72,7 +72,8 @@ def extract_main_text(
     Character references are decoded, white space within a block becomes one space, and the trimmed
     blocks are joined by line feeds. A page that is null, empty or all furniture gives an empty
     text. Of equally good stretches the first wins. Every row is handled where it lies and by its
-    HTML alone, so repeated rows give equal texts. An input column named ``text`` is replaced.
+    HTML alone, so repeated rows give equal texts. An input column named ``text`` is replaced. An
+    empty table gives an empty result.
     """
     is_word = np.isin(np.arange(N_KINDS), WORD_KINDS)
     signed = np.where(is_word, scores.clip(min=MIN_SCORE), scores.clip(max=-MIN_SCORE)).tolist()

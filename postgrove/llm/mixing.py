@@ -144,7 +144,8 @@ def with_rates(
 
     ``copies`` is the rate rounded up or down at random, by a hash of id, text and ``seed``; it is
     the same on every run, and for repeated rows. Nothing is shuffled, any of the columns may be
-    null, and input columns named like the results are replaced.
+    null, and input columns named like the results are replaced. Long texts are taken whole, and an
+    empty table gives an empty result.
     """
     shared = broadcast_model(docs.sparkSession, mixture)
 

@@ -56,10 +56,11 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Add ``class_id``, the smallest integer id reachable by links, and ``kept`` for that id.
 
-    Texts are linked if they are equal or at least ``threshold`` similar. A text of fewer words
-    than a shingle is one shingle. Null, empty and wordless texts link only with equal ones, and
-    null equals empty. Rows that share an id are one document and get one class. A row with a null
-    id takes no part: its class is null and it is kept. Columns named like the results are replaced.
+    Texts are linked if they are equal or at least ``threshold`` similar. A text of fewer words than
+    a shingle is one shingle. Null, empty and wordless texts link only with equal ones, and null
+    equals empty. Rows that share an id are one document and get one class. A row with a null id
+    takes no part: its class is null and it is kept. Columns named like the results are replaced.
+    Long texts are taken whole, and an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), text_of(text_column))
     texts = texts.toDF("id", "text").where(F.col("id").isNotNull())

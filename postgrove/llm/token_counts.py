@@ -197,7 +197,8 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, text_column: str = "tex
 
     No begin or end token is added, and nothing is truncated. Null and empty texts have 0 tokens.
     Every row is counted by its text alone, so repeated rows count alike and nulls in other columns
-    don't matter. An input column named ``n_tokens`` is replaced.
+    don't matter. An input column named ``n_tokens`` is replaced. An empty table gives an empty
+    result.
     """
     # A worker keeps a broadcast value from task to task, and with it the counter's cache.
     shared = broadcast_model(docs.sparkSession, counter)

@@ -86,9 +86,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add each whole text's ``toxicity`` from 0 to 1, and ``is_toxic`` from ``threshold`` up.
 
-    Every row is scored where it lies and by its text alone, so repeated rows score alike and
-    nulls in other columns don't matter. Null, empty and wordless texts get the model's base score.
-    Input columns with the results' names are replaced.
+    Every row is scored where it lies and by its text alone, so repeated rows score alike and nulls
+    in other columns don't matter. Null, empty and wordless texts get the model's base score. Input
+    columns with the results' names are replaced. An empty table gives an empty result.
     """
     shared = broadcast_model(docs.sparkSession, (model, _positions(model.subwords)))
 

@@ -44,8 +44,8 @@ def filter_urls(
     A URL's own rule always decides, so an explicit allow beats any block among its aliases. A URL
     without a rule is blocked if a rule blocks any alias, crawled or not, the first of which is
     given as ``blocked_alias``; otherwise it is allowed. So is a null or malformed URL, whose host
-    and path are empty. Repeated rows are judged alike, and input columns named like the results
-    are replaced.
+    and path are empty. Repeated rows are judged alike, and input columns named like the results are
+    replaced. Long URLs are taken whole, and an empty table gives an empty result.
     """
     rules = _ranked(rules)
     aliases = materialize(aliases.toDF("url", "target").dropna())
