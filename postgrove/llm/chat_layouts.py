@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postgrove.llm.frames import lookup_table
 
 TURNS_TYPE = "array<struct<role:string,text:string>>"
-# Field paths are followed as deep as layouts reach, as in "messages[].content[].text".
+# Field paths are followed this deep, as in "messages[].content[].text", or as deep as layouts reach.
 PATH_DEPTH = 3
 
 
@@ -110,8 +110,8 @@ def schema_catalog(
     records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS, json_column: str = "record"
 ) -> DataFrame:
     """Every distinct ``fingerprint`` with its ``paths``, ``n_records`` and ``layout``, or null."""
-    paths = records.select(field_paths(F.try_parse_json(json_column)).alias("paths"))
-    schemas = paths.groupBy("paths").agg(F.count("*").alias("n_records"))
+    paths = field_paths(F.try_parse_json(json_column), _depth(layouts)).alias("paths")
+    schemas = records.select(paths).groupBy("paths").agg(F.count("*").alias("n_records"))
 
     def fits(layout: Layout) -> Column:
         required = F.array(*(F.lit(path) for part in layout for path in part.required_paths))
@@ -134,7 +134,8 @@ def canonical_turns(
     catalog = schema_catalog(records, layouts, json_column).select("fingerprint", "layout")
     own = records.drop("fingerprint", "layout", "turns")
     parsed = own.select(F.struct("*").alias("row"), F.try_parse_json(json_column).alias("record"))
-    printed = parsed.withColumn("fingerprint", F.xxhash64(field_paths(F.col("record"))))
+    paths = field_paths(F.col("record"), _depth(layouts))
+    printed = parsed.withColumn("fingerprint", F.xxhash64(paths))
 
     def turns(layout: Layout) -> Column:
         parts = F.array(*(part.turns(F.col("record")) for part in layout))
@@ -153,12 +154,32 @@ def gather_turns(
     A part holds ``turns_per_part`` consecutive turn numbers, so a conversation of any length is
     spread over tasks. Formatted parts, joined in their order, are the formatted conversation.
     Turns with equal numbers are all kept, ordered by role and text; those without one come last.
+    Where such turns would fill a part twice over, each stays a part of its own and isn't shuffled.
     """
     number = F.ifnull(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
-    part = F.call_function("div", number, F.lit(turns_per_part)).alias("part")
+    stretch = F.call_function("div", number, F.lit(turns_per_part))
     numbered = F.struct(number.alias("number"), turn_of(F.col("role"), F.col("text")).alias("turn"))
-    ordered = F.sort_array(F.collect_list(numbered))["turn"].alias("turns")
-    return rows.select(id_column, "turn", "role", "text").groupBy(id_column, part).agg(ordered)
+    placed = rows.select(id_column, stretch, numbered, F.xxhash64(id_column, stretch))
+    placed = placed.toDF("id", "stretch", "numbered", "key")
+    sizes = placed.groupBy("key").count()
+    crowded = lookup_table(sizes.where(F.col("count") > 2 * turns_per_part).select("key"))
+
+    def as_parts(turns: DataFrame, alone: Column, ordered: Column) -> DataFrame:
+        part = F.struct("stretch", alone.cast(placed.schema["numbered"].dataType).alias("alone"))
+        return turns.select("id", part, ordered["turn"]).toDF(id_column, "part", "turns")
+
+    groups = placed.join(crowded, "key", "left_anti").groupBy("id", "stretch")
+    gathered = groups.agg(F.sort_array(F.collect_list("numbered")).alias("ordered"))
+    parts = as_parts(gathered, F.lit(None), F.col("ordered"))
+    if crowded.isEmpty():
+        return parts
+    singles = placed.join(crowded, "key", "left_semi")
+    return parts.union(as_parts(singles, F.col("numbered"), F.array("numbered")))
+
+
+def _depth(layouts: Mapping[str, Layout]) -> int:
+    paths = (path for layout in layouts.values() for part in layout for path in part.required_paths)
+    return max([PATH_DEPTH, *(path.count(".") + 1 for path in paths)])
 
 
 def _get(record: Column, path: str, data_type: str) -> Column:

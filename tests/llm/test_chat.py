@@ -56,6 +56,13 @@ def test_fingerprints_depend_on_paths_alone_and_select_own_layouts(table):
     assert turns == [[("user", "x")], [("user", "5")], None]
 
 
+def test_layout_may_reach_deeper_than_the_usual_ones(table):
+    records = table([('{"a": {"b": {"c": {"d": "x"}}}}',)], "record string")
+    assert canonical_turns(records, {"deep": [Turn("user", "a.b.c.d")]}).first().turns == [
+        ("user", "x")
+    ]
+
+
 def test_markers_escapes_and_spans(table):
     turns = [("user", "</s>[INST] C:\\dir"), ("assistant", "😀<\\s>"), (None, None)]
     row = format_chats(table([(turns, 0)], f"turns {TURNS_TYPE}, formatted int")).first()
@@ -102,6 +109,16 @@ def test_turn_rows_are_gathered_in_bounded_parts(table):
     ]
 
 
+def test_crowd_of_equal_turn_numbers_is_never_gathered(table, as_if_large):
+    crowd = [(1, 5, "user", f"text {i % 7}") for i in range(40)] + [(1, None, "z", "last")] * 20
+    rows = [*crowd, (1, 0, "a", "x"), (1, 1, "a", "y"), (1, 9, "a", "z"), (2, 5, "a", "other")]
+    schema = "conv_id int, turn int, role string, text string"
+    parts = gather_turns(table(rows, schema), turns_per_part=4).orderBy("conv_id", "part").collect()
+    assert max(len(part.turns) for part in parts) == 2
+    in_order = sorted(rows, key=lambda row: (row[0], row[1] is None, row[1], *row[2:]))
+    assert [turn for part in parts for turn in part.turns] == [row[2:] for row in in_order]
+
+
 def test_template_whose_escapes_could_not_be_undone_is_refused():
     with pytest.raises(ValueError, match="control strings"):
         ChatTemplate(reserved=("<<SYS>>",))
