@@ -5,9 +5,10 @@ rate ``r``, a document of ``n`` tokens is expected to add ``r * n * posterior``
 domains, and ``r * n`` to its source. The rates are fitted by least squares of those totals against
 their targets, with projected gradient steps that keep each rate between 0 and a maximum.
 
-The gradient for a document is its memberships times one short vector that all documents share. So
-rates are never stored or collected: any task recomputes them from the list of those vectors, and
-one step costs one pass that adds up totals.
+The gradient for a document is its memberships times one vector that all documents share, with an
+entry per domain and source. So rates are never stored or collected: any task recomputes them from
+the list of those vectors, and one step costs one pass that adds up totals. Sources don't overlap,
+which keeps time and memory linear in their number.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from postgrove.llm.text_classifier import Features, TextClassifier, fit_text_cla
 from postgrove.llm.training_sample import SampleBound
 from postgrove.operators.array_sums import sum_arrays
 from postgrove.runtime import broadcast_model, materialize
+from postgrove.sources.tables import local_table
 
 # Step sizes that one pass tries together; 1 is exact while no rate is at a limit.
 STEP_SIZES = np.array([1.0, 1.2, 1.5, 2.0, 3.0, 5.0, 10.0, 30.0])
@@ -32,6 +34,8 @@ STEP_SIZES = np.array([1.0, 1.2, 1.5, 2.0, 3.0, 5.0, 10.0, 30.0])
 RIDGE = 1e-3
 # A step that lowers the squared error by less than this share has reached its minimum.
 MIN_RELATIVE_GAIN = 1e-3
+# Every step holds eight bytes per source and travels to all tasks. More sources are refused.
+MAX_SOURCES = 200_000
 
 
 @dataclass(frozen=True)
@@ -41,7 +45,8 @@ class MixtureTargets:
     Unnamed groups get weight 0, and names that the corpus lacks are ignored. Without a mapping,
     a group's weight is its present size to the power ``smoothing``, which evens the groups out.
     ``total_tokens`` defaults to the corpus's size, and totals are met within ``tolerance`` of it.
-    Sources other than the named or the ``n_sources`` most frequent, and null, form one group.
+    Every source is a group, and so is null. If ``n_sources`` is given, all but that many of the
+    most frequent sources join the group of null.
     """
 
     domains: Mapping[str, float] | None = None
@@ -49,10 +54,41 @@ class MixtureTargets:
     total_tokens: float | None = None
     smoothing: float = 0.5
     max_rate: float = 4.0
-    n_sources: int = 100
+    n_sources: int | None = None
     tolerance: float = 1e-4
 
 
+class SourceNumbers:
+    """Finds sources by their hashes; an unknown one gets the number after the last."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self._numbers = np.append(np.argsort(hashes), len(hashes))
+        self._hashes = np.sort(hashes)
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        first, end = (np.searchsorted(self._hashes, hashes, side) for side in ("left", "right"))
+        return self._numbers[np.where(first < end, first, -1)]
+
+
+@dataclass(frozen=True, eq=False)
+class Memberships:
+    """Documents' domain ``posteriors`` and source numbers. Groups are domains, then sources."""
+
+    posteriors: np.ndarray
+    sources: np.ndarray
+
+    def times(self, by_group: np.ndarray) -> np.ndarray:
+        """For each document, the values of its groups weighted by its share in them."""
+        of_domains, of_sources = np.split(by_group, [self.posteriors.shape[1]])
+        return self.posteriors @ of_domains + of_sources[self.sources]
+
+    def add_to(self, by_group: np.ndarray, amounts: np.ndarray) -> None:
+        """Share out each document's row of ``amounts`` among the rows of its groups."""
+        of_domains, of_sources = np.split(by_group, [self.posteriors.shape[1]])
+        of_domains += self.posteriors.T @ amounts
+        np.add.at(of_sources, self.sources, amounts)
+
+
 @dataclass(frozen=True, eq=False)
 class Rates:
     """All documents' rates, held as their common ``start`` and the gradient steps taken since."""
@@ -61,11 +97,11 @@ class Rates:
     limit: float
     steps: tuple[np.ndarray, ...] = ()
 
-    def of(self, memberships: np.ndarray) -> np.ndarray:
+    def of(self, memberships: Memberships) -> np.ndarray:
         """Replay the projected steps for some documents."""
-        rates = np.full(len(memberships), self.start)
+        rates = np.full(len(memberships.sources), self.start)
         for step in self.steps:
-            rates = np.clip(rates + memberships @ step, 0, self.limit)
+            rates = np.clip(rates + memberships.times(step), 0, self.limit)
         return rates
 
 
@@ -78,6 +114,7 @@ class Mixture:
 
     classifier: TextClassifier
     sources: list[str]
+    source_numbers: SourceNumbers
     rates: Rates
     available: np.ndarray
     target: np.ndarray
@@ -105,30 +142,31 @@ def fit_mixture(
 
     Null, empty and wordless texts have no tokens and don't affect the fit. Repeated rows count as
     often as they occur. A classifier without domains leaves only the sources to be mixed, and for
-    a corpus without tokens every rate is 1.
+    a corpus without tokens every rate is 1. More than ``MAX_SOURCES`` groups raise an error.
     """
-    sources = _named_sources(docs.select(F.col(source_column).cast("string")), targets)
-    shared = broadcast_model(docs.sparkSession, classifier)
+    sources, numbers = _list_sources(docs.select(F.col(source_column).cast("string")), targets)
+    shared = broadcast_model(docs.sparkSession, (classifier, numbers))
 
-    def describe(texts: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
-        n_tokens, posteriors = _classify(shared.value, texts)
-        return n_tokens, list(posteriors)
+    def describe(texts: list[str], hashes: np.ndarray) -> tuple[np.ndarray, list, np.ndarray]:
+        fitted, source_numbers = shared.value
+        n_tokens, posteriors = _classify(fitted, texts)
+        return n_tokens, list(posteriors), source_numbers.of(hashes)
 
-    rows = docs.select(text_column, _source_number(source_column, sources)).toDF("text", "source")
-    described = annotate(rows, "text", describe, "n_tokens bigint, posterior array<double>")
-    table = materialize(described.drop("text"))
+    rows = docs.select(text_column, _source_hash(source_column)).toDF("text", "hash")
+    schema = "n_tokens bigint, posterior array<double>, source bigint"
+    described = annotate(rows, "text", describe, schema, F.col("hash"))
+    table = materialize(described.drop("text", "hash"))
 
     n_domains = len(classifier.classes)
-    overlaps = _overlaps(table, n_domains, len(sources))
-    available = overlaps[:, n_domains:].sum(axis=1)
+    available, overlaps = _tokens_and_overlaps(table, n_domains, len(sources))
     if not (n_tokens := available[n_domains:].sum()):
-        return Mixture(classifier, sources, Rates(1.0, 1.0), available, available, available)
+        return Mixture(classifier, sources, numbers, Rates(1.0, 1.0), *[available] * 3)
     total = n_tokens if targets.total_tokens is None else targets.total_tokens
     of_domains = _shares(classifier.classes, available[:n_domains], targets.domains, targets)
     of_sources = _shares([*sources, None], available[n_domains:], targets.sources, targets)
     target = total * np.append(of_domains, of_sources)
     rates = Rates(min(total / n_tokens, targets.max_rate), targets.max_rate)
-    even = Mixture(classifier, sources, rates, available, target, rates.start * available)
+    even = Mixture(classifier, sources, numbers, rates, available, target, rates.start * available)
     return _descend(even, table, overlaps, targets.tolerance * total)
 
 
@@ -147,18 +185,17 @@ def with_rates(
     null, and input columns named like the results are replaced. Long texts are taken whole, and an
     empty table gives an empty result.
     """
-    shared = broadcast_model(docs.sparkSession, mixture)
+    model = mixture.classifier, mixture.source_numbers, mixture.rates
+    shared = broadcast_model(docs.sparkSession, model)
 
-    def rate(texts: list[str], sources: np.ndarray) -> tuple[np.ndarray, list, np.ndarray]:
-        fitted = shared.value
-        n_tokens, posteriors = _classify(fitted.classifier, texts)
-        domains = [list(zip(fitted.classifier.classes, row)) for row in posteriors.tolist()]
-        memberships = _memberships(posteriors, sources, len(fitted.sources))
-        return n_tokens, domains, fitted.rates.of(memberships)
+    def rate(texts: list[str], hashes: np.ndarray) -> tuple[np.ndarray, list, np.ndarray]:
+        classifier, source_numbers, rates = shared.value
+        n_tokens, posteriors = _classify(classifier, texts)
+        domains = [list(zip(classifier.classes, row)) for row in posteriors.tolist()]
+        return n_tokens, domains, rates.of(Memberships(posteriors, source_numbers.of(hashes)))
 
     schema = "n_tokens bigint, domains map<string,double>, rate double"
-    source = _source_number(source_column, mixture.sources)
-    rated = annotate(docs, text_column, rate, schema, source)
+    rated = annotate(docs, text_column, rate, schema, _source_hash(source_column))
     luck = unit_hash(id_column, text_column, F.lit(seed))
     return rated.withColumn("copies", F.floor(F.col("rate") + luck))
 
@@ -174,41 +211,48 @@ def _classify(classifier: TextClassifier, texts: list[str]) -> tuple[np.ndarray,
     return counts.row_sums(counts.values).astype(np.int64), classifier.posteriors(counts)
 
 
-def _named_sources(sources: DataFrame, targets: MixtureTargets) -> list[str]:
-    if targets.sources is not None:
-        return sorted(targets.sources)
-    counts = sources.toDF("source").dropna().groupBy("source").count()
-    largest = counts.orderBy(F.desc("count"), "source").take(targets.n_sources)
-    return sorted(row.source for row in largest)
-
-
-def _source_number(column: str, sources: list[str]) -> Column:
-    numbers = F.create_map(*(F.lit(x) for i, name in enumerate(sources) for x in (name, i)))
-    found = F.try_element_at(numbers.cast("map<string,int>"), F.col(column).cast("string"))
-    return F.coalesce(found, F.lit(len(sources)))
-
+def _source_hash(column: str) -> Column:
+    return F.xxhash64(F.col(column).cast("string"))
 
-def _memberships(posteriors: np.ndarray, sources: np.ndarray, n_sources: int) -> np.ndarray:
-    return np.hstack([posteriors, np.eye(n_sources + 1)[sources]])
 
-
-def _unpack(batch: pa.RecordBatch, n_sources: int) -> tuple[np.ndarray, np.ndarray]:
+def _list_sources(sources: DataFrame, targets: MixtureTargets) -> tuple[list[str], SourceNumbers]:
+    """The sorted names of the sources that are groups of their own, and their numbers."""
+    if targets.sources is not None:
+        names = [(name,) for name in targets.sources]
+        chosen = local_table(sources.sparkSession, names, "source string")
+    else:
+        chosen = sources.toDF("source").dropna().groupBy("source").count()
+        if targets.n_sources is not None:
+            chosen = chosen.orderBy(F.desc("count"), "source").limit(targets.n_sources)
+    hashed = chosen.select(F.make_valid_utf8("source"), _source_hash("source"))
+    listed = sorted(hashed.take(MAX_SOURCES + 1))
+    if len(listed) > MAX_SOURCES:
+        raise ValueError(f"more than {MAX_SOURCES} sources; name some, or set n_sources")
+    hashes = np.array([code for _, code in listed], np.int64)
+    return [name for name, _ in listed], SourceNumbers(hashes)
+
+
+def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, Memberships]:
     """The token counts, as a column, and the memberships of a batch of described documents."""
     flat = batch["posterior"].flatten().to_numpy()
     posteriors = flat.reshape(len(batch), len(flat) // len(batch))
-    memberships = _memberships(posteriors, batch["source"].to_numpy(), n_sources)
+    memberships = Memberships(posteriors, batch["source"].to_numpy())
     return batch["n_tokens"].to_numpy()[:, None], memberships
 
 
-def _overlaps(table: DataFrame, n_domains: int, n_sources: int) -> np.ndarray:
-    """For each two groups, the tokens that they are expected to have in common."""
+def _tokens_and_overlaps(
+    table: DataFrame, n_domains: int, n_sources: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each group's expected tokens, and those that it has in common with each domain."""
+    n_groups = n_domains + n_sources + 1
 
     def add(batch: pa.RecordBatch, cells: np.ndarray) -> None:
-        n_tokens, memberships = _unpack(batch, n_sources)
-        cells += (memberships.T @ (n_tokens * memberships)).ravel()
+        n_tokens, memberships = _unpack(batch)
+        amounts = np.hstack([n_tokens, n_tokens * memberships.posteriors])
+        memberships.add_to(cells.reshape(n_groups, -1), amounts)
 
-    n_groups = n_domains + n_sources + 1
-    return sum_arrays(table, add, n_groups**2).reshape(n_groups, n_groups)
+    sums = sum_arrays(table, add, n_groups * (1 + n_domains)).reshape(n_groups, -1)
+    return sums[:, 0], sums[:, 1:]
 
 
 def _shares(
@@ -221,20 +265,35 @@ def _shares(
     return weights / (weights.sum() or 1)
 
 
+def _weighted(errors: np.ndarray, available: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
+    """The errors times the inverse of all groups' overlaps.
+
+    The sources' part of that matrix is diagonal, so only its Schur complement has to be inverted,
+    which has a row per domain.
+    """
+    n = overlaps.shape[1]
+    sizes = (1 + RIDGE) * available[n:]
+    inverse = np.divide(1, sizes, out=np.zeros(len(sizes)), where=sizes > 0)
+    scaled = overlaps[n:].T * inverse
+    complement = overlaps[:n] + RIDGE * np.diag(available[:n]) - scaled @ overlaps[n:]
+    of_domains = np.linalg.pinv(complement, hermitian=True) @ (errors[:n] - scaled @ errors[n:])
+    return np.append(of_domains, inverse * errors[n:] - of_domains @ scaled)
+
+
 def _descend(mixture: Mixture, table: DataFrame, overlaps: np.ndarray, slack: float) -> Mixture:
     """Take steps until every total is within ``slack`` of its target, or none gets closer.
 
     Errors are weighted by the inverse of the groups' overlaps, which makes the problem equally
     steep in all directions, so that a few passes suffice.
     """
-    weights = np.linalg.pinv(overlaps + RIDGE * np.diag(mixture.available), hermitian=True)
 
     def loss(totals: np.ndarray) -> float:
-        return (mixture.target - totals) @ weights @ (mixture.target - totals)
+        errors = mixture.target - totals
+        return errors @ _weighted(errors, mixture.available, overlaps)
 
     while np.abs(shortfall := mixture.target - mixture.expected).max() > slack:
-        direction = weights @ shortfall
-        trials = _totals_after(mixture, direction, table)
+        direction = _weighted(shortfall, mixture.available, overlaps)
+        trials = _totals_after(mixture.rates, direction, table)
         size, totals = min(zip(STEP_SIZES, trials), key=lambda trial: loss(trial[1]))
         if loss(totals) >= (1 - MIN_RELATIVE_GAIN) * loss(mixture.expected):
             break
@@ -243,13 +302,13 @@ def _descend(mixture: Mixture, table: DataFrame, overlaps: np.ndarray, slack: fl
     return mixture
 
 
-def _totals_after(mixture: Mixture, direction: np.ndarray, table: DataFrame) -> np.ndarray:
+def _totals_after(rates: Rates, direction: np.ndarray, table: DataFrame) -> np.ndarray:
     """One pass: every group's expected tokens after a projected step of each trial size."""
-    rates, n_sources = mixture.rates, len(mixture.sources)
 
     def add(batch: pa.RecordBatch, cells: np.ndarray) -> None:
-        n_tokens, memberships = _unpack(batch, n_sources)
-        stepped = rates.of(memberships) + np.outer(STEP_SIZES, memberships @ direction)
-        cells += (np.clip(stepped, 0, rates.limit) @ (n_tokens * memberships)).ravel()
+        n_tokens, memberships = _unpack(batch)
+        moves = np.outer(memberships.times(direction), STEP_SIZES)
+        stepped = np.clip(rates.of(memberships)[:, None] + moves, 0, rates.limit)
+        memberships.add_to(cells.reshape(len(direction), -1), n_tokens * stepped)
 
-    return sum_arrays(table, add, len(STEP_SIZES) * len(direction)).reshape(len(STEP_SIZES), -1)
+    return sum_arrays(table, add, len(direction) * len(STEP_SIZES)).reshape(len(direction), -1).T

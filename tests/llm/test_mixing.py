@@ -2,8 +2,10 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from postgrove.llm import mixing
 from postgrove.llm.mixing import (
     MixtureTargets,
     fit_domain_classifier,
@@ -74,6 +76,33 @@ def test_default_targets_are_square_roots_and_rare_sources_are_pooled(docs, clas
     assert mixture.expected[3:].sum() == pytest.approx(hot + others, rel=1e-3)
 
 
+def test_each_of_thousands_of_sources_gets_its_own_target(table, classifier):
+    names = list(SYLLABLES)
+    rows = [(i, prose(10 + i % 30, i, names[i % 3]), f"site {i % 3000}") for i in range(4500)]
+    docs = table(rows, SCHEMA)
+    rated = with_rates(docs, fit_mixture(docs, classifier, MixtureTargets(tolerance=1e-6)))
+    present, expected = Counter(), expected_tokens(rated.collect())
+    for _, text, source in rows:
+        present[source] += len(text.split())
+    roots = np.sqrt(list(present.values()))
+    wanted = present.total() * roots / roots.sum()
+    assert [expected[source] for source in present] == pytest.approx(wanted, rel=0.02)
+
+
+def test_error_weights_are_the_inverse_of_all_overlaps():
+    draw = np.random.default_rng(0)
+    shares = np.hstack([draw.dirichlet([1] * 3, 200), np.eye(6)[draw.integers(0, 5, 200)]])
+    overlaps, available, errors = shares.T @ shares, shares.sum(axis=0), draw.normal(size=9)
+    inverse = np.linalg.pinv(overlaps + mixing.RIDGE * np.diag(available))
+    assert mixing._weighted(errors, available, overlaps[:, :3]) == pytest.approx(inverse @ errors)
+
+
+def test_too_many_sources_are_refused_rather_than_pooled(docs, classifier, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
+    with pytest.raises(ValueError, match="more than 2 sources"):
+        fit_mixture(docs, classifier)
+
+
 def test_odd_rows_and_a_classifier_without_domains(table):
     rows = [(None, text, None, "stale") for text in [*ODD_TEXTS, prose(40_000, 1)]] * 2
     docs = table(rows, f"{SCHEMA}, rate string")
