@@ -6,7 +6,7 @@ name the same content. Everything here is a DataFrame operation; no Python runs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postgrove.llm.components import connected_components
@@ -17,6 +17,8 @@ from postgrove.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "action string, host string, path string"
+# A domain's rules travel as a list up to this many; more are joined, with the same result.
+LISTED_RULES = 64
 
 
 def declared_aliases(
@@ -60,11 +62,11 @@ def filter_urls(
     own = pages.drop("host", "path", "rule", "verdict", "blocked_alias")
     packed = own.select(F.col(url_column).alias("url"), F.struct("*").alias("row"))
     urls = packed.select("url").union(aliases.select(F.explode(F.array("url", "target"))))
-    by_host = _rules_by_host(urls, rules)
-    blocked = _with_rule(urls, by_host).where(F.col("best.action") == BLOCK)
+    index = _RuleIndex(urls, rules)
+    blocked = index.with_rule(urls).where(F.col("best.action") == BLOCK)
     tainted = with_class(blocked).groupBy("component").agg(F.min("url").alias("blocked_alias"))
 
-    ruled = with_class(_with_rule(packed, by_host))
+    ruled = with_class(index.with_rule(packed))
     judged = ruled.join(lookup_table(tainted), "component", "left")
     inherited = F.when(F.col("best").isNull(), F.col("blocked_alias"))
     verdict = F.coalesce("best.action", F.when(inherited.isNull(), ALLOW).otherwise(BLOCK))
@@ -91,18 +93,51 @@ def _ranked(rules: DataFrame) -> DataFrame:
     return valid.select(host.alias("suffix"), rule.alias("rule"))
 
 
-def _rules_by_host(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each distinct host that has any, the rules of itself and its parent domains."""
-    most_labels = rules.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
-    suffixes = F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)))
-    hosts = urls.select(host_of(F.col("url")).alias("host")).distinct()
-    parents = hosts.select("host", F.explode(F.array_distinct(suffixes)).alias("suffix"))
-    fitting = parents.join(broadcast_if_small(rules), "suffix")
-    return lookup_table(fitting.groupBy("host").agg(F.collect_set("rule").alias("rules")))
+class _RuleIndex:
+    """The rules that can fit some URLs, prepared so that no row carries a long list of them.
 
+    Each distinct host gets the rules of itself and its parent domains. A domain with many rules,
+    such as a hosting site with a million blocked pages, is left out of those lists: its URLs are
+    cut at each length that its rules' paths have, and are joined to the rules by those prefixes.
+    """
 
-def _with_rule(rows: DataFrame, by_host: DataFrame) -> DataFrame:
-    """Add ``host``, ``path`` and the ``best`` rule that fits, or null."""
-    parts = rows.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    fitting = F.filter("rules", lambda rule: F.startswith(F.col("path"), rule["path"]))
-    return parts.join(by_host, "host", "left").withColumn("best", F.array_max(fitting))
+    def __init__(self, urls: DataFrame, rules: DataFrame) -> None:
+        most_labels = rules.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
+        suffixes = F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)))
+        suffix = F.explode(F.array_distinct(suffixes)).alias("suffix")
+        lengths = F.collect_set(F.length("rule.path")).alias("lengths")
+        sizes = rules.groupBy("suffix").agg(F.count("*").alias("n"), lengths)
+        crowded = lookup_table(sizes.where(F.col("n") > LISTED_RULES).drop("n"))
+
+        places = _with_parts(urls).select("host", "path")
+        parents = places.select("host").distinct().select("host", suffix)
+        listed = parents.join(broadcast_if_small(rules.join(crowded, "suffix", "anti")), "suffix")
+        by_host = listed.groupBy("host").agg(F.collect_set("rule").alias("rules"))
+        self._by_host = lookup_table(by_host)
+        self._by_path = None if crowded.isEmpty() else _best_by_path(places, suffix, rules, crowded)
+
+    def with_rule(self, rows: DataFrame) -> DataFrame:
+        """Add ``host``, ``path`` and the ``best`` rule that fits, or null."""
+        parts = _with_parts(rows).join(self._by_host, "host", "left")
+        best = F.array_max(F.filter("rules", lambda rule: F.startswith("path", rule["path"])))
+        if self._by_path is None:
+            return parts.withColumn("best", best)
+        joined = parts.join(self._by_path, ["host", "path"], "left")
+        return joined.withColumn("best", F.greatest(best, "joined_rule"))
+
+
+def _with_parts(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+
+
+def _best_by_path(
+    places: DataFrame, suffix: Column, rules: DataFrame, crowded: DataFrame
+) -> DataFrame:
+    """Each host and path that rules of ``crowded`` domains fit; the best is ``joined_rule``."""
+    own = rules.join(crowded, "suffix", "semi").withColumn("prefix", F.col("rule.path"))
+    by_prefix = lookup_table(own.groupBy("suffix", "prefix").agg(F.max("rule").alias("rule")))
+    lengths = F.filter("lengths", lambda n: n <= F.length("path"))
+    prefix = F.explode(F.transform(lengths, lambda n: F.left("path", n))).alias("prefix")
+    within = places.select("*", suffix).join(crowded, "suffix")
+    fitting = within.select("host", "path", "suffix", prefix).join(by_prefix, ["suffix", "prefix"])
+    return lookup_table(fitting.groupBy("host", "path").agg(F.max("rule").alias("joined_rule")))

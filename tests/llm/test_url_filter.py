@@ -1,5 +1,6 @@
 """URL rules, and blocks that travel along made-up redirects and canonical links."""
 
+import random
 from urllib.parse import urljoin, urlsplit
 
 import pytest
@@ -48,6 +49,25 @@ def test_ties_and_odd_rules(judge):
     assert [verdict[2:4] for verdict in found.values()] == expected
 
 
+def test_domain_with_thousands_of_rules_matches_trying_each(judge, as_if_large):
+    draw, hosts = random.Random(0), ["big.net", "a.big.net", "net", "other.net"]
+
+    def path(most):
+        return "/" + "".join(draw.choices("abé😀/", k=draw.randrange(most)))
+
+    rules = [(draw.choice(["allow", "block"]), "big.net", path(9) + "a") for _ in range(3000)]
+    rules += [(draw.choice(["allow", "block"]), host, path(5) + "b") for host in hosts[1:] * 15]
+    places = {(draw.choice(hosts), path(12)) for _ in range(600)}
+    found = judge([f"http://{host}{own}" for host, own in places], rules=rules)
+    for host, own in places:
+        fitting = [
+            (len(domain + start), action == "allow", len(domain), domain + start, action)
+            for action, domain, start in rules
+            if f".{host}".endswith(f".{domain}") and own.startswith(start)
+        ]
+        assert found[f"http://{host}{own}"][2:4] == max(fitting, default=(None, "allow"))[-2:]
+
+
 def test_blocks_reach_all_aliases_but_the_explicitly_allowed(judge, as_if_large):
     blocked, allowed = "https://uncrawled.com/de/1", "https://mirror.org/1"
     hops = [f"https://hop{i}.net/" for i in range(6)]
