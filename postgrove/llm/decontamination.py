@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postgrove.llm.frames import attach, lookup_table, text_of
+from postgrove.llm.frames import annotate, attach, lookup_table, text_of
 from postgrove.llm.text import GOLDEN_64, Ragged, mix, ranges, shingle_hashes, slices
 from postgrove.runtime import broadcast_limit, broadcast_model, materialize
 
@@ -139,13 +139,8 @@ def find_leaks(
     A benchmark whose index would exceed the broadcast limit is searched for in several shards. Long
     texts are searched whole, and an empty table on either side gives no rows.
     """
-    spark = docs.sparkSession
     texts = docs.select(id_column, text_of(text_column)).toDF("id", "text")
-    items = items.select("item_id", text_of("text").alias("text")).distinct()
-    item_bytes = settings.n_hashes * BYTES_PER_KEY + BYTES_PER_TEXT_BYTE * F.octet_length("text")
-    n_shards = math.ceil((items.agg(F.sum(item_bytes)).first()[0] or 1) / broadcast_limit(spark))
-    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
-    found = (_search(texts, items.where(shard == number), settings) for number in range(n_shards))
+    found = (_search(texts, shard, settings) for shard in _shards(items, settings))
     pairs = reduce(DataFrame.union, found).groupBy("id", "item_id").agg(F.max("containment"))
     return pairs.toDF(id_column, "item_id", "containment")
 
@@ -160,7 +155,12 @@ def flag_leaks(
 
     The new columns are the sorted ``item_ids``, their highest ``containment`` (0 if there are none)
     and ``contaminated``. Input columns with these names are replaced.
+
+    With one shard, rows are flagged where they lie, in a single scan. The finds of several shards
+    are joined back by a digest of the text, with the same result.
     """
+    if len(shards := _shards(items, settings)) == 1:
+        return _flag_in_place(docs, shards[0], settings, text_column)
     digest = F.unhex(F.sha2(text_of(text_column), 256))
     own = docs.drop("item_ids", "containment", "contaminated")
     keyed = own.select(digest.alias("digest"), F.struct("*").alias("row"))
@@ -177,6 +177,36 @@ def flag_leaks(
     )
 
 
+def _shards(items: DataFrame, settings: ContainmentSettings) -> list[DataFrame]:
+    """The distinct items in as few parts as keep each part's index within the broadcast limit."""
+    items = items.select("item_id", text_of("text").alias("text")).distinct()
+    item_bytes = settings.n_hashes * BYTES_PER_KEY + BYTES_PER_TEXT_BYTE * F.octet_length("text")
+    n_bytes = items.agg(F.sum(item_bytes)).first()[0] or 1
+    n_shards = math.ceil(n_bytes / broadcast_limit(items.sparkSession))
+    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
+    return [items.where(shard == number) for number in range(n_shards)]
+
+
+def _flag_in_place(
+    docs: DataFrame, items: DataFrame, settings: ContainmentSettings, text_column: str
+) -> DataFrame:
+    shard = items.toArrow()
+    index = ItemIndex(shard["text"], settings)
+    shared = broadcast_model(docs.sparkSession, (index, shard["item_id"].to_pylist()))
+
+    def flag(texts: list[str]) -> tuple[list[list], np.ndarray, np.ndarray]:
+        item_index, item_ids = shared.value
+        found, best = [set() for _ in texts], np.zeros(len(texts))
+        for text, item, share in item_index.matches(texts):
+            found[text].add(item_ids[item])
+            best[text] = max(best[text], share)
+        return [sorted(ids - {None}) for ids in found], best, best > 0
+
+    id_type = items.schema["item_id"].dataType.simpleString()
+    schema = f"item_ids array<{id_type}>, containment double, contaminated boolean"
+    return annotate(docs, text_column, flag, schema)
+
+
 def _search(texts: DataFrame, items: DataFrame, settings: ContainmentSettings) -> DataFrame:
     """Search all texts for one shard of the items."""
     shard = items.toArrow()

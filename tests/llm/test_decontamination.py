@@ -39,7 +39,19 @@ def test_matches_brute_force_in_one_shard_and_in_several(table, texts, configure
     assert {item_id for _, item_id, share in expected if share < 1} >= {30, 60, 150, 900}
 
 
-def test_odd_rows_on_both_sides(table):
+def test_one_shard_flags_in_place_what_several_flag_by_a_join(table, texts, configure, plan_of):
+    docs, items = table(texts.items()), table(ITEMS.items(), ITEM_SCHEMA)
+    in_place = flag_leaks(docs, items)
+    assert "Exchange" not in plan_of(in_place) and "Join" not in plan_of(in_place)
+    configure(BROADCAST_LIMIT_SETTING, 20_000)
+    joined = flag_leaks(docs, items)
+    assert "Join" in plan_of(joined)
+    assert sorted(in_place.collect()) == sorted(joined.collect())
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**26, 8_000])
+def test_odd_rows_on_both_sides(table, configure, broadcast_bytes):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_bytes)
     item = ITEMS[14]
     items = [(2, item), (2, item), (1, item), (None, ITEMS[30]), (3, None), (4, "too short")]
     rows = [(7, item), (7, item), (7, "too short"), (None, item), (None, None), (8, ITEMS[30])]
