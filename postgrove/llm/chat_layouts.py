@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postgrove.llm.frames import lookup_table
 
 TURNS_TYPE = "array<struct<role:string,text:string>>"
-# Field paths are followed this deep, as in "messages[].content[].text", or as deep as layouts reach.
+# Field paths are followed this deep, as in "messages[].content[].text", or as layouts need.
 PATH_DEPTH = 3
 
 

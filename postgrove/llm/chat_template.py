@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,13 +44,22 @@ class ChatTemplate:
         """A pattern for the first character of every control string, broken or not."""
         return "(" + "|".join(rf"\Q{c[0]}\E(?=\\*+\Q{c[1:]}\E)" for c in self._controls) + ")"
 
+    def _replaced(self, text: Column, follower: str, pattern: str, replacement: str) -> Column:
+        """Search only texts in which ``follower`` comes after a control string's first character.
+
+        That test works on the bytes, is far cheaper than the pattern, and most texts fail it.
+        """
+        signs = sorted({control[0] + follower for control in self._controls})
+        is_suspect = reduce(or_, map(text.contains, signs))
+        return F.when(is_suspect, F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
     def escape(self, text: Column) -> Column:
         """A text in which no control string occurs."""
-        return F.regexp_replace(text, self._openings(), r"$1\\")
+        return self._replaced(text, "", self._openings(), r"$1\\")
 
     def unescape(self, text: Column) -> Column:
         """The text that ``escape`` was given."""
-        return F.regexp_replace(text, self._openings() + r"\\", "$1")
+        return self._replaced(text, "\\", self._openings() + r"\\", "$1")
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a formatted text."""
