@@ -12,7 +12,8 @@ from postgrove.runtime import broadcast_model
 
 UNDETERMINED = "und"
 MIN_CONFIDENCE = 0.5
-CHARACTER_NGRAMS = Features(orders=range(1, 4))
+# Numbers belong to no language, and their rare n-grams would outweigh the words of a short text.
+CHARACTER_NGRAMS = Features(orders=range(1, 4), digits=False)
 
 
 def fit_language_model(

@@ -202,14 +202,18 @@ def word_counts(texts: list[str], bits: int) -> Bags:
     return _count_keys(owners | (words.values >> (64 - bits)).astype(np.uint32), len(texts), bits)
 
 
-def ngram_counts(texts: list[str], orders: range, bits: int) -> Bags:
+def ngram_counts(texts: list[str], orders: range, bits: int, digits: bool = True) -> Bags:
     """How many character n-grams of each text hash into each of ``2**bits`` buckets.
 
-    N-grams stay within one word, which is framed by a mark on either side.
+    N-grams stay within one word, which is framed by a mark on either side. Without ``digits``,
+    0 to 9 count as spaces.
     """
+    folded = _folded(texts)
+    if not digits:
+        folded = ((np.where(codes - ord("0") < 10, SPACE, codes), at) for codes, at in folded)
     parts = (
         _count_keys(_ngram_keys(codes, bounds, orders, bits), len(texts), bits)
-        for codes, bounds in _folded(texts)
+        for codes, bounds in folded
     )
     if len(texts[0]) <= SLICE_BYTES:
         return next(parts)

@@ -25,15 +25,19 @@ TEMPERATURES = np.geomspace(1 / 16, 16, 161)
 
 @dataclass(frozen=True)
 class Features:
-    """Character n-grams of the given ``orders``, or else words, in ``2**bits`` hash buckets."""
+    """Character n-grams of the given ``orders``, or else words, in ``2**bits`` hash buckets.
+
+    Without ``digits``, no n-gram holds one.
+    """
 
     orders: range | None = None
     bits: int = 18
+    digits: bool = True
 
     def counts(self, texts: list[str]) -> Bags:
         if self.orders is None:
             return word_counts(texts, self.bits)
-        return ngram_counts(texts, self.orders, self.bits)
+        return ngram_counts(texts, self.orders, self.bits, self.digits)
 
 
 @dataclass(frozen=True)

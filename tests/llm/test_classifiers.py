@@ -91,6 +91,13 @@ def test_languages_of_unseen_texts(table, language_model):
         assert (row.lang_pred, row.lang_accepted) == (row.lang, True) and row.lang_score > 0.8
 
 
+def test_numbers_do_not_make_a_short_text_doubtful(table, language_model):
+    text, numbers = prose(8, 8, "bb"), " ".join(str(7**n) for n in range(10, 30))
+    docs = table([(1, text), (2, f"{numbers} {text}")])
+    plain, numbered = (tuple(row)[2:] for row in identify_language(docs, language_model).collect())
+    assert numbered == plain and plain[0] == "bb" and plain[2]
+
+
 def test_language_of_odd_rows(table, language_model):
     docs = table([(text, 5) for text in ODD_TEXTS * 2], "text string, lang_pred int")
     found = [tuple(row)[1:] for row in identify_language(docs, language_model).collect()]
