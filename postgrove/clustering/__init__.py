@@ -1,7 +1,7 @@
 """Fitting clusters to ``features`` vectors and measuring rows against them.
 
-K-means is MLlib's. The other fits are iterations of ``passes.VectorCache``, and each module says
-what it needs that MLlib lacks.
+Spherical k-means is MLlib's. The other fits are iterations of ``passes.VectorCache``, and each
+module says what it needs that MLlib lacks.
 
 Distances are squared Euclidean. Only models, whose size is clusters times buckets, are held in
 memory or broadcast; rows always stay distributed.

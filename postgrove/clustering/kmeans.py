@@ -1,7 +1,8 @@
-"""K-means: MLlib's for a plain fit, and Lloyd's iterations for what it has no option for.
+"""Euclidean k-means by Lloyd's iterations, and MLlib's spherical k-means.
 
 MLlib can't start from given centres, report every iteration, or fit several models in the same
-passes over the data.
+passes over the data. Its start also changes with the file layout, and is refined as dense vectors
+on one core, which takes minutes for wide vectors and a large k.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 from py4j.protocol import Py4JJavaError
@@ -25,9 +26,10 @@ from postgrove.clustering.centres import (
     require_model_fits,
 )
 from postgrove.clustering.passes import VectorCache
+from postgrove.clustering.starts import draw_starts
 from postgrove.functions import vectors
 from postgrove.functions.sparse import SparseRows, batch_udf
-from postgrove.runtime import broadcast_groups, cached, map_concurrently, spread
+from postgrove.runtime import broadcast_groups, cached, spread
 
 # A centre whose squared shift is below this has moved by floating-point noise alone.
 AT_REST = 1e-24
@@ -41,23 +43,18 @@ def fit_kmeans(
 ) -> Centres:
     """Fit ``k`` centres, or one per distinct vector if there are fewer.
 
-    With ``max_iter`` 0 the result is the k-means|| start.
+    With ``max_iter`` 0 the result is the k-means|| start. Row order and partitioning don't matter.
     """
-    return _fit([KMeans(k=k, maxIter=max_iter, seed=seed)], rows)[0]
+    return Centres.at(fit_kmeans_for_each(rows, [k], max_iter, seed)[0].centres.matrix)
 
 
-def _fit(estimators: Sequence[KMeans], rows: DataFrame) -> list[Centres]:
-    """Run MLlib's fits side by side on one cached copy of the vectors."""
-    first = rows.select("features.dim").first()
-    if first is None:
-        return [Centres.at(np.zeros((1, 1)))] * len(estimators)
-    require_model_fits(first.dim, max(estimator.getK() for estimator in estimators))
+def _fit(estimator: KMeans, rows: DataFrame) -> np.ndarray:
+    """The centres that MLlib fits on a cached copy of the vectors, of which there must be one."""
+    require_model_fits(rows.select("features.dim").first().dim, estimator.getK())
     # The start is drawn by position within partitions, which a shuffle would leave to chance.
     ordered = spread(rows.select("features")).sortWithinPartitions(F.xxhash64("features"))
     with cached(ordered.select(vectors.to_ml(F.col("features")).alias("features"))) as training:
-        fit = partial(_fit_in_blocks, training=training)
-        models = map_concurrently(rows.sparkSession, fit, estimators)
-    return [Centres.at(np.column_stack(model.clusterCenters())) for model in models]
+        return np.column_stack(_fit_in_blocks(estimator, training).clusterCenters())
 
 
 def _fit_in_blocks(estimator: KMeans, training: DataFrame) -> KMeansModel:
@@ -110,7 +107,7 @@ def fit_unit_kmeans(
     if with_direction.isEmpty():
         return UnitCentres(fit_kmeans(rows, k, 0, seed).matrix)
     estimator = KMeans(k=k, maxIter=max_iter, seed=seed, distanceMeasure="cosine")
-    return UnitCentres(_fit([estimator], with_direction)[0].matrix)
+    return UnitCentres(_fit(estimator, with_direction))
 
 
 @dataclass(frozen=True, eq=False)
@@ -160,15 +157,21 @@ def lloyd_iterations(
 ) -> Iterator[list[KMeansState]]:
     """The state of every model after 0, 1, 2, ... iterations, until all are at rest."""
     with VectorCache(rows) as cache:
-        states = assign_pass(cache, starts)
+        yield from _iterate(cache, starts, max_iter)
+
+
+def _iterate(
+    cache: VectorCache, starts: Sequence[Centres], max_iter: int
+) -> Iterator[list[KMeansState]]:
+    states = assign_pass(cache, starts)
+    yield list(states)
+    for _ in range(max_iter):
+        moving = [i for i, state in enumerate(states) if state.shifts.max() > AT_REST]
+        if not moving:
+            return
+        for i, state in zip(moving, assign_pass(cache, [states[i].moved() for i in moving])):
+            states[i] = state
         yield list(states)
-        for _ in range(max_iter):
-            moving = [i for i, state in enumerate(states) if state.shifts.max() > AT_REST]
-            if not moving:
-                return
-            for i, state in zip(moving, assign_pass(cache, [states[i].moved() for i in moving])):
-                states[i] = state
-            yield list(states)
 
 
 def refine(
@@ -188,7 +191,5 @@ def fit_kmeans_for_each(
 
     All models that can be broadcast together share each iteration's pass over the data.
     """
-    # The largest starts take longest, so they are drawn first.
-    falling = sorted(ks, reverse=True)
-    starts = dict(zip(falling, _fit([KMeans(k=k, maxIter=0, seed=seed) for k in falling], rows)))
-    return refine(rows, [starts[k] for k in ks], max_iter)
+    with VectorCache(rows) as cache:
+        return deque(_iterate(cache, draw_starts(cache, ks, seed), max_iter), maxlen=1)[0]

@@ -9,6 +9,8 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,10 @@ from postgrove.runtime import spread
 # Every task loads the model and returns sums as large, so small partitions are merged up to this.
 TASK_BYTES = 256 * 1024 * 1024
 BYTES_PER_VALUE = 12
+# The most results of other tasks that are merged in one place.
+FAN_IN = 64
+
+Summary = TypeVar("Summary")
 
 
 def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,6 +42,15 @@ def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([block])
 
 
+def _merge_each_partition(pickled: DataFrame, convert: Callable, merge: Callable) -> DataFrame:
+    def merge_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = (convert(pickle.loads(cell.as_py())) for batch in batches for cell in batch[0])
+        if (first := next(values, None)) is not None:
+            yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, values, first))]})
+
+    return pickled.mapInArrow(merge_partition, "summary binary")
+
+
 class VectorCache:
     """The ``features`` of a table, cached on the executors for the length of a ``with`` block.
 
@@ -51,7 +66,7 @@ class VectorCache:
 
     def __enter__(self) -> VectorCache:
         dim, n_values = self._blocks.persist().agg(F.max("dim"), F.sum("n_values")).first()
-        self.dim, self._n_values = dim or 1, n_values or 0
+        self.dim, self._n_values, self.is_empty = dim or 1, n_values or 0, not n_values
         by_size = math.ceil(self._n_values * BYTES_PER_VALUE / TASK_BYTES)
         most_tasks = max(by_size, self.spark.sparkContext.defaultParallelism)
         self._vectors = self._blocks.select("vectors").coalesce(most_tasks)
@@ -84,6 +99,30 @@ class VectorCache:
         finally:
             shared.destroy()
 
+    def merged(
+        self,
+        summarize: Callable[[SparseRows, object], Summary],
+        model: object,
+        merge: Callable[[Summary, Summary], Summary],
+    ) -> Summary:
+        """One pass over at least one row, for a result of bounded size that isn't a sum.
+
+        Every batch gives ``summarize(rows, model)``, and these are merged in a tree of tasks.
+        """
+        shared, n_tasks = self.spark.sparkContext.broadcast(model), self._n_tasks
+
+        def summarize_block(vectors: pa.StructArray) -> Summary:
+            return summarize(SparseRows.from_arrow(vectors), shared.value)
+
+        parts = _merge_each_partition(self._vectors, summarize_block, merge)
+        while n_tasks > FAN_IN:
+            n_tasks = math.ceil(n_tasks / FAN_IN)
+            parts = _merge_each_partition(parts.repartition(n_tasks), lambda part: part, merge)
+        try:
+            return reduce(merge, map(pickle.loads, parts.toArrow()["summary"].to_pylist()))
+        finally:
+            shared.destroy()
+
     def group_means(
         self,
         label: Callable[[SparseRows, dict], np.ndarray],

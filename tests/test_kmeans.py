@@ -204,6 +204,16 @@ def test_slice_queries_on_a_table_that_has_a_slice(spark, sample_root):
         assert_sound_clustering(dense([posts[row.row_id] for row in rows]), labels, distances)
 
 
+def test_clusters_do_not_depend_on_row_order_or_partitioning(spark, monkeypatch):
+    points = np.random.default_rng(6).uniform(size=(120, 6))
+    table = vector_table(spark, np.vstack([points, points[[0] * 60]]))
+    model = fit_kmeans(table, 7, max_iter=3)
+    monkeypatch.setattr(passes, "FAN_IN", 2)
+    for layout in (table.repartition(5), table.orderBy("row_id", ascending=False).coalesce(2)):
+        assert fit_kmeans(layout, 7, max_iter=3).matrix == pytest.approx(model.matrix)
+    assert fit_kmeans(table, 7, max_iter=3, seed=2).matrix != pytest.approx(model.matrix)
+
+
 def test_search_for_k_scores_the_models_of_single_fits(spark):
     table = vector_table(spark, np.random.default_rng(5).uniform(size=(150, 6)))
     for k, searched in zip([3, 8], fit_kmeans_for_each(table, [3, 8], max_iter=5)):
