@@ -5,6 +5,9 @@ guest of all that it probes. A task multiplies a bucket's hosts with its guests;
 cut into tiles of bounded size that together cover the same pairs. A pair counts only where it first
 meets, so tasks return link counts and a spanning forest, and never the pairs themselves. The
 members of a tight crowd of near copies are counted as a clique and never meet at all.
+
+A vector visits its dozen or more buckets as a code of one byte per component, which decides all
+pairs but those very near the threshold. Only for these is the whole vector fetched afterwards.
 """
 
 from __future__ import annotations
@@ -23,12 +26,15 @@ from postgrove.llm.cliques import NO_CLIQUE, as_matrix, directions_by_length, wi
 from postgrove.llm.components import connected_components
 from postgrove.llm.cross_polytope import CrossPolytopeHash, is_probed
 from postgrove.llm.frames import attach, lookup_table
+from postgrove.llm.vector_codes import Codes, encode
 from postgrove.operators.joins import broadcast_if_small
 from postgrove.runtime import materialize
 
 MIN_WIDTH = 64
 # Hosts multiplied with a tile's guests at a time.
 HOSTS_AT_ONCE = 128
+# A vector's place in a tile. The ``tag`` tells apart different vectors with one id.
+SEAT = ["bucket", "tile", "table", "is_host", "is_guest", "first", "tag"]
 
 
 @dataclass(frozen=True)
@@ -67,7 +73,7 @@ def find_embedding_duplicates(
     first_home = _bucket(F.col("probes")[0])
     hashed = _hashed(distinct, settings)
     hashed = with_cliques(hashed, first_home, settings.tile_size, settings.threshold)
-    found = materialize(_verify(_tiles(hashed, settings), settings).union(_within_cliques(hashed)))
+    found = _links(hashed, settings)
 
     copied = lookup_table(distinct.where(F.col("copies") > 1))
     copies = materialize(vectors.join(copied, "vector").select("id", "first", "copies").distinct())
@@ -106,7 +112,7 @@ def _bucket(probe: Column) -> Column:
 
 
 def _hashed(distinct: DataFrame, settings: EmbeddingSettings) -> DataFrame:
-    """Add ``probes``: the buckets of all tables, each table's beginning with the vector's own."""
+    """Add the ``code``, and as ``probes`` the buckets of all tables, each table's own first."""
     length = F.greatest(F.size("vector"), F.lit(MIN_WIDTH))
     hashes = {}
     for log_width, n_vectors in distinct.groupBy(F.length(F.bin(length - 1))).count().collect():
@@ -114,19 +120,31 @@ def _hashed(distinct: DataFrame, settings: EmbeddingSettings) -> DataFrame:
         family = CrossPolytopeHash(1 << log_width, bits, settings.n_probes, seed=settings.seed)
         hashes[family.width] = family.with_recall(settings.threshold, settings.recall)
 
-    def probes(vectors: pa.Array) -> pa.Array:
-        found = {}
+    def describe(vectors: pa.Array) -> pa.Array:
+        probes, codes = [None] * len(vectors), [None] * len(vectors)
         for positions, units in directions_by_length(vectors):
-            buckets = hashes[_width(units.shape[1])].probes(units)
-            found.update(zip(positions.tolist(), buckets.reshape(len(units), -1)))
-        return pa.array([found[i] for i in range(len(vectors))], pa.list_(pa.int64()))
+            buckets = hashes[_width(units.shape[1])].probes(units).reshape(len(units), -1)
+            for position, own, code in zip(positions.tolist(), buckets, encode(units)):
+                probes[position], codes[position] = own, code
+        columns = [pa.array(probes, pa.list_(pa.int64())), pa.array(codes, pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["probes", "code"])
+
+    described = F.arrow_udf(describe, "struct<probes:array<bigint>,code:binary>")("vector")
+    tag = F.hash("vector").alias("tag")
+    return materialize(distinct.select("*", tag, F.inline(F.array(described))))
+
 
-    probes_of = F.arrow_udf(probes, "array<bigint>")
-    return materialize(distinct.withColumn("probes", probes_of("vector")))
+def _links(hashed: DataFrame, settings: EmbeddingSettings) -> DataFrame:
+    """Rows of a vector's ``first`` id, some of its ``n_links``, and a ``root`` that it reaches."""
+    by_code = materialize(_verify(_tiles(hashed, settings), settings))
+    doubtful = lookup_table(by_code.where("is_doubtful").select(SEAT))
+    by_vector = _verify(hashed.join(doubtful, ["first", "tag"]), settings)
+    linked = by_code.union(by_vector).where(F.col("n_links") > 0)
+    return materialize(linked.select("first", "n_links", "root").union(_within_cliques(hashed)))
 
 
 def _within_cliques(hashed: DataFrame) -> DataFrame:
-    """What ``_verify`` would return for the pairs within each clique."""
+    """The rows of ``_links`` for the pairs within each clique."""
     members = hashed.where(F.col("clique") != NO_CLIQUE).select("first", "copies", "clique")
     totals = F.sum("copies").alias("n"), F.min("first").alias("root")
     cliques = members.groupBy("clique").agg(*totals)
@@ -175,7 +193,7 @@ def _tiles(hashed: DataFrame, settings: EmbeddingSettings) -> DataFrame:
     tiles = F.when(F.col("is_home"), F.array_union(as_guest, as_host)).otherwise(as_guest)
     gridded = visits.join(_grids(visits, settings.tile_size), "bucket", "left")
     return gridded.withColumn("tile", F.explode(tiles)).select(
-        *("bucket", "tile", "first", "copies", "clique", "vector", "probes"),
+        *("bucket", "tile", "first", "tag", "copies", "clique", "code", "probes"),
         F.floor(F.col("place") / settings.n_probes).alias("table"),
         (F.col("is_home") & (F.floor(F.col("tile") / width) == row)).alias("is_host"),
         (F.col("tile") % width == column).alias("is_guest"),
@@ -183,42 +201,58 @@ def _tiles(hashed: DataFrame, settings: EmbeddingSettings) -> DataFrame:
 
 
 def _verify(tiles: DataFrame, settings: EmbeddingSettings) -> DataFrame:
-    """Per tile and linked vector: the links counted there, and a vector that they connect it to."""
+    """The seats that have links or doubts, with ``n_links`` and a ``root`` that these lead to.
+
+    Seats with only a code count their sure links, and report any others by ``is_doubtful``. Seats
+    that bring their ``vector`` count just those others, by their exact cosines.
+    """
 
     def verify(tile: pa.Table) -> pa.Table:
         ids, copies = tile["first"].to_numpy(), tile["copies"].to_numpy()
+        vectors = as_matrix(tile["vector"]) if "vector" in tile.column_names else None
         n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for hosts, guests in _close_pairs(tile, settings):
+        is_doubtful = np.zeros(len(ids), bool)
+        for hosts, guests, is_link in _first_meetings(tile, settings):
+            if vectors is None:
+                is_doubtful[hosts[~is_link]] = is_doubtful[guests[~is_link]] = True
+            else:
+                is_link = ~is_link & (_cosines(vectors, hosts, guests) >= settings.threshold)
+            hosts, guests = hosts[is_link], guests[is_link]
             np.add.at(n_links, hosts, copies[guests])
             np.add.at(n_links, guests, copies[hosts])
             roots = _connect(roots, hosts, guests)
-        return pa.table({"first": ids, "n_links": n_links, "root": ids[roots]}).filter(n_links > 0)
+        found = {"n_links": n_links, "root": ids[roots], "is_doubtful": is_doubtful}
+        seats = pa.table({name: tile[name] for name in SEAT} | found)
+        return seats.filter(is_doubtful | (n_links > 0))
 
-    schema = "first bigint, n_links bigint, root bigint"
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in tiles.select(SEAT).dtypes)
+    schema += ", n_links bigint, root bigint, is_doubtful boolean"
     return tiles.groupBy("bucket", "tile").applyInArrow(verify, schema)
 
 
-def _close_pairs(tile: pa.Table, settings: EmbeddingSettings) -> Iterator[tuple[np.ndarray, ...]]:
-    """The hosts and guests of a tile that are close enough and meet here for the first time."""
-    vectors = as_matrix(tile["vector"])
-    ids, cliques = tile["first"].to_numpy(), tile["clique"].to_numpy()
-    squares = np.einsum("ij,ij->i", vectors, vectors)
+def _first_meetings(tile: pa.Table, settings: EmbeddingSettings) -> Iterator[list[np.ndarray]]:
+    """Hosts and guests that may be close and meet here first, and whether they surely are close."""
+    ids, cliques, codes = tile["first"].to_numpy(), tile["clique"].to_numpy(), Codes(tile["code"])
     probes = pc.list_flatten(tile["probes"]).to_numpy().reshape(len(ids), -1, settings.n_probes)
     all_hosts, all_guests = (np.flatnonzero(tile[role]) for role in ("is_host", "is_guest"))
     *earlier_tables, this_table = probes.swapaxes(0, 1)[: tile["table"][0].as_py() + 1]
-    guest_columns = vectors[all_guests].T
     for start in range(0, len(all_hosts), HOSTS_AT_ONCE):
         hosts = all_hosts[start : start + HOSTS_AT_ONCE]
-        lengths = np.sqrt(np.outer(squares[hosts], squares[all_guests]))
-        i, j = np.nonzero(vectors[hosts] @ guest_columns / lengths >= settings.threshold)
-        hosts, guests = hosts[i], all_guests[j]
+        hosts, guests, _ = pairs = codes.possible_pairs(hosts, all_guests, settings.threshold)
         is_counted = (cliques[hosts] == cliques[guests]) & (cliques[hosts] != NO_CLIQUE)
-        hosts, guests = hosts[~is_counted], guests[~is_counted]
+        hosts, guests, _ = pairs = [part[~is_counted] for part in pairs]
         for table in earlier_tables:
             met = is_probed(table[hosts], table[guests]) | is_probed(table[guests], table[hosts])
-            hosts, guests = hosts[~met], guests[~met]
+            hosts, guests, _ = pairs = [part[~met] for part in pairs]
         is_first = (ids[hosts] < ids[guests]) | ~is_probed(this_table[guests], this_table[hosts])
-        yield hosts[is_first], guests[is_first]
+        yield [part[is_first] for part in pairs]
+
+
+def _cosines(vectors: np.ndarray, hosts: np.ndarray, guests: np.ndarray) -> np.ndarray:
+    """The cosines of pairs that have few distinct hosts."""
+    distinct, rows = np.unique(hosts, return_inverse=True)
+    squares = np.einsum("ij,ij->i", vectors, vectors)
+    return (vectors[distinct] @ vectors.T)[rows, guests] / np.sqrt(squares[hosts] * squares[guests])
 
 
 def _connect(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -4,11 +4,13 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from postgrove.llm import embedding_duplicates
 from postgrove.llm.cross_polytope import CrossPolytopeHash, hadamard, is_probed
 from postgrove.llm.embedding_duplicates import EmbeddingSettings, find_embedding_duplicates
+from postgrove.llm.vector_codes import Codes, encode
 from tests.llm.prose import components
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -69,6 +71,27 @@ def test_tight_crowd_is_counted_without_meeting_itself(table, monkeypatch):
     assert n_seats[0] < 25 * len(crowd)
 
 
+def test_pairs_too_near_the_threshold_for_their_codes_are_judged_exactly(table):
+    draw = np.random.default_rng(2)
+    singles, is_close = unit(draw.normal(size=(200, 64))), np.arange(200) % 2
+    partners = at_cosine(singles, 0.9 + 1e-10 * (2 * is_close[:, None] - 1), draw)
+    rows = table(enumerate(np.vstack([singles, partners]).tolist()), SCHEMA)
+    n_links = np.array([row.n_links for row in sorted(find_embedding_duplicates(rows).collect())])
+    assert (n_links <= np.tile(is_close, 2)).all() and n_links.sum() >= 198
+
+
+@pytest.mark.parametrize("length", [1, 2, 64, 1000])
+def test_codes_never_misjudge_a_pair(length):
+    draw = np.random.default_rng(length)
+    crowd = draw.standard_cauchy(length) + draw.standard_cauchy((300, length)) / 20
+    crowd = unit(np.vstack([crowd, draw.normal(3, 1, (300, length))]))
+    codes, everyone = Codes(pa.array(encode(crowd))), np.arange(len(crowd))
+    left, right, is_sure = codes.possible_pairs(everyone, everyone, 0.9)
+    close = crowd @ crowd.T >= 0.9
+    assert close[left, right].sum() == close.sum() and close[left, right][is_sure].all()
+    assert is_sure.any()
+
+
 def test_odd_rows(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (22, [1.0, 2.0, 0.0])]
