@@ -27,9 +27,12 @@ class Codes:
     """Some codes of one length. Their products are exact, so every task judges a pair alike."""
 
     def __init__(self, codes: pa.Array | pa.ChunkedArray) -> None:
-        flat = np.frombuffer(b"".join(codes.to_pylist()), np.int8)
-        self._matrix = flat.reshape(len(codes), -1).astype(float)
-        self._lengths = np.sqrt(np.einsum("ij,ij->i", self._matrix, self._matrix))
+        flat = np.frombuffer(b"".join(codes.to_numpy(zero_copy_only=False)), np.int8)
+        matrix = flat.reshape(len(codes), -1)
+        # Single precision holds every integer below 2**24.
+        is_short = matrix.shape[1] * LARGEST_CODE**2 < 2**24
+        self._matrix = matrix.astype(np.float32 if is_short else float)
+        self._lengths = np.sqrt(np.einsum("ij,ij->i", self._matrix, self._matrix), dtype=float)
         # Rounding moves each component by at most a half, and two directions are at most
         # 2 |x - y| / (|x| + |y|) apart (Dunkl and Williams, 1964).
         moved = math.sqrt(self._matrix.shape[1]) / 2
@@ -40,11 +43,13 @@ class Codes:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs of those positions that may reach ``cosine``, and whether each surely does."""
         limit = math.sqrt(2 - 2 * cosine)
-        cosines = self._matrix[left] @ self._matrix[right].T
-        cosines /= np.outer(self._lengths[left], self._lengths[right])
-        widest = limit + 2 * self._errors.max() + ROUNDING
-        i, j = np.nonzero(cosines >= 1 - widest**2 / 2)
-        beyond = np.sqrt(np.maximum(2 - 2 * cosines[i, j], 0)) - limit
+        widest = limit + 2 * self._errors.max()
+        least = ((1 - widest**2 / 2 - ROUNDING) * self._lengths[left, None]).astype(np.float32)
+        products = self._matrix[left] @ self._matrix[right].T
+        near = np.flatnonzero(products >= least * self._lengths[right].astype(np.float32))
+        i, j = np.divmod(near, max(len(right), 1))
+        cosines = products[i, j] / (self._lengths[left[i]] * self._lengths[right[j]])
+        beyond = np.sqrt(np.maximum(2 - 2 * cosines, 0)) - limit
         doubt = self._errors[left[i]] + self._errors[right[j]]
         may = beyond <= doubt
         return left[i[may]], right[j[may]], (beyond < -doubt)[may]
