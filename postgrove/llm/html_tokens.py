@@ -21,6 +21,7 @@ _BLOCK_NAMES = {
     " section summary",
 }
 _KINDS = {"a": LINK} | {n: kind for kind, names in _BLOCK_NAMES.items() for n in names.split()}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements without content, and those that the next of their sort ends.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _SORTS = {"a": "a", "dd": "term", "dt": "term", "li": "li", "td": "cell", "th": "cell"}
@@ -68,11 +69,14 @@ class Element:
     # 2 within an article, 1 elsewhere within the main area.
     landmark: int = 0
     is_furniture: bool = False
+    # Whether it is furniture only for being, or lying in, a header within an article.
     is_header: bool = False
+    in_code: bool = False
     # False outside the box that holds the page's only headline together with its text.
     in_story: bool = True
     n_words: int = 0
     n_plain_words: int = 0
+    n_headlines: int = 0
     holds_core: bool = False
 
 
@@ -134,37 +138,58 @@ def _open(name: str, attributes: str, parent: Element) -> Element:
     landmark = 2 if role == "article" or values.get("itemprop") == "articleBody" else role == "main"
     word_kind = max(parent.word_kind, {"a": LINK_WORD, "h1": HEADLINE_WORD}.get(name, WORD))
     element = Element(name, parent, word_kind, max(parent.landmark, landmark))
-    naming = _naming_words(name, values)
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    element.is_furniture = is_hidden or name in _FURNITURE_NAMES or bool(naming & _FURNITURE_WORDS)
-    element.is_header = name == "header" or "header" in naming
-    element.holds_core = role in ("h1", "main")
+    element.in_code = parent.in_code or name in ("code", "pre")
+    # Within code, a class such as "comment" only chooses a colour.
+    marks = set() if parent.in_code else _naming_words(name, values) & _FURNITURE_WORDS
+    if name in _FURNITURE_NAMES:
+        marks.add(name)
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower():
+        marks.add("hidden")
+    element.is_furniture = bool(marks)
+    element.is_header = marks == {"header"} and element.landmark == 2
+    element.n_headlines, element.holds_core = int(name == "h1"), role in ("h1", "main")
     return element
 
 
 def _naming_words(name: str, values: dict[str, str]) -> set[str]:
-    """The words by which an element's class, id and role say what it is."""
+    """The words by which an element's class, id and role say what it is.
+
+    A heading's id mostly repeats its text, as "side-effects" does, and counts only if all its words
+    name furniture.
+    """
     if not values or name in ("html", "body", "main", "h1"):
         return set()
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    naming = " ".join(label for label in labels if not label.startswith(_DESCRIPTIVE))
+    of_class, of_id, of_role = (_words_of(values.get(key, "")) for key in ("class", "id", "role"))
+    is_anchor = name in _HEADINGS and not of_id <= _FURNITURE_WORDS
+    return of_class | of_role | (set() if is_anchor else of_id)
+
+
+def _words_of(labels: str) -> set[str]:
+    naming = " ".join(label for label in labels.split() if not label.startswith(_DESCRIPTIVE))
     return set(map(str.lower, _NAME_PART.findall(naming)))
 
 
 def _settle_furniture(elements: list[Element]) -> None:
     """Pass furniture marks down the tree, except where they would hide the article itself.
 
-    An element that holds the headline or main area and most of the words is only a wrapper, and a
-    headline within an article counts even in that article's header.
+    An element that holds the headline or main area and most of the words is only a wrapper, and so
+    is an article with all of a page's headlines. Headings count even in an article's headers.
     """
+    page = elements[0]
     for element in reversed(elements[1:]):
         element.parent.n_words += element.n_words
+        element.parent.n_headlines += element.n_headlines
         element.parent.holds_core |= element.holds_core
     for element in elements[1:]:
-        is_wrapper = element.holds_core and 2 * element.n_words > elements[0].n_words
-        is_marked = element.parent.is_furniture or (element.is_furniture and not is_wrapper)
-        is_title = element.name == "h1" and element.parent.is_header and element.landmark == 2
-        element.is_furniture = element.parent.parent.is_furniture if is_title else is_marked
+        parent = element.parent
+        is_wrapper = element.holds_core and 2 * element.n_words > page.n_words
+        is_story = element.name == "article" and 0 < element.n_headlines == page.n_headlines
+        if is_marked := element.is_furniture and not (is_wrapper or is_story):
+            element.is_header &= parent.is_header or not parent.is_furniture
+        else:
+            element.is_header = parent.is_header
+        is_title = element.is_header and element.name in _HEADINGS
+        element.is_furniture = (is_marked or parent.is_furniture) and not is_title
 
 
 def _mark_story(elements: list[Element]) -> None:

@@ -37,6 +37,11 @@ LAYOUTS = {
     f"<p>{SECOND}</p><form><label>Mail</label><input></form><p>End.</p></article>",
     "title in a header": f"<article><header><h1>{TITLE}</h1>By someone</header>"
     f"<p>{FIRST}<p>{SECOND}<p>End.</article>",
+    "title deep in a header": f"<article><header><div><h2><b>{TITLE}</b></h2>By someone</div>"
+    f'<div class="share"><h3>Share</h3></div></header><p>{FIRST}<p>{SECOND}<p>End.'
+    '<h3 class="comments-header">Comments</h3></article>',
+    "article named like furniture": f'<article class="post comments-open">{ARTICLE}</article>'
+    + f'<article class="comment"><header><h4>Reader</h4></header><p>{NOISE}</p></article>' * 9,
     "wrapped in a form": f'<body class="menu-open"><form><div class="has-sidebar">{ARTICLE}</div>',
     "unmarked text outside": f"<p>{NOISE}</p><article>{ARTICLE}</article><p>{NOISE * 5}</p>",
     "inert markup": f'<title>{NOISE}</title><style>p{{}}</style><script>x="</p>{NOISE}"</script>'
@@ -68,6 +73,15 @@ def test_references_white_space_and_blocks(table):
     assert extracted(table, [page]) == ["Fish & chips, €5 <b> unbroken\n1 < 2 A \ufffd\none\ntwo"]
 
 
+def test_heading_anchors_and_coloured_code_are_not_furniture(table):
+    page = (
+        f'<article><p>{FIRST}</p><h2 id="side-effects">Side effects</h2>'
+        '<pre><code>x = 1 <span class="token comment"># one</span></code></pre>'
+        f'<h3 class="section-header">More</h3><p>{SECOND}</p><h2 id="comments">Comments</h2>'
+    )
+    assert extracted(table, [page]) == [f"{FIRST}\nSide effects\nx = 1 # one\nMore\n{SECOND}"]
+
+
 def test_odd_and_very_long_pages(table):
     empty = [None, "", "<", "<p", "<!--", f"<nav>{MENU}</nav>", "<div>" * 50_000]
     assert extracted(table, empty) == ["", "", "<", "", "", "", ""]
