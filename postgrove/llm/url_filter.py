@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postgrove.functions.arrays import evaluated_once
 from postgrove.llm.components import connected_components
 from postgrove.llm.frames import lookup_table
 from postgrove.llm.urls import address_of, declared_targets, host_of, path_of, resolve
@@ -26,11 +27,13 @@ def declared_aliases(
 ) -> DataFrame:
     """``url`` and ``target`` for every canonical link and refresh redirect in the pages' HTML.
 
-    Add a crawler's log of HTTP redirects to these with ``union``.
+    Relative targets are resolved against a page's ``base`` element, or else its URL. Add a
+    crawler's log of HTTP redirects to these with ``union``.
     """
-    found = pages.select(url_column, F.explode(declared_targets(F.col(html_column))))
-    target = resolve(F.col("url"), F.col("href")).alias("target")
-    return found.toDF("url", "href").select("url", target)
+    found = pages.select(url_column, F.inline(declared_targets(F.col(html_column))))
+    base = evaluated_once(resolve(F.col("url"), F.col("base")))
+    based = found.toDF("url", "base", "href").withColumn("base", base)
+    return based.select("url", resolve(F.col("base"), F.col("href")).alias("target"))
 
 
 def filter_urls(

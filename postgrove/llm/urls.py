@@ -11,8 +11,11 @@ _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that track a visitor without changing the page.
 _TRACKING = r"^(utm_[a-z]*|fbclid|gclid|msclkid)(=|$)"
 _INERT_HTML = r"(?is)<!--.*?(-->|\z)|<script\b.*?(</script|\z)"
-_CANONICAL_TAG = r"""(?i)<link(?=[^<>]*\srel\s*=\s*["']?canonical\b)\s[^<>]*"""
+_BASE_TAG = r"(?i)<base(?=[^<>]*\shref\s*=)\s[^<>]*"
+_CANONICAL_TAG = r"""(?i)<link(?=[^<>]*\srel\s*=\s*(["']([^"'<>]*\s)?)?canonical\b)\s[^<>]*"""
 _REFRESH_TAG = r"""(?i)<meta(?=[^<>]*\shttp-equiv\s*=\s*["']?refresh\b)\s[^<>]*"""
+_HREF = r"""(?i)\shref\s*=\s*["']?\s*([^"'\s]*)"""
+_REFRESH_URL = r"""(?i)[;,]\s*url\s*=\s*["']?([^"'\s]*)"""
 
 
 def host_of(url: Column) -> Column:
@@ -36,19 +39,22 @@ def address_of(url: Column) -> Column:
 
 
 def declared_targets(html: Column) -> Column:
-    """The unresolved targets of a page's canonical link and refresh redirect, as an array."""
+    """A page's canonical link and refresh redirect, as an array of unresolved ``href``.
+
+    Each comes with the target of the page's ``base`` element, which is empty if there is none.
+    """
 
     def find(live: Column) -> Column:
-        canonical = F.regexp_extract(live, _CANONICAL_TAG, 0)
-        refresh = F.regexp_extract(live, _REFRESH_TAG, 0)
-        return F.array(
-            F.regexp_extract(canonical, r"""(?i)\shref\s*=\s*["']?\s*([^"'\s]*)""", 1),
-            F.regexp_extract(refresh, r"""(?i)[;,]\s*url\s*=\s*["']?([^"'\s]*)""", 1),
-        )
+        def target(tag: str, value: str) -> Column:
+            raw = F.regexp_extract(F.regexp_extract(live, tag, 0), value, 1)
+            return F.regexp_replace(raw, "&amp;", "&")
+
+        hrefs = F.array(target(_CANONICAL_TAG, _HREF), target(_REFRESH_TAG, _REFRESH_URL))
+        base = target(_BASE_TAG, _HREF).alias("base")
+        return F.transform(F.array_remove(hrefs, ""), lambda to: F.struct(base, to.alias("href")))
 
     found = F.flatten(F.transform(F.array(F.regexp_replace(html, _INERT_HTML, "")), find))
-    hrefs = F.transform(F.array_remove(found, ""), lambda r: F.regexp_replace(r, "&amp;", "&"))
-    return F.when(html.rlike(f"{_CANONICAL_TAG}|{_REFRESH_TAG}"), hrefs)
+    return F.when(html.rlike(f"{_CANONICAL_TAG}|{_REFRESH_TAG}"), found)
 
 
 def resolve(base: Column, href: Column) -> Column:
@@ -61,7 +67,7 @@ def resolve(base: Column, href: Column) -> Column:
     return (
         F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), href)
         .when(href.startswith("//"), F.concat(F.substring_index(base, "//", 1), href))
-        .when(href.startswith("#"), base)
+        .when(href.startswith("#") | (href == ""), base)
         .when(href.startswith("?"), F.concat(origin, path, href))
         .otherwise(F.concat(origin, target, F.regexp_replace(href, r"^[^?#]*", "")))
     )

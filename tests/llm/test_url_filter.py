@@ -89,6 +89,11 @@ def test_aliases_are_read_from_canonical_links_and_refreshes(table):
         ],
         '<!-- <link rel="canonical" href="/no"> --><link rel="stylesheet" href="/no">': [],
         '<script>"<link rel=canonical href=/no>"</script><meta http-equiv=refresh content=5>': [],
+        '<base href="//o.net/x/"><link rel="home canonical" href="y">': ["http://o.net/x/y"],
+        "<base target=_top><!-- <base href=/no/> --><link rel=canonical href=z>": [
+            "http://h.net/dir/z"
+        ],
+        '<link rel="next" title="not canonical" href="/no">': [],
         None: [],
     }
     rows = table([("http://h.net/dir/page", html) for html in pages], "url string, html string")
