@@ -8,6 +8,10 @@ item's smallest shingle lies in the document with the containment as probability
 smallest of its window at least half of the time. That holds however long the document is and
 however the item is scattered over it, and it fixes the number of hash functions.
 
+Items made from one template share MinHash values, and so does every document that quotes it. Such a
+crowded bucket isn't listed. A document that falls into one is held against the rarest shingles of
+its items instead, which loses none of them and costs the same however many there are.
+
 The index travels to the documents, where candidates are also verified, so no text is shuffled.
 """
 
@@ -32,8 +36,10 @@ LAST_PARTITION = 6
 BLOCK = 1 << LAST_PARTITION
 BLOCKS_AT_ONCE = 128
 SIEVE_SLOTS_PER_KEY = 16
+# A bucket of more items than this lists only the mark ``CROWD``.
+LISTED_ITEMS, CROWD = 16, -1
 # An index takes at most so many bytes per item and hash function, and per byte of item text.
-BYTES_PER_KEY, BYTES_PER_TEXT_BYTE = 12 + 2 * SIEVE_SLOTS_PER_KEY, 4
+BYTES_PER_KEY, BYTES_PER_TEXT_BYTE = 12 + 2 * SIEVE_SLOTS_PER_KEY, 8
 
 
 @dataclass(frozen=True)
@@ -55,7 +61,12 @@ class _Partition:
     def __init__(self, items: list[int], minima: np.ndarray) -> None:
         keys = (np.arange(minima.shape[1]) << 32 | minima).ravel()
         order = np.argsort(keys)
-        self.keys, self.items = keys[order], np.array(items, np.int32)[order // minima.shape[1]]
+        keys, holders = keys[order], np.array(items, np.int32)[order // minima.shape[1]]
+        _, starts, sizes = np.unique(keys, return_index=True, return_counts=True)
+        in_crowd = np.repeat(sizes > LISTED_ITEMS, sizes)
+        listed = ranges(starts, np.where(sizes > LISTED_ITEMS, 1, sizes))
+        self.keys, self.items = keys[listed], np.where(in_crowd, CROWD, holders)[listed]
+        self.unlisted = np.unique(holders[in_crowd])
         self.sieve = np.zeros(1 << (SIEVE_SLOTS_PER_KEY * len(keys)).bit_length(), bool)
         self.sieve[minima & (len(self.sieve) - 1)] = True
 
@@ -70,6 +81,30 @@ class _Partition:
         return blocks, self.items[ranges(first[found], n_items)]
 
 
+class _Crowd:
+    """The items of crowded buckets, each filed under its rarest shingles.
+
+    These are more than a text may lack of the item, so a text that holds it has one of them.
+    """
+
+    def __init__(self, shingles: dict[int, np.ndarray], threshold: float) -> None:
+        distinct, n_holders = np.unique(np.concatenate([*shingles.values()]), return_counts=True)
+        rarest = []
+        for own in shingles.values():
+            order = np.argsort(n_holders[np.searchsorted(distinct, own)], kind="stable")
+            rarest.append(own[order[: len(own) - math.floor(threshold * len(own)) + 1]])
+        keys = np.concatenate(rarest).astype(np.uint32)
+        items = np.repeat(np.array([*shingles], np.int32), [len(own) for own in rarest])
+        order = np.argsort(keys)
+        self.keys, self.items = keys[order], items[order]
+
+    def search(self, shingles: np.ndarray) -> np.ndarray:
+        """The items that a text with these shingles may hold."""
+        keys = np.unique(shingles.astype(np.uint32))
+        first, end = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
+        return self.items[ranges(first, end - first)]
+
+
 class ItemIndex:
     """Some benchmark items: their distinct shingles, and their MinHash values by partition."""
 
@@ -87,14 +122,18 @@ class ItemIndex:
         for number, items in members.items():
             minima = [self._hash(self.shingles[item]).min(axis=1) for item in items]
             self.partitions[number] = _Partition(items, np.array(minima))
+        unlisted = {i: self.shingles[i] for part in self.partitions.values() for i in part.unlisted}
+        self.crowd = _Crowd(unlisted, settings.threshold) if unlisted else None
 
     def matches(self, texts: list[str]) -> Iterator[tuple[int, int, float]]:
         """Text number, item number and exact containment of every candidate that holds up."""
         shingles = shingle_hashes(texts, self.settings.shingle_words)
         candidates, items = self._candidates(shingles)
         for text in np.unique(candidates):
-            own = np.sort(shingles.run(text))
-            for item in np.unique(items[candidates == text]):
+            own, proposed = np.sort(shingles.run(text)), items[candidates == text]
+            if CROWD in proposed:
+                proposed = np.append(proposed[proposed != CROWD], self.crowd.search(own))
+            for item in np.unique(proposed):
                 wanted = self.shingles[item]
                 share = np.mean(own.take(np.searchsorted(own, wanted), mode="clip") == wanted)
                 if share >= self.settings.threshold:

@@ -1,8 +1,10 @@
 """The containment search finds what comparing every document with every item finds."""
 
+import pyarrow as pa
 import pytest
 
-from postgrove.llm.decontamination import find_leaks, flag_leaks
+from postgrove.llm.decontamination import ContainmentSettings, ItemIndex, find_leaks, flag_leaks
+from postgrove.llm.text import shingle_hashes
 from postgrove.runtime import BROADCAST_LIMIT_SETTING
 from tests.llm.prose import ODD_TEXTS, edited, prose, shingles
 
@@ -24,21 +26,45 @@ def texts():
     return dict(enumerate(found))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [2**26, 20_000])
-def test_matches_brute_force_in_one_shard_and_in_several(table, texts, configure, broadcast_bytes):
-    configure(BROADCAST_LIMIT_SETTING, broadcast_bytes)
-    wanted = {item_id: set(shingles(item)) for item_id, item in ITEMS.items()}
-    expected = {
+def brute_force(texts, items, threshold=0.5):
+    wanted = {item_id: set(shingles(item)) for item_id, item in items.items()}
+    return {
         (doc_id, item_id, share)
         for doc_id, own in zip(texts, map(shingles, texts.values()))
         for item_id, item in wanted.items()
-        if (share := len(item & own.keys()) / len(item)) >= 0.5
+        if (share := len(item & own.keys()) / len(item)) >= threshold
     }
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**26, 20_000])
+def test_matches_brute_force_in_one_shard_and_in_several(table, texts, configure, broadcast_bytes):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_bytes)
+    expected = brute_force(texts, ITEMS)
     found = find_leaks(table(texts.items()), table(ITEMS.items(), ITEM_SCHEMA))
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert {item_id for _, item_id, share in expected if share < 1} >= {30, 60, 150, 900}
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
+def test_items_of_one_template_are_found_as_by_brute_force(threshold):
+    template = prose(16, "template")
+    items = [f"{template} {prose(4 + i % 25, f'question {i}')}" for i in range(300)]
+    items += [items[20]] * 40
+    cuts = (" ".join(items[i].split()[i % 3 : 16 + i % 29]) for i in range(120))
+    texts = [f"{prose(50, i)} {cut} {prose(20, -i)}" for i, cut in enumerate([*cuts, items[20]])]
+    index = ItemIndex(pa.chunked_array([items]), ContainmentSettings(threshold))
+    expected = brute_force(dict(enumerate(texts)), dict(enumerate(items)), threshold)
+    assert index.crowd and expected and sorted(index.matches(texts)) == sorted(expected)
+
+
+def test_a_quoted_template_proposes_none_of_its_items():
+    template = prose(16, "template")
+    items = [f"{template} {prose(24, i)}" for i in range(1000)]
+    index = ItemIndex(pa.chunked_array([items]), ContainmentSettings())
+    quotes = shingle_hashes([template, items[7]], 5)
+    assert [set(index.crowd.search(quotes.run(i))) for i in range(2)] == [set(), {7}]
+
+
 def test_one_shard_flags_in_place_what_several_flag_by_a_join(table, texts, configure, plan_of):
     docs, items = table(texts.items()), table(ITEMS.items(), ITEM_SCHEMA)
     in_place = flag_leaks(docs, items)
