@@ -1,4 +1,4 @@
-"""Euclidean k-means by Lloyd's iterations, and MLlib's spherical k-means.
+"""Euclidean and spherical k-means by Lloyd's iterations.
 
 MLlib can't start from given centres, report every iteration, or fit several models in the same
 passes over the data. Its start also changes with the file layout, and is refined as dense vectors
@@ -13,8 +13,6 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
-from py4j.protocol import Py4JJavaError
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +27,7 @@ from postgrove.clustering.passes import VectorCache
 from postgrove.clustering.starts import draw_starts
 from postgrove.functions import vectors
 from postgrove.functions.sparse import SparseRows, batch_udf
-from postgrove.runtime import broadcast_groups, cached, spread
+from postgrove.runtime import broadcast_groups
 
 # A centre whose squared shift is below this has moved by floating-point noise alone.
 AT_REST = 1e-24
@@ -48,29 +46,6 @@ def fit_kmeans(
     return Centres.at(fit_kmeans_for_each(rows, [k], max_iter, seed)[0].centres.matrix)
 
 
-def _fit(estimator: KMeans, rows: DataFrame) -> np.ndarray:
-    """The centres that MLlib fits on a cached copy of the vectors, of which there must be one."""
-    require_model_fits(rows.select("features.dim").first().dim, estimator.getK())
-    # The start is drawn by position within partitions, which a shuffle would leave to chance.
-    ordered = spread(rows.select("features")).sortWithinPartitions(F.xxhash64("features"))
-    with cached(ordered.select(vectors.to_ml(F.col("features")).alias("features"))) as training:
-        return np.column_stack(_fit_in_blocks(estimator, training).clusterCenters())
-
-
-def _fit_in_blocks(estimator: KMeans, training: DataFrame) -> KMeansModel:
-    """Fit with MLlib's block solver, or with its slower row solver where that one can't.
-
-    The block solver reads past the end of its centres when the start has fewer than k, as with
-    few distinct vectors, and nothing tells that in advance.
-    """
-    try:
-        return estimator.setSolver("block").fit(training)
-    except Py4JJavaError as error:
-        if "ArrayIndexOutOfBoundsException" not in str(error):
-            raise
-        return estimator.setSolver("row").fit(training)
-
-
 def _closest_direction(rows: SparseRows, directions: np.ndarray) -> dict:
     products, lengths = rows.times(directions), np.sqrt(rows.sq_norms)
     return {
@@ -101,13 +76,27 @@ def fit_unit_kmeans(
     """Spherical k-means, which groups vectors by their direction alone.
 
     On raw TF-IDF vectors, most short posts are nearest to whichever centre lies closest to the
-    origin. With vectors and centres at length 1, posts are grouped by what they are about.
+    origin. With vectors and centres at length 1, posts are grouped by what they are about. Zero
+    vectors take no part in the fit. Row order and partitioning don't matter.
     """
     with_direction = rows.where(F.array_max("features.weights") > 0)
-    if with_direction.isEmpty():
-        return UnitCentres(fit_kmeans(rows, k, 0, seed).matrix)
-    estimator = KMeans(k=k, maxIter=max_iter, seed=seed, distanceMeasure="cosine")
-    return UnitCentres(_fit(estimator, with_direction))
+    units = with_direction.select(vectors.unit(F.col("features")).alias("features"))
+    with VectorCache(units) as cache:
+        if cache.is_empty:
+            return UnitCentres(fit_kmeans(rows, k, 0, seed).matrix)
+        # Among centres of length 1, the nearest is the one with the highest cosine.
+        directions = _directions(draw_starts(cache, [k], seed)[0])
+        for _ in range(max_iter):
+            (state,) = assign_pass(cache, [Centres.at(directions)])
+            before, directions = directions, _directions(state.moved())
+            if column_sq_norms(directions - before).max() <= AT_REST:
+                break
+    return UnitCentres(directions)
+
+
+def _directions(centres: Centres) -> np.ndarray:
+    lengths = np.sqrt(column_sq_norms(centres.matrix))
+    return centres.matrix / np.where(lengths > 0, lengths, 1)
 
 
 @dataclass(frozen=True, eq=False)

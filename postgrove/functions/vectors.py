@@ -12,6 +12,8 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postgrove.functions.arrays import array_sum, bind
+
 VECTOR_TYPE = "struct<dim:int,indices:array<int>,weights:array<double>>"
 
 # The tag by which MLlib's stored vectors tell sparse from dense.
@@ -30,6 +32,14 @@ def entries(features: Column) -> Column:
     )
 
 
+def unit(features: Column) -> Column:
+    """Scale a vector that isn't zero to length 1."""
+    weights = features["weights"]
+    length = F.sqrt(array_sum(F.transform(weights, lambda weight: weight * weight)))
+    scaled = bind(length, lambda known: F.transform(weights, lambda weight: weight / known))
+    return vector(features["dim"], features["indices"], scaled)
+
+
 def from_ml(ml_vector: Column) -> Column:
     """Convert a sparse or dense MLlib vector."""
     parts = F.unwrap_udt(ml_vector)

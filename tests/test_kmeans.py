@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from postgrove.clustering import kmeans, passes
+from postgrove.clustering import passes
 from postgrove.clustering.bisecting import fit_bisecting
 from postgrove.clustering.centres import Centres
 from postgrove.clustering.kmeans import (
@@ -204,14 +204,15 @@ def test_slice_queries_on_a_table_that_has_a_slice(spark, sample_root):
         assert_sound_clustering(dense([posts[row.row_id] for row in rows]), labels, distances)
 
 
-def test_clusters_do_not_depend_on_row_order_or_partitioning(spark, monkeypatch):
+@pytest.mark.parametrize("fit", [fit_kmeans, fit_unit_kmeans])
+def test_clusters_do_not_depend_on_row_order_or_partitioning(spark, monkeypatch, fit):
     points = np.random.default_rng(6).uniform(size=(120, 6))
     table = vector_table(spark, np.vstack([points, points[[0] * 60]]))
-    model = fit_kmeans(table, 7, max_iter=3)
+    model = fit(table, 7, max_iter=3)
     monkeypatch.setattr(passes, "FAN_IN", 2)
     for layout in (table.repartition(5), table.orderBy("row_id", ascending=False).coalesce(2)):
-        assert fit_kmeans(layout, 7, max_iter=3).matrix == pytest.approx(model.matrix)
-    assert fit_kmeans(table, 7, max_iter=3, seed=2).matrix != pytest.approx(model.matrix)
+        assert fit(layout, 7, max_iter=3).matrix == pytest.approx(model.matrix)
+    assert fit(table, 7, max_iter=3, seed=2).matrix != pytest.approx(model.matrix)
 
 
 def test_search_for_k_scores_the_models_of_single_fits(spark):
@@ -223,19 +224,17 @@ def test_search_for_k_scores_the_models_of_single_fits(spark):
         assert searched.wss == pytest.approx(sum(distances))
 
 
-@pytest.mark.parametrize("query", [queries.cluster_job_kmeans, queries.cluster_job_bisecting])
+@pytest.mark.parametrize(
+    "query",
+    [queries.cluster_job_kmeans, queries.cluster_job_bisecting, queries.cluster_job_unit_kmeans],
+)
 def test_small_tables_are_fitted_in_several_tasks_too(spark, data_dir, monkeypatch, query):
-    n_tasks, fit, add_up = set(), kmeans._fit_in_blocks, passes.sum_arrays
-
-    def watched_fit(estimator, training):
-        n_tasks.add(training.rdd.getNumPartitions())
-        return fit(estimator, training)
+    n_tasks, add_up = set(), passes.sum_arrays
 
     def watched_pass(rows, *arguments):
         n_tasks.add(rows.rdd.getNumPartitions())
         return add_up(rows, *arguments)
 
-    monkeypatch.setattr(kmeans, "_fit_in_blocks", watched_fit)
     monkeypatch.setattr(passes, "sum_arrays", watched_pass)
     query(spark, data_dir)
     assert n_tasks == {spark.sparkContext.defaultParallelism}
