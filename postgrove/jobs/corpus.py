@@ -43,7 +43,7 @@ def vet_dumps(records: DataFrame, output: str) -> VettedDumps:
 
 def _rejected(parsed: DataFrame) -> DataFrame:
     malformed = parsed.where(F.col("reason") != "no_text")
-    return malformed.select("file", F.col("csv_record").alias("rejected_line"), "reason")
+    return malformed.drop(*csv_posts.COLUMNS).withColumnRenamed("csv_record", "rejected_line")
 
 
 def import_csv(spark: SparkSession, files: str, output: str, header: bool = False) -> VettedDumps:
@@ -69,29 +69,40 @@ def import_counts(imported: VettedDumps) -> DataFrame:
 
 
 @contextmanager
-def corpus_posts(
-    spark: SparkSession, corpus: str, output: str, header: bool = False
-) -> Iterator[DataFrame]:
-    """The posts of a CSV corpus, for a job that writes ``output`` within the ``with`` block.
+def vetted_posts(records: DataFrame, output: str) -> Iterator[DataFrame]:
+    """The posts of ``csv_record`` rows, for a job that writes ``output``.
 
-    Afterwards any malformed lines are counted in the log and set aside under that output.
+    After the ``with`` block, malformed lines are counted in the log and set aside under ``output``.
     """
-    require_new(spark, output)
-    records = spread(csv_files.read_records(spark, corpus, header))
-    with cached(csv_posts.parse_records(records)) as parsed:
-        yield csv_posts.well_formed(parsed).drop("file")
+    with cached(csv_posts.parse_records(spread(records))) as parsed:
+        yield csv_posts.well_formed(parsed)
         if n_rejected := _rejected(parsed).count():
             _rejected(parsed).write.parquet(folder := f"{output}/{REJECTED_LINES}")
             logger.warning("set %d malformed lines aside in %s", n_rejected, folder)
 
 
+@contextmanager
+def corpus_posts(
+    spark: SparkSession, corpus: str, output: str, header: bool = False
+) -> Iterator[DataFrame]:
+    """``vetted_posts`` for the CSV files at ``corpus``."""
+    require_new(spark, output)
+    with vetted_posts(csv_files.read_records(spark, corpus, header), output) as posts:
+        yield posts.drop("file")
+
+
 def add_captures(captured: DataFrame, corpus: str) -> DataFrame:
     """Append the captured posts that the CSV folder ``corpus`` lacks, and return them.
 
     Posts without a text are skipped. Of several versions of a post, the one with the smallest
-    user id and then the smallest text is taken. Running the job again adds nothing.
+    user id and then the smallest text is taken. Running the job again adds nothing. Malformed
+    lines of the corpus hold no post; they stay where they are and are counted in the log.
     """
-    known = csv_files.read_posts(captured.sparkSession, corpus).select("post_id").distinct()
+    parsed = csv_posts.parse_records(csv_files.read_records(captured.sparkSession, corpus))
+    post_id = F.when(F.col("reason") != "no_text", None).otherwise(F.col("post_id"))
+    known = materialize(parsed.groupBy(post_id.alias("post_id")).count())
+    if malformed := known.where(F.isnull("post_id")).first():
+        logger.warning("ignored %d malformed lines in %s", malformed["count"], corpus)
     versions = captured.where(F.col("text") != "").select(*csv_posts.COLUMNS)
     chosen = top_n(versions, ["post_id"], [F.asc_nulls_last("user_id"), "text"], 1).drop("rank")
     # Fixed before the append, because the append changes the corpus that it is computed from.

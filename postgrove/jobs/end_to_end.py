@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from postgrove import defaults
 from postgrove.jobs.clustering import run_clustering
+from postgrove.jobs.corpus import vetted_posts
 from postgrove.jobs.features import run_feature_job
 from postgrove.operators.cleaning import Cleaner
 from postgrove.operators.profiles import top_clusters
 from postgrove.operators.tfidf import fit_tfidf
-from postgrove.runtime import map_concurrently, spread
-from postgrove.sources.csv_posts import parse_records, well_formed
+from postgrove.runtime import map_concurrently
 from postgrove.sources.folders import require_new, scratch_folder
 from postgrove.sources.tables import write_table
 
@@ -42,8 +42,8 @@ def cluster_dumps(
 ) -> dict[str, DataFrame]:
     """Clean and cluster the ``csv_record`` rows of each ``dump_name`` on their own.
 
-    Malformed records are skipped. Every dump gets the folder ``dump=NAME`` with its ``features``
-    and ``predictions``. Returns the predictions by dump.
+    Every dump gets the folder ``dump=NAME`` with its ``features`` and ``predictions``, and
+    malformed records are set aside as ``vetted_posts`` says. Returns the predictions by dump.
     """
     spark = records.sparkSession
     require_new(spark, output)
@@ -59,8 +59,9 @@ def cluster_dumps(
         return run_clustering(spark, "kmeans", f"{folder}/{FEATURES}", folder, k)
 
     # All dumps are cleaned in one scan and filed apart, so that each run reads only its own.
-    posts = well_formed(parse_records(spread(records)))
-    filed = cleaner.for_corpus(posts).clean(posts).withColumn("dump_key", F.xxhash64("dump_name"))
     with scratch_folder(spark, "dumps") as scratch:
-        cleaned = write_table(filed, f"{scratch}/cleaned", partition_by="dump_key")
+        with vetted_posts(records, output) as posts:
+            tokenized = cleaner.for_corpus(posts).clean(posts)
+            filed = tokenized.withColumn("dump_key", F.xxhash64("dump_name"))
+            cleaned = write_table(filed, f"{scratch}/cleaned", partition_by="dump_key")
         return dict(zip(names, map_concurrently(spark, run, names)))

@@ -107,12 +107,14 @@ def test_vetting_writes_the_usable_records_as_posts(spark, data_dir, duck, tmp_p
     assert_matches_sql(vetted.posts, duck, f"FROM ({READ_DUMP_RECORDS}) WHERE text IS NOT NULL")
 
 
-def test_captures_are_added_once(spark, tmp_path):
-    (tmp_path / "old.csv").write_text("1,5,old\n1,5,old\n")
+def test_captures_are_added_once(spark, tmp_path, caplog):
+    # The last two lines are malformed on purpose.
+    (tmp_path / "old.csv").write_text("1,5,old\n1,5,old\n2,x,bad user\n2,9\n")
     versions = [(2, None, "a"), (2, 9, "c"), (2, 9, "b,\n")]
     skipped = [(1, 5, "known"), (3, 1, ""), (4, 1, None)]
     captured = local_table(spark, versions + skipped, SCHEMAS["posts"])
     assert rows_of(add_captures(captured, str(tmp_path))) == [(2, 9, "b,\n")]
     assert rows_of(add_captures(captured, str(tmp_path))) == []
+    assert "ignored 2 malformed lines" in caplog.text
     grown = sorted(rows_of(read_posts(spark, str(tmp_path))))
     assert grown == [(1, 5, "old"), (1, 5, "old"), (2, 9, "b,\n")]

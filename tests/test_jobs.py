@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from postgrove.jobs import clustering, users
+from postgrove.jobs.corpus import REJECTED_LINES
 from postgrove.jobs.end_to_end import cluster_dumps, profile_users
 from postgrove.plans import clustering as queries
 from postgrove.plans.corpus_sql import READ_DUMP_RECORDS
@@ -143,6 +144,8 @@ def test_every_dump_gets_its_own_tables(spark, cleaner, tmp_path):
     assert_sound_clustering(dense(rows), labels, distances, k=3)
     folders = sorted(path.name for path in (tmp_path / "out").glob("dump=*/*"))
     assert folders == ["features", "features", "predictions", "predictions"]
+    rejected = spark.read.parquet(str(tmp_path / "out" / REJECTED_LINES))
+    assert rows_of(rejected) == [(99, "unusable", "1,2", "fields")]
 
 
 @pytest.mark.parametrize("user_id", ["7 or 1=1", "1.0", "", " 7", "٧", 2**63, None, True])
