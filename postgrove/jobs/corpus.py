@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postgrove.operators.ranking import top_n
@@ -41,8 +41,18 @@ def vet_dumps(records: DataFrame, output: str) -> VettedDumps:
         )
 
 
+def _is_malformed() -> Column:
+    return F.col("reason") != "no_text"
+
+
+def _parsed(records: DataFrame) -> DataFrame:
+    """Parsed records, of which only the malformed keep their raw form, so no text is held twice."""
+    raw = F.when(_is_malformed(), F.col("csv_record"))
+    return csv_posts.parse_records(records).withColumn("csv_record", raw)
+
+
 def _rejected(parsed: DataFrame) -> DataFrame:
-    malformed = parsed.where(F.col("reason") != "no_text")
+    malformed = parsed.where(_is_malformed())
     return malformed.drop(*csv_posts.COLUMNS).withColumnRenamed("csv_record", "rejected_line")
 
 
@@ -52,7 +62,7 @@ def import_csv(spark: SparkSession, files: str, output: str, header: bool = Fals
     Both tables name each row's ``file``. A post without a text is kept, with a null text.
     """
     require_new(spark, output)
-    with cached(csv_posts.parse_records(csv_files.read_records(spark, files, header))) as parsed:
+    with cached(_parsed(csv_files.read_records(spark, files, header))) as parsed:
         return VettedDumps(
             write_table(csv_posts.well_formed(parsed), f"{output}/posts"),
             write_table(_rejected(parsed), f"{output}/quarantine"),
@@ -74,7 +84,7 @@ def vetted_posts(records: DataFrame, output: str) -> Iterator[DataFrame]:
 
     After the ``with`` block, malformed lines are counted in the log and set aside under ``output``.
     """
-    with cached(csv_posts.parse_records(spread(records))) as parsed:
+    with cached(_parsed(spread(records))) as parsed:
         yield csv_posts.well_formed(parsed)
         if n_rejected := _rejected(parsed).count():
             _rejected(parsed).write.parquet(folder := f"{output}/{REJECTED_LINES}")
@@ -99,7 +109,7 @@ def add_captures(captured: DataFrame, corpus: str) -> DataFrame:
     lines of the corpus hold no post; they stay where they are and are counted in the log.
     """
     parsed = csv_posts.parse_records(csv_files.read_records(captured.sparkSession, corpus))
-    post_id = F.when(F.col("reason") != "no_text", None).otherwise(F.col("post_id"))
+    post_id = F.when(_is_malformed(), None).otherwise(F.col("post_id"))
     known = materialize(parsed.groupBy(post_id.alias("post_id")).count())
     if malformed := known.where(F.isnull("post_id")).first():
         logger.warning("ignored %d malformed lines in %s", malformed["count"], corpus)
