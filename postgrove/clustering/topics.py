@@ -2,31 +2,27 @@
 
 Every row counts once in every iteration, and every distinct token has weights of its own. MLlib
 offers no such fit: its online optimizer works on random samples, and its other one always shuffles
-all tokens. Here a model that fits a broadcast goes to the rows. A larger one stays a table and is
-joined to them, with the same arithmetic and the same result.
+all tokens. Here the model stays on the executors while it is fitted. A finished model that fits a
+broadcast goes to the rows, and a larger one is joined to them, with the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postgrove import defaults
-from postgrove.clustering.passes import VectorCache
+from postgrove.clustering.term_blocks import TermUpdate, iterate_term_model
 from postgrove.functions.sparse import SparseRows, batch_udf
 from postgrove.operators.joins import lookup_elements
 from postgrove.operators.ranking import top_n
 from postgrove.operators.vocabulary import Vocabulary
-from postgrove.runtime import broadcast_limit, materialize
-from postgrove.sources.folders import scratch_folder
-from postgrove.sources.tables import write_table
+from postgrove.runtime import broadcast_limit, spread
 
-MODEL_SCHEMA = "term_index int, counts array<double>"
 FOUND_FIELDS = "prediction:int, share:double"
 
 # A post's topic shares have converged once a step moves none of them by more than this.
@@ -88,19 +84,14 @@ def _leading_topic(rows: SparseRows, term_weights: np.ndarray) -> dict:
     }
 
 
-def _model_rows(indices: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    lists = pa.ListArray.from_arrays(np.arange(len(counts) + 1) * counts.shape[1], counts.ravel())
-    return pa.record_batch({"term_index": indices.astype(np.int32), "counts": lists})
-
-
 def _batch_model(
     vectors: pa.StructArray, joined: pa.ListArray, totals: np.ndarray
-) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    """A batch renumbered over its own terms, the weights joined to it, and those terms' indices."""
+) -> tuple[SparseRows, np.ndarray]:
+    """A batch renumbered over its own terms, and the weights joined to it."""
     rows = SparseRows.from_arrow(vectors)
-    indices, first, own = np.unique(rows.buckets, return_index=True, return_inverse=True)
+    _, first, own = np.unique(rows.buckets, return_index=True, return_inverse=True)
     counts = joined.flatten().flatten().to_numpy().reshape(-1, len(totals))[first]
-    return SparseRows(rows.lengths, own, rows.weights), _term_weights(counts, totals), indices
+    return SparseRows(rows.lengths, own, rows.weights), _term_weights(counts, totals)
 
 
 @dataclass(frozen=True, eq=False)
@@ -122,7 +113,8 @@ class TopicModel:
 
     def totals(self) -> np.ndarray:
         """Every topic's sum of counts."""
-        return np.array(self.table.agg(_sum_by_topic(self.k)).first()[0], float)
+        sums = (F.sum(F.col("counts")[topic]) for topic in range(self.k))
+        return np.array(self.table.agg(*sums).first(), float)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add every row's leading topic as ``prediction``, and that topic's ``share`` of it."""
@@ -135,7 +127,7 @@ class TopicModel:
             totals = self.totals()
 
             def leading_topic(vectors: pa.Array, joined: pa.Array) -> pa.Array:
-                batch, batch_weights, _ = _batch_model(vectors, joined, totals)
+                batch, batch_weights = _batch_model(vectors, joined, totals)
                 return pa.record_batch(_leading_topic(batch, batch_weights)).to_struct_array()
 
             counted = lookup_elements(counted, F.col("_terms.indices"), self.table, "_joined")
@@ -152,44 +144,6 @@ class TopicModel:
         return likeliest.select("topic", "rank", "term", probability)
 
 
-def _sum_by_topic(k: int, prior: float = 0.0) -> Column:
-    return F.array(*(F.sum(F.col("counts")[topic]) + prior for topic in range(k))).alias("counts")
-
-
-def _iterate_by_broadcast(model: TopicModel, counted: DataFrame, max_iter: int) -> DataFrame:
-    counts = model.term_counts()
-    with VectorCache(counted) as cache:
-        for _ in range(max_iter):
-            weights = _term_weights(counts, counts.sum(axis=0))
-            expected = cache.total(_add_term_counts, weights, counts.size, model.k)
-            counts = expected.reshape(counts.shape) + 1 / model.k
-    table = pa.table(_model_rows(np.arange(len(counts)), counts))
-    return counted.sparkSession.createDataFrame(table, MODEL_SCHEMA)
-
-
-def _iterate_by_join(model: TopicModel, counted: DataFrame, max_iter: int) -> DataFrame:
-    with scratch_folder(counted.sparkSession, "topics") as folder:
-        for iteration in range(max_iter):
-            table = write_table(_joined_iteration(model, counted), f"{folder}/{iteration}")
-            model = TopicModel(model.vocabulary, model.k, table)
-        return materialize(model.table)
-
-
-def _joined_iteration(model: TopicModel, counted: DataFrame) -> DataFrame:
-    totals = model.totals()
-
-    def expected_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, weights, indices = _batch_model(batch["features"], batch["joined"], totals)
-            counts = np.zeros(weights.shape)
-            _add_term_counts(rows, weights, counts.ravel())
-            yield _model_rows(indices, counts)
-
-    joined = lookup_elements(counted, F.col("features.indices"), model.table, "joined")
-    by_term = joined.mapInArrow(expected_counts, MODEL_SCHEMA).groupBy("term_index")
-    return by_term.agg(_sum_by_topic(model.k, prior=1 / model.k))
-
-
 def fit_topics(
     rows: DataFrame,
     k: int = defaults.K,
@@ -201,9 +155,8 @@ def fit_topics(
     # Topics start out nearly alike, and their small differences grow with every iteration.
     nearly_one = (1 + F.hash(F.lit(seed), F.lit(topic), "term") / 2**33 for topic in range(k))
     table = vocabulary.terms.select("term_index", F.array(*nearly_one).alias("counts"))
-    start = TopicModel(vocabulary, k, table)
-    if not vocabulary.size:
-        return start
-    iterate = _iterate_by_broadcast if start.fits_broadcast else _iterate_by_join
-    counted = materialize(vocabulary.count_vectors(rows.select("tokens")).select("features"))
-    return TopicModel(vocabulary, k, iterate(start, counted, max_iter))
+    if vocabulary.size:
+        counted = vocabulary.count_vectors(spread(rows.select("tokens")))
+        update = TermUpdate(vocabulary.size, k, 1 / k, _term_weights, _add_term_counts)
+        table = iterate_term_model(counted, table, update, max_iter)
+    return TopicModel(vocabulary, k, table)

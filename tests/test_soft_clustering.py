@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postgrove.clustering import term_blocks
 from postgrove.clustering.mixture import Mixture, fit_mixture, refine_mixture, variance_floor
-from postgrove.clustering.topics import exp_digamma, fit_topics
+from postgrove.clustering.topics import SHARE_TOLERANCE, exp_digamma, fit_topics
 from postgrove.operators.tfidf import hashed_counts
 from postgrove.plans import clustering as queries
 from postgrove.runtime import BROADCAST_LIMIT_SETTING, materialize
@@ -92,6 +93,51 @@ def test_topics_are_the_same_when_the_model_is_joined_as_a_table(spark, configur
         assert_same_rows(rows, expected)
 
 
+@pytest.fixture
+def collected(spark, monkeypatch):
+    """The size in bytes of every Arrow table that is collected during the test."""
+    sizes, frame = [], type(spark.range(0))
+    to_arrow = frame.toArrow
+
+    def watched(table):
+        sizes.append((result := to_arrow(table)).nbytes)
+        return result
+
+    monkeypatch.setattr(frame, "toArrow", watched)
+    return sizes
+
+
+def test_topics_are_collected_once_however_many_iterations_there_are(spark, collected):
+    posts = planted(spark, 60, seed=1)
+    model = fit_topics(posts, k=10, max_iter=4)
+    assert len(model.transform(posts).collect()) == 60
+    assert sum(collected) < 2 * 8 * model.k * model.vocabulary.size
+
+
+def test_topics_in_many_blocks_match_plain_variational_bayes(spark, configure, monkeypatch):
+    posts, k, n_passes = planted(spark, 30, seed=1), 3, term_blocks.PASSES_PER_CHECKPOINT + 1
+    start = fit_topics(posts, k, max_iter=0)
+    counts, places = start.term_counts(), dict(rows_of(start.vocabulary.terms))
+    documents = [[places[token] for token in row.tokens] for row in posts.collect()]
+
+    def divided(weights, topic_counts):
+        likelihoods = weights * exp_digamma(topic_counts)
+        return likelihoods / likelihoods.sum(axis=1, keepdims=True)
+
+    for _ in range(n_passes):
+        weights = exp_digamma(counts) / exp_digamma(counts.sum(axis=0))
+        counts = np.full(counts.shape, 1 / k)
+        for terms in documents:
+            before, own = np.inf, np.full(k, 1 / k)
+            while np.abs(own - before).max() > SHARE_TOLERANCE * (len(terms) + 1):
+                before, own = own, divided(weights[terms], own).sum(axis=0) + 1 / k
+            np.add.at(counts, terms, divided(weights[terms], own))
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    monkeypatch.setattr(term_blocks, "BLOCK_BYTES", 500)
+    np.testing.assert_allclose(fit_topics(posts, k, n_passes).term_counts(), counts, rtol=1e-9)
+
+
 def test_mixture_matches_plain_expectation_maximization(spark):
     random = np.random.default_rng(0)
     raw = random.uniform(size=(80, 12)) * (random.uniform(size=(80, 12)) < 0.3)
