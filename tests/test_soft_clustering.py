@@ -114,6 +114,13 @@ def test_topics_are_collected_once_however_many_iterations_there_are(spark, coll
     assert sum(collected) < 2 * 8 * model.k * model.vocabulary.size
 
 
+def test_top_words_are_found_without_collecting_the_topics(spark, collected):
+    words = fit_topics(planted(spark, 60, seed=1), k=3, max_iter=2).top_words(4)
+    ranks = [(topic, rank) for topic in range(3) for rank in range(1, 5)]
+    assert sorted(rows_of(words.select("topic", "rank"))) == ranks
+    assert collected == []
+
+
 def test_topics_in_many_blocks_match_plain_variational_bayes(spark, configure, monkeypatch):
     posts, k, n_passes = planted(spark, 30, seed=1), 3, term_blocks.PASSES_PER_CHECKPOINT + 1
     start = fit_topics(posts, k, max_iter=0)
