@@ -38,9 +38,9 @@ def normalize(text: Column) -> Column:
     return strip_punctuation(F.lower(plain))
 
 
-def split_tokens(text: Column) -> Column:
-    """The non-empty pieces of a text between ASCII white space."""
-    return F.array_remove(F.split(text, r"\s"), "")
+def split_tokens(text: Column, min_length: int = 1) -> Column:
+    """The pieces of a text between ASCII white space of at least ``min_length`` code points."""
+    return F.regexp_extract_all(text, F.lit(rf"\S{{{min_length},}}"), 0)
 
 
 def raw_tokens(text: Column) -> Column:
@@ -65,7 +65,15 @@ def is_blank(text: Column) -> Column:
 
 def is_content_token(token: Column) -> Column:
     """Whether a token is long enough to carry a subject and doesn't start with a digit."""
-    return (F.length(token) >= defaults.MIN_TOKEN_LENGTH) & ~token.rlike(LEADING_DIGIT)
+    # No digit lies between the ASCII and the Arabic-Indic ones, which spares most words the search.
+    has_no_digit = ((token >= ":") & (token < "\u0660")) | ~token.rlike(LEADING_DIGIT)
+    return (F.length(token) >= defaults.MIN_TOKEN_LENGTH) & has_no_digit
+
+
+def trim_bytes(text: Column, leading: Column | int, trailing: int = 0) -> Column:
+    """Cut whole characters of a known size in bytes off both ends, without decoding the rest."""
+    kept = F.octet_length(text) - leading - trailing
+    return F.substring(text.cast("binary"), leading + 1, kept).cast("string")
 
 
 def bracketed(tokens: Column) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -45,10 +45,10 @@ def _is_malformed() -> Column:
     return F.col("reason") != "no_text"
 
 
-def _parsed(records: DataFrame) -> DataFrame:
-    """Parsed records, of which only the malformed keep their raw form, so no text is held twice."""
-    raw = F.when(_is_malformed(), F.col("csv_record"))
-    return csv_posts.parse_records(records).withColumn("csv_record", raw)
+def _parsed(records: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
+    """Parsed records, of which only the malformed keep their raw form and ``origin`` columns."""
+    raw = {name: F.when(_is_malformed(), F.col(name)) for name in ("csv_record", *origin)}
+    return csv_posts.parse_records(records).withColumns(raw)
 
 
 def _rejected(parsed: DataFrame) -> DataFrame:
@@ -79,13 +79,19 @@ def import_counts(imported: VettedDumps) -> DataFrame:
 
 
 @contextmanager
-def vetted_posts(records: DataFrame, output: str) -> Iterator[DataFrame]:
+def vetted_posts(
+    records: DataFrame, output: str, origin: Sequence[str] = ()
+) -> Iterator[DataFrame]:
     """The posts of ``csv_record`` rows, for a job that writes ``output``.
 
     After the ``with`` block, malformed lines are counted in the log and set aside under ``output``.
+    Only they keep the ``origin`` columns.
     """
-    with cached(_parsed(spread(records))) as parsed:
-        yield csv_posts.well_formed(parsed)
+    # Spark tries in vain to compress cached ids and texts, but stores a struct as it is.
+    record = F.struct("*").dropFields("reason").alias("record")
+    with cached(_parsed(spread(records), origin).select(record, "reason")) as packed:
+        parsed = packed.select("record.*", "reason")
+        yield csv_posts.well_formed(parsed).drop(*origin)
         if n_rejected := _rejected(parsed).count():
             _rejected(parsed).write.parquet(folder := f"{output}/{REJECTED_LINES}")
             logger.warning("set %d malformed lines aside in %s", n_rejected, folder)
@@ -97,8 +103,8 @@ def corpus_posts(
 ) -> Iterator[DataFrame]:
     """``vetted_posts`` for the CSV files at ``corpus``."""
     require_new(spark, output)
-    with vetted_posts(csv_files.read_records(spark, corpus, header), output) as posts:
-        yield posts.drop("file")
+    with vetted_posts(csv_files.read_records(spark, corpus, header), output, ["file"]) as posts:
+        yield posts
 
 
 def add_captures(captured: DataFrame, corpus: str) -> DataFrame:

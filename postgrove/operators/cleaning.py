@@ -21,9 +21,9 @@ def _replaced(token: Column, replacement: Column) -> Column:
     return F.coalesce(replacement, token)
 
 
-def split_posts(posts: DataFrame) -> DataFrame:
+def split_posts(posts: DataFrame, min_length: int = 1) -> DataFrame:
     """Replace ``text`` by ``tokens``, its normalized words; a null text has none."""
-    tokens = text.split_tokens(text.normalize(F.coalesce("text", F.lit(""))))
+    tokens = text.split_tokens(text.normalize(F.coalesce("text", F.lit(""))), min_length)
     return posts.withColumn("tokens", evaluated_once(tokens)).drop("text")
 
 
@@ -78,7 +78,8 @@ class Cleaner:
 
     def clean(self, posts: DataFrame) -> DataFrame:
         """Replace ``text`` by its cleaned ``tokens``; rows left without any vanish."""
-        return _keep_content(self._rewrites.rewrite(split_posts(posts), "tokens", _replaced))
+        split = split_posts(posts, self._shortest_kept)
+        return _keep_content(self._rewrites.rewrite(split, "tokens", _replaced))
 
     def clean_counting_lemmas(self, posts: DataFrame) -> DataFrame:
         """``clean``, with ``n_changed``: how many of the tokens left are lemmas of other words."""
@@ -151,6 +152,13 @@ class Cleaner:
             )
         )
 
+    @cached_property
+    def _shortest_kept(self) -> int:
+        """No shorter token is kept, as itself or as its lemma, so none needs to be looked up."""
+        useful = self._lexicon.where(text.is_content_token(F.col("lemma")) & (F.col("form") != ""))
+        shortest = F.least(F.min(F.length("form")), F.lit(defaults.MIN_TOKEN_LENGTH))
+        return useful.agg(shortest).first()[0]
+
     @cached_property
     def _forms(self) -> DataFrame:
         """``form, lemma, is_stop`` for every token that is replaced or ends as a stop word."""

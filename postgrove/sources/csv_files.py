@@ -6,21 +6,24 @@ that record; any other line is rejected alone, so one broken quote never swallow
 Files are split by byte range. A record that a line leaves open can only end at the next line with
 an unpaired quote, so a first scan reduces each split to three facts about such lines. They tell
 which borders between splits run through a record. Each task then assembles its own records, and
-only the few that cross a border are shuffled.
+only the few that cross a border are shuffled, from a scan of just the splits that hold them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain, groupby
+from collections.abc import Collection, Iterable, Iterator
+from itertools import chain, groupby, pairwise
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from postgrove.runtime import broadcast_model
+from postgrove.functions.text import trim_bytes
+from postgrove.runtime import broadcast_model, materialize
 from postgrove.sources.csv_posts import COLUMNS, has_good_ids, parse_records, well_formed
 
 # A line's kind is a sum of these. One such as `1,2,"` both opens and closes, whichever is due.
@@ -28,8 +31,6 @@ UNPAIRED, OPENS, CLOSES = 1, 2, 4
 OPENS_OR_CLOSES = UNPAIRED + OPENS + CLOSES
 _PAIRED = r'(?:[^"]++|"")*+'
 
-RECORDS_PER_BATCH = 4096
-
 
 class _Split(NamedTuple):
     """Where a split lies, and the numbers of the records that cross its two borders, if any do."""
@@ -45,30 +46,38 @@ def read_records(spark: SparkSession, path: str, header: bool = False) -> DataFr
 
     ``parse_records`` tells the two apart. With ``header``, each file's first line is skipped.
     """
-    lines = _lines(spark, path)
-    splits = _describe_splits(_summaries(lines))
+    scan = _Scan(spark, path)
+    summaries = _summaries(scan.lines())
+    splits = _describe_splits(summaries)
     shared = broadcast_model(spark, splits)
 
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*map(_as_list, batch.columns)) for batch in batches)
-        for key, own in groupby(rows, itemgetter(0)):
-            split = shared.value[key]
+        for key, own in groupby(chain.from_iterable(map(_by_split, batches)), itemgetter(0)):
+            split, parts = shared.value[key], map(itemgetter(1), own)
             if header and split.start == 0:
-                next(own)
-            for part in batched(_join_lines(own, split), RECORDS_PER_BATCH):
-                texts, numbers = zip(*part)
-                file, start = pa.repeat(split.file, len(part)), pa.repeat(split.start, len(part))
-                columns = [file, start, pa.array(texts), pa.array(numbers, pa.int64())]
-                yield pa.record_batch(columns, ["file", "start", "text", "number"])
-
-    schema = "file string, start bigint, text string, number bigint"
-    lines = lines.select("split", "line", "kind")
-    records = lines.mapInArrow(assemble, schema).where(F.isnull("number")).select("file", "text")
-    if crossed := [key for key, s in splits.items() if (s.entering, s.leaving) != (None, None)]:
-        pieces = lines.where(F.col("split").isin(crossed)).mapInArrow(assemble, schema).dropna()
+                parts = chain([next(parts).slice(1)], parts)
+            for texts, number in _join_lines(parts, split):
+                if n := len(texts):
+                    file, start = pa.repeat(split.file, n), pa.repeat(split.start, n)
+                    columns = [file, start, texts, pa.repeat(pa.scalar(number, pa.int64()), n)]
+                    yield pa.record_batch(columns, ["file", "start", "text", "number"])
+
+    def assembled(lines: DataFrame) -> DataFrame:
+        schema = "file string, start bigint, text string, number bigint"
+        # Encoding puts U+FFFD in the place of bytes that aren't UTF-8.
+        line = F.encode("line", "UTF-8").cast("string").alias("line")
+        return lines.select("split", line, "kind").mapInArrow(assemble, schema)
+
+    records = assembled(scan.lines()).where(F.isnull("number")).select("file", "text")
+    if crossed := {key for key, s in splits.items() if (s.entering, s.leaving) != (None, None)}:
+        lines = scan.lines({row.partition for row in summaries if row.split in crossed})
+        pieces = assembled(lines.where(F.col("split").isin(crossed))).dropna()
         whole = F.array_join(F.sort_array(F.collect_list(F.struct("start", "text")))["text"], "\n")
-        records = records.union(pieces.groupBy("file", "number").agg(whole).drop("number"))
-    return records.select("file", F.regexp_replace("text", r"\r\z", "").alias("csv_record"))
+        crossing = pieces.groupBy("file", "number").agg(whole).drop("number")
+        records = records.union(materialize(crossing))
+    text = F.col("text")
+    record = F.when(text.endswith("\r"), trim_bytes(text, 0, 1)).otherwise(text)
+    return records.select("file", record.alias("csv_record"))
 
 
 def read_posts(
@@ -82,14 +91,33 @@ def read_posts(
     return posts.select(*(F.col(name).cast("string") if as_strings else name for name in COLUMNS))
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` with its ``kind`` and a key for its ``split``, in file order within splits."""
-    place = "_metadata.file_path", "_metadata.file_block_start"
-    scan = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(*place, "value")
-    # Splits depend on the cores alive when a scan is planned, so all scans must share one plan.
-    planned = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
-    lines = DataFrame(planned, spark).toDF("file", "start", "line")
-    return lines.withColumns({"split": F.xxhash64("file", "start"), "kind": _kind(F.col("line"))})
+class _Scan:
+    """The lines of some files, cut into the same splits however often they are read."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        # Strings would be decoded and encoded again on their way through the RDD.
+        file, line = (F.col(name).cast("binary") for name in ("_metadata.file_path", "value"))
+        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        scan = text.select(file.alias("file"), "_metadata.file_block_start", line.alias("line"))
+        # Splits depend on the cores alive when a scan is planned, so all scans must share one plan.
+        self._spark, self._rows, self._schema = spark, scan._jdf.rdd(), scan._jdf.schema()
+
+    def lines(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """Every ``line`` with its ``kind`` and a key for its ``split``, in order within splits.
+
+        If ``partitions`` are named, no others are read.
+        """
+        spark, rows = self._spark, self._rows
+        if partitions is not None:
+            wanted = spark._jvm.PythonUtils.toSeq(sorted(partitions)).toSet()
+            rows = spark._jvm.org.apache.spark.rdd.PartitionPruningRDD.create(rows, wanted)
+        planned = spark._jsparkSession.createDataFrame(rows, self._schema)
+        return (
+            DataFrame(planned, spark)
+            .toDF("file", "start", "line")
+            .withColumns({name: F.col(name).cast("string") for name in ("file", "line")})
+            .withColumns({"split": F.xxhash64("file", "start"), "kind": _kind(F.col("line"))})
+        )
 
 
 def _kind(line: Column) -> Column:
@@ -97,11 +125,15 @@ def _kind(line: Column) -> Column:
     closes = line.rlike(rf'\A{_PAIRED}"\r?\z')
     is_unpaired = line.contains('"') & ~line.rlike(rf"\A{_PAIRED}\z")
     kind = UNPAIRED + OPENS * opens.cast("int") + CLOSES * closes.cast("int")
-    return F.when(is_unpaired, kind).otherwise(0)
+    # One lone quote after a comma and another at the end, as in most quoted records, rule out both
+    # opening and closing without a pattern search.
+    ends_alone = line.endswith('"') & ~line.endswith('""') & ~line.endswith(',"')
+    is_enclosed = ends_alone & line.contains(',"') & ~line.contains(',""')
+    return F.when(is_enclosed, UNPAIRED).when(is_unpaired, kind).otherwise(0)
 
 
 def _summaries(lines: DataFrame) -> list[Row]:
-    """One row per split, in file order.
+    """One row per split, in file order, with the ``partition`` that reads it.
 
     It holds the ``first`` kind other than 0, the ``last`` kind that decides by itself whether a
     record is open, and the ``n_flips`` of that state by the two-way lines after it.
@@ -110,8 +142,11 @@ def _summaries(lines: DataFrame) -> list[Row]:
     kind, mark = F.col("kind"), F.col("mark")
     facts = (
         lines.withColumn("mark", F.monotonically_increasing_id() * 10 + kind)
-        .groupBy("file", "start", "split")
+        .withColumn("partition", F.spark_partition_id())
+        .groupBy("partition", "split")
         .agg(
+            F.first("file").alias("file"),
+            F.first("start").alias("start"),
             F.min(F.when(kind != 0, mark)).alias("first_mark"),
             F.max(F.when(~kind.isin(0, OPENS_OR_CLOSES), mark)).alias("last_mark"),
             F.collect_list(F.when(kind == OPENS_OR_CLOSES, mark)).alias("flips"),
@@ -119,7 +154,8 @@ def _summaries(lines: DataFrame) -> list[Row]:
     )
     n_flips = F.size(F.filter("flips", lambda flip: flip > F.ifnull("last_mark", F.lit(-1))))
     first, last = ((F.col(f"{name}_mark") % 10).alias(name) for name in ("first", "last"))
-    summaries = facts.select("file", "start", "split", first, last, n_flips.alias("n_flips"))
+    place = "file", "start", "split", "partition"
+    summaries = facts.select(*place, first, last, n_flips.alias("n_flips"))
     return sorted(summaries.collect(), key=attrgetter("file", "start"))
 
 
@@ -143,27 +179,57 @@ def _describe_splits(summaries: list[Row]) -> dict[int, _Split]:
     return splits
 
 
-def _join_lines(lines: Iterable[tuple], split: _Split) -> Iterator[tuple[str, int | None]]:
+def _by_split(lines: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    keys = lines["split"].to_numpy()
+    for start, end in pairwise([0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]):
+        yield int(keys[start]), lines.slice(start, end - start)
+
+
+def _join_lines(
+    batches: Iterable[pa.RecordBatch], split: _Split
+) -> Iterator[tuple[pa.Array, int | None]]:
     """A split's records and single lines; a piece of a crossing record comes with its number."""
     number, pending = split.entering, []
-    for _, line, kind in lines:
+    for batch in batches:
+        lines, kinds = batch["line"], batch["kind"].to_numpy()
         if pending or number is not None:
-            if not kind:
-                pending.append(line)
-                continue
-            if kind & CLOSES:
-                yield "\n".join([*pending, line]), number
-                number, pending = None, []
+            if not kinds.any():
+                pending.append(lines)
                 continue
-            yield from ((single, None) for single in pending)
-        pending = [line] if kind & OPENS else []
-        if not pending:
-            yield line, None
+            end = np.flatnonzero(kinds)[0] + 1
+            if kinds[end - 1] & CLOSES:
+                yield _as_one([*pending, lines[:end]]), number
+                lines, kinds = lines[end:], kinds[end:]
+            else:
+                yield from ((singles, None) for singles in pending)
+        bounds = _record_bounds(kinds)
+        yield _joined(lines, bounds), None
+        number, pending = None, [lines[bounds[-1] :]] if bounds[-1] < len(lines) else []
     if split.leaving is None:
-        yield from ((single, None) for single in pending)
+        yield from ((singles, None) for singles in pending)
     else:
-        yield "\n".join(pending), split.leaving
+        yield _as_one(pending), split.leaving
+
+
+def _record_bounds(kinds: np.ndarray) -> np.ndarray:
+    """Where each record or single line starts, and last where the lines left open start."""
+    marked = np.flatnonzero(kinds)
+    # An imagined line after the last closes the record that is left open.
+    places, marks = np.append(marked, len(kinds)), np.append(kinds[marked], CLOSES)
+    pairs = np.flatnonzero((marks[:-1] & OPENS > 0) & (marks[1:] & CLOSES > 0))
+    # A line that closes one record can't open the next, so every other pair of a run counts.
+    run_starts = np.maximum.accumulate(np.where(np.diff(pairs, prepend=-2) > 1, pairs, 0))
+    pairs = pairs[(pairs - run_starts) % 2 == 0]
+    steps = np.zeros(len(kinds) + 2, int)
+    steps[places[pairs] + 1], steps[places[pairs + 1] + 1] = 1, -1
+    return np.flatnonzero(np.cumsum(steps[:-1]) == 0)
+
+
+def _joined(lines: pa.Array, bounds: Iterable[int]) -> pa.Array:
+    groups = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), lines)
+    return pc.binary_join(groups, pa.scalar("\n", lines.type))
 
 
-def _as_list(column: pa.Array) -> list:
-    return column.to_numpy(zero_copy_only=False).tolist()
+def _as_one(parts: list[pa.Array]) -> pa.Array:
+    lines = pa.concat_arrays(parts)
+    return _joined(lines, [0, len(lines)])

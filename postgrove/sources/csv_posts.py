@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postgrove.functions.arrays import evaluated_once
-from postgrove.functions.text import is_blank
+from postgrove.functions.text import is_blank, trim_bytes
 
 COLUMNS = ("post_id", "user_id", "text")
 
@@ -34,12 +34,12 @@ def write_posts(posts: DataFrame, path: str, header: bool = False, append: bool
 
 
 def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    inside = F.replace(trim_bytes(field, 1, 1), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def _integer(field: Column) -> Column:
-    return F.when(field.rlike(_INTEGER), F.trim(field, F.lit('"')).try_cast("bigint"))
+    return F.when(field.rlike(_INTEGER), F.replace(field, F.lit('"')).try_cast("bigint"))
 
 
 def has_good_ids(fields: Column) -> Column:
@@ -58,7 +58,10 @@ def parse_records(records: DataFrame) -> DataFrame:
     """
     record = F.col("csv_record")
     # Integers hold no commas, so wherever the ids are good, the first two commas end them.
-    fields = F.when(record.rlike(_THREE_FIELDS), F.split(record, ",", 3))
+    ids = F.substring_index(record, ",", 2)
+    first, second = (F.substring_index(ids, ",", side) for side in (1, -1))
+    rest = trim_bytes(record, F.octet_length(ids) + 1)
+    fields = F.when(record.rlike(_THREE_FIELDS), F.array(first, second, rest))
     post_id, user_id, text = (F.col("_fields")[i] for i in range(3))
     columns = {
         "post_id": _integer(post_id),
@@ -66,8 +69,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         "text": F.when(~text.isin(_EMPTY_FIELDS), _unquoted(text)),
     }
     reason = (
-        F.when(is_blank(record), "blank")
-        .when(F.isnull("_fields"), "fields")
+        F.when(F.isnull("_fields"), F.when(is_blank(record), "blank").otherwise("fields"))
         .when(F.isnull("post_id") | (F.isnull("user_id") & ~user_id.isin(_EMPTY_FIELDS)), "ids")
         .when(F.isnull("text"), "no_text")
     )

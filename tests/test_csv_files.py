@@ -41,6 +41,39 @@ def test_where_files_are_cut_does_not_matter(spark, tmp_path, configure, split_b
     assert outcomes(import_csv(spark, str(files), str(tmp_path / "out"))) == Counter(expected)
 
 
+@pytest.mark.parametrize("batch_lines", [1, 3, 50])
+def test_where_batches_of_lines_end_does_not_matter(spark, tmp_path, configure, batch_lines):
+    draw, lines = random.Random(batch_lines), [*LINES, *['3,,"'] * 4, '1,2,"è, 😀"', 'a,"b"']
+    content = "".join(line + draw.choice(["\n", "\r\n"]) for line in draw.choices(lines, k=600))
+    (tmp_path / "a.csv").write_bytes(content.encode())
+    configure(SPLIT_BYTES, 500)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_lines)
+    imported = import_csv(spark, str(tmp_path / "a.csv"), str(tmp_path / "out"))
+    assert outcomes(imported) == Counter(("a.csv", *row) for row in read_csv_line_by_line(content))
+
+
+def test_record_across_a_border_has_only_its_own_splits_read_again(spark, tmp_path, configure):
+    plain, context = "1,2,plain\n", spark.sparkContext
+    (tmp_path / "a.csv").write_text(plain * 10 + '3,4,"a\nb"\n' + plain * 189)
+    configure(SPLIT_BYTES, 100)
+    context.setJobGroup(tmp_path.name, "read twenty splits")
+    try:
+        texts = Counter(row.text for row in read_posts(spark, str(tmp_path)).collect())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert texts == {"plain": 199, "a\nb": 1}
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
+    stages = filter(None, map(tracker.getStageInfo, {i for job in jobs for i in job.stageIds}))
+    assert 20 <= sum(stage.numCompletedTasks for stage in stages) < 2 * 20 + 10
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'1,2,caff\xe8\n3,4,"\xff\n\xed\xa0\x80"\n')
+    expected = [(1, 2, "caff\ufffd"), (3, 4, "\ufffd\n\ufffd")]
+    assert rows_of(read_posts(spark, str(tmp_path))) == expected
+
+
 def test_malformed_lines_are_set_aside_and_counted(spark, tmp_path):
     content = 'id,user,text\r\n1,5,"unclosed\r\n2,5,kept\r\n6,5,a,b,c\n\n'
     content += '3,,"two\r\nlines"\r\n4,5,\r\n'

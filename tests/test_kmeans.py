@@ -151,6 +151,20 @@ def test_sums_of_several_tasks_add_up(spark, configure, limit):
     np.testing.assert_allclose(state.members.matrix.T, means)
 
 
+def test_fit_takes_one_pass_per_iteration(spark, monkeypatch):
+    rows = vector_table(spark, np.random.default_rng(4).uniform(size=(200, 5)))
+    (expected,) = refine(rows, [fit_kmeans(rows, 4, max_iter=0)], 2)
+    calls, group_means = [], passes.VectorCache.group_means
+
+    def watched_pass(*arguments):
+        calls.append(arguments)
+        return group_means(*arguments)
+
+    monkeypatch.setattr(passes.VectorCache, "group_means", watched_pass)
+    np.testing.assert_allclose(fit_kmeans(rows, 4, max_iter=2).matrix, expected.centres.matrix)
+    assert len(calls) == 2
+
+
 def test_fit_survives_the_loss_of_its_cached_vectors(spark):
     points = np.random.default_rng(4).uniform(size=(60, 5))
     for (state,) in lloyd_iterations(vector_table(spark, points), [Centres.at(points[:3].T)], 2):

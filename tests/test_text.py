@@ -118,3 +118,11 @@ def test_keywords_match_whole_words_in_any_case(spark):
     rows = [("it", "CAFFÈ al #bar, caffè"), ("it", "barca a b #tag"), ("IT", "bar"), ("it", None)]
     selected = select_posts(local_table(spark, rows, "lang string, text string"), ["it"], keywords)
     assert rows_of(selected) == [(*rows[0], 2)]
+
+
+@pytest.mark.parametrize("form", ["x", "😀è", "mice"])
+def test_short_word_with_a_long_lemma_is_kept(spark, form):
+    stop_words = local_table(spark, [("about", "en")], "word string, lang string")
+    lexicon = local_table(spark, [(form, "mouse"), ("", "empty")], "form string, lemma string")
+    posts = local_table(spark, [(f"a  {form} of four\tabout house",)], "text string")
+    assert Cleaner(stop_words, lexicon).clean(posts).first().tokens == ["mouse", "house"]
