@@ -5,8 +5,12 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from postgrove.runtime import broadcast_limit, fits_broadcast, materialize
 
@@ -17,6 +21,9 @@ HOT_KEYS = 200_000
 INLINE_WORDS = 200_000
 WORDS_PER_SLOT = 4
 
+# So many neighbouring rows ask a table for their distinct keys together.
+ROWS_PER_LOOKUP = 20_000
+
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for broadcast if it fits, and leave it to a shuffle join otherwise."""
@@ -49,16 +56,19 @@ def lookup_elements(rows: DataFrame, keys: Column, table: DataFrame, output: str
     """Look up every element of an array in a two-column table of keys and values.
 
     Adds ``output``, the values in the order of ``keys``, with nulls for unknown keys.
+    The table stays on the executors. Each run of rows is sent just the entries that it uses, once
+    each, so even a key that is in every row can't overload a task.
     """
     numbered = materialize(
         rows.withColumns({"_row": F.monotonically_increasing_id(), "_keys": keys})
     )
-    elements = numbered.select("_row", F.posexplode("_keys").alias("position", "key"))
-    values = (
-        lookup_join(elements, table.toDF("key", "value"), "key")
-        .groupBy("_row")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "value")))["value"].alias(output))
-    )
+    run = F.expr(f"_row div {ROWS_PER_LOOKUP}").alias("run")
+    lists = numbered.where(F.size("_keys") > 0).select(run, "_row", "_keys")
+    used = numbered.select(run, F.explode("_keys").alias("key")).distinct()
+    entries = used.join(table.toDF("key", "value").hint("merge"), "key")
+    schema = StructType().add("_row", "long").add("values", ArrayType(table.schema[1].dataType))
+    runs = lists.groupBy("run").cogroup(entries.groupBy("run"))
+    values = runs.applyInArrow(_values_by_row, schema).toDF("_row", output)
     return (
         numbered.join(values, "_row", "left")
         .withColumn(output, F.coalesce(output, F.array()))
@@ -66,16 +76,25 @@ def lookup_elements(rows: DataFrame, keys: Column, table: DataFrame, output: str
     )
 
 
+def _values_by_row(lists: pa.Table, entries: pa.Table) -> pa.Table:
+    places = pc.index_in(pc.list_flatten(lists["_keys"]), entries["key"].combine_chunks())
+    offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(lists["_keys"]).to_numpy())])
+    values = pa.ListArray.from_arrays(offsets, entries["value"].take(places).combine_chunks())
+    return pa.table({"_row": lists["_row"], "values": values})
+
+
 class WordTable:
     """A two-column table of distinct words and their values, applied to token lists.
 
     A table of dictionary size becomes a constant in the plan, so token lists are rewritten in
     place, inside the JVM and without a shuffle. A larger one is joined, with the same result.
+    Give ``n_words`` if it is known, so that no words are collected only to find them too many.
     """
 
-    def __init__(self, table: DataFrame) -> None:
+    def __init__(self, table: DataFrame, n_words: int | None = None) -> None:
         self._table = table.toDF("word", "value")
-        self._value_of = _inline_lookup(self._table)
+        too_many = n_words is not None and n_words > INLINE_WORDS
+        self._value_of = None if too_many else _inline_lookup(self._table)
 
     def rewrite(
         self, rows: DataFrame, column: str, rule: Callable[[Column, Column], Column]

@@ -127,7 +127,7 @@ class Vocabulary:
         term_index = (F.col("rank") - 1).cast("int").alias("term_index")
         self.terms = materialize(ranked.select("term", term_index))
         self.size = self.terms.count()
-        self._indices = WordTable(self.terms)
+        self._indices = WordTable(self.terms, self.size)
 
     def count_vectors(self, rows: DataFrame, output: str = "features") -> DataFrame:
         """Set ``output`` to each row's occurrences per vocabulary term, ignoring other tokens."""

@@ -40,6 +40,19 @@ def test_word_table_keeps_order_and_repeated_rows(spark, monkeypatch, inline_wor
     assert sorted(rows_of(rewritten)) == [([],)] + [(["B", "a", "Q", "B"],)] * 2
 
 
+@pytest.mark.parametrize("n_known", [0, 30])
+def test_elements_are_looked_up_in_many_runs_of_rows(spark, configure, monkeypatch, n_known):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr(joins, "ROWS_PER_LOOKUP", 50)
+    values = {key: [key / 2] * (key % 3) if key % 7 else None for key in range(n_known)}
+    lists = [[key, None, i % 35, key] for i, key in SKEWED] + [[], None, [None], [1], [1]]
+    rows = local_table(spark, [(keys,) for keys in lists], "keys array<int>")
+    table = local_table(spark, list(values.items()), "key bigint, value array<double>")
+    found = joins.lookup_elements(rows, F.col("keys"), table, "values")
+    expected = [(keys, [values.get(key) for key in keys or []]) for keys in lists]
+    assert sorted(rows_of(found), key=repr) == sorted(expected, key=repr)
+
+
 def expected_ranks():
     seen = Counter()
     for i, key in reversed(SKEWED):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postgrove.clustering import term_blocks
 from postgrove.clustering.mixture import Mixture, fit_mixture, refine_mixture, variance_floor
 from postgrove.clustering.topics import SHARE_TOLERANCE, exp_digamma, fit_topics
+from postgrove.operators import joins
 from postgrove.operators.tfidf import hashed_counts
 from postgrove.plans import clustering as queries
 from postgrove.runtime import BROADCAST_LIMIT_SETTING, materialize
@@ -121,6 +122,24 @@ def test_top_words_are_found_without_collecting_the_topics(spark, collected):
     assert collected == []
 
 
+def test_large_vocabulary_is_neither_collected_nor_broadcast(spark, monkeypatch):
+    posts, frame = planted(spark, 60, seed=1), type(spark.range(0))
+    expected = rows_of(fit_topics(posts, k=3, max_iter=2).top_words())
+    n_collected, broadcasts, collect = [], [], frame.collect
+
+    def watched(table):
+        n_collected.append(len(result := collect(table)))
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(joins, "INLINE_WORDS", 20)
+        patch.setattr(frame, "collect", watched)
+        patch.setattr(F, "broadcast", lambda table: broadcasts.append(table) or table)
+        words = fit_topics(posts, k=3, max_iter=2).top_words()
+    assert (max(n_collected), broadcasts) == (1, [])
+    assert_same_rows(rows_of(words), expected)
+
+
 def test_topics_in_many_blocks_match_plain_variational_bayes(spark, configure, monkeypatch):
     posts, k, n_passes = planted(spark, 30, seed=1), 3, term_blocks.PASSES_PER_CHECKPOINT + 1
     start = fit_topics(posts, k, max_iter=0)
