@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postgrove import defaults
 from postgrove.operators.joins import broadcast_if_small
-from postgrove.runtime import materialize
+from postgrove.runtime import materialize, materialize_with_totals
 
 # A random order is numbered in this many stretches per shuffle partition, to even tasks out.
 STRETCHES_PER_PARTITION = 16
@@ -23,6 +24,14 @@ STRETCHES_PER_PARTITION = 16
 COPIES_PER_PIECE = 100_000
 
 
+class Copies(NamedTuple):
+    """A table's ``_print, count`` per distinct row, and the sum and the largest of those counts."""
+
+    counts: DataFrame
+    n_rows: int
+    most: int
+
+
 def shuffle(
     rows: DataFrame, key: Sequence[str], seed: int = defaults.SEED, share: float = 1.0
 ) -> DataFrame:
@@ -58,42 +67,55 @@ def draw(
     share = (size + 6 * math.sqrt(size) + 20) / max(n_rows, 1)
     while True:
         ordered = shuffle(rows, key, seed, min(share, 1.0))
-        drawn = materialize(ordered.where(F.col("position") <= size))
-        if share >= 1 or drawn.count() == size:
+        leading = ordered.where(F.col("position") <= size)
+        drawn, totals = materialize_with_totals(leading, n_rows=F.count("*"))
+        if share >= 1 or totals["n_rows"] == size:
             return drawn
         share *= 2
 
 
+def count_copies(rows: DataFrame) -> Copies:
+    """How often each row occurs, by its fingerprint, from one scan."""
+    counts, totals = materialize_with_totals(
+        _with_print(rows).groupBy("_print").count(), n_rows=F.sum("count"), most=F.max("count")
+    )
+    return Copies(counts, totals["n_rows"] or 0, totals["most"] or 0)
+
+
 def draw_without_key(
-    rows: DataFrame, size: int, n_rows: int, seed: int = defaults.SEED
+    rows: DataFrame, size: int, n_rows: int, seed: int = defaults.SEED, copies: Copies | None = None
 ) -> DataFrame:
     """Like ``draw``, for a table with repeated rows: every copy has its own chance.
 
     The draw is made among fingerprints and copy numbers, so whole rows are shuffled only once
-    they have been drawn.
+    they have been drawn. Give ``copies`` if ``count_copies`` has been run already.
     """
-    # A hash skips null values, so it is also told where they are.
-    marked = rows.withColumn("_print", F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)))
-    tickets = _number_copies(materialize(marked.groupBy("_print").count()))
+    tickets = _number_copies(copies or count_copies(rows))
     winners = broadcast_if_small(
         draw(tickets, ["_print", "_copy"], size, n_rows, seed).drop("_copy")
     )
-    originals = marked.join(winners, "_print", "left_semi").dropDuplicates(["_print"])
+    originals = _with_print(rows).join(winners, "_print", "left_semi").dropDuplicates(["_print"])
     return materialize(originals.join(winners, "_print").drop("_print"))
 
 
-def _number_copies(counts: DataFrame) -> DataFrame:
+def _with_print(rows: DataFrame) -> DataFrame:
+    # A hash skips null values, so it is also told where they are.
+    return rows.withColumn("_print", F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)))
+
+
+def _number_copies(copies: Copies) -> DataFrame:
     """Turn ``_print, count`` into one ``_print, _copy`` row per copy."""
-    last = F.col("count") - 1
+    counts, last = copies.counts, F.col("count") - 1
     step = F.lit(COPIES_PER_PIECE).cast("bigint")
-    later_pieces = (
-        counts.where(last >= step)
-        .withColumn("_start", F.explode(F.sequence(step, last, step)))
-        .repartition(counts.sparkSession.sparkContext.defaultParallelism, "_print", "_start")
-    )
-    pieces = counts.withColumn("_start", F.lit(0).cast("bigint")).unionByName(later_pieces)
-    copies = F.sequence("_start", F.least(F.col("_start") + step - 1, last))
-    return pieces.select("_print", F.explode(copies).alias("_copy"))
+    pieces = counts.withColumn("_start", F.lit(0).cast("bigint"))
+    if copies.most > COPIES_PER_PIECE:
+        pieces = pieces.unionByName(
+            counts.where(last >= step)
+            .withColumn("_start", F.explode(F.sequence(step, last, step)))
+            .repartition(counts.sparkSession.sparkContext.defaultParallelism, "_print", "_start")
+        )
+    numbers = F.sequence("_start", F.least(F.col("_start") + step - 1, last))
+    return pieces.select("_print", F.explode(numbers).alias("_copy"))
 
 
 def nested_slices(
@@ -106,12 +128,13 @@ def nested_slices(
 
     Sizes above the row count are skipped. Give ``key`` if some columns identify a row.
     """
-    n_rows = rows.count()
+    copies = None if key else count_copies(rows)
+    n_rows = rows.count() if key else copies.n_rows
     sizes = sorted(size for size in sizes if size <= n_rows)
     if not sizes:
         return {}
     if key:
         largest = draw(rows, key, sizes[-1], n_rows, seed)
     else:
-        largest = draw_without_key(rows, sizes[-1], n_rows, seed)
+        largest = draw_without_key(rows, sizes[-1], n_rows, seed, copies)
     return {size: largest.where(F.col("position") <= size).drop("position") for size in sizes}

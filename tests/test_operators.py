@@ -103,3 +103,37 @@ def test_slices_give_every_copy_of_a_row_its_own_chance(skewed, monkeypatch):
     assert 80 < half[(0,)] < 130
     again = sampling.nested_slices(copies.repartition(4), sizes=[300])
     assert Counter(rows_of(again[300])) == half
+
+
+def test_slices_scan_a_table_once_to_draw_and_once_to_fetch(spark, skewed):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    slices = sampling.nested_slices(skewed.mapInArrow(tally, skewed.schema), sizes=[30, 300])
+    assert [rows.count() for rows in slices.values()] == [30, 300]
+    assert n_read.value == 2 * len(SKEWED)
+
+
+@pytest.mark.parametrize("copies_per_piece", [4, 9, 10])
+def test_slices_of_null_and_repeated_rows_follow_their_lots(spark, monkeypatch, copies_per_piece):
+    monkeypatch.setattr(sampling, "COPIES_PER_PIECE", copies_per_piece)
+    counts = {(None, None): 10, (1, None): 3, (None, 1): 1, (1, 1): 2}
+    numbered = [(*row, copy) for row, n in counts.items() for copy in range(n)]
+    table = local_table(spark, numbered, "a int, b int, copy bigint")
+    lot = F.xxhash64(F.lit(1), F.xxhash64("a", "b", F.isnull("a"), F.isnull("b")), "copy")
+    order = rows_of(table.orderBy(lot).drop("copy"))
+    slices = sampling.nested_slices(table.drop("copy"), sizes=[3, 9, 16, 17], seed=1)
+    drawn = {size: Counter(rows_of(rows)) for size, rows in slices.items()}
+    assert drawn == {size: Counter(order[:size]) for size in (3, 9, 16)}
+
+
+@pytest.mark.parametrize("no_row", ["false", "rand() < 0 * id"])
+def test_nothing_is_drawn_from_an_empty_table(skewed, no_row):
+    empty = skewed.repartition(2).where(no_row)
+    assert sampling.nested_slices(empty, sizes=[1]) == {}
+    assert rows_of(sampling.draw(empty, ["id"], 1, 0)) == []
+    assert rows_of(sampling.draw_without_key(empty, 1, 0)) == []
