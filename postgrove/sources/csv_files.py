@@ -4,9 +4,10 @@ Lines end in LF or CR LF. A line that starts a well-formed record is read togeth
 that record; any other line is rejected alone, so one broken quote never swallows later posts.
 
 Files are split by byte range. A record that a line leaves open can only end at the next line with
-an unpaired quote, so a first scan reduces each split to three facts about such lines. They tell
-which borders between splits run through a record. Each task then assembles its own records, and
-only the few that cross a border are shuffled, from a scan of just the splits that hold them.
+an unpaired quote, so the first such line after a border between splits tells whether the border
+can run through a record. Only if it can is the split before it scanned to find out. Each task then
+assembles its own records, and only the few that cross a border are shuffled, from a scan of just
+the splits that hold them.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from postgrove.functions.text import trim_bytes
 from postgrove.runtime import broadcast_model, materialize
 from postgrove.sources.csv_posts import COLUMNS, has_good_ids, parse_records, well_formed
+from postgrove.sources.tables import local_table
 
 # A line's kind is a sum of these. One such as `1,2,"` both opens and closes, whichever is due.
 UNPAIRED, OPENS, CLOSES = 1, 2, 4
@@ -41,13 +43,25 @@ class _Split(NamedTuple):
     leaving: int | None
 
 
+class _Summary(NamedTuple):
+    """Where a split lies, the ``partition`` that reads it, and the facts from ``_summaries``."""
+
+    file: str
+    start: int
+    partition: int
+    split: int
+    first: int | None = None
+    last: int | None = None
+    n_flips: int = 0
+
+
 def read_records(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """Every record and every rejected line as a ``csv_record`` without line end, with its ``file``.
 
     ``parse_records`` tells the two apart. With ``header``, each file's first line is skipped.
     """
     scan = _Scan(spark, path)
-    summaries = _summaries(scan.lines())
+    summaries = _border_summaries(scan)
     splits = _describe_splits(summaries)
     shared = broadcast_model(spark, splits)
 
@@ -101,6 +115,29 @@ class _Scan:
         scan = text.select(file.alias("file"), "_metadata.file_block_start", line.alias("line"))
         # Splits depend on the cores alive when a scan is planned, so all scans must share one plan.
         self._spark, self._rows, self._schema = spark, scan._jdf.rdd(), scan._jdf.schema()
+        # Spark's own rule for ``_metadata.file_path`` names the files just as the lines will.
+        file_format = spark._jvm.org.apache.spark.sql.execution.datasources.FileFormat
+        file_path = file_format.BASE_METADATA_EXTRACTORS().apply("file_path")
+        self._places = [
+            (file_path.apply(split), split.start(), index)
+            for index, partition in enumerate(self._rows.partitions())
+            for split in partition.files()
+        ]
+
+    def splits(self) -> list[_Summary]:
+        """Every split in file order, taken from the plan without reading a line."""
+        places = local_table(self._spark, self._places, "file string, start bigint, partition int")
+        return [_Summary(*row) for row in sorted(places.select("*", _split_key()).collect())]
+
+    def leading_lines(self) -> DataFrame:
+        """Enough ``lines`` to hold the first unpaired quote of every split that follows a border.
+
+        A task stops reading at its first such quote, unless it has a later split to look into.
+        """
+        wanted = {index for _, start, index in self._places if start}
+        whole = {b for (_, _, a), (_, start, b) in pairwise(self._places) if start and a == b}
+        unpaired = self.lines(wanted - whole).where(F.col("kind") != 0)
+        return _first_per_partition(unpaired).union(self.lines(whole))
 
     def lines(self, partitions: Collection[int] | None = None) -> DataFrame:
         """Every ``line`` with its ``kind`` and a key for its ``split``, in order within splits.
@@ -116,10 +153,21 @@ class _Scan:
             DataFrame(planned, spark)
             .toDF("file", "start", "line")
             .withColumns({name: F.col(name).cast("string") for name in ("file", "line")})
-            .withColumns({"split": F.xxhash64("file", "start"), "kind": _kind(F.col("line"))})
+            .withColumns({"split": _split_key(), "kind": _kind(F.col("line"))})
         )
 
 
+def _split_key() -> Column:
+    return F.xxhash64("file", "start")
+
+
+def _first_per_partition(rows: DataFrame) -> DataFrame:
+    """Spark plans a limit within each partition and another across them; this is the inner one."""
+    spark, inner = rows.sparkSession, rows.limit(1)._jdf.queryExecution().analyzed().child()
+    dataset = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(dataset.ofRows(spark._jsparkSession, inner), spark)
+
+
 def _kind(line: Column) -> Column:
     opens = line.rlike(rf'\A[^,]*+,[^,]*+,"{_PAIRED}\z') & has_good_ids(F.split(line, ",", 3))
     closes = line.rlike(rf'\A{_PAIRED}"\r?\z')
@@ -132,8 +180,25 @@ def _kind(line: Column) -> Column:
     return F.when(is_enclosed, UNPAIRED).when(is_unpaired, kind).otherwise(0)
 
 
+def _border_summaries(scan: _Scan) -> list[_Summary]:
+    """Every split in file order, with just those facts on which a border depends.
+
+    How a split ends matters only if the next unpaired quote in its file can close a record.
+    """
+    splits = scan.splits()
+    if not any(row.start for row in splits):
+        return splits
+    firsts = {row.split: row.first for row in _summaries(scan.leading_lines())}
+    splits = [row._replace(first=firsts.get(row.split)) for row in splits]
+    may_open = [row for row in splits if row.start == 0 or row.first is not None]
+    if wanted := {a.partition for a, b in pairwise(may_open) if b.start and b.first & CLOSES}:
+        facts = {row.split: row.asDict() for row in _summaries(scan.lines(wanted))}
+        splits = [row._replace(**facts.get(row.split, {})) for row in splits]
+    return splits
+
+
 def _summaries(lines: DataFrame) -> list[Row]:
-    """One row per split, in file order, with the ``partition`` that reads it.
+    """One row per ``split`` among some lines.
 
     It holds the ``first`` kind other than 0, the ``last`` kind that decides by itself whether a
     record is open, and the ``n_flips`` of that state by the two-way lines after it.
@@ -142,11 +207,8 @@ def _summaries(lines: DataFrame) -> list[Row]:
     kind, mark = F.col("kind"), F.col("mark")
     facts = (
         lines.withColumn("mark", F.monotonically_increasing_id() * 10 + kind)
-        .withColumn("partition", F.spark_partition_id())
-        .groupBy("partition", "split")
+        .groupBy("split")
         .agg(
-            F.first("file").alias("file"),
-            F.first("start").alias("start"),
             F.min(F.when(kind != 0, mark)).alias("first_mark"),
             F.max(F.when(~kind.isin(0, OPENS_OR_CLOSES), mark)).alias("last_mark"),
             F.collect_list(F.when(kind == OPENS_OR_CLOSES, mark)).alias("flips"),
@@ -154,12 +216,10 @@ def _summaries(lines: DataFrame) -> list[Row]:
     )
     n_flips = F.size(F.filter("flips", lambda flip: flip > F.ifnull("last_mark", F.lit(-1))))
     first, last = ((F.col(f"{name}_mark") % 10).alias(name) for name in ("first", "last"))
-    place = "file", "start", "split", "partition"
-    summaries = facts.select(*place, first, last, n_flips.alias("n_flips"))
-    return sorted(summaries.collect(), key=attrgetter("file", "start"))
+    return facts.select("split", first, last, n_flips.alias("n_flips")).collect()
 
 
-def _describe_splits(summaries: list[Row]) -> dict[int, _Split]:
+def _describe_splits(summaries: list[_Summary]) -> dict[int, _Split]:
     """A record crosses a border if one is open there and the next unpaired quote closes it.
 
     It is numbered by the start of the split in which it opens.

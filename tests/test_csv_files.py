@@ -6,9 +6,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from postgrove.jobs.corpus import REJECTED_LINES, import_counts, import_csv
 from postgrove.jobs.features import run_feature_job
+from postgrove.sources import csv_files
 from postgrove.sources.csv_files import read_posts
 from tests.support import read_csv_line_by_line, rows_of
 
@@ -68,6 +71,61 @@ def test_record_across_a_border_has_only_its_own_splits_read_again(spark, tmp_pa
     assert 20 <= sum(stage.numCompletedTasks for stage in stages) < 2 * 20 + 10
 
 
+@pytest.fixture
+def lines_read(spark, monkeypatch):
+    """A counter of the lines that all scans take from the files."""
+    observations, scanned = [], csv_files._Scan.lines
+
+    def observed(*arguments):
+        observations.append(Observation())
+        return scanned(*arguments).observe(observations[-1], F.count("*").alias("n"))
+
+    monkeypatch.setattr(csv_files._Scan, "lines", observed)
+    return lambda: sum(observation.get["n"] for observation in observations)
+
+
+def test_files_that_are_not_split_are_read_once(spark, tmp_path, lines_read):
+    for name in ("a.csv", "b.csv", "c.csv"):
+        (tmp_path / name).write_text('1,,"a\nb"\n1,,"a\nb"\n2,3,\n')
+    posts = Counter(rows_of(read_posts(spark, str(tmp_path))))
+    assert posts == {(1, None, "a\nb"): 6, (2, 3, None): 3}
+    assert lines_read() == 15
+
+
+def test_borders_between_records_are_settled_by_the_next_quote(
+    spark, tmp_path, configure, lines_read
+):
+    (tmp_path / "a.csv").write_text('1,2,plain\n3,4,"a,b"\n' * 500)
+    configure(SPLIT_BYTES, 1000)
+    texts = Counter(row.text for row in read_posts(spark, str(tmp_path)).collect())
+    assert texts == {"plain": 500, "a,b": 500}
+    assert 1000 < lines_read() <= 1000 + 2 * 9
+
+
+@pytest.mark.parametrize("n_tasks", [2, 1000])
+def test_which_splits_share_a_task_does_not_matter(spark, tmp_path, configure, n_tasks):
+    draw, files = random.Random(n_tasks), tmp_path / "caffè 100%"
+    lines = [*LINES[:6], *draw.choices(LINES, k=6)]
+    contents = {
+        f"{n}.csv": "".join(f"{line}\n" for line in draw.choices(lines, k=n)) for n in range(40)
+    }
+    contents["wide.csv"] = '1,1,"' + "a" * 300 + "\n" + "b" * 300 + '"\n2,,\n'
+    files.mkdir()
+    for name, content in contents.items():
+        (files / name).write_bytes(content.encode())
+    configure(SPLIT_BYTES, 100)
+    configure("spark.sql.files.openCostInBytes", 1)
+    configure("spark.sql.files.maxPartitionNum", n_tasks)
+    expected = [(name, *row) for name in contents for row in read_csv_line_by_line(contents[name])]
+    assert outcomes(import_csv(spark, str(files), str(tmp_path / "out"))) == Counter(expected)
+
+
+def test_empty_folder_and_empty_file_hold_no_posts(spark, tmp_path):
+    assert rows_of(read_posts(spark, str(tmp_path))) == []
+    (tmp_path / "a.csv").touch()
+    assert rows_of(read_posts(spark, str(tmp_path), header=True)) == []
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'1,2,caff\xe8\n3,4,"\xff\n\xed\xa0\x80"\n')
     expected = [(1, 2, "caff\ufffd"), (3, 4, "\ufffd\n\ufffd")]
