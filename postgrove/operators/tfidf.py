Fit TF-IDF weights without first testing the corpus for rows

Symptom: feature_job went over its cleaned posts three times: to learn whether there are any, to fit the weights and to write the vectors.
Evidence: On 1.1 million posts, the test for emptiness took two stages and a task for every partition, after which the fit opened all cached posts again.
Fix: The fit runs at once, in the same tasks that clean the posts. Emptiness is tested only if MLlib refuses the corpus, so an empty one still gets zero weights and other errors are still raised.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 836 -> 646 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.36 -> 6.10 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3797 -> 3442 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 57.33 -> 38.28 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 776 -> 695 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.34 -> 6.10 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.feature import IDF, HashingTF, IDFModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,11 +68,15 @@ def fit_tfidf(
     the vocabulary may not, and then they stay in a table that is joined.
     """
     corpus = corpus.select("tokens")
-    is_small = num_features * MODEL_BYTES_PER_BUCKET <= broadcast_limit(corpus.sparkSession)
-    # MLlib refuses to fit an empty corpus, which the table form handles as a matter of course.
-    if is_small and not corpus.isEmpty():
+    if num_features * MODEL_BYTES_PER_BUCKET <= broadcast_limit(corpus.sparkSession):
         estimator = IDF(inputCol="_counts", outputCol="_weighted", minDocFreq=min_doc_freq)
-        return _ModelTfIdf(num_features, estimator.fit(_hashed(corpus, num_features)))
+        try:
+            return _ModelTfIdf(num_features, estimator.fit(_hashed(corpus, num_features)))
+        except Py4JJavaError:
+            # MLlib refuses to fit an empty corpus, which the table form handles as a matter of
+            # course. Asking beforehand would cost every corpus a task per partition.
+            if not corpus.isEmpty():
+                raise
 
     weights = (
         hashed_counts(corpus, num_features)

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.feature import HashingTF
 
 from postgrove.jobs import features
@@ -69,6 +70,44 @@ def test_weights_too_many_to_broadcast_are_joined(spark):
     assert_tfidf([row.tokens for row in rows], [row.features for row in rows], 32, 2)
 
 
+def test_weights_are_fitted_in_one_pass(spark):
+    lists = [["all", "all", "one"], ["all"], ["all"], []]
+    table = local_table(spark, [(tokens,) for tokens in lists], "tokens array<string>")
+    n_read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    # The sort makes even a look at the first row of a partition read all of it.
+    counted = table.mapInArrow(tally, table.schema).sortWithinPartitions("tokens")
+    rows = fit_tfidf(counted, 32, 2).transform(table).collect()
+    assert_tfidf(lists, [row.features for row in rows], 32, 2)
+    assert n_read.value == len(lists)
+
+
+@pytest.mark.parametrize("no_row", ["false", "rand() < 0 * size(tokens)"])
+def test_empty_corpus_gives_every_bucket_no_weight(spark, no_row):
+    table = local_table(spark, [(["word", "word"],)], "tokens array<string>")
+    weights = fit_tfidf(table.repartition(2).where(no_row), 32, 0)
+    vector = weights.transform(table).first().features
+    assert vector == (32, [HashingTF(numFeatures=32).indexOf("word")], [0])
+
+
+def test_failed_fit_is_not_taken_for_an_empty_corpus(spark):
+    with pytest.raises(Py4JJavaError, match=r"calling o\d+\.fit"):
+        fit_tfidf(local_table(spark, [(["word"],), (None,)], "tokens array<string>"))
+
+
+def test_null_and_repeated_posts_count_as_they_come(spark, cleaner, tmp_path):
+    (tmp_path / "posts.csv").write_text("1,,partita\n" * 5 + '1,7,calcio\n2,7,\n3,,""\n4,7,a b\n')
+    table = features.run_feature_job(spark, f"{tmp_path}/posts.csv", f"{tmp_path}/out", cleaner)
+    rows = table.collect()
+    assert Counter(row[:2] for row in rows) == {(1, None): 5, (1, 7): 1}
+    assert_tfidf([row.tokens for row in rows], [row.features for row in rows], 8192, 5)
+
+
 def test_slices_are_nested_parts_of_the_complete_table(spark, corpus, cleaner, tmp_path):
     output = tmp_path / "features"
     posts = read_posts(spark, corpus)
